@@ -1,6 +1,11 @@
 """A snapshot: a folder of Parquet tables that record the fetched posts, the store's files and the model's calls."""
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from answermill.sources.store import ObjectStore
 from answermill.workspace import scratch
@@ -37,6 +42,23 @@ def load(spark: SparkSession, snapshot: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{snapshot}/{table}.parquet")
 
 
+def load_posts(spark: SparkSession, snapshot: str) -> tuple[DataFrame, DataFrame]:
+    """The fetched questions and the fetched answers."""
+    return load(spark, snapshot, "question_posts"), load(spark, snapshot, "answer_posts")
+
+
+def load_files(spark: SparkSession, snapshot: str, table: str, prefixes: Sequence[str]) -> DataFrame:
+    """The recorded files under any of a few prefixes. The condition reaches the Parquet scan."""
+    key = F.col("object_key")
+    return load(spark, snapshot, table).where(reduce(operator.or_, map(key.startswith, prefixes), F.lit(False)))
+
+
+def load_inventory(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The recorded cleaned zone as a detailed listing: `object_key`, `size_bytes` and `modified_at`."""
+    files = load(spark, snapshot, "stored_objects")
+    return files.selectExpr("object_key", "bigint(octet_length(content)) AS size_bytes", "modified_at")
+
+
 def empty_store(spark: SparkSession) -> ObjectStore:
     """A new store in scratch space."""
     return ObjectStore(spark, scratch(spark, "store"))

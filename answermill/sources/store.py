@@ -17,6 +17,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from answermill.functions import json_text
 from answermill.layout import DOCUMENT_INDENT, QUARANTINE_ZONE
+from answermill.operators.prefixes import prefix_table
 from answermill.sources.files import Files, overlapped
 from answermill.workspace import qualified, ship_package, task_count
 
@@ -47,11 +48,7 @@ class ObjectStore:
         `modified_at`. A missing prefix gives no rows; any other storage error fails the job. The listing is
         taken anew by each action, so stage it before writing to the same folders.
         """
-        if isinstance(prefixes, DataFrame):
-            starts = prefixes.selectExpr("prefix AS object_key")
-        else:
-            names = F.lit([prefixes] if isinstance(prefixes, str) else [*prefixes]).cast("array<string>")
-            starts = self.spark.range(1, numPartitions=1).select(F.explode(names).alias("object_key"))
+        starts = prefixes.select("prefix") if isinstance(prefixes, DataFrame) else prefix_table(self.spark, prefixes)
         top = starts.mapInArrow(partial(_list_top, self.root, details), _ENTRY_DDL)
         entries = self._spread(top).mapInArrow(partial(_list_rest, self.root, details), _ENTRY_DDL)
         if not details:
@@ -115,7 +112,7 @@ def _list_top(root: str, details: bool, batches: Batches) -> Batches:
     """Open the upper folders of each prefix and leave the ones below to `_list_rest`."""
     files = Files(root)
     for batch in batches:
-        for prefix in batch["object_key"].to_pylist():
+        for prefix in batch["prefix"].to_pylist():
             yield from _entry_batches(files.walk(prefix, details, _ENTRIES_BEFORE_HAND_OVER))
 
 

@@ -50,14 +50,16 @@ class Table:
         if not self.has_batch(batch_id):
             self._point_to([*self._pointer()["folders"], self._write(rows)], batch_id)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make `rows` the whole table."""
-        self._point_to([self._write(rows, partition_by)], None)
+    def replace(self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Make `rows` the whole table. A partitioned table can only be replaced, not appended to."""
+        if not self.has_batch(batch_id):
+            self._point_to([self._write(rows, partition_by)], batch_id)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"data-{uuid.uuid4().hex}"
@@ -90,19 +92,19 @@ class KeyedTable(Table):
         path: str,
         schema: str | StructType,
         key: Sequence[str],
-        version: str,
+        version: Sequence[str],
         merge_after: int = 16,
     ):
         super().__init__(spark, path, schema)
-        self.key, self.version, self.merge_after = list(key), version, merge_after
+        self.key, self.version, self.merge_after = list(key), list(version), merge_after
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or only of those that occur in `keys`."""
+        """The current row of every key, or only of those that match a row of `keys` in its key columns."""
         folders = self._pointer()["folders"]
         rows = self._scan(folders)
         if keys is not None:
-            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
-        return keep_greatest(rows, self.key, [self.version]) if len(folders) > 1 else rows
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+        return keep_greatest(rows, self.key, self.version) if len(folders) > 1 else rows
 
     def read_unmerged(self) -> DataFrame:
         """The current rows together with superseded ones that are still stored. It takes no shuffle."""
@@ -110,6 +112,6 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge a load in. Repeating loads or changing their order gives the same table."""
-        self.append(keep_greatest(rows, self.key, [self.version]), batch_id)
+        self.append(keep_greatest(rows, self.key, self.version), batch_id)
         if len(self._pointer()["folders"]) > self.merge_after:
             self.replace(self.read())

@@ -22,20 +22,22 @@ _OPTIONS = {
 }
 
 
-def _parse_sealed(
-    text: Column, element_type: str, seal_format: str, seal_of: Callable[[Column], Column]
-) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _parse_sealed(text: Column, element_type: str, seal_format: str, seal_of: Callable[[Column], Column]) -> Column:
     """An array that holds the text's value, typed as `element_type`, and the seal; null if anything is amiss."""
-    seal = F.when(F.is_valid_utf8(text), F.hex(F.xxhash64(text)))
-    wrapped = F.concat(F.lit('{"elements":['), text, F.format_string("," + seal_format + "]}", seal))
-    parsed = F.from_json(wrapped, f"elements array<{element_type}>, error string", _OPTIONS)
+    seal = F.hex(F.xxhash64(text))
+    wrapped = F.concat(F.lit('{"elements":['), F.try_validate_utf8(text), F.format_string(f",{seal_format}]}}", seal))
 
-    def intact(result: Column) -> Column:
-        elements = result["elements"]
-        return F.when(F.isnull(result["error"]) & (F.size(elements) == 2) & (seal_of(F.get(elements, 1)) == seal), elements)
+    def intact(parsed: Column) -> Column:
+        elements = parsed["elements"]
+        sealed = (F.size(elements) == 2) & (seal_of(F.get(elements, 1)) == seal)
+        return F.when(F.isnull(parsed["error"]) & sealed, elements)
 
-    # Binding the result to a lambda variable keeps Catalyst from repeating the parse for each use.
-    return F.get(F.transform(F.array(parsed), intact), 0)
+    return once(F.from_json(wrapped, f"elements array<{element_type}>, error string", _OPTIONS), intact)
 
 
 def is_valid_json(text: Column) -> Column:

@@ -1,11 +1,14 @@
-"""Learn from tagged questions which tag a question belongs under, so that untagged ones can be ingested too."""
+"""Learn from tagged questions which tag a question belongs under, so that untagged ones can be ingested too.
+
+The model is naive Bayes over the words that tell the tags apart. It is a table with a row per word, fitted by one
+aggregation and applied by one join, so the vocabulary never has to fit into one process.
+"""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +16,16 @@ from answermill.functions.text import words
 from answermill.layout import resolve_tags
 from answermill.learning.holdout import is_held_out
 from answermill.operators.fetches import latest_fetch
+from answermill.operators.grouping import join_skewed
 from answermill.workspace import stage
 
 logger = logging.getLogger(__name__)
 
-# Hashing words into a fixed number of buckets bounds the model's size, whatever the vocabulary.
-_WORD_BUCKETS = 2**16
-_SMOOTHING = 0.1
+# A word is used if the G statistic of its spread over the tags is this many times what chance would give.
+_EVIDENCE = 3
+
+# Log probabilities are whole multiples of one over this, so that their sums do not depend on the order of rows.
+_SCALE = 10**6
 
 
 @dataclass(frozen=True)
@@ -31,31 +37,49 @@ class TagPrediction:
 
 
 def predict_tags(question_posts: DataFrame, tags: str | Sequence[str] = "all") -> TagPrediction:
-    """Fit naive Bayes on the words of questions that carry exactly one of the tags and are not held out."""
+    """Learn from the title and body of the questions that carry exactly one of the tags and are not held out."""
     classes = resolve_tags(tags)
     latest = latest_fetch(question_posts.select("question_id", "fetched_at", "tags", "title", "body"), "question_id")
     carried = F.array_intersect("tags", F.lit(classes))
-    questions = latest.select(
-        "question_id",
-        F.when(F.array_size(carried) == 1, F.get(carried, 0)).alias("known_tag"),
-        is_held_out().alias("held_out"),
-        words("title", "body").alias("words"),
+    questions = stage(
+        latest.select(
+            "question_id",
+            F.when(F.array_size(carried) == 1, F.get(carried, 0)).alias("known_tag"),
+            is_held_out().alias("held_out"),
+            F.array_distinct(words("title", "body")).alias("words"),
+        )
+    )
+    training = questions.where("known_tag IS NOT NULL AND NOT held_out")
+    training = training.select("words", (F.array_position(F.lit(classes), F.col("known_tag")) - 1).alias("label"))
+
+    labels = range(len(classes))
+    examples = dict(training.groupBy("label").count().collect())
+    priors = [int(_SCALE * math.log1p(examples.get(label, 0))) for label in labels]
+    uses = questions.selectExpr("question_id", "explode(words) AS word")
+    evidence = (
+        join_skewed(uses, _word_weights(training, labels), ["word"], spread_by=["question_id"])
+        .groupBy("question_id")
+        .agg(*(F.expr(f"sum(weight_{label}) AS weight_{label}") for label in labels))
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
-    vectors = stage(hashing.transform(questions).drop("words"))
+    scores = ", ".join(f"struct(nvl(weight_{n}, 0) + {priors[n]} AS score, {n} AS label)" for n in labels)
+    likeliest = F.get(F.lit(classes), F.expr(f"array_max(array({scores})).label")).alias("predicted_tag")
+    predicted = stage(questions.join(evidence, "question_id", "left").select("question_id", "known_tag", "held_out", likeliest))
 
-    predicted = stage(_classify(vectors, classes).select("question_id", "known_tag", "held_out", "predicted_tag"))
     accuracy = predicted.where("held_out").selectExpr("avg(double(predicted_tag = known_tag))").first()[0]
     logger.info("held-out accuracy %s", accuracy)
     return TagPrediction(predicted, accuracy)
 
 
-def _classify(vectors: DataFrame, classes: list[str]) -> DataFrame:
-    training = vectors.where("known_tag IS NOT NULL AND NOT held_out")
-    # Naive Bayes needs labels without gaps, so only the classes that have examples are numbered.
-    seen = sorted(training.agg(F.collect_set("known_tag")).first()[0])
-    if len(seen) < 2:
-        return vectors.withColumn("predicted_tag", F.lit((seen or classes)[0]))
-    labelled = training.withColumn("label", F.array_position(F.lit(seen), F.col("known_tag")) - 1)
-    model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(labelled)
-    return model.transform(vectors).withColumn("predicted_tag", F.get(F.lit(seen), F.expr("int(prediction)")))
+def _word_weights(training: DataFrame, labels: range) -> DataFrame:
+    """For each telling word, its smoothed log probability under each label."""
+    counts = stage(
+        training.selectExpr("label", "explode(words) AS word")
+        .groupBy("word")
+        .agg(F.expr("count(*) AS uses"), *(F.expr(f"count_if(label = {n}) AS uses_{n}") for n in labels))
+    )
+    shares = counts.selectExpr(*(f"nvl(sum(uses_{n}) / sum(uses), 0D)" for n in labels)).first()
+    surprise = " + ".join(f"IF(uses_{n} = 0, 0, uses_{n} * ln(uses_{n} / (uses * {shares[n]}D)))" for n in labels)
+    telling = counts.where(f"2 * ({surprise}) > {_EVIDENCE * (len(labels) - 1)}")
+
+    totals = telling.selectExpr(*(f"nvl(sum(uses_{n} + 1), 1)" for n in labels)).first()
+    return telling.selectExpr("word", *(f"bigint({_SCALE} * ln((uses_{n} + 1) / {totals[n]})) AS weight_{n}" for n in labels))

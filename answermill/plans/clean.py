@@ -1,9 +1,9 @@
 """Cleaning: raw pages in, one JSON document per tag and answered question out."""
 
 import logging
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from answermill.workspace import scratch_scope, stage
 
 logger = logging.getLogger(__name__)
 
+RETRY_SECONDS = 300
+
 _TAG_REPORT = (
     "tag string, status string, attempts int, "
     "question_pages bigint, answer_pages bigint, broken_pages bigint, documents bigint"
@@ -90,7 +92,11 @@ def clean_with_effects(source: ObjectStore, target: ObjectStore, user: str, tags
 
 
 def clean_each_tag(
-    store: ObjectStore, user: str, tags: str | Sequence[str] = "all", retries: int = 1, retry_seconds: float = 300
+    store: ObjectStore,
+    user: str,
+    tags: str | Sequence[str] = "all",
+    retries: int = 1,
+    retry_seconds: float = RETRY_SECONDS,
 ) -> DataFrame:
     """Clean strictly, with each tag succeeding or failing alone, and return a row on each.
 
@@ -104,7 +110,7 @@ def clean_each_tag(
         due = [tag for tag, status, *_ in reports.values() if status == "failed"]
         if not due or attempt > retries:
             break
-        time.sleep(retry_seconds)
+        sleep(retry_seconds)
     return store.spark.createDataFrame(list(reports.values()), _TAG_REPORT)
 
 

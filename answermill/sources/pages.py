@@ -4,6 +4,8 @@ A page is ZONE/TAG/KIND.json or ZONE/TAG/KIND-N.json and holds one object with a
 does not fit its declared fields is broken as a whole: it gives no posts, and is never dropped without a trace.
 """
 
+import functools
+import operator
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -11,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answermill.functions.strict_json import is_valid_json, parse_object
+from answermill.functions.strict_json import is_valid_json, once, parse_object
 from answermill.layout import ANSWERS, QUESTIONS, RAW_ZONE, Tags, tag_folders
 from answermill.sources.store import ObjectStore
 from answermill.workspace import stage
@@ -30,6 +32,14 @@ LANDED_ITEM_FIELDS: ItemFields = {kind: {**fields, "fetched_at": "timestamp"} fo
 # The type of JSON value that each declared type is read from, as `schema_of_variant` names it.
 _JSON_TYPES = {"bigint": "BIGINT", "string": "STRING", "timestamp": "STRING"}
 
+# For valid JSON that did not fit at first. Read as a string, a member gives the JSON text of its last value, so a
+# page can be rebuilt without an earlier member of the same name, which does not count but may have been at fault.
+_LAST_ITEMS = "from_json(content, 'items string').items"
+_HAS_ITEMS_ARRAY = f"startswith({_LAST_ITEMS}, '[') AND from_json(content, 'items array<string>').items IS NOT NULL"
+_LAST_MEMBERS_ONLY = (
+    f"""format_string('{{"items":%s,"has_more":%s}}', {_LAST_ITEMS}, from_json(content, 'has_more boolean').has_more)"""
+)
+
 _NAMED_IN_ERRORS = 20
 
 
@@ -56,65 +66,53 @@ def parse_pages(files: DataFrame, zone: str = RAW_ZONE, fields: ItemFields = ITE
     The verdict is the first that applies: "ignored" (not a page's key), "invalid_json", "no_items" (not an
     object with an items array), "bad_item" (an element or a declared field has the wrong type), "sound".
     """
-    types = {name: spark_type for declared in fields.values() for name, spark_type in declared.items()}
-    # Fields are read as variants because a string column would take any JSON value without complaint.
-    schema = f"items array<struct<{', '.join(f'{name} variant' for name in types)}>>, has_more variant"
-    text = F.expr("IF(tag IS NULL, NULL, content)")
-
-    pages = _computed_once(locate_pages(files, zone), "_page", parse_object(text, schema))
-    pages = _computed_once(pages, "_envelope", F.when(F.isnull("_page") & is_valid_json(text), _last_envelope(text)))
-    pages = _computed_once(pages, "_final", F.coalesce("_page", parse_object(F.col("_envelope.text"), schema)))
-    pages = _computed_once(pages, "verdict", F.expr(_verdict_sql(fields)))
-    return pages.withColumns(
-        {
-            "has_more": F.expr("IF(verdict = 'sound', to_json(_final.has_more) <=> 'true', NULL)"),
-            "items": F.expr(f"IF(verdict = 'sound', transform(_final.items, {_typed_item_sql(fields, types)}), NULL)"),
-        }
-    ).drop("_page", "_envelope", "_final")
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which Catalyst does not copy into the filters that use it."""
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
-
-
-def _last_envelope(text: Column) -> Column:
-    """A second look at valid JSON that did not fit the schema.
-
-    Its `text` is the page cut down to the last `items` and `has_more`, in case only an earlier member of the same
-    name was at fault, or null if there is no items array. Read as a string, a member gives its JSON text.
-    """
-    last = F.from_json(text, "items string, has_more variant")
-    is_array = last["items"].startswith("[") & F.isnotnull(F.from_json(text, "items array<string>")["items"])
-    rebuilt = F.format_string('{"items":%s,"has_more":%s}', last["items"], F.to_json(last["has_more"]))
-    return F.struct(F.when(is_array, rebuilt).alias("text"))
+    sound, verdict = _inspection(tuple((kind, tuple(declared.items())) for kind, declared in fields.items()))
+    # Catalyst would copy a plain projection into every filter on its result. A generator is computed once.
+    pages = locate_pages(files, zone).select("*", F.inline_outer(F.array(sound)))
+    return pages.withColumn("verdict", verdict)
+
+
+@functools.cache
+def _inspection(fields: tuple[tuple[str, tuple[tuple[str, str], ...]], ...]) -> tuple[Column, Column]:
+    """The expressions for a sound page's values and for the verdict. They are large, so they are built once."""
+    content = F.col("content")
+    columns = dict(field for _, declared in fields for field in declared)
+    sound = F.coalesce(
+        *(F.when(F.expr(f"kind = '{kind}'"), _sound_page(content, dict(declared), columns)) for kind, declared in fields)
+    )
+    verdict = (
+        F.when(F.isnull("tag"), "ignored")
+        .when(F.isnotnull("items"), "sound")
+        .when(~is_valid_json(content), "invalid_json")
+        .when(F.expr(_HAS_ITEMS_ARRAY), "bad_item")
+        .otherwise("no_items")
+    )
+    return sound, verdict
 
 
-def _verdict_sql(fields: ItemFields) -> str:
-    def fits(declared: Mapping[str, str]) -> str:
-        return " AND ".join(
-            f"nvl(schema_of_variant(item.{name}), 'VOID') IN ('VOID', '{_JSON_TYPES[spark_type]}')"
-            for name, spark_type in declared.items()
+def _sound_page(content: Column, declared: Mapping[str, str], columns: Mapping[str, str]) -> Column:
+    """A page's `has_more` and its `items` with all the `columns`; null unless it fits the `declared` fields."""
+    # Fields are read as variants because a string column would take any JSON value without complaint.
+    schema = f"items array<struct<{', '.join(f'{name} variant' for name in declared)}>>, has_more variant"
+    second_look = F.when(is_valid_json(content) & F.expr(_HAS_ITEMS_ARRAY), F.expr(_LAST_MEMBERS_ONLY))
+    parsed = F.coalesce(parse_object(content, schema), once(second_look, lambda text: parse_object(text, schema)))
+
+    def fits(item: Column) -> Column:
+        wrong = (~F.schema_of_variant(item[name]).isin("VOID", _JSON_TYPES[declared[name]]) for name in declared)
+        return ~functools.reduce(operator.or_, wrong).eqNullSafe(True)
+
+    def typed(item: Column) -> Column:
+        values = (
+            (F.try_variant_get(item[name], "$", spark_type) if name in declared else F.lit(None).cast(spark_type)).alias(name)
+            for name, spark_type in columns.items()
         )
+        return F.when(F.isnotnull(item), F.struct(*values))
 
-    sound = " ".join(
-        f"WHEN kind = '{kind}' AND forall(_final.items, item -> {fits(declared)}) THEN 'sound'"
-        for kind, declared in fields.items()
-    )
-    return f"""
-        CASE WHEN tag IS NULL THEN 'ignored'
-             WHEN _page IS NULL AND _envelope IS NULL THEN 'invalid_json'
-             WHEN _page.items IS NULL AND _envelope.text IS NULL THEN 'no_items'
-             {sound}
-             ELSE 'bad_item' END"""
-
-
-def _typed_item_sql(fields: ItemFields, types: Mapping[str, str]) -> str:
-    def value(name: str) -> str:
-        kinds = ", ".join(f"'{kind}'" for kind, declared in fields.items() if name in declared)
-        return f"IF(kind IN ({kinds}), try_variant_get(item.{name}, '$', '{types[name]}'), NULL) AS {name}"
+    def values(page: Column) -> Column:
+        has_more = F.to_json(page["has_more"]).eqNullSafe("true").alias("has_more")
+        return F.when(F.forall(page["items"], fits), F.struct(has_more, F.transform(page["items"], typed).alias("items")))
 
-    return f"item -> IF(item IS NULL, NULL, struct({', '.join(map(value, types))}))"
+    return once(parsed, values)
 
 
 def explode_items(pages: DataFrame) -> DataFrame:

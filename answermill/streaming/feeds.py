@@ -5,8 +5,7 @@ store take a stream of `object_key` values, one for each file that arrives, such
 Spark's own file stream would pass over empty files and the tag ".net".
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from answermill.sources.files import Files
 from answermill.sources.store import ObjectStore
-from answermill.workspace import qualified, scratch, task_count
+from answermill.workspace import qualified, scratch, session_settings, task_count
 
 # The jobs accept rows however late, so their state grows with the data and has to live on disk, not in the heap.
 _STATE_ON_DISK = {
@@ -65,7 +64,7 @@ def checkpointed(stream: DataFrame, state: str) -> DataStreamWriter:
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Resume a job from its checkpoint, process all that has arrived, and stop."""
     # A stream's shuffles are not resized while it runs, and its first start fixes their width for good.
-    with _settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+    with session_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -82,19 +81,3 @@ def replay(job: Callable[..., DataStreamWriter], *tables: DataFrame, batches: in
         for feed, table in zip(feeds, tables):
             feed.publish(table.where(F.pmod(F.xxhash64(*table.columns), F.lit(batches)) == batch))
         catch_up(spark, writer)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A stream copies them when it starts."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

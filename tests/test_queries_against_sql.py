@@ -1,6 +1,7 @@
 """Every query that has a DuckDB statement of the same name beside it returns that statement's rows and types."""
 
 import importlib
+import inspect
 import pkgutil
 
 import pytest
@@ -10,11 +11,12 @@ from tests.support import assert_matches_sql
 
 
 def queries_with_sql():
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            statements = vars(importlib.import_module(module.name))
-            for name, query in vars(importlib.import_module(module.name.removesuffix("_sql"))).items():
-                if callable(query) and name.upper() in statements:
+    modules = [module.name for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")]
+    for module in modules:
+        if f"{module}_sql" in modules:
+            statements = vars(importlib.import_module(f"{module}_sql"))
+            for name, query in inspect.getmembers(importlib.import_module(module), inspect.isfunction):
+                if query.__module__ == module and name.upper() in statements:
                     yield pytest.param(query, statements[name.upper()], id=name)
 
 

@@ -14,10 +14,10 @@ from pyspark.sql.types import StringType
 
 from answermill.functions import json_text
 
-_OPTIONS = {
+_ANY_LENGTH = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
+_STRICT = _ANY_LENGTH | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "error",
 }
 
@@ -37,7 +37,7 @@ def _parse_sealed(text: Column, element_type: str, seal_format: str, seal_of: Ca
         sealed = (F.size(elements) == 2) & (seal_of(F.get(elements, 1)) == seal)
         return F.when(F.isnull(parsed["error"]) & sealed, elements)
 
-    return once(F.from_json(wrapped, f"elements array<{element_type}>, error string", _OPTIONS), intact)
+    return once(F.from_json(wrapped, f"elements array<{element_type}>, error string", _STRICT), intact)
 
 
 def is_valid_json(text: Column) -> Column:
@@ -48,7 +48,12 @@ def is_valid_json(text: Column) -> Column:
 def parse_object(text: Column, fields: str) -> Column:
     """The declared `fields` (a DDL string) of a JSON object; null if the text is anything else or does not fit."""
     elements = _parse_sealed(text, f"struct<{fields}, _seal string>", '{"_seal":"%s"}', lambda last: last["_seal"])
-    return F.get(elements, 0).dropFields("_seal")
+    return once(F.get(elements, 0), lambda value: value.dropFields("_seal"))
+
+
+def read_members(text: Column | str, fields: str) -> Column:
+    """The declared `fields` of text that is known to be valid JSON; a member that does not fit is null."""
+    return F.from_json(text, fields, _ANY_LENGTH)
 
 
 def member_names(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answermill.functions.keys import is_output, is_source, tag_of
-from answermill.functions.strict_json import member_names
+from answermill.functions.strict_json import member_names, read_members
 from answermill.functions.text import words
 from answermill.operators.fetches import accepted_then_votes, best_answer_pairs
 from answermill.operators.grouping import join_skewed
@@ -36,7 +36,7 @@ def corpus_effect(files: DataFrame, questions: DataFrame, answers: DataFrame, ta
             "object_key",
             "modified_at",
             F.array_size(member_names(F.col("content"))).alias("member_count"),
-            F.from_json("content", "question_id bigint")["question_id"].alias("question_id"),
+            read_members("content", "question_id bigint")["question_id"].alias("question_id"),
             "content",
         )
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answermill.functions.keys import fingerprint
+from answermill.functions.strict_json import read_members
 from answermill.layout import ANSWERS, QUESTIONS, SHAPES
 from answermill.operators.grouping import Order, join_skewed, number_rows
 
@@ -100,7 +101,7 @@ def document(shape: str) -> Column:
 def document_values(files: DataFrame, shape: str) -> DataFrame:
     """Add the values of documents of a known shape to their files' rows."""
     schema = ", ".join(f"{name} {'bigint' if name.endswith('_id') else 'string'}" for name in SHAPES[shape])
-    return files.select("*", F.inline(F.array(F.from_json("content", schema))))
+    return files.select("*", F.inline(F.array(read_members("content", schema))))
 
 
 def union_tags(corpora: Mapping[str, DataFrame]) -> DataFrame:

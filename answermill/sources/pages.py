@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answermill.functions.strict_json import is_valid_json, once, parse_object
+from answermill.functions.strict_json import is_valid_json, once, parse_object, read_members
 from answermill.layout import ANSWERS, QUESTIONS, RAW_ZONE, Tags, tag_folders
 from answermill.sources.store import ObjectStore
 from answermill.workspace import stage
@@ -32,14 +32,6 @@ LANDED_ITEM_FIELDS: ItemFields = {kind: {**fields, "fetched_at": "timestamp"} fo
 # The type of JSON value that each declared type is read from, as `schema_of_variant` names it.
 _JSON_TYPES = {"bigint": "BIGINT", "string": "STRING", "timestamp": "STRING"}
 
-# For valid JSON that did not fit at first. Read as a string, a member gives the JSON text of its last value, so a
-# page can be rebuilt without an earlier member of the same name, which does not count but may have been at fault.
-_LAST_ITEMS = "from_json(content, 'items string').items"
-_HAS_ITEMS_ARRAY = f"startswith({_LAST_ITEMS}, '[') AND from_json(content, 'items array<string>').items IS NOT NULL"
-_LAST_MEMBERS_ONLY = (
-    f"""format_string('{{"items":%s,"has_more":%s}}', {_LAST_ITEMS}, from_json(content, 'has_more boolean').has_more)"""
-)
-
 _NAMED_IN_ERRORS = 20
 
 
@@ -77,24 +69,36 @@ def _inspection(fields: tuple[tuple[str, tuple[tuple[str, str], ...]], ...]) ->
     """The expressions for a sound page's values and for the verdict. They are large, so they are built once."""
     content = F.col("content")
     columns = dict(field for _, declared in fields for field in declared)
+    valid, last_members = is_valid_json(content), _last_members_only(content)
+    texts = content, F.when(valid, last_members)
     sound = F.coalesce(
-        *(F.when(F.expr(f"kind = '{kind}'"), _sound_page(content, dict(declared), columns)) for kind, declared in fields)
+        *(F.when(F.expr(f"kind = '{kind}'"), _sound_page(*texts, dict(declared), columns)) for kind, declared in fields)
     )
     verdict = (
         F.when(F.isnull("tag"), "ignored")
         .when(F.isnotnull("items"), "sound")
-        .when(~is_valid_json(content), "invalid_json")
-        .when(F.expr(_HAS_ITEMS_ARRAY), "bad_item")
+        .when(~valid, "invalid_json")
+        .when(F.isnotnull(last_members), "bad_item")
         .otherwise("no_items")
     )
     return sound, verdict
 
 
-def _sound_page(content: Column, declared: Mapping[str, str], columns: Mapping[str, str]) -> Column:
+def _last_members_only(content: Column) -> Column:
+    """A valid page cut down to its last `items` and `has_more`; null if it has no items array.
+
+    An earlier member of the same name does not count, but would keep the page from fitting its schema.
+    Read as a string, a member gives the JSON text of its last value.
+    """
+    last = read_members(content, "items string, has_more variant")
+    is_array = last["items"].startswith("[") & F.isnotnull(read_members(content, "items array<string>")["items"])
+    return F.when(is_array, F.format_string('{"items":%s,"has_more":%s}', last["items"], F.to_json(last["has_more"])))
+
+
+def _sound_page(content: Column, second_look: Column, declared: Mapping[str, str], columns: Mapping[str, str]) -> Column:
     """A page's `has_more` and its `items` with all the `columns`; null unless it fits the `declared` fields."""
     # Fields are read as variants because a string column would take any JSON value without complaint.
     schema = f"items array<struct<{', '.join(f'{name} variant' for name in declared)}>>, has_more variant"
-    second_look = F.when(is_valid_json(content) & F.expr(_HAS_ITEMS_ARRAY), F.expr(_LAST_MEMBERS_ONLY))
     parsed = F.coalesce(parse_object(content, schema), once(second_look, lambda text: parse_object(text, schema)))
 
     def fits(item: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from answermill.functions import json_text
+from answermill.functions.strict_json import read_members
 from answermill.layout import DOCUMENT_INDENT, QUARANTINE_ZONE
 from answermill.operators.prefixes import prefix_table
 from answermill.sources.files import Files, overlapped
@@ -90,7 +91,7 @@ class ObjectStore:
 
     def read_quarantine(self) -> DataFrame:
         """Everything that was ever set aside, as it was when last rejected."""
-        records = F.from_json("content", "object_key string, reason string, content string")
+        records = read_members("content", "object_key string, reason string, content string")
         return self.read(QUARANTINE_ZONE).select(F.inline(F.array(records)))
 
     def _put(self, values: DataFrame, indent: int | None) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from answermill.functions.strict_json import is_valid_json
+from answermill.functions.strict_json import is_valid_json, once
 
 # The Markdown fences that models put around JSON.
 JSON_FENCE = "```json"
@@ -54,5 +54,9 @@ def payload_of(reply: str, keep_inner_fences: bool = False) -> str:
 
 
 def payload_verdict(payload: Column) -> Column:
-    """"invalid" unless the payload is one JSON value, "empty" if that value says nothing, otherwise "usable"."""
-    return F.when(~is_valid_json(payload), "invalid").when(payload.rlike(_EMPTY_VALUE), "empty").otherwise("usable")
+    """A payload is "invalid" unless it is one JSON value, "empty" if that value says nothing, or else "usable"."""
+
+    def verdict(text: Column) -> Column:
+        return F.when(~is_valid_json(text), "invalid").when(text.rlike(_EMPTY_VALUE), "empty").otherwise("usable")
+
+    return once(payload, verdict)

@@ -43,6 +43,8 @@ def join_skewed(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would keep the repeated rows")
     on = list(on)
+    if _fits_one_task(many):
+        return many.join(few, on, how)
     sizes = many.groupBy(*on).count().where(f"count > {rows_per_slice}")
     hottest = sizes.orderBy(F.desc("count"), *on).limit(HOT_KEYS)
     slices = f"int(least(ceil(count / {rows_per_slice}), {4 * task_count(many.sparkSession)})) AS _slices"
@@ -53,6 +55,12 @@ def join_skewed(
     return dealt.drop("_slices").join(repeated.drop("_slices"), [*on, "_salt"], how).drop("_salt")
 
 
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is below the size up to which it would hand a table to every task anyway."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order = ()) -> DataFrame:
     """Add a `row_index` that runs from 0 without gaps within each group, and the `group_size`.
 

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from answermill.operators.grouping import join_skewed
 from answermill.workspace import stage
 
+# Where a link that leaves a node can start instead: the start, the node's only way in, or still the node.
+_STEP_BACK = "CASE WHEN bool_or(via IS NULL) THEN NULL WHEN min(via) = max(via) THEN min(via) ELSE node END"
+
 
 def reachable(links: DataFrame, graph: str) -> DataFrame:
     """The (`graph`, `node`) pairs that links (`graph`, `via`, `node`) lead to from the start, a null `via`.
@@ -13,23 +16,19 @@ def reachable(links: DataFrame, graph: str) -> DataFrame:
     A node with a single way in is reached exactly if that way is, so links that leave it can skip it. Doing
     this everywhere at once halves every chain: n links take about log2(n) passes, and the links never multiply.
     Forks, merges and cycles are followed exactly. While some reachable node is not yet tied to the start, one of
-    them has a link from a node that is; so the first pass that ties no new node is the last.
+    them has a link from a node that is; so the first pass that ties no new link to the start is the last.
     """
-    links, known = links.select(graph, "via", "node").distinct(), -1
+    links, tied_before = links.select(graph, "via", "node").distinct(), 0
     while True:
-        links = stage(links.where("via IS DISTINCT FROM node"))
-        reached = links.where("via IS NULL").select(graph, "node").distinct()
-        if (count := reached.count()) == known:
-            return reached
-        links, known = _skip_a_node(links, graph), count
+        links = stage(links.where("via IS DISTINCT FROM node").hint("rebalance"))
+        tied, loose = links.selectExpr("count_if(via IS NULL)", "count(via)").first()
+        if tied == tied_before or not loose:
+            return links.where("via IS NULL").select(graph, "node").distinct()
+        links, tied_before = _skip_a_node(links, graph), tied
 
 
 def _skip_a_node(links: DataFrame, graph: str) -> DataFrame:
     """Move each link's start one node back where that changes nothing, and drop links from nodes with no way in."""
-    ways_in = links.groupBy(graph, "node").agg(
-        F.expr("CASE WHEN bool_or(via IS NULL) THEN NULL WHEN min(via) = max(via) THEN min(via) ELSE node END AS back")
-    )
-    moved = join_skewed(
-        links.where("via IS NOT NULL"), ways_in.withColumnRenamed("node", "via"), [graph, "via"], spread_by=["node"]
-    )
+    ways_in = links.groupBy(graph, "node").agg(F.expr(_STEP_BACK)).toDF(graph, "via", "back")
+    moved = join_skewed(links.where("via IS NOT NULL"), ways_in, [graph, "via"], spread_by=["node"])
     return links.where("via IS NULL").unionByName(moved.selectExpr(graph, "back AS via", "node"))

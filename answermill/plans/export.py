@@ -44,7 +44,7 @@ def export_pairs(source: ObjectStore, target: ObjectStore, tags: Tags = None, na
 
 def write_pair_table(posts: DataFrame, path: str, run_no: int) -> None:
     """Replace the pairs of the tags that `posts` has pairs for, in a table partitioned by tag."""
-    overwrite_partitions(pair_posts(posts).withColumn("run_no", F.lit(run_no)).select(*_PAIR_TABLE), path)
+    overwrite_partitions(pair_posts(posts).withColumn("run_no", F.lit(run_no)).select(*_PAIR_TABLE), path, "tag")
 
 
 def read_pair_table(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from answermill.plans.export import export_pairs, read_pair_table, write_pair_ta
 from answermill.plans.incremental import clean_changes
 from answermill.queries import SECOND_LOAD_FROM, USER
 from answermill.sources.pages import RawInput
-from answermill.sources.snapshot import empty_store, load, load_files, load_posts, restore
+from answermill.sources.snapshot import empty_store, load, load_files, load_posts, rehearsal, restore
 from answermill.sources.store import ObjectStore
 from answermill.workspace import scratch
 
@@ -32,6 +32,7 @@ def cleaned_documents(store: ObjectStore, shape: str) -> DataFrame:
     return document_values(store.read(CLEANED_ZONE), shape).withColumn("tag", tag_of())
 
 
+@rehearsal
 def clean_one_tag(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean the default tag, and return the exact text of each document."""
     store = raw_store(spark, snapshot, DEFAULT_TAG)
@@ -39,6 +40,7 @@ def clean_one_tag(spark: SparkSession, snapshot: str) -> DataFrame:
     return cleaned_documents(store, "keyed").select("object_key", "question_id", "content")
 
 
+@rehearsal
 def clean_all_tags(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean the seven usual tags in one run: a document per tag and answered question, with its newest answer."""
     store = raw_store(spark, snapshot, "all")
@@ -46,6 +48,7 @@ def clean_all_tags(spark: SparkSession, snapshot: str) -> DataFrame:
     return cleaned_documents(store, "keyed").select("object_key", "tag", *SHAPES["keyed"])
 
 
+@rehearsal
 def clean_contract_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean every tag into the six-key documents that the acceptance check demands, and verify each file."""
     store = raw_store(spark, snapshot)
@@ -54,11 +57,13 @@ def clean_contract_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     return cleaned_documents(store, "contract").select("object_key", *SHAPES["contract"])
 
 
+@rehearsal
 def clean_tags_independently(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean strictly, so that a tag with bad input fails after one retry while the others finish."""
     return clean_each_tag(raw_store(spark, snapshot, "all"), USER, "all", retry_seconds=0)
 
 
+@rehearsal
 def clean_into_existing_store(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean over the recorded cleaned zone, and return the whole store: each file created, replaced or kept."""
     target = restore(load(spark, snapshot, "stored_objects"))
@@ -67,6 +72,7 @@ def clean_into_existing_store(spark: SparkSession, snapshot: str) -> DataFrame:
     return files.selectExpr("object_key", "nvl(effect, 'kept') AS effect", "content")
 
 
+@rehearsal
 def clean_changed_questions(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean incrementally before and after the later pages land, and return what the second run had to write."""
     files, state = load(spark, snapshot, "raw_files"), scratch(spark, "state")
@@ -76,6 +82,7 @@ def clean_changed_questions(spark: SparkSession, snapshot: str) -> DataFrame:
     return clean_changes(store, USER, state)
 
 
+@rehearsal
 def clean_with_best_answer(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean the fetched posts, keeping each question's accepted answer or else the one with the most votes."""
     store = empty_store(spark)
@@ -94,12 +101,14 @@ def _exported(spark: SparkSession, snapshot: str, naming: str) -> DataFrame:
     )
 
 
+@rehearsal
 def export_numbered_pairs(spark: SparkSession, snapshot: str) -> DataFrame:
     """Export every pair as an anonymous file, numbered from 0 within its tag."""
     files = _exported(spark, snapshot, "numbered")
     return files.selectExpr("tag", "bigint(name) AS pair_index", "object_key", *SHAPES["anonymous"])
 
 
+@rehearsal
 def export_unique_pairs(spark: SparkSession, snapshot: str) -> DataFrame:
     """Export every pair as an anonymous file under a name of its own, so that no answer is lost."""
     return _exported(spark, snapshot, "unique").select("object_key", "tag", *SHAPES["anonymous"])

@@ -10,10 +10,11 @@ from answermill.plans.ingest import CurrentPosts, ingest
 from answermill.queries import SECOND_LOAD_FROM, USER
 from answermill.queries.cleaning import cleaned_documents
 from answermill.sources.pages import LANDED_ITEM_FIELDS, explode_items, parse_pages
-from answermill.sources.snapshot import empty_store, load, load_posts
+from answermill.sources.snapshot import empty_store, load, load_posts, rehearsal
 from answermill.workspace import scratch
 
 
+@rehearsal
 def ingest_raw_posts(spark: SparkSession, snapshot: str) -> DataFrame:
     """Land the usual tags' questions and their answers as raw pages, and return the items read back from them."""
     store, zone = empty_store(spark), subfolder(RAW_ZONE, USER)
@@ -22,6 +23,7 @@ def ingest_raw_posts(spark: SparkSession, snapshot: str) -> DataFrame:
     return landed.select("tag", "kind", "question_id", "answer_id", "fetched_at", "title", "body")
 
 
+@rehearsal
 def ingest_clean_check(spark: SparkSession, snapshot: str) -> DataFrame:
     """Land, clean and check the usual tags, and return each document with the verdict on its tag."""
     store = empty_store(spark)

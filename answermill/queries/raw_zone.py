@@ -6,7 +6,7 @@ from answermill.operators import raw_reports
 from answermill.queries import USER
 from answermill.queries.cleaning import raw_store
 from answermill.sources.pages import RawInput, explode_items, list_pages, parse_pages, read_raw
-from answermill.sources.snapshot import load, restore
+from answermill.sources.snapshot import load, rehearsal, restore
 
 
 def recorded_pages(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -17,6 +17,7 @@ def recorded_posts(spark: SparkSession, snapshot: str) -> DataFrame:
     return explode_items(recorded_pages(spark, snapshot))
 
 
+@rehearsal
 def validate_raw_files(spark: SparkSession, snapshot: str, strict: bool = False) -> DataFrame:
     """Give every raw file a verdict and quarantine the broken pages; if `strict`, any of those is an error."""
     store = restore(load(spark, snapshot, "raw_files"))
@@ -25,6 +26,7 @@ def validate_raw_files(spark: SparkSession, snapshot: str, strict: bool = False)
     return raw.pages.select("object_key", "tag", "kind", "verdict", "item_count", "null_count")
 
 
+@rehearsal
 def flatten_raw_posts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The posts of all tags' sound pages in one table, each with the page and position it came from."""
     store = raw_store(spark, snapshot)
@@ -33,6 +35,7 @@ def flatten_raw_posts(spark: SparkSession, snapshot: str) -> DataFrame:
     return raw.posts.select("object_key", "item_index", "tag", "kind", "question_id", "answer_id", "title", "link", "body")
 
 
+@rehearsal
 def infer_item_schema(spark: SparkSession, snapshot: str) -> DataFrame:
     """The fields and types that the raw files really have, to show where they drift."""
     store = raw_store(spark, snapshot)

@@ -14,7 +14,7 @@ from answermill.operators import call_log, siblings
 from answermill.operators.rewriting import RewriteOptions, chat_requests
 from answermill.plans.rewrite import preview, rewrite_pending, rewrite_while_progressing, with_stored_results
 from answermill.queries import PROMPT
-from answermill.sources.snapshot import load, load_inventory, restore
+from answermill.sources.snapshot import load, load_inventory, rehearsal, restore
 from answermill.sources.store import ObjectStore
 
 logger = logging.getLogger(__name__)
@@ -28,6 +28,7 @@ def store_and_model(spark: SparkSession, snapshot: str) -> tuple[ObjectStore, Re
     return restore(load(spark, snapshot, "stored_objects")), RecordedModel(load(spark, snapshot, "model_calls"))
 
 
+@rehearsal
 def rewrite_pending_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     """Rewrite every document that has no rewrite yet, and return each outcome with the text that was stored."""
     store, model = store_and_model(spark, snapshot)
@@ -35,6 +36,7 @@ def rewrite_pending_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     return with_stored_results(store, run.outcomes).select("object_key", "output_key", "status", "attempts", "content")
 
 
+@rehearsal
 def rewrite_validated_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     """Rewrite with care: keep code fences inside answers, and quarantine replies that lose a field."""
     store, model = store_and_model(spark, snapshot)
@@ -43,6 +45,7 @@ def rewrite_validated_documents(spark: SparkSession, snapshot: str) -> DataFrame
     return with_stored_results(store, run.outcomes).select("object_key", "status", "content")
 
 
+@rehearsal
 def rewrite_resume_after_stop(spark: SparkSession, snapshot: str) -> DataFrame:
     """Stop a rewrite after its first results, finish it with a second run, and return all stored rewrites."""
     store, model = store_and_model(spark, snapshot)
@@ -53,16 +56,19 @@ def rewrite_resume_after_stop(spark: SparkSession, snapshot: str) -> DataFrame:
     return rewrites.selectExpr("object_key", "was_stored IS NULL AS is_new", "content")
 
 
+@rehearsal
 def rewrite_until_settled(spark: SparkSession, snapshot: str) -> DataFrame:
     """Offer skipped and failed documents again until a run stores nothing, and return each one's history."""
     return rewrite_while_progressing(*store_and_model(spark, snapshot), REPLAY_OPTIONS, WHOLE_STORE)
 
 
+@rehearsal
 def preview_rewrites(spark: SparkSession, snapshot: str) -> DataFrame:
     """Show what the model makes of the first listing page's documents and where each would go, writing nothing."""
     return preview(*store_and_model(spark, snapshot), REPLAY_OPTIONS, WHOLE_STORE)
 
 
+@rehearsal
 def rewrite_with_live_model(spark: SparkSession, snapshot: str, prompt: str = PROMPT) -> DataFrame:
     """Rewrite the pending documents with the hosted model that the session's settings name.
 

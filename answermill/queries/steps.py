@@ -19,21 +19,24 @@ from answermill.queries.cleaning import raw_store
 from answermill.queries.raw_zone import recorded_posts
 from answermill.queries.rewriting import REPLAY_OPTIONS, WHOLE_STORE
 from answermill.sources.pages import RawInput, list_pages, locate_pages, read_raw
-from answermill.sources.snapshot import empty_store, load, load_posts, restore
+from answermill.sources.snapshot import empty_store, load, load_posts, rehearsal, restore
 from answermill.workspace import ship_package
 
 
+@rehearsal
 def tag_pages(spark: SparkSession, snapshot: str) -> DataFrame:
     """The files that the tag "all" resolves to."""
     return locate_pages(list_pages(raw_store(spark, snapshot), "all"))
 
 
+@rehearsal
 def sound_pages(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each sound page as it is read from its file: its place, its items and whether it announces another."""
     pages = read_raw(raw_store(spark, snapshot)).pages.where("verdict = 'sound'")
     return pages.select("object_key", "tag", "kind", "page_no", "item_count", "has_more")
 
 
+@rehearsal
 def landed_pages(spark: SparkSession, snapshot: str) -> DataFrame:
     """The pages that landing the usual tags writes, as read back."""
     store = empty_store(spark)
@@ -42,16 +45,19 @@ def landed_pages(spark: SparkSession, snapshot: str) -> DataFrame:
     return pages.select("tag", "kind", "page_no", "item_count", "has_more")
 
 
+@rehearsal
 def stored_listing(spark: SparkSession, snapshot: str) -> DataFrame:
     """A listing of the cleaned zone with sizes, empty and hidden files included."""
     return restore(load(spark, snapshot, "stored_objects")).list(details=True).select("object_key", "size_bytes")
 
 
+@rehearsal
 def stored_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     """The whole text of each JSON file in the cleaned zone."""
     return restore(load(spark, snapshot, "stored_objects")).read(where=is_json())
 
 
+@rehearsal
 def keyed_files(spark: SparkSession, snapshot: str) -> DataFrame:
     """The exact files that cleaning writes for every tag there is."""
     store = raw_store(spark, snapshot)
@@ -167,6 +173,7 @@ def output_keys(spark: SparkSession, snapshot: str) -> DataFrame:
     return siblings.outputs(_stored_keys(spark, snapshot))
 
 
+@rehearsal
 def pending_in_store(spark: SparkSession, snapshot: str) -> DataFrame:
     """The work that a rewrite finds by listing the store."""
     return find_pending(restore(load(spark, snapshot, "stored_objects")), WHOLE_STORE)

@@ -9,7 +9,7 @@ from answermill.plans.rewrite import with_stored_results
 from answermill.queries import USER
 from answermill.queries.cleaning import cleaned_documents, raw_store
 from answermill.queries.rewriting import REPLAY_OPTIONS, store_and_model
-from answermill.sources.snapshot import load, load_posts, restore
+from answermill.sources.snapshot import load, load_posts, rehearsal, restore
 from answermill.streaming.documents import DocumentAudit, DocumentRewriter, keep_cleaned
 from answermill.streaming.feeds import replay
 from answermill.streaming.monitors import ErrorRates, RewriteBacklog
@@ -17,6 +17,7 @@ from answermill.streaming.posts import CurrentPairs, PostLanding
 from answermill.workspace import scratch
 
 
+@rehearsal
 def stream_ingest_posts(spark: SparkSession, snapshot: str) -> DataFrame:
     """Land each fetch once under its tags as it arrives, holding answers back until their question is seen."""
     landing = PostLanding(spark, scratch(spark, "state"), "all")
@@ -26,6 +27,7 @@ def stream_ingest_posts(spark: SparkSession, snapshot: str) -> DataFrame:
     )
 
 
+@rehearsal
 def stream_pair_posts(spark: SparkSession, snapshot: str) -> DataFrame:
     """Keep a table of current pairs that follows edited posts and moved answers."""
     pairs = CurrentPairs(spark, scratch(spark, "state"))
@@ -33,6 +35,7 @@ def stream_pair_posts(spark: SparkSession, snapshot: str) -> DataFrame:
     return pairs.read()
 
 
+@rehearsal
 def stream_clean_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     """Keep one document per tag and question up to date while raw pages arrive, and return the final ones."""
     store = raw_store(spark, snapshot)
@@ -41,6 +44,7 @@ def stream_clean_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     return cleaned_documents(store, "keyed").select("tag", *SHAPES["keyed"])
 
 
+@rehearsal
 def stream_audit_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     """Check documents for the required keys as they are stored, and return the totals per user and tag."""
     files = load(spark, snapshot, "stored_objects")
@@ -49,6 +53,7 @@ def stream_audit_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     return audit.totals()
 
 
+@rehearsal
 def stream_rewrite_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     """Rewrite documents as they appear, offering each once, and return each outcome with the stored text."""
     store, model = store_and_model(spark, snapshot)
@@ -57,6 +62,7 @@ def stream_rewrite_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     return with_stored_results(store, rewriter.outcomes.read()).select("object_key", "status", "attempts", "content")
 
 
+@rehearsal
 def stream_rewrite_backlog(spark: SparkSession, snapshot: str) -> DataFrame:
     """Track which documents are pending or done while listing pages arrive."""
     backlog = RewriteBacklog(spark, scratch(spark, "state"))
@@ -64,6 +70,7 @@ def stream_rewrite_backlog(spark: SparkSession, snapshot: str) -> DataFrame:
     return backlog.read()
 
 
+@rehearsal
 def stream_model_error_rates(spark: SparkSession, snapshot: str) -> DataFrame:
     """Keep hourly totals of the model's rate limits and errors while calls are logged."""
     rates = ErrorRates(spark, scratch(spark, "state"))

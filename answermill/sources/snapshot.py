@@ -1,14 +1,14 @@
 """A snapshot: a folder of Parquet tables that record the fetched posts, the store's files and the model's calls."""
 
 import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answermill.sources.store import ObjectStore
-from answermill.workspace import scratch
+from answermill.workspace import scratch, scratch_scope, stage
 
 _AUTHOR = "author struct<display_name: string, reputation: int>"
 _FILES = "object_key string, modified_at timestamp, content string"
@@ -59,6 +59,18 @@ def load_inventory(spark: SparkSession, snapshot: str) -> DataFrame:
     return files.selectExpr("object_key", "bigint(octet_length(content)) AS size_bytes", "modified_at")
 
 
+def rehearsal(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a query that runs a job in scratch space. Only its result is kept, not the files that the job wrote."""
+
+    @wraps(query)
+    def rehearse(spark: SparkSession, *args: object, **options: object) -> DataFrame:
+        result = scratch(spark, "result")
+        with scratch_scope(spark):
+            return stage(query(spark, *args, **options), result)
+
+    return rehearse
+
+
 def empty_store(spark: SparkSession) -> ObjectStore:
     """A new store in scratch space."""
     return ObjectStore(spark, scratch(spark, "store"))

@@ -14,12 +14,12 @@ from answermill.workspace import qualified
 _POINTER = "_current.json"
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: str = "tag") -> None:
+def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions of a plain Parquet table that `rows` has rows for, and keep all others.
 
     Rebalancing gathers a small partition into one file and splits a large one over many tasks.
     """
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
@@ -46,14 +46,16 @@ class Table:
         return batch_id is not None and batch_id <= self._pointer()["batch_id"]
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A streaming batch that is delivered again after a restart is ignored."""
-        if not self.has_batch(batch_id):
-            self._point_to([*self._pointer()["folders"], self._write(rows)], batch_id)
+        """Add rows.
+
+        A streaming batch that is delivered again after a restart does not count. It is still computed, because
+        Spark saves a stream's state only as the batch is read.
+        """
+        self._point_to([*self._pointer()["folders"], self._write(rows)], batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table. A partitioned table can only be replaced, not appended to."""
-        if not self.has_batch(batch_id):
-            self._point_to([self._write(rows, partition_by)], batch_id)
+        self._point_to([self._write(rows, partition_by)], batch_id)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -75,6 +77,8 @@ class Table:
         return json.loads(self._files.get(_POINTER))
 
     def _point_to(self, folders: Sequence[str], batch_id: int | None) -> None:
+        if self.has_batch(batch_id):
+            return
         last_batch = self._pointer()["batch_id"] if batch_id is None else batch_id
         self._files.put(_POINTER, json.dumps({"folders": folders, "batch_id": last_batch}).encode())
 
@@ -112,6 +116,10 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge a load in. Repeating loads or changing their order gives the same table."""
-        self.append(keep_greatest(rows, self.key, self.version), batch_id)
+        self.append(keep_greatest(rows.select(*self.schema.names), self.key, self.version), batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """`upsert` without the shuffle, for a load that is known to have one row per key."""
+        super().append(rows, batch_id)
         if len(self._pointer()["folders"]) > self.merge_after:
             self.replace(self.read())

@@ -85,8 +85,7 @@ class DocumentRewriter:
         with scratch_scope(self.store.spark):
             # The work list is stored before any call. If the batch is cut short, the documents that it finished
             # would no longer look pending, and would never get an outcome.
-            pending = stage(self.store.absent(batch, "output_key"))
-            self._work.replace(pending, batch_id=batch_id)
+            self._work.replace(self.store.absent(batch, "output_key"), batch_id)
             if not self.outcomes.has_batch(batch_id):
                 receipts = f"{self.state}/receipts"
                 run = rewrite_keys(self.store, self._work.read(), self.model, self.options, receipts=receipts)

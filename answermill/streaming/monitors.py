@@ -25,8 +25,7 @@ class _StoredAggregate:
         return each_batch(aggregate, self.state, self._upsert, "update")
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        # A batch that comes again is written again: Spark commits its state only if the batch is read.
-        self._table.upsert(changed.withColumn("batch_id", F.lit(batch_id)))
+        self._table.append(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
 
 class RewriteBacklog(_StoredAggregate):

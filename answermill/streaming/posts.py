@@ -1,4 +1,9 @@
-"""Land and pair fetched posts as they arrive. Either kind may come first, and no row is too late."""
+"""Land and pair fetched posts as they arrive. Either kind may come first, and no row is too late.
+
+Neither job uses a stream-to-stream join. With no bound on lateness it would hold every body in the state store and
+all answers of a much-answered question in one partition, and it cannot take back a row. The posts so far are kept in
+Parquet tables instead, and each batch joins only the rows that it brings or affects.
+"""
 
 from collections.abc import Sequence
 
@@ -8,90 +13,105 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from answermill.layout import ANSWERS, QUESTIONS
-from answermill.operators.fetches import answers_for_questions, file_under_tags
+from answermill.operators.fetches import answers_for_questions, file_under_tags, filter_by_tags
 from answermill.operators.grouping import join_skewed
-from answermill.plans.ingest import CurrentPosts
 from answermill.sources.snapshot import SCHEMAS
-from answermill.sources.tables import KeyedTable
-from answermill.streaming.feeds import checkpointed, each_batch
+from answermill.sources.tables import KeyedTable, Table, overwrite_partitions
+from answermill.streaming.feeds import each_batch
 from answermill.workspace import scratch_scope, stage
 
-_PAIR_COLUMNS = ("answer_id", "question_id", "title", "question_body", "answer_body")
-_STORED_PAIRS = (
+_IS_QUESTION = f"kind = '{QUESTIONS}'"
+_IS_ANSWER = f"kind = '{ANSWERS}'"
+
+_QUESTION_STATE = "question_id bigint, fetched_at timestamp, title string, body string, batch_id bigint"
+_ANSWER_STATE = "answer_id bigint, fetched_at timestamp, question_id bigint, body string, batch_id bigint"
+_PAIR_STATE = (
     "answer_id bigint, question_id bigint, title string, question_body string, answer_body string, "
     "is_paired boolean, batch_id bigint"
 )
 
 
+def _one_stream(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    questions, answers = questions.withColumn("kind", F.lit(QUESTIONS)), answers.withColumn("kind", F.lit(ANSWERS))
+    return questions.unionByName(answers, allowMissingColumns=True)
+
+
+def _post_schema(more: str) -> StructType:
+    """Every field of either kind of post, followed by `more`."""
+    declared = StructType.fromDDL(f"{SCHEMAS['question_posts']}, {SCHEMAS['answer_posts']}, {more}")
+    return StructType(list({field.name: field for field in declared}.values()))
+
+
 class PostLanding:
-    """Appends each fetch once under each of its tags, to a table partitioned by tag and kind.
+    """Appends each fetch once under each of its tags, to a table partitioned by tag, kind and batch.
 
-    An answer waits in the join's state until a fetch of its question lands. The answers of a question are spread
-    over `slices` state partitions. A stream cannot know its hot questions beforehand, so this holds for all of
-    them, and must not change once the job has a checkpoint.
+    An answer lands under a tag in the first batch by which both it and a fetch of its question with that tag
+    have arrived.
     """
 
-    def __init__(self, spark: SparkSession, state: str, tags: str | Sequence[str], slices: int = 16):
-        self.spark, self.state, self.tags, self.slices = spark, state, tags, slices
+    def __init__(self, spark: SparkSession, state: str, tags: str | Sequence[str]):
+        self.spark, self.state, self.tags = spark, state, tags
+        self._arrived = Table(spark, f"{state}/arrived", _post_schema("kind string, batch_id bigint"))
+        self._landed = f"{state}/landed"
 
     def writer(self, questions: DataFrame, answers: DataFrame) -> DataStreamWriter:
-        filed = file_under_tags(questions, self.tags)
-        landed_questions = filed.dropDuplicates(["tag", "question_id", "fetched_at"])
-        routes = filed.select("question_id", "tag").dropDuplicates()
-        landed_answers = (
-            answers.where("question_id IS NOT NULL")
-            .dropDuplicates(["answer_id", "fetched_at"])
-            .selectExpr("*", f"pmod(hash(answer_id, fetched_at), {self.slices}) AS slice")
-            .join(routes.selectExpr("*", f"explode(sequence(0, {self.slices - 1})) AS slice"), ["question_id", "slice"])
-            .drop("slice")
-        )
-        landed = landed_questions.withColumn("kind", F.lit(QUESTIONS)).unionByName(
-            landed_answers.withColumn("kind", F.lit(ANSWERS)), allowMissingColumns=True
-        )
-        return checkpointed(landed, self.state).partitionBy("tag", "kind").format("parquet").option("path", self._path)
+        posts = _one_stream(filter_by_tags(questions, self.tags), answers.where("question_id IS NOT NULL"))
+        return each_batch(posts.dropDuplicates(["question_id", "answer_id", "fetched_at"]), self.state, self._land)
 
     def read(self) -> DataFrame:
-        """The landed posts of all finished batches, with every field they were fetched with."""
-        declared = f"{SCHEMAS['question_posts']}, {SCHEMAS['answer_posts']}, tag string, kind string"
-        fields = {field.name: field for field in StructType.fromDDL(declared)}
-        return self.spark.read.schema(StructType(list(fields.values()))).parquet(self._path)
+        """The landed posts, with every field they were fetched with."""
+        return self.spark.read.schema(_post_schema("tag string, kind string, batch_id bigint")).parquet(self._landed)
+
+    def _land(self, batch: DataFrame, batch_id: int) -> None:
+        self._arrived.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        arrived, is_new = self._arrived.read(), F.col("batch_id") == batch_id
+        questions, answers = file_under_tags(arrived.where(_IS_QUESTION), self.tags), arrived.where(_IS_ANSWER)
+
+        landing = (
+            questions.where(is_new)
+            .unionByName(answers_for_questions(answers.where(is_new), questions, "tag"))
+            .unionByName(answers_for_questions(answers.where(~is_new), _first_filed(questions).where(is_new), "tag"))
+        )
+        overwrite_partitions(landing.withColumn("batch_id", F.lit(batch_id)), self._landed, "tag", "kind", "batch_id")
 
-    @property
-    def _path(self) -> str:
-        return f"{self.state}/landed"
 
+def _first_filed(questions: DataFrame) -> DataFrame:
+    return questions.groupBy("question_id", "tag").agg(F.expr("min(batch_id) AS batch_id"))
 
-class CurrentPairs:
-    """Keeps a table with each answer's latest fetch beside the latest fetch of the question it now belongs to.
 
-    A stream-to-stream join can only add rows, while an edit or a move has to replace them. So each batch merges its
-    posts into stored tables, and then pairs again just the answers that it or their question's change affects.
-    """
+class CurrentPairs:
+    """Keeps a table with each answer's latest fetch beside the latest fetch of the question it now belongs to."""
 
     def __init__(self, spark: SparkSession, state: str):
         self.spark, self.state = spark, state
-        self._posts = CurrentPosts(spark, state)
-        self._pairs = KeyedTable(spark, f"{state}/pairs", _STORED_PAIRS, ["answer_id"], ["batch_id"])
+        self._questions = KeyedTable(spark, f"{state}/questions", _QUESTION_STATE, ["question_id"], ["fetched_at"])
+        self._answers = KeyedTable(spark, f"{state}/answers", _ANSWER_STATE, ["answer_id"], ["fetched_at"])
+        self._pairs = KeyedTable(spark, f"{state}/pairs", _PAIR_STATE, ["answer_id"], ["batch_id"])
 
     def writer(self, questions: DataFrame, answers: DataFrame) -> DataStreamWriter:
-        return each_batch(questions.unionByName(answers, allowMissingColumns=True), self.state, self._update)
+        posts = _one_stream(questions, answers).select("kind", "question_id", "answer_id", "fetched_at", "title", "body")
+        return each_batch(posts, self.state, self._update)
 
     def read(self) -> DataFrame:
-        return self._pairs.read().where("is_paired").select(*_PAIR_COLUMNS)
+        return self._pairs.read().where("is_paired").drop("is_paired", "batch_id")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
+        posts = batch.withColumn("batch_id", F.lit(batch_id))
+        self._questions.upsert(posts.where(_IS_QUESTION), batch_id)
+        self._answers.upsert(posts.where(_IS_ANSWER), batch_id)
         with scratch_scope(self.spark):
-            posts = stage(batch)
-            new_questions, new_answers = posts.where("answer_id IS NULL"), posts.where("answer_id IS NOT NULL")
-            self._posts.merge(new_questions, new_answers, batch_id)
-
-            ever_answered = self._posts.answers.read_unmerged().select("answer_id", "question_id")
-            affected = answers_for_questions(ever_answered, new_questions).select("answer_id")
-            answers = self._posts.answers.read(affected.union(new_answers.select("answer_id")))
+            answers = self._answers.read(self._affected_answers(batch_id))
             answers = stage(answers.selectExpr("answer_id", "question_id", "body AS answer_body"))
-            questions = self._posts.questions.read(answers.select("question_id")).selectExpr(
+            questions = self._questions.read(answers.select("question_id")).selectExpr(
                 "question_id", "title", "body AS question_body", "true AS is_paired"
             )
             # An answer without a known question gets a row too, which takes the place of its former pair.
             pairs = join_skewed(answers, questions, ["question_id"], ["answer_id"], "left")
-            self._pairs.upsert(pairs.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            self._pairs.append(pairs.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+    def _affected_answers(self, batch_id: int) -> DataFrame:
+        """The ids of the batch's answers, and of all that ever belonged to one of its questions."""
+        is_new = F.col("batch_id") == batch_id
+        answers = self._answers.read_unmerged().select("answer_id", "question_id", "batch_id")
+        of_new_questions = answers_for_questions(answers.where(~is_new), self._questions.read_unmerged().where(is_new))
+        return answers.where(is_new).unionByName(of_new_questions).select("answer_id")

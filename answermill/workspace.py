@@ -10,12 +10,14 @@ import io
 import logging
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from queue import SimpleQueue
 from urllib.parse import urlparse
 
 from pyspark import SparkContext
@@ -25,6 +27,8 @@ from answermill.sources.files import Files
 
 logger = logging.getLogger(__name__)
 
+_SECONDS_TO_CLEAN_UP = 30
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -48,26 +52,26 @@ def scratch(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table.
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table, or a new table at `path`, and return that table.
 
     Use it where a result is read several times, or must not change if a task is run again.
     """
-    path = scratch(rows.sparkSession, "stage")
+    path = path or scratch(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch data made inside the block when it ends. Its DataFrames must not outlive it."""
+    """Give up the scratch data made inside the block when it ends. Its DataFrames must not outlive it."""
     folder = scratch(spark, "scope")
     token = _scope.set(folder)
     try:
         yield
     finally:
         _scope.reset(token)
-        _remove_scratch(folder)
+        _discard(folder)
 
 
 @contextmanager
@@ -119,13 +123,36 @@ def _application_folder(spark: SparkSession) -> str:
 @functools.cache
 def _claim_folder(context: SparkContext, shared: str) -> str:
     folder = f"{shared}/answermill-{context.applicationId}-{uuid.uuid4().hex[:12]}"
-    atexit.register(_remove_scratch, folder)
+    atexit.register(_discard_and_wait, folder)
+    _removals()
     return folder
 
 
-def _remove_scratch(folder: str) -> None:
-    parent, _, name = folder.rpartition("/")
-    try:
-        Files(parent).remove_folder(name)
-    except OSError as error:
-        logger.warning("scratch folder %s was left behind: %s", folder, error)
+@functools.cache
+def _removals() -> SimpleQueue:
+    """The queue of a background thread that removes scratch folders, so that no job waits for many small deletes."""
+    queue = SimpleQueue()
+
+    def remove_in_turn() -> None:
+        while True:
+            folder, done = queue.get()
+            parent, _, name = folder.rpartition("/")
+            try:
+                Files(parent).remove_folder(name)
+            except OSError as error:
+                logger.warning("scratch folder %s was left behind: %s", folder, error)
+            done.set()
+
+    threading.Thread(target=remove_in_turn, name="scratch-removal", daemon=True).start()
+    return queue
+
+
+def _discard(folder: str) -> threading.Event:
+    done = threading.Event()
+    _removals().put((folder, done))
+    return done
+
+
+def _discard_and_wait(folder: str) -> None:
+    if not _discard(folder).wait(_SECONDS_TO_CLEAN_UP):
+        logger.warning("scratch folder %s was not removed in time", folder)

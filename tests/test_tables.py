@@ -1,3 +1,4 @@
+import time
 from pathlib import Path
 
 import pytest
@@ -61,6 +62,9 @@ def test_a_scope_removes_only_its_own_scratch_data(spark):
     with scratch_scope(spark):
         inside = Path(stage(spark.range(3)).inputFiles()[0].removeprefix("file://"))
         assert inside.exists()
-    assert not inside.exists()
+    deadline = time.monotonic() + 30
+    while inside.exists():
+        assert time.monotonic() < deadline
+        time.sleep(0.01)
     assert kept.count() == 3
     assert scratch(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir", ""))

@@ -10,9 +10,9 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from answermill.functions import json_text
+from answermill.functions.arrow import in_python
 
 _ANY_LENGTH = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
 _STRICT = _ANY_LENGTH | {
@@ -73,11 +73,7 @@ def typed_value(member: Column, spark_type: str) -> Column:
 
 def relayout(text: Column, indent: int | Column | None = None) -> Column:
     """JSON text rewritten in the stored layout, or on one line without `indent`; null unless it is valid."""
-
-    def convert(texts: pa.Array, indents: pa.Array) -> pa.Array:
-        return pa.array(map(_relayout, texts.to_pylist(), indents.to_pylist()), pa.string())
-
-    return F.arrow_udf(convert, StringType())(F.try_validate_utf8(text), F.lit(indent).cast("int"))
+    return in_python(_relayout, pa.string(), F.try_validate_utf8(text), F.lit(indent).cast("int"))
 
 
 def _relayout(text: str | None, indent: int | None) -> str | None:

@@ -29,7 +29,9 @@ _TAG_WEIGHT = 0.5
 _TEXT_MEMBERS = ("title", "question_body", "question", "answer_body", "answer")
 
 
-def corpus_effect(files: DataFrame, questions: DataFrame, answers: DataFrame, tags: str | Sequence[str] = "all") -> DataFrame:
+def corpus_effect(
+    files: DataFrame, questions: DataFrame, answers: DataFrame, tags: str | Sequence[str] = "all"
+) -> DataFrame:
     """Per tag: the perplexity of the base, cleaned and rewritten models, and the gain of each step in bits per word."""
     documents = stage(
         files.where(is_source() | is_output()).select(
@@ -67,7 +69,8 @@ def corpus_effect(files: DataFrame, questions: DataFrame, answers: DataFrame, ta
 
 def _word_counts(documents: DataFrame) -> DataFrame:
     """Per tag and word, its uses in the `cleaned` and in the `rewritten` corpus."""
-    cleaned = documents.where(is_source() & F.isnotnull("member_count")).selectExpr("object_key", "content", "true AS is_cleaned")
+    originals = documents.where(is_source() & F.isnotnull("member_count"))
+    cleaned = originals.selectExpr("object_key", "content", "true AS is_cleaned")
     rewritten = current_corpus(documents).selectExpr("object_key", "content", "false AS is_cleaned")
     texts = cleaned.unionByName(rewritten).select(
         tag_of(), "is_cleaned", F.json_tuple("content", *_TEXT_MEMBERS).alias(*_TEXT_MEMBERS)
@@ -82,7 +85,7 @@ def _word_counts(documents: DataFrame) -> DataFrame:
 
 def _answer_words(pairs: DataFrame) -> DataFrame:
     """Per pair and word of its answer: its `uses` there, and its share of the question's words."""
-    texts = pairs.select("tag", "question_id", words("title", "question_body").alias("asked"), words("answer_body").alias("said"))
+    texts = pairs.withColumns({"asked": words("title", "question_body"), "said": words("answer_body")})
     uses = texts.selectExpr(
         "tag", "question_id", "size(asked) AS asked_words", "posexplode(concat(asked, said)) AS (position, word)"
     )
@@ -96,10 +99,11 @@ def _answer_words(pairs: DataFrame) -> DataFrame:
 def _with_word_shares(answer_words: DataFrame, counts: DataFrame) -> DataFrame:
     """Add each word's share of the other tags' documents, smoothed by one use, and of the tag's two corpora."""
     per_word = counts.groupBy("word").agg(F.expr("sum(cleaned) AS everywhere"))
-    per_tag = counts.groupBy("tag").agg(F.expr("sum(cleaned) AS cleaned_total"), F.expr("sum(rewritten) AS rewritten_total"))
+    per_tag = counts.groupBy("tag").sum("cleaned", "rewritten").toDF("tag", "cleaned_total", "rewritten_total")
     smoothed_total = per_word.selectExpr("nvl(sum(everywhere + 1), 0) + 1").scalar()
 
-    looked_up = answer_words.select("tag", "word").distinct().join(counts, ["tag", "word"], "left").join(per_word, "word", "left")
+    needed = answer_words.select("tag", "word").distinct()
+    looked_up = needed.join(counts, ["tag", "word"], "left").join(per_word, "word", "left")
     shares = (
         join_skewed(looked_up, per_tag, ["tag"], ["word"], "left")
         .fillna(0)

@@ -63,7 +63,8 @@ def predict_tags(question_posts: DataFrame, tags: str | Sequence[str] = "all") -
     )
     scores = ", ".join(f"struct(nvl(weight_{n}, 0) + {priors[n]} AS score, {n} AS label)" for n in labels)
     likeliest = F.get(F.lit(classes), F.expr(f"array_max(array({scores})).label")).alias("predicted_tag")
-    predicted = stage(questions.join(evidence, "question_id", "left").select("question_id", "known_tag", "held_out", likeliest))
+    weighed = questions.join(evidence, "question_id", "left")
+    predicted = stage(weighed.select("question_id", "known_tag", "held_out", likeliest))
 
     accuracy = predicted.where("held_out").selectExpr("avg(double(predicted_tag = known_tag))").first()[0]
     logger.info("held-out accuracy %s", accuracy)
@@ -82,4 +83,5 @@ def _word_weights(training: DataFrame, labels: range) -> DataFrame:
     telling = counts.where(f"2 * ({surprise}) > {_EVIDENCE * (len(labels) - 1)}")
 
     totals = telling.selectExpr(*(f"nvl(sum(uses_{n} + 1), 1)" for n in labels)).first()
-    return telling.selectExpr("word", *(f"bigint({_SCALE} * ln((uses_{n} + 1) / {totals[n]})) AS weight_{n}" for n in labels))
+    weights = (f"bigint({_SCALE} * ln((uses_{n} + 1) / {totals[n]})) AS weight_{n}" for n in labels)
+    return telling.selectExpr("word", *weights)

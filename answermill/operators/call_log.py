@@ -9,7 +9,7 @@ from answermill.functions.keys import user_of
 from answermill.functions.replies import FENCE, payload_verdict, strip_fences
 from answermill.functions.strict_json import is_valid_json
 
-_MICROS_PER_DAY = 86_400_000_000
+_SECONDS_PER_DAY = 86_400
 
 
 def parsed_replies(calls: DataFrame) -> DataFrame:
@@ -26,13 +26,12 @@ def parsed_replies(calls: DataFrame) -> DataFrame:
 
 def daily_usage(calls: DataFrame) -> DataFrame:
     """Per UTC day and user: calls, errors, tokens, mean latency, and the tokens that gave nothing to store."""
-    micros = "unix_micros(called_at)"
     usable = F.isnull("error_kind") & (payload_verdict(strip_fences(F.col("reply"))) == "usable")
     facts = calls.select(
         "call_id",
         "object_key",
         "latency_ms",
-        F.expr(f"date_from_unix_date(({micros} - pmod({micros}, {_MICROS_PER_DAY})) div {_MICROS_PER_DAY}) AS call_date"),
+        F.expr(f"date_from_unix_date(int(floor(unix_seconds(called_at) / {_SECONDS_PER_DAY}))) AS call_date"),
         F.expr("nvl(prompt_tokens, 0L) + nvl(reply_tokens, 0L) AS tokens"),
         F.expr("error_kind IS NOT NULL AS failed"),
         is_transient().alias("transient"),

@@ -78,11 +78,11 @@ def best_answer_pairs(
     The answer is the greatest in `answer_order`, and then the newest. Each side is down to one row per question
     before the join.
     """
-    best = keep_greatest(
-        latest_fetch(answers, "answer_id").where("question_id IS NOT NULL"), ["question_id"], [*answer_order, "answer_id"]
-    )
+    current = latest_fetch(answers, "answer_id").where("question_id IS NOT NULL")
+    rank = F.struct(*answer_order, "answer_id").alias("rank")
+    ranked = current.select("question_id", "answer_id", F.col("body").alias("answer_body"), rank)
     asked = latest_fetch(questions.select("question_id", "fetched_at", "tags", "title", "link", "body"), "question_id")
-    pairs = filter_by_tags(asked, tags).join(best.selectExpr("question_id", "answer_id", "body AS answer_body"), "question_id")
+    pairs = filter_by_tags(asked, tags).join(keep_greatest(ranked, ["question_id"], ["rank"]), "question_id")
     return file_under_tags(pairs, tags).selectExpr(
         "tag", "question_id", "title", "link", "body AS question_body", "answer_id", "answer_body"
     )

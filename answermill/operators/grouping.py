@@ -47,10 +47,12 @@ def join_skewed(
         return many.join(few, on, how)
     sizes = many.groupBy(*on).count().where(f"count > {rows_per_slice}")
     hottest = sizes.orderBy(F.desc("count"), *on).limit(HOT_KEYS)
-    slices = f"int(least(ceil(count / {rows_per_slice}), {4 * task_count(many.sparkSession)})) AS _slices"
-    hot = F.broadcast(hottest.selectExpr(*on, slices))
+    most_slices = 4 * task_count(many.sparkSession)
+    hot = F.broadcast(hottest.selectExpr(*on, f"int(least(ceil(count / {rows_per_slice}), {most_slices})) AS _slices"))
 
-    dealt = many.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), F.expr("nvl(_slices, 1)")))
+    # A null key matches nothing, so its rows can go to any slice.
+    slices = F.expr(f"IF({' OR '.join(f'{name} IS NULL' for name in on)}, {most_slices}, nvl(_slices, 1))")
+    dealt = many.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), slices))
     repeated = few.join(hot, on, "left").selectExpr("*", "explode(sequence(0, nvl(_slices, 1) - 1)) AS _salt")
     return dealt.drop("_slices").join(repeated.drop("_slices"), [*on, "_salt"], how).drop("_salt")
 

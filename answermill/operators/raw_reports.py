@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answermill.functions import json_text
+from answermill.functions.arrow import in_python
 from answermill.functions.keys import document_key, fingerprint, tag_of
 from answermill.layout import ANSWERS, CLEANED_ZONE, QUESTIONS, RAW_ZONE, subfolder
 from answermill.operators.grouping import join_skewed, number_rows
 from answermill.operators.pairs import QUESTION_KEY
 from answermill.sources.pages import locate_pages
-from answermill.workspace import ship_package, stage
+from answermill.workspace import stage
 
-_FIELD_COUNTS_DDL = "array<struct<field_name: string, json_type: string, items: bigint>>"
-_FIELD_COUNTS_TYPE = pa.list_(pa.struct({"field_name": pa.string(), "json_type": pa.string(), "items": pa.int64()}))
+_FIELD_COUNT = pa.struct({"field_name": pa.string(), "json_type": pa.string(), "items": pa.int64()})
 _JSON_TYPE_NAMES = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
 
 
@@ -90,7 +90,8 @@ def missing_pages(pages: DataFrame) -> DataFrame:
     numbers = expected.groupBy("tag", "kind", "page_no").agg(
         F.expr("count(verdict) AS landed"), F.expr("count_if(verdict = 'sound') AS sound")
     )
-    return numbers.where("sound = 0").selectExpr("tag", "kind", "page_no", "IF(landed > 0, 'broken', 'absent') AS reason")
+    lacking = numbers.where("sound = 0")
+    return lacking.selectExpr("tag", "kind", "page_no", "IF(landed > 0, 'broken', 'absent') AS reason")
 
 
 def unpaired(posts: DataFrame) -> DataFrame:
@@ -149,13 +150,8 @@ def tag_overlap(posts: DataFrame) -> DataFrame:
     """
     documents = stage(answered_questions(posts).select(*QUESTION_KEY, "answer_id"))
     filed = F.expr("sort_array(collect_list(struct(tag, struct(answer_id) AS answer))) AS filed")
-    filings = (
-        documents.groupBy("question_id")
-        .agg(filed)
-        .where("size(filed) > 1")
-        .groupBy(F.expr("transform(filed, f -> struct(f.tag, array_position(filed.answer, f.answer) AS answer)) AS filing"))
-        .count()
-    )
+    filing = F.expr("transform(filed, f -> struct(f.tag, array_position(filed.answer, f.answer) AS answer)) AS filing")
+    filings = documents.groupBy("question_id").agg(filed).where("size(filed) > 1").groupBy(filing).count()
     overlaps = (
         filings.selectExpr("count", "filing", "posexplode(filing) AS (position, a)")
         .selectExpr("count", "a", "explode(slice(filing, position + 2, size(filing))) AS b")
@@ -188,12 +184,7 @@ def item_field_types(files: DataFrame, zone: str = RAW_ZONE) -> DataFrame:
     Spark's own inference merges a drifting field into one type, which hides what this report is for. Each page is
     tallied where it is read, so only a few counts per page are passed on.
     """
-
-    def tally(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_field_counts, texts.to_pylist()), _FIELD_COUNTS_TYPE)
-
-    ship_package(files.sparkSession)
-    counts = F.arrow_udf(tally, _FIELD_COUNTS_DDL)(F.try_validate_utf8("content"))
+    counts = in_python(_field_counts, pa.list_(_FIELD_COUNT), F.try_validate_utf8("content"))
     per_page = locate_pages(files, zone).where("tag IS NOT NULL").select("tag", "kind", F.inline(counts))
     return per_page.groupBy("tag", "kind", "field_name", "json_type").agg(
         F.expr("sum(items) AS item_count"), F.expr("count(*) AS page_count")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from answermill.chat.model import ChatModel, ChatRequest, RetryPolicy, TransientModelError
 from answermill.functions import json_text
@@ -21,12 +22,9 @@ from answermill.functions.strict_json import member_names, relayout
 from answermill.layout import REWRITE_INDENT
 from answermill.sources.files import Files
 from answermill.sources.store import ObjectStore
-from answermill.workspace import scratch, ship_package, stage, task_count
+from answermill.workspace import scratch, stage, task_count
 
-_SETTLED_DDL = (
-    "object_key string, output_key string, outcome string, attempts int, error string, result string, calls int"
-)
-_SETTLED_SCHEMA = pa.schema(
+_OUTCOMES = pa.schema(
     {
         "object_key": pa.string(),
         "output_key": pa.string(),
@@ -34,10 +32,11 @@ _SETTLED_SCHEMA = pa.schema(
         "attempts": pa.int32(),
         "error": pa.string(),
         "result": pa.string(),
+        "status": pa.string(),
         "calls": pa.int32(),
     }
 )
-OUTCOME_SCHEMA = f"{_SETTLED_DDL}, status string"
+OUTCOME_SCHEMA = from_arrow_schema(_OUTCOMES)
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,6 @@ def chat_requests(documents: DataFrame, prompt: str) -> DataFrame:
 
     They are null where the content is not valid JSON.
     """
-    ship_package(documents.sparkSession)
     return documents.withColumn("messages", chat_messages(prompt, relayout(F.col("content"))))
 
 
@@ -100,8 +98,7 @@ def rewrite_records(
     tasks = min(options.max_in_flight, task_count(spark))
     roots = (store.root, receipts or scratch(spark, "receipts")) if store else None
     settle = partial(_settle_partition, model, options, tasks, roots)
-    settled = requests.repartition(tasks, F.xxhash64("object_key")).mapInArrow(settle, _SETTLED_DDL)
-    return stage(settled.selectExpr("*", "IF(outcome IN ('written', 'skipped', 'rejected'), outcome, 'failed') AS status"))
+    return stage(requests.repartition(tasks, F.xxhash64("object_key")).mapInArrow(settle, OUTCOME_SCHEMA))
 
 
 class _Settled(NamedTuple):
@@ -110,6 +107,10 @@ class _Settled(NamedTuple):
     error: str | None = None
     result: str | None = None
 
+    @property
+    def status(self) -> str:
+        return self.outcome if self.outcome in ("written", "skipped", "rejected") else "failed"
+
 
 class _ResultSink:
     """Stores results, after a receipt for each one that took more than one attempt."""
@@ -162,14 +163,15 @@ def _settle_partition(
         settled = _settle(model, options, sink, request)
         with counting:
             still_wanted -= settled.outcome == "written"
-        return request["object_key"], request["output_key"], *settled, request.get("earlier_calls", 0) + settled.attempts
+        calls = request.get("earlier_calls", 0) + settled.attempts
+        return request["object_key"], request["output_key"], *settled, settled.status, calls
 
     with ThreadPoolExecutor(threads) as pool:
         for batch in batches:
             requests = batch.to_pylist()
             rows = [row for row in (pool.map(settle, requests) if threads > 1 else map(settle, requests)) if row]
             if rows:
-                yield pa.record_batch(list(zip(*rows)), schema=_SETTLED_SCHEMA)
+                yield pa.record_batch(list(zip(*rows)), schema=_OUTCOMES)
 
 
 def _settle(model: ChatModel, options: RewriteOptions, sink: _ResultSink | None, request: dict) -> _Settled:
@@ -182,12 +184,12 @@ def _settle(model: ChatModel, options: RewriteOptions, sink: _ResultSink | None,
 
 
 def _ask(model: ChatModel, options: RewriteOptions, request: dict) -> _Settled:
+    call = partial(ChatRequest, request["object_key"], request["messages"], options.temperature)
     attempt = 1
     while True:
-        call_no = request.get("earlier_calls", 0) + attempt
-        call = ChatRequest(request["object_key"], request["messages"], options.temperature, call_no, request.get("context"))
         try:
-            return _judge(model.complete(call), attempt, options, request["source_names"])
+            reply = model.complete(call(request.get("earlier_calls", 0) + attempt, request.get("context")))
+            return _judge(reply, attempt, options, request["source_names"])
         except TransientModelError as error:
             if attempt == options.retry.max_attempts:
                 return _Settled("retries_exhausted", attempt, ascii(error))

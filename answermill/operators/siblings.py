@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answermill.functions import json_text
+from answermill.functions.arrow import in_python
 from answermill.functions.keys import is_output, is_source, sibling_key, tag_of, user_of
 from answermill.functions.strict_json import is_valid_json
 from answermill.layout import REWRITE_MARKER
-from answermill.workspace import ship_package
 
 # Rank error of the size quantiles is at most one in this many.
 _QUANTILE_ACCURACY = 10_000
 
-_CHANGES_DDL = "array<struct<field_name: string, effect: string, source_chars: int, rewrite_chars: int>>"
-_CHANGES_TYPE = pa.list_(
-    pa.struct({"field_name": pa.string(), "effect": pa.string(), "source_chars": pa.int32(), "rewrite_chars": pa.int32()})
+_FIELD_CHANGE = pa.struct(
+    {"field_name": pa.string(), "effect": pa.string(), "source_chars": pa.int32(), "rewrite_chars": pa.int32()}
 )
 
 
@@ -106,13 +105,8 @@ def field_changes(files: DataFrame) -> DataFrame:
     Values are compared after decoding, numbers by value and objects in any order at every depth. Spark has no
     such equality for values of unknown schema, so the two texts of a pair are compared in the task.
     """
-
-    def compare(before: pa.Array, after: pa.Array) -> pa.Array:
-        return pa.array(map(_changes, before.to_pylist(), after.to_pylist()), _CHANGES_TYPE)
-
-    ship_package(files.sparkSession)
-    texts = files.select("object_key", F.try_validate_utf8("content").alias("content"))
-    changes = F.arrow_udf(compare, _CHANGES_DDL)("content", "output_content")
+    texts = files.select("object_key", "content")
+    changes = in_python(_changes, pa.list_(_FIELD_CHANGE), *map(F.try_validate_utf8, ("content", "output_content")))
     return sources(texts).join(outputs(texts), "output_key").select("object_key", F.inline(changes))
 
 

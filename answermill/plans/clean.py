@@ -111,7 +111,7 @@ def clean_each_tag(
         if not due or attempt > retries:
             break
         sleep(retry_seconds)
-    return store.spark.createDataFrame(list(reports.values()), _TAG_REPORT)
+    return store.spark.createDataFrame(list(reports.values()), _TAG_REPORT).coalesce(1)
 
 
 def _clean_sound_tags(store: ObjectStore, user: str, tags: list[str]) -> list[tuple]:

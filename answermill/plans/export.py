@@ -1,9 +1,8 @@
 """Exports that keep every question and answer pair, where cleaning keeps one per question."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from answermill.functions.keys import export_key
 from answermill.layout import Tags
@@ -17,15 +16,10 @@ from answermill.workspace import scratch_scope
 # Each way of naming files: the operator that labels the pairs, and the column it adds.
 NAMINGS = {"numbered": (number_pairs, "pair_index"), "unique": (name_pairs, "pair_name")}
 
-_PAIR_TABLE: Mapping[str, str] = {
-    "tag": "string",
-    "question_id": "bigint",
-    "answer_id": "bigint",
-    "title": "string",
-    "question_body": "string",
-    "answer_body": "string",
-    "run_no": "int",
-}
+_PAIR_TABLE = (
+    "tag string, question_id bigint, answer_id bigint, "
+    "title string, question_body string, answer_body string, run_no int"
+)
 
 
 def export_pairs(source: ObjectStore, target: ObjectStore, tags: Tags = None, naming: str = "unique") -> RunReport:
@@ -44,10 +38,11 @@ def export_pairs(source: ObjectStore, target: ObjectStore, tags: Tags = None, na
 
 def write_pair_table(posts: DataFrame, path: str, run_no: int) -> None:
     """Replace the pairs of the tags that `posts` has pairs for, in a table partitioned by tag."""
-    overwrite_partitions(pair_posts(posts).withColumn("run_no", F.lit(run_no)).select(*_PAIR_TABLE), path, "tag")
+    pairs = pair_posts(posts).withColumn("run_no", F.lit(run_no))
+    overwrite_partitions(pairs.to(StructType.fromDDL(_PAIR_TABLE)), path, "tag")
 
 
 def read_pair_table(spark: SparkSession, path: str) -> DataFrame:
     """The pair table. Its schema is declared, so a tag such as "007" is not taken for a number."""
-    schema = ", ".join(f"{name} {spark_type}" for name, spark_type in _PAIR_TABLE.items())
-    return spark.read.schema(schema).parquet(path).select(*_PAIR_TABLE)
+    schema = StructType.fromDDL(_PAIR_TABLE)
+    return spark.read.schema(schema).parquet(path).to(schema)

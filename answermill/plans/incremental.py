@@ -1,6 +1,7 @@
 """Incremental cleaning: open only the pages that are new, and write only the documents that change."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from answermill.layout import Tags
 from answermill.operators.grouping import join_skewed
@@ -18,7 +19,7 @@ _KNOWN_POSTS = (
     f"{_HANDLED_PAGES}, item_index int, tag string, kind string, "
     "question_id bigint, answer_id bigint, title string, link string, body string"
 )
-_TEXTS = "struct(title, question_body, answer_body)"
+_TEXTS = ("title", "question_body", "answer_body")
 
 
 def clean_changes(store: ObjectStore, user: str, state: str, tags: Tags = None) -> DataFrame:
@@ -31,7 +32,8 @@ def clean_changes(store: ObjectStore, user: str, state: str, tags: Tags = None)
     known = Table(store.spark, f"{state}/posts", _KNOWN_POSTS)
 
     listed = list_pages(store, tags, details=True).selectExpr("*", "true AS is_listed")
-    pages = stage(listed.join(handled.read().selectExpr("*", "true AS was_handled"), _PAGE_VERSION, "full").fillna(False))
+    earlier = handled.read().selectExpr("*", "true AS was_handled")
+    pages = stage(listed.join(earlier, _PAGE_VERSION, "full").fillna(False))
     new_pages = pages.where("NOT was_handled")
     raw = RawInput.parse(store.fetch(new_pages.select("object_key")))
     raw.quarantine(store)
@@ -50,10 +52,10 @@ def _changed_documents(posts: DataFrame, pages: DataFrame) -> DataFrame:
     affected = join_skewed(posts, touched, QUESTION_KEY, ["object_key", "item_index"], "left_semi")
     affected = stage(affected.join(pages, _PAGE_VERSION))
 
-    before = one_per_question(affected.where("was_handled")).selectExpr(*QUESTION_KEY, f"{_TEXTS} AS earlier")
+    before = one_per_question(affected.where("was_handled")).select(*QUESTION_KEY, F.struct(*_TEXTS).alias("earlier"))
     after = one_per_question(affected.where("is_listed"))
     return (
         after.join(before, list(QUESTION_KEY), "left")
-        .where(f"earlier IS DISTINCT FROM {_TEXTS}")
-        .selectExpr(*QUESTION_KEY, "IF(earlier IS NULL, 'new', 'changed') AS effect", "title", "question_body", "answer_body")
+        .where(~F.struct(*_TEXTS).eqNullSafe(F.col("earlier")))
+        .selectExpr(*QUESTION_KEY, "IF(earlier IS NULL, 'new', 'changed') AS effect", *_TEXTS)
     )

@@ -40,8 +40,11 @@ class CurrentPosts:
     """Two stored tables with the latest fetch of every question and of every answer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.questions = KeyedTable(spark, f"{path}/{QUESTIONS}", SCHEMAS["question_posts"], ["question_id"], ["fetched_at"])
-        self.answers = KeyedTable(spark, f"{path}/{ANSWERS}", SCHEMAS["answer_posts"], ["answer_id"], ["fetched_at"])
+        def table(kind: str, schema: str, post_id: str) -> KeyedTable:
+            return KeyedTable(spark, f"{path}/{kind}", schema, key=[post_id], version=["fetched_at"])
+
+        self.questions = table(QUESTIONS, SCHEMAS["question_posts"], "question_id")
+        self.answers = table(ANSWERS, SCHEMAS["answer_posts"], "answer_id")
 
     def merge(self, questions: DataFrame, answers: DataFrame, batch_id: int | None = None) -> None:
         """Upsert a load. A post gives way only to a later fetch, so a stopped or late load can just be run."""

@@ -61,7 +61,9 @@ def rewrite_keys(
     return RewriteRun(outcomes, totals)
 
 
-def rewrite_pending(store: ObjectStore, model: ChatModel, options: RewriteOptions, prefix: str = CLEANED_ZONE) -> RewriteRun:
+def rewrite_pending(
+    store: ObjectStore, model: ChatModel, options: RewriteOptions, prefix: str = CLEANED_ZONE
+) -> RewriteRun:
     """Rewrite every source under the prefix that has no sibling. Skipped and failed ones stay pending."""
     return rewrite_keys(store, find_pending(store, prefix), model, options)
 
@@ -89,7 +91,8 @@ def rewrite_while_progressing(
         if not run.totals["written"]:
             return reduce(DataFrame.unionByName, finished, tally)
         finished.append(tally.where("status = 'written'"))
-        work = run.outcomes.where("status <> 'written'").selectExpr("object_key", "output_key", "calls AS earlier_calls")
+        left = run.outcomes.where("status <> 'written'")
+        work = left.selectExpr("object_key", "output_key", "calls AS earlier_calls")
 
 
 def first_keys(keys: DataFrame, count: int = LISTING_PAGE_SIZE) -> DataFrame:

@@ -56,7 +56,8 @@ FROM stored WHERE is_source AND is_object
 
 PUBLISH_CURRENT_CORPUS = f"""{WITH_STORED}
 SELECT source.object_key, rewrite.object_key IS NOT NULL AS is_rewritten,
-       coalesce(rewrite.object_key, source.object_key) AS served_key, coalesce(rewrite.content, source.content) AS content
+       coalesce(rewrite.object_key, source.object_key) AS served_key,
+       coalesce(rewrite.content, source.content) AS content
 FROM stored source
 LEFT JOIN (FROM stored WHERE is_object AND len(json_keys(value)) > 0) rewrite
        ON rewrite.object_key = source.output_key AND rewrite.modified_at >= source.modified_at

@@ -30,13 +30,15 @@ FROM documents
 """
 
 CLEAN_TAGS_INDEPENDENTLY = f"""{WITH_DOCUMENTS}, health AS (
-    SELECT tag, count(*) FILTER (kind = 'questions') AS question_pages, count(*) FILTER (kind = 'answers') AS answer_pages,
+    SELECT tag, count(*) FILTER (kind = 'questions') AS question_pages,
+           count(*) FILTER (kind = 'answers') AS answer_pages,
            count(*) FILTER (verdict <> 'sound') AS broken_pages,
            question_pages > 0 AND answer_pages > 0 AND broken_pages = 0 AS good
     FROM (SELECT unnest({USUAL_TAGS}) AS tag) LEFT JOIN pages USING (tag)
     GROUP BY tag
 )
-SELECT tag, if(good, 'done', 'failed') AS status, if(good, 1, 2) AS attempts, question_pages, answer_pages, broken_pages,
+SELECT tag, if(good, 'done', 'failed') AS status, if(good, 1, 2) AS attempts,
+       question_pages, answer_pages, broken_pages,
        (SELECT count(*) FROM documents WHERE good AND documents.tag = health.tag) AS documents
 FROM health
 """

@@ -19,5 +19,5 @@ def learn_question_tag(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def measure_corpus_effect_on_model(spark: SparkSession, snapshot: str) -> DataFrame:
-    """How well a word-frequency model predicts each tag's real answers without its documents, with them, and rewritten."""
+    """How much a tag's documents, and then their rewrites, help a word-frequency model to predict real answers."""
     return corpus_effect(load(spark, snapshot, "stored_objects"), *load_posts(spark, snapshot))

@@ -28,7 +28,8 @@ AUDIT_PREFIX_LAYOUT = f"""{WITH_SIGHTINGS}
 SELECT prefix, count(object_key) AS object_count, count(*) FILTER ({IS_JSON}) AS json_count,
        CASE WHEN object_count = 0 THEN 'missing' WHEN json_count = 0 THEN 'no_json'
             WHEN json_count = 1 THEN 'single_file' ELSE 'ok' END AS status
-FROM (SELECT DISTINCT prefix FROM destinations WHERE prefix <> '') LEFT JOIN inventory ON starts_with(object_key, prefix)
+FROM (SELECT DISTINCT prefix FROM destinations WHERE prefix <> '')
+LEFT JOIN inventory ON starts_with(object_key, prefix)
 GROUP BY prefix
 """
 
@@ -44,7 +45,8 @@ FOLLOW_LISTING_PAGES = f"""{WITH_SIGHTINGS}, reached AS (
     SELECT listing_id, page_id, next_token FROM listing_pages WHERE page_token IS NULL
     UNION
     SELECT page.listing_id, page.page_id, page.next_token
-    FROM reached JOIN listing_pages page ON page.listing_id = reached.listing_id AND page.page_token = reached.next_token
+    FROM reached
+    JOIN listing_pages page ON page.listing_id = reached.listing_id AND page.page_token = reached.next_token
 )
 SELECT page.listing_id, count(DISTINCT page.page_id) AS page_count, count(DISTINCT reached.page_id) AS reached_pages,
        count(DISTINCT object_key) AS reached_keys,

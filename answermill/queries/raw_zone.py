@@ -32,7 +32,9 @@ def flatten_raw_posts(spark: SparkSession, snapshot: str) -> DataFrame:
     store = raw_store(spark, snapshot)
     raw = read_raw(store)
     raw.quarantine(store)
-    return raw.posts.select("object_key", "item_index", "tag", "kind", "question_id", "answer_id", "title", "link", "body")
+    return raw.posts.select(
+        "object_key", "item_index", "tag", "kind", "question_id", "answer_id", "title", "link", "body"
+    )
 
 
 @rehearsal

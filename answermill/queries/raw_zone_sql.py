@@ -49,7 +49,8 @@ GROUP BY tag, kind, page_no HAVING count(*) FILTER (verdict = 'sound') = 0
 
 UNPAIRED_POSTS = f"""{WITH_DOCUMENTS}
 SELECT object_key, item_index, tag, question_id, answer_id,
-       CASE WHEN question_id IS NULL THEN 'null_id' WHEN kind = 'questions' THEN 'unanswered' ELSE 'orphan' END AS reason,
+       CASE WHEN question_id IS NULL THEN 'null_id' WHEN kind = 'questions' THEN 'unanswered' ELSE 'orphan' END
+           AS reason,
        EXISTS (FROM posts other WHERE other.question_id = post.question_id AND other.kind <> post.kind)
            AS partner_elsewhere
 FROM posts post ANTI JOIN documents USING (tag, question_id)

@@ -129,7 +129,8 @@ CALLS = f"""calls AS MATERIALIZED (
     SELECT * EXCLUDE (value),
            CASE WHEN value IS NULL THEN 'invalid'
                 WHEN json(value)::VARCHAR IN ('{{}}', '[]', '""', 'false', 'null') THEN 'empty'
-                WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST(payload AS DOUBLE) = 0 THEN 'empty'
+                WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST(payload AS DOUBLE) = 0
+                    THEN 'empty'
                 ELSE 'usable' END AS verdict
     FROM (SELECT DISTINCT *, {trimmed("replace(replace(reply, '```json', ''), '```', '')")} AS payload,
                  {strict_json("payload")} AS value

@@ -20,7 +20,6 @@ from answermill.queries.raw_zone import recorded_posts
 from answermill.queries.rewriting import REPLAY_OPTIONS, WHOLE_STORE
 from answermill.sources.pages import RawInput, list_pages, locate_pages, read_raw
 from answermill.sources.snapshot import empty_store, load, load_posts, rehearsal, restore
-from answermill.workspace import ship_package
 
 
 @rehearsal
@@ -124,7 +123,6 @@ def document_keys(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def document_texts(spark: SparkSession, snapshot: str) -> DataFrame:
     """The text of each six-key document, without writing a file."""
-    ship_package(spark)
     text = encode_json(pairs.document("contract"), DOCUMENT_INDENT)
     return newest_pairs(spark, snapshot).select("tag", "question_id", text.alias("content"))
 
@@ -133,7 +131,9 @@ def json_validity(spark: SparkSession, snapshot: str) -> DataFrame:
     """Whether each stored file is strictly valid JSON, and how many members it has if it is an object."""
     content = F.col("content")
     return load(spark, snapshot, "stored_objects").select(
-        "object_key", is_valid_json(content).alias("is_valid"), F.array_size(member_names(content)).alias("member_count")
+        "object_key",
+        is_valid_json(content).alias("is_valid"),
+        F.array_size(member_names(content)).alias("member_count"),
     )
 
 

@@ -35,7 +35,8 @@ WHERE source.is_source
 
 STREAM_MODEL_ERROR_RATES = """
 SELECT time_bucket(INTERVAL 1 HOUR, called_at) AS hour_start, count(*) AS calls,
-       count(*) FILTER (error_kind = 'rate_limit') AS rate_limited, count(*) FILTER (error_kind = 'api_error') AS api_errors,
+       count(*) FILTER (error_kind = 'rate_limit') AS rate_limited,
+       count(*) FILTER (error_kind = 'api_error') AS api_errors,
        count(*) FILTER (error_kind NOT IN ('rate_limit', 'api_error')) AS other_errors,
        count(error_kind) / count(*) AS error_share
 FROM (SELECT DISTINCT call_id, called_at, error_kind FROM model_calls) GROUP BY ALL

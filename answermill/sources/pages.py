@@ -95,7 +95,9 @@ def _last_members_only(content: Column) -> Column:
     return F.when(is_array, F.format_string('{"items":%s,"has_more":%s}', last["items"], F.to_json(last["has_more"])))
 
 
-def _sound_page(content: Column, second_look: Column, declared: Mapping[str, str], columns: Mapping[str, str]) -> Column:
+def _sound_page(
+    content: Column, second_look: Column, declared: Mapping[str, str], columns: Mapping[str, str]
+) -> Column:
     """A page's `has_more` and its `items` with all the `columns`; null unless it fits the `declared` fields."""
     # Fields are read as variants because a string column would take any JSON value without complaint.
     schema = f"items array<struct<{', '.join(f'{name} variant' for name in declared)}>>, has_more variant"
@@ -105,16 +107,17 @@ def _sound_page(content: Column, second_look: Column, declared: Mapping[str, str
         wrong = (~F.schema_of_variant(item[name]).isin("VOID", _JSON_TYPES[declared[name]]) for name in declared)
         return ~functools.reduce(operator.or_, wrong).eqNullSafe(True)
 
+    def field(item: Column, name: str) -> Column:
+        value = F.try_variant_get(item[name], "$", declared[name]) if name in declared else F.lit(None)
+        return value.cast(columns[name]).alias(name)
+
     def typed(item: Column) -> Column:
-        values = (
-            (F.try_variant_get(item[name], "$", spark_type) if name in declared else F.lit(None).cast(spark_type)).alias(name)
-            for name, spark_type in columns.items()
-        )
-        return F.when(F.isnotnull(item), F.struct(*values))
+        return F.when(F.isnotnull(item), F.struct(*(field(item, name) for name in columns)))
 
     def values(page: Column) -> Column:
         has_more = F.to_json(page["has_more"]).eqNullSafe("true").alias("has_more")
-        return F.when(F.forall(page["items"], fits), F.struct(has_more, F.transform(page["items"], typed).alias("items")))
+        items = F.transform(page["items"], typed).alias("items")
+        return F.when(F.forall(page["items"], fits), F.struct(has_more, items))
 
     return once(parsed, values)
 

@@ -13,6 +13,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from answermill.functions import json_text
@@ -24,7 +25,6 @@ from answermill.workspace import qualified, ship_package, task_count
 
 Batches = Iterator[pa.RecordBatch]
 
-_ENTRY_DDL = "object_key string, size_bytes bigint, modified_micros bigint"
 _ENTRY_SCHEMA = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()})
 _ENTRIES_PER_BATCH = 10_000
 _ENTRIES_BEFORE_HAND_OVER = 1_000
@@ -50,8 +50,9 @@ class ObjectStore:
         taken anew by each action, so stage it before writing to the same folders.
         """
         starts = prefixes.select("prefix") if isinstance(prefixes, DataFrame) else prefix_table(self.spark, prefixes)
-        top = starts.mapInArrow(partial(_list_top, self.root, details), _ENTRY_DDL)
-        entries = self._spread(top).mapInArrow(partial(_list_rest, self.root, details), _ENTRY_DDL)
+        schema = from_arrow_schema(_ENTRY_SCHEMA)
+        top = starts.mapInArrow(partial(_list_top, self.root, details), schema)
+        entries = self._spread(top).mapInArrow(partial(_list_rest, self.root, details), schema)
         if not details:
             return entries.select("object_key")
         return entries.selectExpr("object_key", "size_bytes", "timestamp_micros(modified_micros) AS modified_at")

@@ -54,7 +54,8 @@ def each_batch(
     stream: DataFrame, state: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that hands each batch to `handle` and keeps its checkpoint in the job's `state` folder."""
-    return stream.writeStream.option("checkpointLocation", f"{state}/checkpoint").outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.option("checkpointLocation", f"{state}/checkpoint")
+    return writer.outputMode(output_mode).foreachBatch(handle)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:

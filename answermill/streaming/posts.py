@@ -89,8 +89,8 @@ class CurrentPairs:
         self._pairs = KeyedTable(spark, f"{state}/pairs", _PAIR_STATE, ["answer_id"], ["batch_id"])
 
     def writer(self, questions: DataFrame, answers: DataFrame) -> DataStreamWriter:
-        posts = _one_stream(questions, answers).select("kind", "question_id", "answer_id", "fetched_at", "title", "body")
-        return each_batch(posts, self.state, self._update)
+        needed = ("kind", "question_id", "answer_id", "fetched_at", "title", "body")
+        return each_batch(_one_stream(questions, answers).select(*needed), self.state, self._update)
 
     def read(self) -> DataFrame:
         return self._pairs.read().where("is_paired").drop("is_paired", "batch_id")

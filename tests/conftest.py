@@ -5,6 +5,7 @@ import pytest
 
 from answermill.session import open_session
 from answermill.sources.store import ObjectStore
+from answermill.workspace import session_settings
 from tests.odd_snapshot import write_odd_snapshot
 
 
@@ -14,6 +15,7 @@ def spark():
         # A task may fail once, so that tests can lose one on purpose.
         "spark.master": "local[4,2]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off UTC, which shows up any result that depends on the session's time zone.
@@ -39,8 +41,19 @@ def odd_snapshot(tmp_path_factory) -> str:
     return write_odd_snapshot(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture
+def shuffled_as_at_scale(spark):
+    """Keep Spark from broadcasting small inputs or gathering them in one task."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(params=["sample", "odd"])
 def snapshot(request) -> str:
+    """Both snapshots in turn. The odd one goes through the plans that large inputs get."""
+    if request.param == "odd":
+        request.getfixturevalue("shuffled_as_at_scale")
     return request.getfixturevalue(f"{request.param}_snapshot")
 
 

@@ -87,7 +87,9 @@ def write_odd_snapshot(folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
     stored = _stored_objects(chance)
     prefixes = [None, "", "cleaned/", "cleaned/alder", "cleaned/alder/sql/", "cleaned/alder/sql/", "cleaned/alde_/%/"]
-    prefixes += ["cleaned/Alder/", "cleaned/elm/one/", "cleaned/elm/none/", "cleaned/alder/.net/", "cleaned//", "../", "t"]
+    prefixes += [
+        "cleaned/Alder/", "cleaned/elm/one/", "cleaned/elm/none/", "cleaned/alder/.net/", "cleaned//", "../", "t"
+    ]
     wanted = [None, [], [None], ["sql"], ["sql", "dbt", "sql"], ["sql", None], ["SQL"], ["unknown", "dbt"]]
     requests = [(tags, match_all) for tags in wanted for match_all in (True, False, None)]
     tables = {
@@ -152,19 +154,25 @@ def _raw_files(chance: random.Random) -> list[dict]:
     pick = chance.choice
 
     def item(kind: str) -> dict | None:
-        fields = {"question_id": pick([*IDS, 1, 1, None]), "body": pick(TEXTS), "extra": pick([1, 1.5, "1", [], {}, True])}
+        fields = {
+            "question_id": pick([*IDS, 1, 1, None]), "body": pick(TEXTS), "extra": pick([1, 1.5, "1", [], {}, True])
+        }
         if kind == "questions":
             fields |= {"title": pick(TEXTS), "link": pick(TEXTS), "answer_id": "not declared here"}
         else:
             fields |= {"answer_id": pick([*IDS, None]), "title": ["not declared here"]}
-        return None if chance.random() < 0.1 else {name: value for name, value in fields.items() if chance.random() < 0.9}
+        if chance.random() < 0.1:
+            return None
+        return {name: value for name, value in fields.items() if chance.random() < 0.9}
 
     contents = {}
     for tag in TAGS:
         for kind in ("questions", "answers"):
             items = [item(kind) for _ in range(12)]
             for number in chance.sample(["", "-1", "-00001", "-3", "-999999999999999999"], 3):
-                envelope = {"items": chance.choices(items, k=pick([0, 6, 9])), "has_more": pick([True, False, "true", 1])}
+                envelope = {
+                    "items": chance.choices(items, k=pick([0, 6, 9])), "has_more": pick([True, False, "true", 1])
+                }
                 text = json.dumps(envelope, indent=pick([None, 2]), ensure_ascii=pick([True, False]))
                 contents[f"input/{tag}/{kind}{number}.json"] = text
     contents |= {f"input/sql/answers-{10 + n}.json": text for n, text in enumerate(BROKEN_PAGES)}
@@ -192,7 +200,9 @@ def _stored_objects(chance: random.Random) -> list[dict]:
     sources = [f"cleaned/{folder}/{name}" for folder in folders for name in names]
     sources += ["top.json", "cleaned/shallow.json", "cleaned/alder/shallow.json"]
     contents = {key: _document(chance, 4) for key in sources}
-    contents |= {key.replace(".json", "_better_response.json"): _document(chance, 2) for key in chance.sample(sources, 20)}
+    contents |= {
+        key.replace(".json", "_better_response.json"): _document(chance, 2) for key in chance.sample(sources, 20)
+    }
     for n, text in enumerate(ODD_DOCUMENTS):
         contents[f"cleaned/fir/dbt/{n}.json"] = contents[f"cleaned/fir/sql/{n}.json"] = text
         contents[f"cleaned/fir/dbt/{n}_better_response.json"] = ODD_DOCUMENTS[n - 1]
@@ -234,7 +244,9 @@ def _listing_pages(chance: random.Random, stored: list[dict]) -> list[dict]:
 def _model_calls(chance: random.Random, stored: list[dict]) -> list[dict]:
     pick = chance.choice
     mixes = [[None], [None, "rate_limit", "api_error"], [None, "RATE_LIMIT", ""], [None] + ["rate_limit"] * 12]
-    errors = [(file["object_key"], kind) for file in stored for kind in chance.choices(pick(mixes), k=pick([0, 1, 3, 8]))]
+    errors = [
+        (file["object_key"], kind) for file in stored for kind in chance.choices(pick(mixes), k=pick([0, 1, 3, 8]))
+    ]
     calls = [
         {
             "call_id": call_id,

@@ -66,7 +66,9 @@ def test_a_failed_tag_stops_no_other_and_can_be_rerun_alone(store, caplog):
 
 def test_a_retry_reads_the_tag_again(store, monkeypatch):
     put_files(store, RAW)
-    monkeypatch.setattr("answermill.plans.clean.sleep", lambda _: put_files(store, {"input/sql/answers-1.json": page()}))
+    monkeypatch.setattr(
+        "answermill.plans.clean.sleep", lambda _: put_files(store, {"input/sql/answers-1.json": page()})
+    )
     assert_same_rows(clean_each_tag(store, "u", "sql"), [("sql", "done", 2, 1, 2, 0, 2)])
 
 
@@ -101,7 +103,9 @@ def test_an_export_keeps_its_names_when_items_move_between_pages(store, naming):
     first = stored_files(store, "output/")
     assert all(text == json.dumps(json.loads(text), indent=4) for text in first.values())
 
-    put_files(store, {"input/dbt/questions.json": page(question(1)), "input/dbt/questions-7.json": page(None, question(1))})
+    put_files(
+        store, {"input/dbt/questions.json": page(question(1)), "input/dbt/questions-7.json": page(None, question(1))}
+    )
     export_pairs(store, store, naming=naming)
     assert stored_files(store, "output/") == first
 

@@ -10,31 +10,24 @@ from answermill.operators import reachability
 from answermill.operators.fetches import filter_by_tags
 from answermill.operators.grouping import join_skewed, number_rows
 from answermill.operators.prefixes import outermost, prefix_table
-from answermill.workspace import session_settings
 from tests.support import assert_same_rows
 
 
-@pytest.fixture
-def shuffled_as_at_scale(spark):
-    """Keep Spark from broadcasting small inputs or gathering them in one task."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
-        yield
-
-
 @pytest.fixture
 def many(spark):
     return spark.range(3000).selectExpr("id", "CASE WHEN id < 2000 THEN 0 WHEN id < 2990 THEN id % 50 END AS key")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_skewed_join_equals_the_plain_one(spark, many, how):
+def test_a_skewed_join_equals_the_plain_one(spark, many, how, shuffled_as_at_scale):
     few = spark.range(60).selectExpr("id AS other", "nullif(id % 40, 39) AS key")
     assert_same_rows(join_skewed(many, few, ["key"], ["id"], how, rows_per_slice=5), many.join(few, "key", how))
 
 
-def test_a_hot_key_is_joined_in_many_tasks(spark, many, shuffled_as_at_scale):
-    joined = join_skewed(many, spark.range(50).toDF("key"), ["key"], ["id"], rows_per_slice=100)
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
+def test_a_hot_key_is_joined_in_many_tasks(spark, many, key, shuffled_as_at_scale):
+    many = many.withColumn("key", F.expr(key))
+    joined = join_skewed(many, spark.range(50).toDF("key"), ["key"], ["id"], "left", rows_per_slice=100)
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
 
 
@@ -57,7 +50,9 @@ def reached(spark, links):
 def test_reachability_equals_a_search_on_random_graphs(spark):
     chance = random.Random(3)
     links = [
-        (graph, chance.choice([None, *range(12)]), chance.randrange(12)) for graph in range(300) for _ in range(graph % 30)
+        (graph, chance.choice([None, *range(12)]), chance.randrange(12))
+        for graph in range(300)
+        for _ in range(graph % 30)
     ]
     found, size = set(), -1
     while size < (size := len(found)):
@@ -76,7 +71,9 @@ def test_long_chains_and_cycles_take_few_passes(spark, monkeypatch):
 
 
 def test_outermost_prefixes(spark):
-    assert_same_rows(outermost(prefix_table(spark, ["a/b", "a/b/c/", "a/bc", "a/c", "b"])), [("a/b",), ("a/c",), ("b",)])
+    assert_same_rows(
+        outermost(prefix_table(spark, ["a/b", "a/b/c/", "a/bc", "a/c", "b"])), [("a/b",), ("a/c",), ("b",)]
+    )
 
 
 def test_questions_with_all_tags(spark):

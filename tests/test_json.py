@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from answermill.functions import json_text
 from answermill.functions.replies import payload_of, payload_verdict, strip_fences
 from answermill.functions.strict_json import is_valid_json, member_names, parse_object, relayout
-from answermill.workspace import ship_package
 from tests.odd_snapshot import BROKEN_PAGES, ODD_DOCUMENTS, ODD_REPLIES
 
 json_values = st.recursive(
@@ -39,7 +38,9 @@ def test_layout_equals_that_of_the_standard_library(value, indent):
     assert json_text.encode(decoded, indent) == json_text.encode(value, indent) == json.dumps(value, indent=indent)
 
 
-@pytest.mark.parametrize("number", ["1e999", "1e-999", "0.1234567890123456789012", "9" * 5000], ids=lambda text: text[:9])
+@pytest.mark.parametrize(
+    "number", ["1e999", "1e-999", "0.1234567890123456789012", "9" * 5000], ids=lambda text: text[:9]
+)
 def test_numbers_beyond_a_float_keep_their_value(number):
     assert json_text.encode(json_text.decode(number)) == number
     assert json_text.decode(number)
@@ -58,16 +59,18 @@ def test_spark_and_python_agree_on_all_short_replies(spark, keep_inner_fences):
 
 
 def test_member_names_are_top_level_and_distinct(spark):
-    expected = {'{"a": null, "b": {"c": 1}, "a": 2}': ["a", "b"], " {} ": [], "[]": None, '{"a": 1} x': None, None: None}
+    expected = {
+        '{"a": null, "b": {"c": 1}, "a": 2}': ["a", "b"], " {} ": [], "[]": None, '{"a": 1} x': None, None: None
+    }
     assert dict(texts(spark, expected).select("text", member_names(F.col("text"))).collect()) == expected
 
 
 def test_an_object_is_parsed_only_if_it_fits(spark):
     expected = {'{"n": 1, "n": 2}': 2, '{"n": 3, "_seal": [1]}': 3, '{"n": "4"}': None, '{"n": 5},{}': None}
-    assert dict(texts(spark, expected).select("text", parse_object(F.col("text"), "n bigint")["n"]).collect()) == expected
+    parsed = texts(spark, expected).select("text", parse_object(F.col("text"), "n bigint")["n"])
+    assert dict(parsed.collect()) == expected
 
 
 def test_bytes_that_are_not_utf8_are_not_json(spark):
-    ship_package(spark)
     text = F.lit(b'"\xff"').cast("string")
     assert tuple(spark.range(1).select(is_valid_json(text), relayout(text)).first()) == (False, None)

@@ -86,5 +86,7 @@ def test_corpus_effect_on_a_case_worked_by_hand(spark, tmp_path):
     general = 1 / 5
     base, cleaned, rewritten = (1 / (0.9 * (general + share) / 2) for share in (general, 1, 1 / 2))
     assert row[:3] == ("sql", 1, 1)
-    assert row[3:] == pytest.approx((base, cleaned, rewritten, math.log2(base / cleaned), math.log2(cleaned / rewritten)))
+    assert row[3:] == pytest.approx(
+        (base, cleaned, rewritten, math.log2(base / cleaned), math.log2(cleaned / rewritten))
+    )
     assert row.cleaning_gain_bits > 0 > row.rewriting_gain_bits

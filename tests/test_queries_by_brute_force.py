@@ -91,7 +91,9 @@ def test_streamed_documents_are_rewritten(spark, snapshot, recording):
 
 
 def test_outcomes_without_a_store(spark, snapshot, recording):
-    assert_same_rows(steps.model_outcomes(spark, snapshot), [(key, *recording.outcome(key)) for key in recording.sources])
+    assert_same_rows(
+        steps.model_outcomes(spark, snapshot), [(key, *recording.outcome(key)) for key in recording.sources]
+    )
 
 
 def test_validated_rewrite_rejects_replies_that_lose_a_name(spark, snapshot, recording):
@@ -145,7 +147,9 @@ def test_chat_requests_hold_the_prompt_and_the_whole_record(spark, snapshot, rec
     expected = []
     for key in recording.pending:
         if (value := parsed(recording.files[key])) is not INVALID:
-            expected += [(key, 0, "system", "Rewrite the answer. Return only JSON."), (key, 1, "user", json.dumps(value))]
+            expected += [
+                (key, 0, "system", "Rewrite the answer. Return only JSON."), (key, 1, "user", json.dumps(value))
+            ]
     assert_same_rows(rewriting.build_chat_requests(spark, snapshot), expected)
 
 
@@ -177,8 +181,10 @@ def test_field_changes(spark, snapshot, recording):
         if all(isinstance(side, dict) for side in sides):
             for name in {*sides[0], *sides[1]}:
                 old, new = (side.get(name, INVALID) for side in sides)
-                effect = "added" if old is INVALID else "dropped" if new is INVALID else "kept" if old == new else "changed"
-                expected.append((key, name, effect, *(len(text) if isinstance(text, str) else None for text in (old, new))))
+                in_both = "kept" if old == new else "changed"
+                effect = "added" if old is INVALID else "dropped" if new is INVALID else in_both
+                lengths = [len(text) if isinstance(text, str) else None for text in (old, new)]
+                expected.append((key, name, effect, *lengths))
     assert_same_rows(cleaned_zone.compare_rewrites_with_sources(spark, snapshot), expected)
 
 

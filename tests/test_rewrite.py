@@ -91,7 +91,10 @@ def test_a_result_that_cannot_be_stored_fails_alone(store, tmp_path):
 
 
 def test_rejected_replies_are_quarantined_and_their_sources_stay_pending(store, tmp_path):
-    put_files(store, {"cleaned/kept.json": scripted('```json\n{"steps": "```sql```"}```'), "cleaned/lost.json": scripted(GOOD)})
+    put_files(
+        store,
+        {"cleaned/kept.json": scripted('```json\n{"steps": "```sql```"}```'), "cleaned/lost.json": scripted(GOOD)},
+    )
     rewrite_pending(store, ScriptedModel(tmp_path), replace(OPTIONS, keep_inner_fences=True, keep_source_names=True))
     assert json.loads(stored_files(store)["cleaned/kept_better_response.json"]) == {"steps": "```sql```"}
     assert_same_rows(store.read_quarantine().drop("content"), [("cleaned/lost.json", "the reply lacks steps")])
@@ -99,7 +102,9 @@ def test_rejected_replies_are_quarantined_and_their_sources_stay_pending(store,
 
 
 def test_siblings_outside_the_prefix_count(store):
-    put_files(store, dict.fromkeys(["a.json/b.json", "a.json/c.json", "a_better_response.json/b_better_response.json"], ""))
+    put_files(
+        store, dict.fromkeys(["a.json/b.json", "a.json/c.json", "a_better_response.json/b_better_response.json"], "")
+    )
     assert_same_rows(find_pending(store, "a.json/").select("object_key"), [("a.json/c.json",)])
 
 
@@ -141,7 +146,12 @@ def test_a_hosted_model_posts_the_request_with_its_key(monkeypatch):
 
 @pytest.mark.parametrize(
     ("status", "raised"),
-    [(429, TransientModelError), (503, TransientModelError), (None, TransientModelError), (401, urllib.error.HTTPError)],
+    [
+        (429, TransientModelError),
+        (503, TransientModelError),
+        (None, TransientModelError),
+        (401, urllib.error.HTTPError),
+    ],
 )
 def test_only_passing_faults_of_a_hosted_model_are_retried(status, raised):
     def open_url(post, timeout):

@@ -20,7 +20,9 @@ def rows(spark, *values):
 def test_upserts_keep_the_greatest_version_through_merges(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], ["version"], merge_after=2)
     assert table.read().isEmpty()
-    for load in ([(1, 2, None), (1, 1, "old"), (2, 1, "b")], [(1, 1, "old")], [(2, 3, "c")], [(2, 3, "c"), (3, 1, "d")]):
+    for load in (
+        [(1, 2, None), (1, 1, "old"), (2, 1, "b")], [(1, 1, "old")], [(2, 3, "c")], [(2, 3, "c"), (3, 1, "d")]
+    ):
         table.upsert(rows(spark, *load))
     assert_same_rows(table.read(), [(1, 2, None), (2, 3, "c"), (3, 1, "d")])
     assert_same_rows(table.read(rows(spark, (2, 0, "")).select("id")), [(2, 3, "c")])

@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answermill.operators.grouping import join_skewed
+from answermill.workspace import stage
+
+# The most text that a list of prefixes may hold and still be sent to every task.
+BROADCAST_BYTES = 4 * 2**20
+
 
 def prefix_table(spark: SparkSession, prefixes: str | Sequence[str]) -> DataFrame:
     """One prefix or a short list of them as the column `prefix`."""
@@ -17,20 +23,22 @@ def distinct_prefixes(destinations: DataFrame) -> DataFrame:
     return destinations.where("prefix <> ''").select("prefix").distinct()
 
 
-def under_prefixes(objects: DataFrame, prefixes: DataFrame) -> DataFrame:
+def under_prefixes(objects: DataFrame, prefixes: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Each object once for every one of the distinct `prefixes` that its key starts with.
 
     A "starts with" join would try every prefix on every key. Here a key is cut at each length that some prefix
     has and the heads are looked up by equality, so the work per key does not grow with the number of prefixes.
+    The prefixes are broadcast if they are small. If not, the join is salted, since all keys may share one head.
     """
-    lengths = prefixes.agg(F.collect_set(F.length("prefix"))).scalar()
+    lengths, size = prefixes.selectExpr("collect_set(length(prefix))", "nvl(sum(octet_length(prefix)), 0)").first()
     heads = (
-        objects.withColumn("_lengths", lengths)
-        .selectExpr(*objects.columns, "explode(_lengths) AS _length")
+        objects.withColumn("_length", F.expr(f"explode(CAST(array({', '.join(map(str, lengths))}) AS array<int>))"))
         .where("_length <= length(object_key)")
         .selectExpr("left(object_key, _length) AS prefix", *objects.columns)
     )
-    return heads.join(prefixes, "prefix", "left_semi")
+    if size <= broadcast_bytes:
+        return heads.join(F.broadcast(prefixes), "prefix", "left_semi")
+    return join_skewed(stage(heads), prefixes, ["prefix"], ["object_key"], "left_semi")
 
 
 def outermost(prefixes: DataFrame) -> DataFrame:

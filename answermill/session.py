@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles more than the default hundred classes, and loops and streams need the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -90,9 +90,13 @@ def _last_members_only(content: Column) -> Column:
     An earlier member of the same name does not count, but would keep the page from fitting its schema.
     Read as a string, a member gives the JSON text of its last value.
     """
-    last = read_members(content, "items string, has_more variant")
-    is_array = last["items"].startswith("[") & F.isnotnull(read_members(content, "items array<string>")["items"])
-    return F.when(is_array, F.format_string('{"items":%s,"has_more":%s}', last["items"], F.to_json(last["has_more"])))
+
+    def rebuilt(last: Column) -> Column:
+        is_array = last["items"].startswith("[") & F.isnotnull(read_members(content, "items array<string>")["items"])
+        page = F.format_string('{"items":%s,"has_more":%s}', last["items"], F.to_json(last["has_more"]))
+        return F.when(is_array, page)
+
+    return once(read_members(content, "items string, has_more variant"), rebuilt)
 
 
 def _sound_page(

@@ -16,6 +16,9 @@ def spark():
         "spark.master": "local[4,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        # Inputs are small, so start-up and compile time are what count.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off UTC, which shows up any result that depends on the session's time zone.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from answermill.operators import reachability
 from answermill.operators.fetches import filter_by_tags
 from answermill.operators.grouping import join_skewed, number_rows
-from answermill.operators.prefixes import outermost, prefix_table
+from answermill.operators.prefixes import outermost, prefix_table, under_prefixes
 from tests.support import assert_same_rows
 
 
@@ -70,6 +70,14 @@ def test_long_chains_and_cycles_take_few_passes(spark, monkeypatch):
     assert len(passes) < 15
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 100])
+def test_prefixes_match_alike_whether_broadcast_or_not(spark, broadcast_bytes, shuffled_as_at_scale):
+    keys, prefixes = ["a", "a/b", "a/bc/é😀x", "b/%", ""], ["a", "a/b", "a/bc/é😀", "a/_", "b/%/"]
+    objects = prefix_table(spark, keys).toDF("object_key")
+    matched = under_prefixes(objects, prefix_table(spark, prefixes), broadcast_bytes)
+    assert_same_rows(matched, [(prefix, key) for prefix in prefixes for key in keys if key.startswith(prefix)])
+
+
 def test_outermost_prefixes(spark):
     assert_same_rows(
         outermost(prefix_table(spark, ["a/b", "a/b/c/", "a/bc", "a/c", "b"])), [("a/b",), ("a/c",), ("b",)]

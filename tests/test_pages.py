@@ -30,6 +30,6 @@ def test_of_repeated_names_the_last_value_counts(spark):
 
 
 def test_a_very_long_text_is_read_whole(spark):
-    page = "concat('{\"items\": [{\"body\": \"', repeat('x', 21000000), '\"}]}') AS content"
+    page = "concat('{\"items\": [{\"body\": \"', repeat(string(id), 21000000), '\"}]}') AS content"
     files = spark.range(1).selectExpr("concat('input/sql/answers-', id, '.json') AS object_key", page)
     assert explode_items(parse_pages(files)).selectExpr("length(body)").first()[0] == 21_000_000

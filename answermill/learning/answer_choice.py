@@ -61,8 +61,8 @@ def choose_answers(answer_posts: DataFrame) -> AnswerChoice:
     """Fit a logistic regression on the labelled answers that are not held out, and choose one answer per question."""
     features = stage(_features(answer_posts))
     training = features.where("NOT held_out AND label IS NOT NULL")
-    share = training.agg(F.expr("nvl(avg(label), 0.5D)")).first()[0]
-    scored = features.withColumn("probability", _fit(training) if 0 < share < 1 else F.lit(share))
+    share, has_both_labels = training.selectExpr("nvl(avg(label), 0.5D)", "min(label) < max(label)").first()
+    scored = features.withColumn("probability", _fit(training) if has_both_labels else F.lit(share))
 
     errors = scored.where("held_out").selectExpr("avg(pow(probability - label, 2))", f"avg(pow({share}D - label, 2))")
     error, baseline_error = errors.first()

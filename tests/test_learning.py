@@ -45,6 +45,12 @@ def test_answer_choice_beats_the_accepted_share_without_seeing_held_out_labels(s
     assert_same_rows(choose_answers(flipped).answers, choice.answers)
 
 
+@pytest.mark.parametrize(("label", "probability"), [(None, 0.5), (False, 0.0)])
+def test_with_nothing_to_learn_all_answers_are_equally_likely(spark, odd_snapshot, label, probability):
+    answers = load(spark, odd_snapshot, "answer_posts").withColumn("is_accepted", F.lit(label).cast("boolean"))
+    assert_same_rows(choose_answers(answers).answers.select("probability").distinct(), [(probability,)])
+
+
 def test_every_question_gets_one_of_the_tags(spark, snapshot):
     result = learned.learn_question_tag(spark, snapshot)
     expected = []

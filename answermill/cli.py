@@ -13,12 +13,11 @@ from answermill.chat.model import WITHOUT_WAITS, ChatModel, RetryPolicy
 from answermill.chat.recorded import RecordedModel
 from answermill.layout import CLEANED_ZONE, DEFAULT_TAG, RAW_ZONE, SHAPES
 from answermill.operators.paging import PAGE_SIZE
-from answermill.operators.prefixes import prefix_table
 from answermill.operators.rewriting import RewriteOptions
 from answermill.plans import chains, check, clean, export, incremental, ingest, publish, rewrite
 from answermill.session import open_session
 from answermill.sources.pages import BrokenPagesError, RawInput
-from answermill.sources.store import ObjectStore
+from answermill.sources.store import ObjectStore, prefix_table
 from answermill.streaming.documents import DocumentAudit, DocumentRewriter, keep_cleaned
 from answermill.streaming.feeds import catch_up, new_files
 

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from answermill.chat.model import ChatModel
 from answermill.functions.keys import tag_of
 from answermill.layout import CLEANED_ZONE, DEFAULT_TAG, Tags, subfolder, tag_folders
-from answermill.operators.prefixes import prefix_table
 from answermill.operators.rewriting import RewriteOptions
 from answermill.plans.check import check_destinations
 from answermill.plans.clean import clean, clean_landed
 from answermill.plans.ingest import ingest
 from answermill.plans.rewrite import RewriteRun, rewrite_pending
-from answermill.sources.store import ObjectStore
+from answermill.sources.store import ObjectStore, prefix_table
 
 
 def build_checked_corpus(

@@ -19,21 +19,31 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from answermill.functions import json_text
 from answermill.functions.strict_json import read_members
 from answermill.layout import DOCUMENT_INDENT, QUARANTINE_ZONE
-from answermill.operators.prefixes import prefix_table
-from answermill.sources.files import Files, overlapped
+from answermill.sources.files import Files
 from answermill.workspace import qualified, ship_package, task_count
 
 Batches = Iterator[pa.RecordBatch]
 
 _ENTRY_SCHEMA = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()})
 _ENTRIES_PER_BATCH = 10_000
-_ENTRIES_BEFORE_HAND_OVER = 1_000
-_FILES_PER_BATCH = 256
+_FILES_BEFORE_HAND_OVER = 100
+
+# Files are fetched a few at first, and then as many at a time as should come to this many bytes.
+_FETCHED_AT_FIRST = 16
+_FETCHED_AT_MOST = 512
+_FETCHED_BYTES = 16 * 2**20
 
 # Ending of quarantined files. It is not ".json", so no job takes one for a document.
 _QUARANTINE_ENDING = ".rejected"
 
 
+def prefix_table(spark: SparkSession, prefixes: str | Sequence[str]) -> DataFrame:
+    """One prefix or a short list of them as the column `prefix`, each in a partition of its own."""
+    names = [prefixes] if isinstance(prefixes, str) else list(prefixes)
+    prefix = F.get(F.lit(names).cast("array<string>"), F.expr("int(id)"))
+    return spark.range(len(names), numPartitions=len(names) or 1).select(prefix.alias("prefix"))
+
+
 class ObjectStore:
     """The files below a root folder or bucket URI, addressed by their keys relative to it."""
 
@@ -49,7 +59,10 @@ class ObjectStore:
         `modified_at`. A missing prefix gives no rows; any other storage error fails the job. The listing is
         taken anew by each action, so stage it before writing to the same folders.
         """
-        starts = prefixes.select("prefix") if isinstance(prefixes, DataFrame) else prefix_table(self.spark, prefixes)
+        if isinstance(prefixes, DataFrame):
+            starts = self._spread(prefixes.select("prefix"), "prefix")
+        else:
+            starts = prefix_table(self.spark, prefixes)
         schema = from_arrow_schema(_ENTRY_SCHEMA)
         top = starts.mapInArrow(partial(_list_top, self.root, details), schema)
         entries = self._spread(top).mapInArrow(partial(_list_rest, self.root, details), schema)
@@ -115,7 +128,7 @@ def _list_top(root: str, details: bool, batches: Batches) -> Batches:
     files = Files(root)
     for batch in batches:
         for prefix in batch["prefix"].to_pylist():
-            yield from _entry_batches(files.walk(prefix, details, _ENTRIES_BEFORE_HAND_OVER))
+            yield from _entry_batches(files.walk(prefix, details, _FILES_BEFORE_HAND_OVER))
 
 
 def _list_rest(root: str, details: bool, batches: Batches) -> Batches:
@@ -137,16 +150,19 @@ def _fetch(root: str, unreadable_as_null: bool, batches: Batches) -> Batches:
                 return None
             raise
 
+    count = _FETCHED_AT_FIRST
     for batch in batches:
-        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-            part = batch.slice(start, _FILES_PER_BATCH)
-            yield part.append_column("content", pa.array(overlapped(get, part["object_key"].to_pylist()), pa.binary()))
+        while batch.num_rows:
+            part, batch = batch[:count], batch[count:]
+            contents = pa.array(files.each(get, part["object_key"].to_pylist()), pa.binary())
+            count = max(1, min(_FETCHED_AT_MOST, _FETCHED_BYTES * len(contents) // contents.nbytes))
+            yield part.append_column("content", contents)
 
 
 def _absent(root: str, key_column: str, batches: Batches) -> Batches:
     files = Files(root)
     for batch in batches:
-        stored = overlapped(files.exists, batch[key_column].to_pylist())
+        stored = files.each(files.exists, batch[key_column].to_pylist())
         yield batch.filter(pa.array([not found for found in stored], pa.bool_()))
 
 
@@ -165,5 +181,5 @@ def _put(root: str, indent: int | None, batches: Batches) -> Batches:
             if key is None or key == previous:
                 raise ValueError(f"each file needs a key of its own, but got {key!r}")
             previous = key
-        written += len(overlapped(put, list(zip(keys, batch["value"].to_pylist()))))
+        written += len(files.each(put, list(zip(keys, batch["value"].to_pylist()))))
     yield pa.record_batch({"files": [written]})

@@ -14,7 +14,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from pathlib import Path
 from queue import SimpleQueue
@@ -23,7 +23,7 @@ from urllib.parse import urlparse
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from answermill.sources.files import Files
+from answermill.sources.files import Files, resolve
 
 logger = logging.getLogger(__name__)
 
@@ -136,9 +136,10 @@ def _removals() -> SimpleQueue:
     def remove_in_turn() -> None:
         while True:
             folder, done = queue.get()
-            parent, _, name = folder.rpartition("/")
             try:
-                Files(parent).remove_folder(name)
+                file_system, path = resolve(folder)
+                with suppress(FileNotFoundError):
+                    file_system.delete_dir(path)
             except OSError as error:
                 logger.warning("scratch folder %s was left behind: %s", folder, error)
             done.set()
@@ -148,6 +149,7 @@ def _removals() -> SimpleQueue:
 
 
 def _discard(folder: str) -> threading.Event:
+    """Only for folders whose random name this module made up in this process."""
     done = threading.Event()
     _removals().put((folder, done))
     return done

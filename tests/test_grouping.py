@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from answermill.operators import reachability
 from answermill.operators.fetches import filter_by_tags
 from answermill.operators.grouping import join_skewed, number_rows
-from answermill.operators.prefixes import outermost, prefix_table, under_prefixes
+from answermill.operators.prefixes import outermost, under_prefixes
+from answermill.sources.store import prefix_table
 from tests.support import assert_same_rows
 
 

@@ -2,11 +2,12 @@ import time
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from answermill.functions.keys import document_key, sibling_key, tag_of, user_of
-from answermill.sources.files import Files, overlapped
+from answermill.sources.files import Files
 from answermill.sources.store import ObjectStore
 from tests.support import assert_same_rows, put_files, stored_files
 
@@ -77,7 +78,7 @@ def test_a_folder_that_cannot_be_opened_is_not_taken_for_an_empty_one(tmp_path):
         list(Files(str(tmp_path)).walk("loop/"))
 
 
-def test_slow_requests_overlap_and_keep_their_order():
+def test_slow_requests_overlap_and_keep_their_order(tmp_path):
     running, most = set(), []
 
     def request(n):
@@ -87,10 +88,20 @@ def test_slow_requests_overlap_and_keep_their_order():
         running.remove(n)
         return n
 
-    assert overlapped(request, range(64)) == list(range(64))
+    assert Files(str(tmp_path)).each(request, range(64)) == list(range(64))
     assert max(most) > 1
 
 
+def test_a_file_system_that_is_not_mounted_is_listed_through_its_own_interface(tmp_path, monkeypatch):
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr("answermill.sources.files.resolve", lambda _: (remote, "bucket"))
+    bucket = Files("remote://bucket")
+    for key, text in FILES.items():
+        bucket.put(key, text.encode())
+    assert {key: size for key, size, _ in bucket.walk("")} == {key: len(text.encode()) for key, text in FILES.items()}
+    assert not list(bucket.walk("none/"))
+
+
 def test_key_expressions(spark):
     keys = files(spark, [("cleaned/u/t/old.json/a.json", ""), ("cleaned/u/a.json", ""), ("cleaned//t/", ""), ("a", "")])
     assert_same_rows(

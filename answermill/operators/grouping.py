@@ -9,8 +9,12 @@ from answermill.workspace import stage, task_count
 
 Order = Sequence[Column | str]
 
-# A key with more rows than this is joined in several slices.
+# A key with more rows than this is joined in several slices. Where rows multiply, each side's share is smaller.
 ROWS_PER_SLICE = 50_000
+ROWS_PER_SIDE = 1_000
+
+# More slices than this per task would not even out the load any further.
+_SLICES_PER_TASK = 4
 
 # The bound on the broadcast list of hot keys. A key that is not among the hottest this many holds less than
 # one such part of all rows, and is joined in one slice.
@@ -42,19 +46,46 @@ def join_skewed(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would keep the repeated rows")
-    on = list(on)
     if _fits_one_task(many):
-        return many.join(few, on, how)
-    sizes = many.groupBy(*on).count().where(f"count > {rows_per_slice}")
-    hottest = sizes.orderBy(F.desc("count"), *on).limit(HOT_KEYS)
-    most_slices = 4 * task_count(many.sparkSession)
-    hot = F.broadcast(hottest.selectExpr(*on, f"int(least(ceil(count / {rows_per_slice}), {most_slices})) AS _slices"))
-
-    # A null key matches nothing, so its rows can go to any slice.
-    slices = F.expr(f"IF({' OR '.join(f'{name} IS NULL' for name in on)}, {most_slices}, nvl(_slices, 1))")
-    dealt = many.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), slices))
-    repeated = few.join(hot, on, "left").selectExpr("*", "explode(sequence(0, nvl(_slices, 1) - 1)) AS _salt")
-    return dealt.drop("_slices").join(repeated.drop("_slices"), [*on, "_salt"], how).drop("_salt")
+        return many.join(few, list(on), how)
+    many, few = _salted(many, few, _hot_keys(many, on, rows_per_slice), spread_by, "_salt")
+    return many.join(few, [*on, "_salt"], how).drop("_salt")
+
+
+def join_many_to_many(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    spread_left_by: Order,
+    spread_right_by: Order,
+    rows_per_side: int = ROWS_PER_SIDE,
+) -> DataFrame:
+    """An inner equi-join in which a key may be hot on either side or both. Its result is cut into a grid of slices."""
+    if _fits_one_task(left) and _fits_one_task(right):
+        return left.join(right, list(on))
+    hot_on_left, hot_on_right = (_hot_keys(side, on, rows_per_side) for side in (left, right))
+    left, right = _salted(left, right, hot_on_left, spread_left_by, "_row")
+    right, left = _salted(right, left, hot_on_right, spread_right_by, "_column")
+    return left.join(right, [*on, "_row", "_column"]).drop("_row", "_column")
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """At most `HOT_KEYS` keys with their number of `_slices`."""
+    sizes = rows.groupBy(*on).count().where(f"count > {rows_per_slice}")
+    slices = f"int(least(ceil(count / {rows_per_slice}), {_SLICES_PER_TASK * task_count(rows.sparkSession)}))"
+    return F.broadcast(sizes.orderBy(F.desc("count"), *on).limit(HOT_KEYS).selectExpr(*on, f"{slices} AS _slices"))
+
+
+def _salted(
+    dealt: DataFrame, repeated: DataFrame, hot: DataFrame, spread_by: Order, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of `dealt` one of its key's slices, and each row of `repeated` all of them."""
+    on = hot.columns[:-1]
+    # A null key matches nothing, so its rows can go anywhere.
+    slices = F.expr(f"IF({' OR '.join(f'{name} IS NULL' for name in on)}, {2**31 - 1}, nvl(_slices, 1))")
+    dealt = dealt.join(hot, on, "left").withColumn(salt, F.pmod(F.hash(*spread_by), slices))
+    repeated = repeated.join(hot, on, "left").withColumn(salt, F.expr("explode(sequence(0, nvl(_slices, 1) - 1))"))
+    return dealt.drop("_slices"), repeated.drop("_slices")
 
 
 def _fits_one_task(rows: DataFrame) -> bool:

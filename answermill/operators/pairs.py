@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from answermill.functions.keys import fingerprint
 from answermill.functions.strict_json import read_members
 from answermill.layout import ANSWERS, QUESTIONS, SHAPES
-from answermill.operators.grouping import Order, join_skewed, number_rows
+from answermill.operators.grouping import Order, join_many_to_many, number_rows
 
 QUESTION_KEY = ("tag", "question_id")
 
@@ -42,7 +42,8 @@ def project_answers(posts: DataFrame) -> DataFrame:
 
 def pair_posts(posts: DataFrame) -> DataFrame:
     """One row for each answer with each item of its question. Posts without a partner drop out."""
-    return join_skewed(project_answers(posts), project_questions(posts), QUESTION_KEY, spread_by=["answer_origin"])
+    answers, questions = project_answers(posts), project_questions(posts)
+    return join_many_to_many(answers, questions, QUESTION_KEY, ["answer_origin"], ["question_origin"])
 
 
 def one_per_question(posts: DataFrame, answer_order: Order = NEWEST_ANSWER, question_order: Order = ()) -> DataFrame:

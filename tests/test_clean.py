@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,8 +56,11 @@ def test_strict_cleaning_names_the_broken_page_and_writes_nothing(store):
 
 def test_a_failed_tag_stops_no_other_and_can_be_rerun_alone(store, caplog):
     put_files(store, RAW)
-    report = clean_each_tag(store, "u", ["sql", "dbt"], retry_seconds=0)
-    assert_same_rows(report, [("sql", "failed", 2, 1, 2, 1, 0), ("dbt", "done", 1, 1, 1, 0, 1)])
+    put_files(store, {"input/c#/questions.json": page()})
+    Path(store.root, "input/c#/answers.json").symlink_to("nowhere")
+    report = clean_each_tag(store, "u", ["sql", "dbt", "c#"], retry_seconds=0)
+    expected = [("sql", "failed", 2, 1, 2, 1, 0), ("dbt", "done", 1, 1, 1, 0, 1), ("c#", "failed", 2, 1, 1, 1, 0)]
+    assert_same_rows(report, expected)
     assert list(stored_files(store, "cleaned/")) == ["cleaned/u/dbt/qa_pair_1.json"]
     assert "input/sql/answers-1.json" in caplog.text
 

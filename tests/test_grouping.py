@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from answermill.operators import reachability
 from answermill.operators.fetches import filter_by_tags
-from answermill.operators.grouping import join_skewed, number_rows
+from answermill.operators.grouping import join_many_to_many, join_skewed, number_rows
 from answermill.operators.prefixes import outermost, under_prefixes
 from answermill.sources.store import prefix_table
 from tests.support import assert_same_rows
@@ -32,6 +32,17 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, many, key, shuffled_as_at_scal
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
 
 
+@pytest.mark.parametrize("hot_rows", [(600, 1), (1, 600), (30, 20)])
+def test_a_key_that_is_hot_on_either_side_is_joined_in_many_tasks(spark, hot_rows, shuffled_as_at_scale):
+    left, right = (
+        spark.range(rows + 5).selectExpr(f"id AS {name}", f"nullif(greatest(id - {rows} + 1, 0), 5) AS key")
+        for name, rows in zip("ab", hot_rows)
+    )
+    joined = join_many_to_many(left, right, ["key"], ["a"], ["b"], rows_per_side=5)
+    assert_same_rows(joined, left.join(right, "key"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300
+
+
 def test_numbering_equals_a_window(many, shuffled_as_at_scale):
     rows = many.dropna().selectExpr("*", "nullif(id * 7919 % 101, 3) AS value")
     group = Window.partitionBy("key")

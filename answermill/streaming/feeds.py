@@ -5,6 +5,7 @@ store take a stream of `object_key` values, one for each file that arrives, such
 Spark's own file stream would pass over empty files and the tag ".net".
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams start one at a time, so that none picks up or restores the settings meant for another.
+_starting = threading.Lock()
+
 
 class Feed:
     """A folder of Parquet files that producers append to and a stream reads."""
@@ -61,7 +65,7 @@ def each_batch(
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Resume a job from its checkpoint, process all that has arrived, and stop."""
     # A stream's shuffles are not resized while it runs, and its first start fixes their width for good.
-    with session_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+    with _starting, session_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 

@@ -7,6 +7,7 @@ from answermill.session import open_session
 from answermill.sources.store import ObjectStore
 from answermill.workspace import session_settings
 from tests.odd_snapshot import write_odd_snapshot
+from tests.support import AS_AT_SCALE
 
 
 @pytest.fixture(scope="session")
@@ -46,9 +47,7 @@ def odd_snapshot(tmp_path_factory) -> str:
 
 @pytest.fixture
 def shuffled_as_at_scale(spark):
-    """Keep Spark from broadcasting small inputs or gathering them in one task."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_AT_SCALE):
         yield
 
 

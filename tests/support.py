@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from answermill.sources.snapshot import SCHEMAS
 from answermill.sources.store import ObjectStore
 
+# Settings that keep Spark from broadcasting small inputs or gathering them in one task.
+AS_AT_SCALE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def page(*items: object, **members: object) -> str:
     return json.dumps({"items": items, **members}, indent=2)
@@ -75,8 +78,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not surplus and not lacking, f"surplus {surplus[:3]}, lacking {lacking[:3]}"
 
 
-def assert_matches_sql(result: DataFrame, snapshot: str, statement: str) -> None:
-    actual, expected = result.toArrow(), run_sql(snapshot, statement)
+def assert_matches_sql(actual: pa.Table, snapshot: str, statement: str) -> None:
+    expected = run_sql(snapshot, statement)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

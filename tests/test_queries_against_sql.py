@@ -3,11 +3,13 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from answermill import queries
-from tests.support import assert_matches_sql
+from answermill.workspace import session_settings
+from tests.support import AS_AT_SCALE, assert_matches_sql
 
 
 def queries_with_sql():
@@ -20,6 +22,27 @@ def queries_with_sql():
                     yield pytest.param(query, statements[name.upper()], id=name)
 
 
+@pytest.fixture(scope="module")
+def snapshots(sample_snapshot, odd_snapshot):
+    return {"sample": sample_snapshot, "odd": odd_snapshot}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, snapshots):
+    """Starts the selected cases ahead of their tests, a few at a time, because one small job leaves most cores idle."""
+
+    def run(query, name):
+        session = spark.newSession()
+        with session_settings(session, AS_AT_SCALE if name == "odd" else {}):
+            return query(session, snapshots[name]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["name"]): pool.submit(run, case["query"], case["name"]) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_its_statement(spark, snapshot, query, statement):
-    assert_matches_sql(query(spark, snapshot), snapshot, statement)
+@pytest.mark.parametrize("name", ["sample", "odd"])
+def test_query_matches_its_statement(results, snapshots, name, query, statement):
+    assert_matches_sql(results[query, name].result(), snapshots[name], statement)

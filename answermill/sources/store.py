@@ -65,7 +65,7 @@ class ObjectStore:
             starts = prefix_table(self.spark, prefixes)
         schema = from_arrow_schema(_ENTRY_SCHEMA)
         top = starts.mapInArrow(partial(_list_top, self.root, details), schema)
-        entries = self._spread(top).mapInArrow(partial(_list_rest, self.root, details), schema)
+        entries = _of_unknown_size(self._spread(top).mapInArrow(partial(_list_rest, self.root, details), schema))
         if not details:
             return entries.select("object_key")
         return entries.selectExpr("object_key", "size_bytes", "timestamp_micros(modified_micros) AS modified_at")
@@ -74,7 +74,7 @@ class ObjectStore:
         """Add each file's whole text as `content` to a batch or streaming DataFrame with an `object_key`."""
         schema = StructType([*keys.schema.fields, StructField("content", BinaryType())])
         files = self._spread(keys).mapInArrow(partial(_fetch, self.root, unreadable_as_null), schema)
-        return files.withColumn("content", F.expr("CAST(content AS string)"))
+        return _of_unknown_size(files).withColumn("content", F.expr("CAST(content AS string)"))
 
     def read(self, prefixes: str | Sequence[str] | DataFrame = "", where: Column | None = None) -> DataFrame:
         """List and fetch. Files whose key fails the condition `where` are never opened."""
@@ -118,6 +118,18 @@ class ObjectStore:
         return rows.repartition(task_count(self.spark), F.xxhash64(key_column))
 
 
+def _of_unknown_size(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting these rows before it has measured them.
+
+    It sizes a listing by its few prefixes and files by their keys. An empty RDD adds no row and no task, but its
+    size is unknown to the planner, and so then is that of the union.
+    """
+    if rows.isStreaming:
+        return rows
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
+
+
 def _entry_batches(entries: Iterator[tuple]) -> Batches:
     while chunk := list(itertools.islice(entries, _ENTRIES_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk)), schema=_ENTRY_SCHEMA)

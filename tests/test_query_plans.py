@@ -49,6 +49,13 @@ def test_reports_on_keys_read_nothing_else(plan_of):
     assert "size_bytes" not in plan_of(listings.pending_rewrite_keys)
 
 
+def test_listings_and_fetched_files_are_not_taken_to_be_small(spark, store, capsys):
+    large = spark.range(10**12).selectExpr("string(id) AS object_key")
+    for from_store in (store.list("cleaned/"), store.fetch(large.limit(10))):
+        large.join(from_store, "object_key", "left").explain()
+        assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_tag_reaches_the_scan(plan_of):
     plan = plan_of(lambda spark, snapshot: load_files(spark, snapshot, "raw_files", ["input/sql/"]))
     assert "StringStartsWith(object_key,input/sql/)" in plan

@@ -64,11 +64,12 @@ class ObjectStore:
         else:
             starts = prefix_table(self.spark, prefixes)
         schema = from_arrow_schema(_ENTRY_SCHEMA)
-        top = starts.mapInArrow(partial(_list_top, self.root, details), schema)
-        entries = _of_unknown_size(self._spread(top).mapInArrow(partial(_list_rest, self.root, details), schema))
+        top = starts.mapInArrow(partial(_list_top, self.root), schema)
+        entries = self._spread(top).mapInArrow(partial(_list_rest, self.root), schema)
         if not details:
-            return entries.select("object_key")
-        return entries.selectExpr("object_key", "size_bytes", "timestamp_micros(modified_micros) AS modified_at")
+            return _of_unknown_size(entries.select("object_key"))
+        described = _of_unknown_size(self._spread(entries).mapInArrow(partial(_describe, self.root), schema))
+        return described.selectExpr("object_key", "size_bytes", "timestamp_micros(modified_micros) AS modified_at")
 
     def fetch(self, keys: DataFrame, unreadable_as_null: bool = False) -> DataFrame:
         """Add each file's whole text as `content` to a batch or streaming DataFrame with an `object_key`."""
@@ -135,20 +136,29 @@ def _entry_batches(entries: Iterator[tuple]) -> Batches:
         yield pa.record_batch(list(zip(*chunk)), schema=_ENTRY_SCHEMA)
 
 
-def _list_top(root: str, details: bool, batches: Batches) -> Batches:
+def _list_top(root: str, batches: Batches) -> Batches:
     """Open the upper folders of each prefix and leave the ones below to `_list_rest`."""
     files = Files(root)
     for batch in batches:
         for prefix in batch["prefix"].to_pylist():
-            yield from _entry_batches(files.walk(prefix, details, _FILES_BEFORE_HAND_OVER))
+            yield from _entry_batches(files.walk(prefix, _FILES_BEFORE_HAND_OVER))
 
 
-def _list_rest(root: str, details: bool, batches: Batches) -> Batches:
+def _list_rest(root: str, batches: Batches) -> Batches:
     files = Files(root)
     for batch in batches:
         keys = batch["object_key"].to_pylist()
         yield batch.filter(pa.array([not key.endswith("/") for key in keys], pa.bool_())).cast(_ENTRY_SCHEMA)
-        yield from _entry_batches(entry for key in keys if key.endswith("/") for entry in files.walk(key, details))
+        yield from _entry_batches(entry for key in keys if key.endswith("/") for entry in files.walk(key))
+
+
+def _describe(root: str, batches: Batches) -> Batches:
+    """Ask for the sizes and times that the listing did not bring. A file that has gone since is left out."""
+    files = Files(root)
+    for batch in batches:
+        yield batch.filter(batch["size_bytes"].is_valid()).cast(_ENTRY_SCHEMA)
+        bare = batch["object_key"].filter(batch["size_bytes"].is_null()).to_pylist()
+        yield from _entry_batches(entry for entry in files.each(files.describe, bare) if entry.size_bytes is not None)
 
 
 def _fetch(root: str, unreadable_as_null: bool, batches: Batches) -> Batches:

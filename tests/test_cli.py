@@ -43,6 +43,19 @@ def test_export_to_another_folder(store, run, tmp_path):
     assert names == ["pair_0.json", "pair_1.json", "pair_2.json"]
 
 
+def test_build_fails_on_a_tag_with_a_single_document(store, run, odd_snapshot):
+    posts = [f"--{kind}s={odd_snapshot}/{kind}_posts.parquet" for kind in ("question", "answer")]
+    assert run("build", "--user", "u", "--tag", "docker", *posts) == 1
+    assert list(stored_files(store, "cleaned/")) == ["cleaned/u/docker/qa_pair_99.json"]
+
+
+def test_streamed_documents_are_published(store, run, tmp_path, capsys):
+    put_files(store, RAW)
+    assert run("stream-clean", "--user", "u", "--state", tmp_path / "state") == 0
+    assert run("publish", "--table", tmp_path / "corpus") == 0
+    assert "3 documents" in capsys.readouterr().out
+
+
 def test_rewrite_needs_a_model(store, run, odd_snapshot, capsys):
     put_files(store, {"cleaned/unrecorded.json": "{}"})
     with pytest.raises(SystemExit, match="--recorded"):

@@ -15,7 +15,7 @@ from answermill.operators.grouping import Order
 from answermill.operators.pairs import NEWEST_ANSWER, document, one_per_question
 from answermill.operators.raw_reports import answered_questions, page_counts
 from answermill.sources.pages import LANDED_ITEM_FIELDS, BrokenPagesError, RawInput, list_pages, read_raw
-from answermill.sources.store import ObjectStore
+from answermill.sources.store import UNREADABLE, ObjectStore
 from answermill.workspace import scratch_scope, stage
 
 logger = logging.getLogger(__name__)
@@ -118,7 +118,7 @@ def _clean_sound_tags(store: ObjectStore, user: str, tags: list[str]) -> list[tu
     """One attempt. What is collected has one row per tag that the caller named."""
     with scratch_scope(store.spark):
         # A page that cannot be opened counts as broken, so that it too fails only its own tag.
-        raw = RawInput.parse(store.fetch(list_pages(store, tags), unreadable_as_null=True))
+        raw = RawInput.parse(store.fetch(list_pages(store, tags), null_if=UNREADABLE))
         pages = dict.fromkeys(tags, (0, 0, 0)) | {tag: counts for tag, *counts in page_counts(raw.pages).collect()}
         sound = [tag for tag, (questions, answers, broken) in pages.items() if questions and answers and not broken]
         try:

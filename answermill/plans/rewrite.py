@@ -16,7 +16,7 @@ from answermill.functions.keys import is_source, sibling_key
 from answermill.layout import CLEANED_ZONE, INJECTED_MARKER, PREVIEW_MARKER, REWRITE_MARKER
 from answermill.operators.rewriting import RewriteOptions, rewrite_records
 from answermill.operators.siblings import pending
-from answermill.sources.store import ObjectStore
+from answermill.sources.store import UNREADABLE, ObjectStore
 from answermill.workspace import stage
 
 logger = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def rewrite_keys(
 
     Rejected replies are quarantined under their source's key.
     """
-    outcomes = rewrite_records(store.fetch(work, unreadable_as_null=True), model, options, store, run_no, receipts)
+    outcomes = rewrite_records(store.fetch(work, null_if=UNREADABLE), model, options, store, run_no, receipts)
     totals = dict.fromkeys(("written", "skipped", "rejected", "failed"), 0)
     totals.update(outcomes.groupBy("status").count().collect())
     if totals["rejected"]:
@@ -112,7 +112,7 @@ def preview(
     Returns each document's `target_key`, its `status` ("ok", "failed" or "unreadable") and the `proposed` text.
     """
     work = first_keys(store.list(prefix), page_size).where(is_source(marker=INJECTED_MARKER))
-    documents = store.fetch(work.withColumn("output_key", sibling_key(marker=PREVIEW_MARKER)), unreadable_as_null=True)
+    documents = store.fetch(work.withColumn("output_key", sibling_key(marker=PREVIEW_MARKER)), null_if=UNREADABLE)
     outcomes = rewrite_records(documents, model, replace(options, retry=replace(options.retry, max_attempts=1)))
     answered = "outcome IN ('written', 'skipped')"
     return outcomes.selectExpr(

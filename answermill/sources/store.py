@@ -23,6 +23,11 @@ from answermill.sources.files import Files
 from answermill.workspace import qualified, ship_package, task_count
 
 Batches = Iterator[pa.RecordBatch]
+Errors = tuple[type[Exception], ...]
+
+# Why a file may not be read: it is no longer there, or anything at all went wrong with it.
+GONE: Errors = (FileNotFoundError,)
+UNREADABLE: Errors = (OSError, ValueError)
 
 _ENTRY_SCHEMA = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()})
 _ENTRIES_PER_BATCH = 10_000
@@ -71,10 +76,13 @@ class ObjectStore:
         described = _of_unknown_size(self._spread(entries).mapInArrow(partial(_describe, self.root), schema))
         return described.selectExpr("object_key", "size_bytes", "timestamp_micros(modified_micros) AS modified_at")
 
-    def fetch(self, keys: DataFrame, unreadable_as_null: bool = False) -> DataFrame:
-        """Add each file's whole text as `content` to a batch or streaming DataFrame with an `object_key`."""
+    def fetch(self, keys: DataFrame, null_if: Errors = ()) -> DataFrame:
+        """Add each file's whole text as `content` to a batch or streaming DataFrame with an `object_key`.
+
+        A file that cannot be read fails the job, unless `null_if` (`GONE` or `UNREADABLE`) covers the cause.
+        """
         schema = StructType([*keys.schema.fields, StructField("content", BinaryType())])
-        files = self._spread(keys).mapInArrow(partial(_fetch, self.root, unreadable_as_null), schema)
+        files = self._spread(keys).mapInArrow(partial(_fetch, self.root, null_if), schema)
         return _of_unknown_size(files).withColumn("content", F.expr("CAST(content AS string)"))
 
     def read(self, prefixes: str | Sequence[str] | DataFrame = "", where: Column | None = None) -> DataFrame:
@@ -161,16 +169,14 @@ def _describe(root: str, batches: Batches) -> Batches:
         yield from _entry_batches(entry for entry in files.each(files.describe, bare) if entry.size_bytes is not None)
 
 
-def _fetch(root: str, unreadable_as_null: bool, batches: Batches) -> Batches:
+def _fetch(root: str, null_if: Errors, batches: Batches) -> Batches:
     files = Files(root)
 
     def get(key: str) -> bytes | None:
         try:
             return files.get(key)
-        except (OSError, ValueError):
-            if unreadable_as_null:
-                return None
-            raise
+        except null_if:
+            return None
 
     count = _FETCHED_AT_FIRST
     for batch in batches:

@@ -28,7 +28,7 @@ class Table:
 
     Each write goes to a new folder, and then a small pointer file that names the current folders is replaced.
     A write that is stopped midway is therefore never read, and can simply be repeated. Nothing is deleted:
-    folders that the pointer no longer names stay for running readers, until a storage lifecycle rule takes them.
+    folders that the pointer no longer names stay for running readers, and may be removed once those are done.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):

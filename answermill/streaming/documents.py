@@ -1,4 +1,7 @@
-"""Clean, audit and rewrite documents as their files arrive in a store. `arrivals` is a stream of `object_key`."""
+"""Clean, audit and rewrite documents as their files arrive in a store. `arrivals` is a stream of `object_key`.
+
+A file that is gone by the time its key arrives counts as broken. Failing on it would stop the stream for good.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from answermill.operators.siblings import sources
 from answermill.plans.clean import write_cleaned
 from answermill.plans.rewrite import rewrite_keys
 from answermill.sources.pages import RawInput, locate_pages
-from answermill.sources.store import ObjectStore
+from answermill.sources.store import GONE, ObjectStore
 from answermill.sources.tables import KeyedTable, Table
 from answermill.streaming.feeds import each_batch
 from answermill.workspace import qualified, scratch_scope, stage
@@ -27,6 +30,7 @@ def keep_cleaned(store: ObjectStore, user: str, state: str, arrivals: DataFrame)
 
     The job remembers only the best question item and the best answer item of each question, so the two may arrive
     in any order and any time apart. Each batch writes the documents of the questions that it touches.
+    A page that lands again adds its posts but takes none back; `clean_changes` is the job for such stores.
     """
     best = KeyedTable(
         store.spark, f"{state}/best_posts", _BEST_POSTS, [*QUESTION_KEY, "kind"], ["answer_id", "title", "body", "link"]
@@ -34,7 +38,7 @@ def keep_cleaned(store: ObjectStore, user: str, state: str, arrivals: DataFrame)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(store.spark):
-            raw = RawInput.parse(store.fetch(batch))
+            raw = RawInput.parse(store.fetch(batch, null_if=GONE))
             raw.quarantine(store)
             posts = raw.posts.where("question_id IS NOT NULL")
             best.upsert(posts, batch_id)
@@ -55,7 +59,7 @@ class DocumentAudit:
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         """Each key counts once, even if it is announced again."""
         keys = arrivals.where(is_json()).select("object_key").dropDuplicates()
-        return each_batch(document_faults(self.store.fetch(keys)), self.state, self._record)
+        return each_batch(document_faults(self.store.fetch(keys, null_if=GONE)), self.state, self._record)
 
     def totals(self) -> DataFrame:
         """The running totals per user and tag."""

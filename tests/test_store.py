@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from answermill.functions.keys import document_key, sibling_key, tag_of, user_of
 from answermill.sources.files import Files
-from answermill.sources.store import ObjectStore
+from answermill.sources.store import GONE, ObjectStore
 from tests.support import assert_same_rows, put_files, stored_files
 
 FILES = {"a/.net/x.json": "{}", "a/c#/_SUCCESS": "", "a/c++/b c%20é.json.gz": "é\r\n\0", "ab/x.json": "1", "top": "t"}
@@ -69,7 +69,7 @@ def test_storage_errors_stop_the_job_unless_asked_otherwise(spark, store):
     keys = spark.createDataFrame([("gone.json",)], "object_key string")
     with pytest.raises(PythonException, match="FileNotFoundError"):
         store.fetch(keys).collect()
-    assert_same_rows(store.fetch(keys, unreadable_as_null=True), [("gone.json", None)])
+    assert_same_rows(store.fetch(keys, null_if=GONE), [("gone.json", None)])
 
 
 def test_a_folder_that_cannot_be_opened_is_not_taken_for_an_empty_one(tmp_path):

@@ -9,17 +9,12 @@ from answermill.workspace import stage, task_count
 
 Order = Sequence[Column | str]
 
-# A key with more rows than this is joined in several slices. Where rows multiply, each side's share is smaller.
-ROWS_PER_SLICE = 50_000
-ROWS_PER_SIDE = 1_000
+# No key is cut into slices of fewer rows than this: they would cost more than they save.
+MIN_SLICE_ROWS = 256
 
-# More slices than this per task would not even out the load any further.
+# A key is hot if it holds more than one such part of a task's fair share of the work.
 _SLICES_PER_TASK = 4
 
-# The bound on the broadcast list of hot keys. A key that is not among the hottest this many holds less than
-# one such part of all rows, and is joined in one slice.
-HOT_KEYS = 10_000
-
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """For each key the whole row that is greatest in `order`, nulls lowest.
@@ -37,61 +32,67 @@ def join_skewed(
     on: Sequence[str],
     spread_by: Order,
     how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An equi-join in which `many` may have a huge number of rows for one key.
 
     The rows of a hot key are dealt out to slices by the hash of `spread_by`, and only that key's rows of `few`
-    are repeated for each slice. Finding the hot keys takes one more pass over the key columns of `many`.
+    are repeated for each slice. Finding the hot keys takes one more pass over the key columns of `many`, unless
+    the caller has `sizes` at hand: the keys, or at least the frequent ones, each once with its `count`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would keep the repeated rows")
-    if _fits_one_task(many):
-        return many.join(few, list(on), how)
-    many, few = _salted(many, few, _hot_keys(many, on, rows_per_slice), spread_by, "_salt")
-    return many.join(few, [*on, "_salt"], how).drop("_salt")
+    sizes = many.groupBy(*on).count() if sizes is None else sizes
+    hot = F.broadcast(_hot_keys(sizes, F.col("count")).select(*on, "_slices"))
+    many = many.join(hot, list(on), "left").withColumn("_salt", _one_slice(on, spread_by, "_slices"))
+    few = few.join(hot, list(on), "left").withColumn("_salt", _every_slice("_slices"))
+    return many.drop("_slices").join(few.drop("_slices"), [*on, "_salt"], how).drop("_salt")
 
 
 def join_many_to_many(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    spread_left_by: Order,
-    spread_right_by: Order,
-    rows_per_side: int = ROWS_PER_SIDE,
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread_left_by: Order, spread_right_by: Order
 ) -> DataFrame:
-    """An inner equi-join in which a key may be hot on either side or both. Its result is cut into a grid of slices."""
-    if _fits_one_task(left) and _fits_one_task(right):
-        return left.join(right, list(on))
-    hot_on_left, hot_on_right = (_hot_keys(side, on, rows_per_side) for side in (left, right))
-    left, right = _salted(left, right, hot_on_left, spread_left_by, "_row")
-    right, left = _salted(right, left, hot_on_right, spread_right_by, "_column")
-    return left.join(right, [*on, "_row", "_column"]).drop("_row", "_column")
-
-
-def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """At most `HOT_KEYS` keys with their number of `_slices`."""
-    sizes = rows.groupBy(*on).count().where(f"count > {rows_per_slice}")
-    slices = f"int(least(ceil(count / {rows_per_slice}), {_SLICES_PER_TASK * task_count(rows.sparkSession)}))"
-    return F.broadcast(sizes.orderBy(F.desc("count"), *on).limit(HOT_KEYS).selectExpr(*on, f"{slices} AS _slices"))
-
-
-def _salted(
-    dealt: DataFrame, repeated: DataFrame, hot: DataFrame, spread_by: Order, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of `dealt` one of its key's slices, and each row of `repeated` all of them."""
-    on = hot.columns[:-1]
-    # A null key matches nothing, so its rows can go anywhere.
-    slices = F.expr(f"IF({' OR '.join(f'{name} IS NULL' for name in on)}, {2**31 - 1}, nvl(_slices, 1))")
-    dealt = dealt.join(hot, on, "left").withColumn(salt, F.pmod(F.hash(*spread_by), slices))
-    repeated = repeated.join(hot, on, "left").withColumn(salt, F.expr("explode(sequence(0, nvl(_slices, 1) - 1))"))
-    return dealt.drop("_slices"), repeated.drop("_slices")
-
-
-def _fits_one_task(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is below the size up to which it would hand a table to every task anyway."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """An inner equi-join in which rows multiply. A key with many pairs is cut into a grid of near-square slices.
+
+    The number of tasks is explicit, since Spark would merge tasks by the size of their input, not of their result.
+    """
+    on = list(on)
+    sides = left.select(*on, F.lit(True).alias("_left")).unionByName(right.select(*on, F.lit(False).alias("_left")))
+    sizes = sides.groupBy(*on).agg(F.expr("double(count_if(_left)) AS _l"), F.expr("double(count_if(NOT _left)) AS _r"))
+    grid = _hot_keys(sizes, F.expr("_l * _r + _l + _r")).selectExpr(
+        *on,
+        "int(least(_slices, ceil(sqrt(_slices * (_l + 1) / (_r + 1))))) AS _rows",
+        "int(ceil(_slices / _rows)) AS _columns",
+    )
+
+    def sliced(side: DataFrame, spread_by: Order, own: str, other: str) -> DataFrame:
+        side = side.join(F.broadcast(grid), on, "left")
+        side = side.withColumn(own, _one_slice(on, spread_by, own)).withColumn(other, _every_slice(other))
+        return side.repartition(task_count(side.sparkSession), *on, "_rows", "_columns")
+
+    left = sliced(left, spread_left_by, "_rows", "_columns")
+    right = sliced(right, spread_right_by, "_columns", "_rows")
+    return left.join(right, [*on, "_rows", "_columns"]).drop("_rows", "_columns")
+
+
+def _hot_keys(sizes: DataFrame, work: Column) -> DataFrame:
+    """Every key that holds more than one part of all `work`, with its number of `_slices`.
+
+    There are fewer such keys than parts, however large the data, so they are safe to broadcast.
+    """
+    parts = _SLICES_PER_TASK * task_count(sizes.sparkSession)
+    slice_size = sizes.select(F.greatest(F.sum(work) / parts, F.lit(MIN_SLICE_ROWS))).scalar()
+    return sizes.withColumn("_slices", F.ceil(work / slice_size).cast("int")).where("_slices > 1")
+
+
+def _one_slice(on: Sequence[str], spread_by: Order, slices: str) -> Column:
+    """A null key matches nothing, so its rows can go anywhere."""
+    has_null = " OR ".join(f"{name} IS NULL" for name in on)
+    return F.pmod(F.hash(*spread_by), F.expr(f"IF({has_null}, {2**31 - 1}, nvl({slices}, 1))"))
+
+
+def _every_slice(slices: str) -> Column:
+    return F.expr(f"explode(sequence(0, nvl({slices}, 1) - 1))")
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order = ()) -> DataFrame:

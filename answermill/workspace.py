@@ -108,7 +108,7 @@ def _ship(context: SparkContext, folder: str) -> None:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -22,25 +22,35 @@ def many(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_skewed_join_equals_the_plain_one(spark, many, how, shuffled_as_at_scale):
     few = spark.range(60).selectExpr("id AS other", "nullif(id % 40, 39) AS key")
-    assert_same_rows(join_skewed(many, few, ["key"], ["id"], how, rows_per_slice=5), many.join(few, "key", how))
+    assert_same_rows(join_skewed(many, few, ["key"], ["id"], how), many.join(few, "key", how))
 
 
 @pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
 def test_a_hot_key_is_joined_in_many_tasks(spark, many, key, shuffled_as_at_scale):
     many = many.withColumn("key", F.expr(key))
-    joined = join_skewed(many, spark.range(50).toDF("key"), ["key"], ["id"], "left", rows_per_slice=100)
+    joined = join_skewed(many, spark.range(50).toDF("key"), ["key"], ["id"], "left")
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
 
 
-@pytest.mark.parametrize("hot_rows", [(600, 1), (1, 600), (30, 20)])
-def test_a_key_that_is_hot_on_either_side_is_joined_in_many_tasks(spark, hot_rows, shuffled_as_at_scale):
-    left, right = (
-        spark.range(rows + 5).selectExpr(f"id AS {name}", f"nullif(greatest(id - {rows} + 1, 0), 5) AS key")
+def one_hot_key(spark, hot_rows):
+    return [
+        spark.range(0, rows + 5, 1, 1).selectExpr(f"id AS {name}", f"nullif(greatest(id - {rows} + 1, 0), 5) AS key")
         for name, rows in zip("ab", hot_rows)
-    )
-    joined = join_many_to_many(left, right, ["key"], ["a"], ["b"], rows_per_side=5)
-    assert_same_rows(joined, left.join(right, "key"))
-    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300
+    ]
+
+
+@pytest.mark.parametrize("hot_rows", [(3000, 1), (1, 3000), (70, 50), (3000, 0)])
+def test_a_many_to_many_join_equals_the_plain_one(spark, hot_rows, shuffled_as_at_scale):
+    left, right = one_hot_key(spark, hot_rows)
+    assert_same_rows(join_many_to_many(left, right, ["key"], ["a"], ["b"]), left.join(right, "key"))
+
+
+@pytest.mark.parametrize("hot_rows", [(3000, 3000), (20_000, 1), (1, 20_000)])
+def test_the_pairs_of_a_hot_key_spread_over_tasks_under_default_settings(spark, hot_rows):
+    joined = join_many_to_many(*one_hot_key(spark, hot_rows), ["key"], ["a"], ["b"])
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == hot_rows[0] * hot_rows[1] + 4
+    assert max(per_task) < 0.6 * sum(per_task)
 
 
 def test_numbering_equals_a_window(many, shuffled_as_at_scale):

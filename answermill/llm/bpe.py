@@ -11,6 +11,7 @@ Token ids are kept packed as little-endian unsigned 32-bit integers, the layout
 import base64
 import functools
 import os
+import re
 import struct
 from collections.abc import Callable, Mapping
 from pathlib import Path
@@ -28,6 +29,18 @@ from answermill.llm.corpus import map_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Letters and numbers that the regex module knows but Unicode 16 lacks. Rank files are read by the character classes
+# of Unicode 16, as tiktoken reads them, so these split like symbols.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_TOO_NEW_RANGES = "".join("-".join(chr(int(end, 16)) for end in ends.split("-")) for ends in _AFTER_UNICODE_16.split())
+_TOO_NEW = re.compile(rf"[^\x00-\xff](?<=[{_TOO_NEW_RANGES}])")
+
 # Bounds on what a worker remembers. They change its speed, never its results.
 _REMEMBERED_PIECES = 400_000
 _REMEMBERED_PIECE_LENGTH = 40
@@ -44,7 +57,7 @@ class Codec:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._bytes = {rank: token for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
             self._automaton.add_word(token)
@@ -55,12 +68,17 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text. Special tokens' strings are ordinary text."""
-        return b"".join(map(self._pieces.__getitem__, self._split(text, concurrent=False)))
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
     def decode(self, packed: bytes) -> bytes:
         """The bytes that packed ids stand for. An id outside the vocabulary raises `KeyError`."""
         return b"".join(map(self._bytes.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _TOO_NEW.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(_TOO_NEW.sub("\ufffd", text))]
+
     def _encode_piece(self, piece: str) -> bytes:
         spelt = piece.encode().decode("latin-1")
         tokens = [spelt] if spelt in self._ranks else self._backtrack(spelt)

@@ -35,14 +35,16 @@ WORD_CLASSES = {
 }
 _CLASS_OF_WORD = {word: number for number, words in enumerate(WORD_CLASSES.values(), 1) for word in words.split()}
 _FIRST_CUE_CLASS = list(WORD_CLASSES).index("name") + 1
+_CLASS_FLAGS = (1 << _FIRST_CUE_CLASS) - 1
 _CUE_REACH = 4
 _MARKS = "@.:-/()[]+_,"
 
 _TOKEN = re.compile(r"[^\W_]+|\S")
+# The group of each pattern marks a place in the anchor token.
 _ANCHORS = [
-    re.compile(r"[0-9@][0-9]*"),
-    re.compile(r"dot(?<=[ \[(]dot)[ \])]"),
-    re.compile(r"[A-ZÀ-Þ](?:[a-zß-ÿ]++|(?<=[MDSP])(?:r|s|rs|ra|rof)\.)(?= [A-ZÀ-Þ][a-zß-ÿ.])"),
+    re.compile(r"([0-9@])[0-9]*"),
+    re.compile(r"(dot)(?<=[ \[(]dot)[ \])]"),
+    re.compile(r"[A-ZÀ-Þ](?:[a-zß-ÿ]++|(?<=[MDSP])(?:r|s|rs|ra|rof)\.)(?= ([A-ZÀ-Þ])[a-zß-ÿ.])"),
 ]
 
 # Segments of a very long line are made for this many starting tokens at a time.
@@ -91,11 +93,11 @@ def _describe(token: str) -> _Token:
         sort = "a" if token.islower() else "A" if token.isupper() else "Aa"
         shape = f"{sort}{word_class}{'i' if len(token) == 1 and sort == 'A' else ''}"
     inner_class = word_class if word_class < _FIRST_CUE_CLASS else 0
-    mark = 8 + _MARKS.index(token) if token in _MARKS else 0 if token.isalnum() else 8 + len(_MARKS)
+    flag = inner_class if token.isalnum() else _FIRST_CUE_CLASS + 1 + _MARKS.find(token)
     return _Token(
         shape=zlib.crc32(shape.encode()),
         sort=zlib.crc32(sort.encode()),
-        flags=(1 << inner_class | 1 << mark) & ~1,
+        flags=1 << flag if flag else 0,
         cue=word_class - inner_class,
         can_open=token.isalnum() or token in "+(",
         can_close=token.isalnum(),
@@ -112,7 +114,7 @@ def has_anchor(text: str) -> bool:
 
 def candidate_segments(line: str) -> Iterator[Segments]:
     """Every candidate of a line, in blocks."""
-    anchors = [match.start() for anchor in _ANCHORS for match in anchor.finditer(line)]
+    anchors = [match.start(1) for anchor in _ANCHORS for match in anchor.finditer(line)]
     if not anchors:
         return
     margins = (_MARGIN, MAX_TOKENS + _MARGIN), (0, 0)
@@ -148,6 +150,7 @@ def _features(tokens: _Token, spaced: np.ndarray, first: np.ndarray, last: np.nd
     cue = np.zeros_like(first)
     for back in range(_CUE_REACH, 0, -1):
         cue = np.where(tokens.cue[first - back], tokens.cue[first - back], cue)
+    lead_in = np.where(tokens.can_close[first - 1], tokens.flags[first - 1], tokens.flags[first - 2]) & _CLASS_FLAGS
     before, after = 2 * tokens.sort[first - 1] + spaced[first], 2 * tokens.sort[last + 1] + spaced[last + 1]
     cut_left = ~spaced[first] & ~spaced[first - 1] & (tokens.can_close[first - 2] > 0)
     cut_right = ~spaced[last + 1] & ~spaced[last + 2] & (tokens.can_close[last + 2] > 0)
@@ -169,7 +172,8 @@ def _features(tokens: _Token, spaced: np.ndarray, first: np.ndarray, last: np.nd
         (tokens.sort[first], before),
         (tokens.sort[last], after),
         (cut_left, cut_right),
-        (tokens.flags[first - 1], 0),
+        (lead_in, 0),
+        (lead_in + (cue << 32), contents),
         (tokens.flags[last + 1], 0),
         (cue, 0),
         (cue, outline),
@@ -178,4 +182,5 @@ def _features(tokens: _Token, spaced: np.ndarray, first: np.ndarray, last: np.nd
     for number, (one, other) in enumerate(templates):
         features[..., number] = one * _MULTIPLIERS[-1] + other + 1
     features ^= features >> 29
-    return (features * _MULTIPLIERS[MAX_TOKENS : MAX_TOKENS + len(templates)]) >> 64 - FEATURE_BITS & (1 << FEATURE_BITS) - 1
+    features *= _MULTIPLIERS[MAX_TOKENS : MAX_TOKENS + len(templates)]
+    return (features.view(np.uint64) >> 64 - FEATURE_BITS).astype(np.int32)

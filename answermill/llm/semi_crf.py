@@ -16,6 +16,10 @@ from answermill.llm.pii_segments import FEATURE_BITS, MAX_TOKENS, Segments, cand
 _IMPOSSIBLE = -1e9
 _LINES_PER_STEP = 32
 
+# Training gives false entities this head start. Real text has far fewer entities than annotated lines have, so the
+# model has to reject look-alikes by a margin.
+_FALSE_ENTITY_MARGIN = 2.0
+
 
 class _Path(NamedTuple):
     """A labelling up to the end of an entity, as a chain that leads back to the start of the line."""
@@ -33,6 +37,10 @@ class SpanModel(NamedTuple):
     weights: np.ndarray
     transitions: np.ndarray
 
+    def scores(self, segments: Segments) -> np.ndarray:
+        """A score for each segment and kind."""
+        return self.weights.take(segments.features.T, axis=0).sum(axis=0)
+
     def best_spans(self, line: str) -> list[Span]:
         """The entities of the best labelling, with boundaries and kinds chosen together by dynamic programming.
 
@@ -41,10 +49,10 @@ class SpanModel(NamedTuple):
         """
         floor, entities = -2 * max(self.transitions.max(), 0), []
         for block in candidate_segments(line):
-            scores = self.weights.take(block.features.T, axis=0).sum(axis=0)
+            scores = self.scores(block)
             at, kind = np.nonzero(scores > floor)
-            columns = (block.first + block.length)[at], block.first[at], kind, scores[at, kind], block.start[at], block.end[at]
-            entities += zip(*(column.tolist() for column in columns))
+            first, length, start, end = (column[at] for column in block[:4])
+            entities += zip(*(part.tolist() for part in (first + length, first, kind, scores[at, kind], start, end)))
 
         ending_at: dict[int, dict[int, _Path]] = {}
         stops, best_so_far = [-1], [_Path()]
@@ -100,7 +108,7 @@ def _annotated(line: str, spans: Sequence[Span], kinds: Sequence[str]) -> tuple[
     truth = np.zeros((len(segments.first), len(kinds)), bool)
     for kind, start, end in spans:
         truth[(segments.start == start) & (segments.end == end), kinds.index(kind)] = True
-    return segments._replace(features=segments.features.astype(np.int32)), truth
+    return segments, truth
 
 
 def likelihood_gradient(
@@ -114,7 +122,7 @@ def likelihood_gradient(
 
     lattice = np.full((stop.max(), MAX_TOKENS, len(lines), len(model.kinds) + 1), _IMPOSSIBLE, np.float32)
     lattice[:, 0, :, -1] = 0
-    lattice[segments.first, segments.length - 1, line, :-1] = model.weights.take(segments.features.T, axis=0).sum(axis=0)
+    lattice[segments.first, segments.length - 1, line, :-1] = model.scores(segments) + _FALSE_ENTITY_MARGIN * ~truth
     expected, touching = marginals(lattice, np.pad(model.transitions, (0, 1)))
 
     error = truth - expected[segments.first, segments.length - 1, line, :-1]

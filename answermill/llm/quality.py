@@ -3,6 +3,9 @@
 Two bag-of-n-grams models over hashed buckets describe the wanted text and the raw corpus. A document's importance
 weight is the ratio of its probabilities under them. Adding Gumbel noise to the log weights and taking the top k
 samples k documents without replacement, in proportion to their weights.
+
+The paper weighs examples of one length. Documents vary, so each whole text's log ratio is scaled to that length.
+Otherwise a long text that is slightly unusual would weigh less than a short one that is junk.
 """
 
 import math
@@ -24,14 +27,21 @@ BUCKETS = 1 << _BUCKET_BITS
 # Added to each bucket of the target model, and in proportion to the raw one, so that rare n-grams say little.
 PSEUDO_COUNT = 8.0
 
+# The n-grams of an example of 256 tokens, and how many neutral ones are added to keep very short texts near zero.
+EXAMPLE_NGRAMS = 512
+NEUTRAL_NGRAMS = 8
+
 # Each byte is white space (0), part of a word (1) or a symbol (2). A token is a run of either of the last two.
 _BYTE_CLASS = bytes(0 if bytes([b]).isspace() else 1 if b > 127 or bytes([b]).isalnum() else 2 for b in range(256))
 _BYTE_PAIR_HASH = np.random.RandomState(0).randint(0, 1 << 32, 1 << 16, np.uint32)
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _SAME_AGAIN = 1
 
-# Calibration sorts log weights into bins this many to a unit of their inverse hyperbolic sine: under 1,000 bins.
-_BINS_PER_UNIT = 16
+# Smoothing bounds the log weights, so bins of this width number a few thousand at most.
+_BIN_WIDTH = 4
+
+# One in so many good documents stays out of the target model, to show how good text weighs that it has not seen.
+_HOLD_OUT_ONE_IN = 4
 
 
 def ngram_buckets(data: bytes) -> np.ndarray:
@@ -84,7 +94,11 @@ def weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     """Each document once, as `key` and `log_weight`. That of a text without tokens is zero."""
 
     def start() -> Callable[[bytes], float]:
-        return lambda data: log_ratios.take(ngram_buckets(data)).sum()
+        def log_weight(data: bytes) -> float:
+            buckets = ngram_buckets(data)
+            return log_ratios.take(buckets).sum() * EXAMPLE_NGRAMS / (len(buckets) + NEUTRAL_NGRAMS)
+
+        return log_weight
 
     weights = docs.select(document_key(), map_bytes(start, pa.float64(), F.col("text")).alias("log_weight"))
     return stage(weights.distinct())
@@ -102,13 +116,13 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
 
 def calibrated_size(weights: DataFrame, verdicts: DataFrame) -> int:
-    """How many documents weigh more than the cut that best parts those labelled `good` from the other labelled ones."""
+    """How many documents lie above the cut in weight that best parts the `good` ones from the other labelled ones."""
     labelled = weights.select("key.doc_id", "log_weight").join(verdicts, "doc_id")
-    bins = labelled.groupBy(F.floor(F.asinh("log_weight") * _BINS_PER_UNIT))
-    bins = sorted(bins.agg(F.expr("count_if(good) - count_if(NOT good)")).collect())
+    cost_of_dropping = F.sum(F.expr(f"CASE WHEN NOT good THEN -1 WHEN held_out THEN {_HOLD_OUT_ONE_IN} ELSE 1 END"))
+    bins = sorted(labelled.groupBy(F.floor(F.col("log_weight") / _BIN_WIDTH)).agg(cost_of_dropping).collect())
     added_errors = [0, *accumulate(surplus for _, surplus in bins[:-1])]
     below = added_errors.index(min(added_errors))
-    cut = math.sinh((bins[below - 1][0] + 1 + bins[below][0]) / 2 / _BINS_PER_UNIT) if below else -math.inf
+    cut = (bins[below - 1][0] + 1 + bins[below][0]) / 2 * _BIN_WIDTH if below else -math.inf
     return weights.where(F.col("log_weight") >= cut).count()
 
 
@@ -124,7 +138,9 @@ def judge_quality(
     """
     known = labels.select("doc_id", "quality").dropna()
     verdicts = known.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    good = verdicts.where("good").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_documents)
+    verdicts = verdicts.withColumn("held_out", F.xxhash64("doc_id") % _HOLD_OUT_ONE_IN == 0)
+    good = verdicts.where("good AND NOT held_out").select("doc_id")
+    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_documents)
     texts = docs.select("doc_id", "text")
     weights = weigh(texts, fit_log_ratios(texts, texts.join(F.broadcast(good), "doc_id", "left_semi")))
     return gumbel_top_k(weights, calibrated_size(weights, verdicts) if k is None else k, seed)

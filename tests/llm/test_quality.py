@@ -34,7 +34,7 @@ def test_equal_ngrams_share_a_bucket_wherever_they_stand():
     assert quality.ngram_buckets(b" \n").size == 0
 
 
-def test_weights_equal_the_plain_sum_of_log_ratios(spark):
+def test_weights_equal_the_plain_log_ratios_scaled_to_one_length(spark):
     texts = [*ODD_TEXTS, *map(prose, range(10))]
     counts = [np.bincount(quality.ngram_buckets((text or "").encode()), minlength=quality.BUCKETS) for text in texts]
     target, raw = sum(counts[10:]), sum(counts)
@@ -42,7 +42,8 @@ def test_weights_equal_the_plain_sum_of_log_ratios(spark):
     ratios = np.log((target / target.sum() + floor) / (raw / raw.sum() + floor))
     docs = numbered(spark, texts).repartition(3)
     weights = quality.weigh(docs, quality.fit_log_ratios(docs, docs.where("doc_id >= 10")))
-    assert [row.log_weight for row in sorted(weights.collect())] == pytest.approx([own @ ratios for own in counts])
+    expected = [own @ ratios * quality.EXAMPLE_NGRAMS / (own.sum() + quality.NEUTRAL_NGRAMS) for own in counts]
+    assert [row.log_weight for row in sorted(weights.collect())] == pytest.approx(expected)
 
 
 def test_the_draw_follows_the_weights(spark, shuffled_as_at_scale):

@@ -5,6 +5,7 @@ member per line, `": "` after names, lower-case escapes for all that is not prin
 """
 
 import json
+import re
 from dataclasses import dataclass
 from decimal import Decimal
 from json.encoder import encode_basestring_ascii as quote
@@ -50,34 +51,113 @@ def _refuse(constant: str) -> NoReturn:
 
 
 _DECODER = json.JSONDecoder(parse_int=_integer, parse_float=_fraction, parse_constant=_refuse)
-
-# What decoding or encoding raises for text that is not JSON, or is nested too deeply to be handled.
-NOT_JSON = (ValueError, RecursionError)
+_SCALAR_ENCODER = json.JSONEncoder(allow_nan=False)
+_BLANKS = re.compile(r"[ \t\n\r]*")
 
 
 def decode(text: str | None) -> Any:
-    """The value of text that is exactly one RFC 8259 value. Of repeated names the last value counts."""
+    """The value of text that is exactly one RFC 8259 value, however long or deep; else a `ValueError`.
+
+    Of repeated names the last value counts.
+    """
     if text is None:
         raise ValueError("there is no text")
-    return _DECODER.decode(text)
-
-
-def encode(value: Any, indent: int | None = None, level: int = 0) -> str:
-    """A value in the stored layout, or on one line if `indent` is None."""
-    if isinstance(value, str):
-        return quote(value)
-    if isinstance(value, Number):
-        return value.text
-    if isinstance(value, dict) and value:
-        opening, closing = "{}"
-        parts = [f"{quote(name)}: {encode(member, indent, level + 1)}" for name, member in value.items()]
-    elif isinstance(value, list) and value:
-        opening, closing = "[]"
-        parts = [encode(element, indent, level + 1) for element in value]
-    else:
-        return json.dumps(value, allow_nan=False)
-    if indent is None:
-        return opening + ", ".join(parts) + closing
-    outer = "\n" + " " * (indent * level)
-    inner = outer + " " * indent
-    return opening + inner + ("," + inner).join(parts) + outer + closing
+    try:
+        return _DECODER.decode(text)
+    except RecursionError:
+        return _decode_without_recursion(text)
+
+
+def _decode_without_recursion(text: str) -> Any:
+    """Open and close the arrays and objects here, and leave only names and scalars to the library."""
+    at, open_values = _BLANKS.match(text).end(), [[]]
+
+    def take(mark: str) -> bool:
+        nonlocal at
+        if found := text.startswith(mark, at):
+            at = _BLANKS.match(text, at + 1).end()
+        return found
+
+    def scalar() -> Any:
+        nonlocal at
+        value, end = _DECODER.raw_decode(text, at)
+        at = _BLANKS.match(text, end).end()
+        return value
+
+    while True:
+        parent = open_values[-1]
+        if isinstance(parent, dict):
+            name = scalar() if text.startswith('"', at) else None
+            if name is None or not take(":"):
+                raise json.JSONDecodeError("Expecting a name and a colon", text, at)
+        else:
+            name = len(parent)
+            parent.append(None)
+        value = parent[name] = [] if take("[") else {} if take("{") else scalar()
+        if isinstance(value, list | dict) and not take(_brackets(value)[1]):
+            open_values.append(value)
+            continue
+        while len(open_values) > 1 and take(_brackets(open_values[-1])[1]):
+            open_values.pop()
+        if len(open_values) == 1 and at == len(text):
+            return open_values[0][0]
+        if len(open_values) == 1 or not take(","):
+            raise json.JSONDecodeError("Expecting a comma or an end", text, at)
+
+
+def _brackets(container: list | dict) -> str:
+    return "{}" if isinstance(container, dict) else "[]"
+
+
+def encode(value: Any, indent: int | None = None) -> str:
+    """A value of any depth in the stored layout, or on one line if `indent` is None. Bytes are as from `to_bytes`."""
+    pieces, waiting = [], [("", value, "" if indent is None else "\n")]
+    while waiting:
+        if isinstance(entry := waiting.pop(), str):
+            pieces.append(entry)
+            continue
+        lead, value, margin = entry
+        if not (isinstance(value, list | dict) and value):
+            pieces += lead, _encode_scalar(value)
+            continue
+        opening, closing = _brackets(value)
+        inner = margin + " " * (indent or 0)
+        labels = [f"{quote(name)}: " for name in value] if isinstance(value, dict) else [""] * len(value)
+        leads = [lead + opening + inner + labels[0], *(f",{inner or ' '}{label}" for label in labels[1:])]
+        members = value.values() if isinstance(value, dict) else value
+        waiting += margin + closing, *zip(reversed(leads), reversed(members), [inner] * len(value))
+    return "".join(pieces)
+
+
+def _encode_scalar(value: Any) -> str:
+    if isinstance(value, bytes):
+        return quote(value.decode(errors="surrogatepass"))
+    return value.text if isinstance(value, Number) else _SCALAR_ENCODER.encode(value)
+
+
+def equal(left: Any, right: Any) -> bool:
+    """Whether two decoded values of any depth are equal: numbers by value, and objects in any order."""
+    waiting = [(left, right)]
+    while waiting:
+        left, right = waiting.pop()
+        if isinstance(left, dict) and isinstance(right, dict):
+            if left.keys() != right.keys():
+                return False
+            waiting += [(member, right[name]) for name, member in left.items()]
+        elif isinstance(left, list) and isinstance(right, list) and len(left) == len(right):
+            waiting += zip(left, right)
+        elif left != right:
+            return False
+    return True
+
+
+def to_bytes(value: Any, spark_type: str) -> bytes | None:
+    """A decoded 64-bit integer for the type "bigint", or a string for any other, as bytes that cast to that type.
+
+    Any other value gives None. JSON can spell half of a surrogate pair, which UTF-8 cannot; it is kept as the three
+    bytes that its code point would have.
+    """
+    if spark_type != "bigint":
+        return value.encode(errors="surrogatepass") if isinstance(value, str) else None
+    fits = isinstance(value, Number) and value.is_integer and -(2**63) <= Decimal(value.text) < 2**63
+    return value.text.encode() if fits else None

@@ -3,9 +3,13 @@
 Spark's JSON functions stop after the first value and ignore whatever follows it, so a file with two records
 or a chatty reply would pass. Here the text is parsed as the first element of an array whose second element is
 a seal, the text's own hash. Only a text that is exactly one value leaves the seal in second and last place.
+
+Spark's parser also has limits that JSON has not, on depth and on the length of names. So the texts that it rejects,
+and only those, get a second look in Python.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,6 +25,9 @@ _STRICT = _ANY_LENGTH | {
     "columnNameOfCorruptRecord": "error",
 }
 
+# The escape of one half of a surrogate pair without the other. It errs towards a match after a backslash.
+_LONE_SURROGATE = r"(?i)\\ud(?:[89ab]..(?!\\ud[c-f])|(?<![^\\]\\ud[89ab]..\\ud)[c-f])"
+
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with the value computed once, however often `use` refers to it."""
@@ -40,13 +47,39 @@ def _parse_sealed(text: Column, element_type: str, seal_format: str, seal_of: Ca
     return once(F.from_json(wrapped, f"elements array<{element_type}>, error string", _STRICT), intact)
 
 
+def second_look(
+    text: Column, needed: Column, examine: Callable[[Any], Any], result_type: pa.DataType, if_invalid: Any = None
+) -> Column:
+    """What `examine` makes of the decoded value, or `if_invalid`, where a look is `needed`; null elsewhere.
+
+    Only the texts that need it are sent to Python.
+    """
+
+    def look(data: bytes | None) -> Any:
+        if data is None:
+            return None
+        try:
+            value = json_text.decode(data.decode())
+        except ValueError:
+            return if_invalid
+        return examine(value)
+
+    return in_python(look, result_type, F.when(needed, text.cast("binary")))
+
+
+def has_lone_surrogate(text: Column) -> Column:
+    """Whether JSON text may spell half of a surrogate pair, which Spark's parser turns into a question mark."""
+    return (text.contains("\\ud") | text.contains("\\uD")) & text.rlike(_LONE_SURROGATE)
+
+
 def is_valid_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value, with only white space around it. Never null."""
-    return F.isnotnull(_parse_sealed(text, "string", '"%s"', lambda element: element))
+    rejected = F.isnull(_parse_sealed(text, "string", '"%s"', lambda element: element))
+    return F.coalesce(second_look(text, rejected, lambda _: True, pa.bool_(), False), F.isnotnull(text))
 
 
 def parse_object(text: Column, fields: str) -> Column:
-    """The declared `fields` (a DDL string) of a JSON object; null if the text is anything else or does not fit."""
+    """A first look at the `fields` (a DDL string) of a JSON object; null if Spark rejects the text or a field."""
     elements = _parse_sealed(text, f"struct<{fields}, _seal string>", '{"_seal":"%s"}', lambda last: last["_seal"])
     return once(F.get(elements, 0), lambda value: value.dropFields("_seal"))
 
@@ -58,7 +91,13 @@ def read_members(text: Column | str, fields: str) -> Column:
 
 def member_names(text: Column) -> Column:
     """The distinct top-level names of a JSON object; null if the text is anything else."""
-    return F.when(is_valid_json(text), F.array_distinct(F.json_object_keys(text)))
+    parsed = _parse_sealed(text, "map<string, string>", '{"seal":"%s"}', lambda last: last["seal"])
+
+    def names(value: Any) -> list[bytes] | None:
+        return [name.encode(errors="replace") for name in value] if isinstance(value, dict) else None
+
+    missed = second_look(text, F.isnull(parsed), names, pa.list_(pa.string()))
+    return F.coalesce(missed, F.array_distinct(F.map_keys(F.get(parsed, 0))))
 
 
 def missing_names(text: Column, required: Sequence[str]) -> Column:
@@ -66,9 +105,34 @@ def missing_names(text: Column, required: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(required)).cast("array<string>"), member_names(text))
 
 
-def typed_value(member: Column, spark_type: str) -> Column:
-    """A variant's value if it is a JSON value of that very type, "string" or "bigint"; null otherwise."""
-    return F.when(F.schema_of_variant(member) == spark_type.upper(), F.try_variant_get(member, "$", spark_type))
+def typed_members(text: Column, types: Mapping[str, str]) -> Column:
+    """A struct of a JSON object's members, each null unless it has its very type, "string" or "bigint".
+
+    It is null if the text is no object. A lone surrogate is kept as `json_text.to_bytes` keeps it.
+    """
+    variants = parse_object(text, ", ".join(f"{name} variant" for name in types))
+
+    def typed(members: Column, name: str) -> Column:
+        is_right = F.schema_of_variant(members[name]) == types[name].upper()
+        return F.when(is_right, F.try_variant_get(members[name], "$", types[name])).alias(name)
+
+    def first(members: Column) -> Column:
+        return F.when(F.isnotnull(members), F.struct(*(typed(members, name) for name in types)))
+
+    def examine(value: Any) -> dict | None:
+        if isinstance(value, dict):
+            return {name: json_text.to_bytes(value.get(name), spark_type) for name, spark_type in types.items()}
+        return None
+
+    needed = F.isnull(variants) | has_lone_surrogate(text)
+    missed = second_look(text, needed, examine, pa.struct(dict.fromkeys(types, pa.binary())))
+    return F.coalesce(from_bytes(missed, types), once(variants, first))
+
+
+def from_bytes(values: Column, types: Mapping[str, str]) -> Column:
+    """Give a struct of results of `json_text.to_bytes` its types."""
+    fields = (values[name].cast("string").try_cast(spark_type).alias(name) for name, spark_type in types.items())
+    return F.when(F.isnotnull(values), F.struct(*fields))
 
 
 def relayout(text: Column, indent: int | Column | None = None) -> Column:
@@ -79,10 +143,10 @@ def relayout(text: Column, indent: int | Column | None = None) -> Column:
 def _relayout(text: str | None, indent: int | None) -> str | None:
     try:
         return json_text.encode(json_text.decode(text), indent)
-    except json_text.NOT_JSON:
+    except ValueError:
         return None
 
 
 def encode_json(record: Column, indent: int | None = None) -> Column:
     """A struct as JSON text in the stored layout, with its fields in order and nulls kept."""
-    return relayout(F.to_json(record, {"ignoreNullFields": "false"}), indent)
+    return in_python(lambda fields: fields and json_text.encode(fields, indent), pa.string(), record)

@@ -194,7 +194,7 @@ def item_field_types(files: DataFrame, zone: str = RAW_ZONE) -> DataFrame:
 def _field_counts(text: str | None) -> list[tuple[str, str, int]]:
     try:
         page = json_text.decode(text)
-    except json_text.NOT_JSON:
+    except ValueError:
         return []
     if not (isinstance(page, dict) and isinstance(page.get("items"), list)):
         return []

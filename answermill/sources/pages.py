@@ -5,19 +5,25 @@ does not fit its declared fields is broken as a whole: it gives no posts, and is
 """
 
 import functools
+import logging
 import operator
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answermill.functions.strict_json import is_valid_json, once, parse_object, read_members
+from answermill.functions import json_text
+from answermill.functions.strict_json import from_bytes, has_lone_surrogate, once, parse_object, second_look
 from answermill.layout import ANSWERS, QUESTIONS, RAW_ZONE, Tags, tag_folders
 from answermill.sources.store import ObjectStore
 from answermill.workspace import stage
 
+logger = logging.getLogger(__name__)
+
 ItemFields = Mapping[str, Mapping[str, str]]
 
 # The fields that are read from each kind of item, with their Spark types. Each may be null or missing.
@@ -32,7 +38,7 @@ LANDED_ITEM_FIELDS: ItemFields = {kind: {**fields, "fetched_at": "timestamp"} fo
 # The type of JSON value that each declared type is read from, as `schema_of_variant` names it.
 _JSON_TYPES = {"bigint": "BIGINT", "string": "STRING", "timestamp": "STRING"}
 
-_NAMED_IN_ERRORS = 20
+_VERDICT_AT_FIRST_LOOK = "CASE WHEN tag IS NULL THEN 'ignored' WHEN items IS NOT NULL THEN 'sound' END"
 
 
 class BrokenPagesError(ValueError):
@@ -58,54 +64,59 @@ def parse_pages(files: DataFrame, zone: str = RAW_ZONE, fields: ItemFields = ITE
     The verdict is the first that applies: "ignored" (not a page's key), "invalid_json", "no_items" (not an
     object with an items array), "bad_item" (an element or a declared field has the wrong type), "sound".
     """
-    sound, verdict = _inspection(tuple((kind, tuple(declared.items())) for kind, declared in fields.items()))
+    columns = {name: spark_type for declared in fields.values() for name, spark_type in declared.items()}
+    first = _first_look(tuple((kind, tuple(declared.items())) for kind, declared in fields.items()))
     # Catalyst would copy a plain projection into every filter on its result. A generator is computed once.
-    pages = locate_pages(files, zone).select("*", F.inline_outer(F.array(sound)))
-    return pages.withColumn("verdict", verdict)
-
-
-@functools.cache
-def _inspection(fields: tuple[tuple[str, tuple[tuple[str, str], ...]], ...]) -> tuple[Column, Column]:
-    """The expressions for a sound page's values and for the verdict. They are large, so they are built once."""
-    content = F.col("content")
-    columns = dict(field for _, declared in fields for field in declared)
-    valid, last_members = is_valid_json(content), _last_members_only(content)
-    texts = content, F.when(valid, last_members)
-    sound = F.coalesce(
-        *(F.when(F.expr(f"kind = '{kind}'"), _sound_page(*texts, dict(declared), columns)) for kind, declared in fields)
+    pages = locate_pages(files, zone).select("*", F.inline_outer(F.array(first)))
+
+    # A page's value is judged as each kind, so that nothing but the text has to be sent along.
+    items = pa.list_(pa.struct(dict.fromkeys(columns, pa.binary())))
+    judged = pa.struct({"verdict": pa.string(), "has_more": pa.bool_(), "items": items})
+    by_kind = second_look(
+        F.expr("nvl(content, '')"),
+        F.expr("tag IS NOT NULL AND items IS NULL"),
+        lambda page: [(kind, _judge(page, declared)) for kind, declared in fields.items()],
+        pa.map_(pa.string(), judged),
     )
-    verdict = (
-        F.when(F.isnull("tag"), "ignored")
-        .when(F.isnotnull("items"), "sound")
-        .when(~valid, "invalid_json")
-        .when(F.isnotnull(last_members), "bad_item")
-        .otherwise("no_items")
+    second = by_kind[F.col("kind")]
+    return pages.withColumns(
+        {
+            "verdict": F.coalesce(F.expr(_VERDICT_AT_FIRST_LOOK), second["verdict"], F.lit("invalid_json")),
+            "has_more": F.coalesce("has_more", second["has_more"]),
+            "items": F.coalesce("items", F.transform(second["items"], lambda item: from_bytes(item, columns))),
+        }
     )
-    return sound, verdict
 
 
-def _last_members_only(content: Column) -> Column:
-    """A valid page cut down to its last `items` and `has_more`; null if it has no items array.
-
-    An earlier member of the same name does not count, but would keep the page from fitting its schema.
-    Read as a string, a member gives the JSON text of its last value.
-    """
+def _judge(page: Any, declared: Mapping[str, str]) -> dict:
+    """The second look at a page that Spark rejected, or would have altered."""
+    if not (isinstance(page, dict) and isinstance(page.get("items"), list)):
+        return {"verdict": "no_items"}
+    items = []
+    for item in page["items"]:
+        values = None
+        if isinstance(item, dict):
+            given = (name for name in declared if item.get(name) is not None)
+            values = {name: json_text.to_bytes(item[name], declared[name]) for name in given}
+        if item is not None and (values is None or None in values.values()):
+            return {"verdict": "bad_item"}
+        items.append(values)
+    return {"verdict": "sound", "has_more": page.get("has_more") is True, "items": items}
 
-    def rebuilt(last: Column) -> Column:
-        is_array = last["items"].startswith("[") & F.isnotnull(read_members(content, "items array<string>")["items"])
-        page = F.format_string('{"items":%s,"has_more":%s}', last["items"], F.to_json(last["has_more"]))
-        return F.when(is_array, page)
 
-    return once(read_members(content, "items string, has_more variant"), rebuilt)
+@functools.cache
+def _first_look(fields: tuple[tuple[str, tuple[tuple[str, str], ...]], ...]) -> Column:
+    """The values of a page that Spark finds sound. The expression is large, so it is built once."""
+    content = F.col("content")
+    columns = dict(field for _, declared in fields for field in declared)
+    by_kind = (F.when(F.col("kind") == kind, _sound_page(content, dict(own), columns)) for kind, own in fields)
+    return F.when(~has_lone_surrogate(content), F.coalesce(*by_kind))
 
 
-def _sound_page(
-    content: Column, second_look: Column, declared: Mapping[str, str], columns: Mapping[str, str]
-) -> Column:
+def _sound_page(content: Column, declared: Mapping[str, str], columns: Mapping[str, str]) -> Column:
     """A page's `has_more` and its `items` with all the `columns`; null unless it fits the `declared` fields."""
     # Fields are read as variants because a string column would take any JSON value without complaint.
     schema = f"items array<struct<{', '.join(f'{name} variant' for name in declared)}>>, has_more variant"
-    parsed = F.coalesce(parse_object(content, schema), once(second_look, lambda text: parse_object(text, schema)))
 
     def fits(item: Column) -> Column:
         wrong = (~F.schema_of_variant(item[name]).isin("VOID", _JSON_TYPES[declared[name]]) for name in declared)
@@ -123,12 +134,20 @@ def _sound_page(
         items = F.transform(page["items"], typed).alias("items")
         return F.when(F.forall(page["items"], fits), F.struct(has_more, items))
 
-    return once(parsed, values)
+    return once(parse_object(content, schema), values)
 
 
 def explode_items(pages: DataFrame) -> DataFrame:
     """One row per post of the sound pages: `object_key`, `item_index`, `tag`, `kind` and the declared fields."""
-    return _posts(pages.selectExpr("object_key", "tag", "kind", "posexplode_outer(items) AS (item_index, item)"))
+    elements = pages.selectExpr("object_key", "tag", "kind", "posexplode_outer(items) AS (item_index, item)")
+    return with_valid_texts(_posts(elements))
+
+
+def with_valid_texts(rows: DataFrame) -> DataFrame:
+    """Put the replacement character for each lone surrogate, which a JSON file can hold but a table cannot."""
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name not in ("object_key", "tag", "kind")]
+    # `make_valid_utf8` would put one for each of its three bytes.
+    return rows.withColumns({n: F.expr(f"IF(NOT is_valid_utf8({n}), format_string('%s', {n}), {n})") for n in texts})
 
 
 def _posts(elements: DataFrame) -> DataFrame:
@@ -140,11 +159,12 @@ class RawInput:
     """Raw files that have been read and parsed once.
 
     `pages` has one row per file: its place, `verdict`, `has_more`, `item_count`, `null_count` and, if it is
-    broken, its `content`. `posts` is as from `explode_items`.
+    broken, its `content`. `posts` is as from `explode_items`. `verbatim_posts` is for writing documents: it keeps
+    lone surrogates, so its texts need not be valid UTF-8.
     """
 
     pages: DataFrame
-    posts: DataFrame
+    verbatim_posts: DataFrame
 
     @classmethod
     def parse(cls, files: DataFrame, zone: str = RAW_ZONE, fields: ItemFields = ITEM_FIELDS) -> "RawInput":
@@ -158,6 +178,10 @@ class RawInput:
         elements = stage(pages.selectExpr("*", "posexplode_outer(items) AS (item_index, item)").drop("items"))
         return cls(elements.where("item_index IS NULL OR item_index = 0").drop("item_index", "item"), _posts(elements))
 
+    @property
+    def posts(self) -> DataFrame:
+        return with_valid_texts(self.verbatim_posts)
+
     @property
     def broken(self) -> DataFrame:
         """The broken pages as `object_key`, `reason` and `content`."""
@@ -166,12 +190,12 @@ class RawInput:
         )
 
     def quarantine(self, store: ObjectStore, strict: bool = False) -> int:
-        """Set the broken pages aside and return their number. If `strict`, any such page is then an error."""
+        """Set the broken pages aside and return their number. If `strict`, each is then logged, and they are an error."""
         count = store.quarantine(self.broken)
         if strict and count:
-            named = self.broken.select("object_key", "reason").orderBy("object_key").take(_NAMED_IN_ERRORS)
-            listed = ", ".join(f"{key} ({reason})" for key, reason in named)
-            raise BrokenPagesError(f"{count} broken page(s) were quarantined, among them {listed}")
+            for key, reason in self.broken.select("object_key", "reason").toLocalIterator():
+                logger.error("%s is broken: %s", key, reason)
+            raise BrokenPagesError(f"{count} broken page(s) were quarantined and logged, the last {key} ({reason})")
         return count
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from answermill.functions import json_text
 from answermill.functions.replies import payload_of, payload_verdict, strip_fences
-from answermill.functions.strict_json import is_valid_json, member_names, parse_object, relayout
+from answermill.functions.strict_json import is_valid_json, member_names, parse_object, relayout, typed_members
 from tests.odd_snapshot import BROKEN_PAGES, ODD_DOCUMENTS, ODD_REPLIES
 
 json_values = st.recursive(
@@ -27,7 +27,7 @@ def texts(spark, values):
 def verdict_in_python(text):
     try:
         return "usable" if json_text.decode(text) else "empty"
-    except json_text.NOT_JSON:
+    except ValueError:
         return "invalid"
 
 
@@ -74,3 +74,31 @@ def test_an_object_is_parsed_only_if_it_fits(spark):
 def test_bytes_that_are_not_utf8_are_not_json(spark):
     text = F.lit(b'"\xff"').cast("string")
     assert tuple(spark.range(1).select(is_valid_json(text), relayout(text)).first()) == (False, None)
+
+
+@settings(deadline=None, max_examples=2000, database=None)
+@given(json_values.map(json.dumps) | st.lists(st.sampled_from(PIECES), max_size=8).map("".join))
+def test_the_decoder_for_deep_values_agrees_with_the_usual_one(text):
+    def attempt(decode):
+        try:
+            return json_text.encode(decode(text))
+        except ValueError:
+            return None
+
+    assert attempt(json_text._decode_without_recursion) == attempt(json_text.decode)
+
+
+def test_values_of_any_depth_are_decoded_encoded_and_compared():
+    text = '{"a": [' * 50_000 + "1" + "]}" * 50_000
+    assert json_text.encode(json_text.decode(text)) == text
+    assert json_text.equal(json_text.decode(text), json_text.decode(text.replace("1", "1.0")))
+    assert not json_text.equal(json_text.decode(text), json_text.decode(text.replace("1", "true")))
+
+
+def test_objects_beyond_the_limits_of_sparks_parser_keep_their_members(spark):
+    extras = {"deep": "[" * 1100 + "]" * 1100, "long": "9" * 1200, "n" * 60_000: "1", "title": '{"a": 1, "a": 2}'}
+    objects = {f'{{"{name}": {value}, "title": "t", "id": 7}}': name for name, value in extras.items()}
+    text = F.col("text")
+    members = typed_members(text, {"title": "string", "id": "bigint", "long": "bigint"})
+    for row in texts(spark, objects).select(text, is_valid_json(text), member_names(text), members).collect():
+        assert (row[1], set(row[2]), tuple(row[3])) == (True, {objects[row.text], "title", "id"}, ("t", 7, None))

@@ -24,6 +24,8 @@ def test_of_repeated_names_the_last_value_counts(spark):
         '{"items": [], "items": [1]}': ("bad_item", None),
         '{"items": [], "items": 5}': ("no_items", None),
         '{"items": [], "items": null}': ("no_items", None),
+        '{"items": [], "items": "[{\\"question_id\\": 1}]"}': ("no_items", None),
+        '{"items": [{"title": {"a": 1, "a": 2}, "title": "t"}, null]}': ("sound", ["t", None]),
     }
     pages = parsed(spark, expected).select("content", "verdict", "items.title")
     assert_same_rows(pages, [(text, *outcome) for text, outcome in expected.items()])
@@ -33,3 +35,16 @@ def test_a_very_long_text_is_read_whole(spark):
     page = "concat('{\"items\": [{\"body\": \"', repeat(string(id), 21000000), '\"}]}') AS content"
     files = spark.range(1).selectExpr("concat('input/sql/answers-', id, '.json') AS object_key", page)
     assert explode_items(parse_pages(files)).selectExpr("length(body)").first()[0] == 21_000_000
+
+
+def test_unused_fields_may_be_of_any_depth_and_length(spark):
+    extras = ['"x": ' + "[" * 1100 + "]" * 1100, '"x": ' + "[" * 99_000 + "]" * 99_000, f'"{"n" * 60_000}": 1']
+    pages = parsed(spark, [f'{{"items": [{{"question_id": 1, {extra}}}], "has_more": true}}' for extra in extras])
+    assert_same_rows(pages.select("verdict", "has_more", "items.question_id"), [("sound", True, [1])] * 3)
+
+
+def test_a_table_shows_where_a_lone_surrogate_stood(spark):
+    titles = [r"cut \ud83d here", r"\uDE00", r"\\ud83d\ude00", r"whole \ud83d\ude00", r"quoted \\ud83d"]
+    posts = explode_items(parsed(spark, [f'{{"items": [{{"title": "{title}"}}]}}' for title in titles]))
+    expected = ["cut \ufffd here", "\ufffd", "\\ud83d\ufffd", "whole 😀", "quoted \\ud83d"]
+    assert_same_rows(posts.select("title"), zip(expected))

@@ -1,6 +1,10 @@
 """Match object keys with literal prefixes, which may overlap and need not end at a slash."""
 
-from pyspark.sql import DataFrame
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answermill.operators.grouping import join_skewed
@@ -10,6 +14,11 @@ from answermill.workspace import stage
 BROADCAST_BYTES = 4 * 2**20
 
 
+def starts_with_any(prefixes: Sequence[str]) -> Column:
+    """Whether `object_key` lies under any of a few prefixes. The condition reaches a Parquet scan."""
+    return reduce(operator.or_, map(F.col("object_key").startswith, prefixes), F.lit(False))
+
+
 def distinct_prefixes(destinations: DataFrame) -> DataFrame:
     """Each `prefix` of a hand-kept list once, without null or empty ones."""
     return destinations.where("prefix <> ''").select("prefix").distinct()

@@ -1,15 +1,19 @@
 """A snapshot: a folder of Parquet tables that record the fetched posts, the store's files and the model's calls."""
 
-import operator
+import logging
+import time
 from collections.abc import Callable, Sequence
-from functools import reduce, wraps
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from answermill.operators.prefixes import starts_with_any
+from answermill.sources.files import EscapedFiles
 from answermill.sources.store import ObjectStore
 from answermill.workspace import scratch, scratch_scope, stage
 
+logger = logging.getLogger(__name__)
+
 _AUTHOR = "author struct<display_name: string, reputation: int>"
 _FILES = "object_key string, modified_at timestamp, content string"
 
@@ -49,8 +53,7 @@ def load_posts(spark: SparkSession, snapshot: str) -> tuple[DataFrame, DataFrame
 
 def load_files(spark: SparkSession, snapshot: str, table: str, prefixes: Sequence[str]) -> DataFrame:
     """The recorded files under any of a few prefixes. The condition reaches the Parquet scan."""
-    key = F.col("object_key")
-    return load(spark, snapshot, table).where(reduce(operator.or_, map(key.startswith, prefixes), F.lit(False)))
+    return load(spark, snapshot, table).where(starts_with_any(prefixes))
 
 
 def load_inventory(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -72,12 +75,12 @@ def rehearsal(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def empty_store(spark: SparkSession) -> ObjectStore:
-    """A new store in scratch space."""
-    return ObjectStore(spark, scratch(spark, "store"))
+    """A new store in scratch space. It takes any key, since a snapshot may come from a bucket."""
+    return ObjectStore(spark, scratch(spark, "store"), layout=EscapedFiles)
 
 
 def restore(files: DataFrame) -> ObjectStore:
     """Lay recorded files out unchanged in a scratch store, where a job can run without touching the real one."""
-    store = empty_store(files.sparkSession)
-    store.write(files)
+    started, store = time.perf_counter(), empty_store(files.sparkSession)
+    logger.info("restored %d files in %.1f seconds", store.write(files), time.perf_counter() - started)
     return store

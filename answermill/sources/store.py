@@ -7,29 +7,34 @@ are separate steps that run in tasks, with ordinary DataFrame work on the keys i
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from answermill.functions import json_text
 from answermill.functions.strict_json import read_members
 from answermill.layout import DOCUMENT_INDENT, QUARANTINE_ZONE
-from answermill.sources.files import Files
-from answermill.workspace import qualified, ship_package, task_count
+from answermill.sources.files import Entry, Files, Storage
+from answermill.workspace import qualified, ship_package, storage_of, task_count
 
 Batches = Iterator[pa.RecordBatch]
 Errors = tuple[type[Exception], ...]
+OpenFiles = Callable[[], Files]
 
 # Why a file may not be read: it is no longer there, or anything at all went wrong with it.
 GONE: Errors = (FileNotFoundError,)
 UNREADABLE: Errors = (OSError, ValueError)
 
-_ENTRY_SCHEMA = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()})
+_ENTRY_SCHEMA = pa.schema(zip(Entry._fields, [pa.string(), pa.int64(), pa.int64(), pa.bool_()]))
+_ENTRY_COLUMNS = from_arrow_schema(_ENTRY_SCHEMA)
+_DETAILS = ("object_key", "size_bytes", "timestamp_micros(modified_micros) AS modified_at")
 _ENTRIES_PER_BATCH = 10_000
 _FILES_BEFORE_HAND_OVER = 100
 
@@ -50,11 +55,15 @@ def prefix_table(spark: SparkSession, prefixes: str | Sequence[str]) -> DataFram
 
 
 class ObjectStore:
-    """The files below a root folder or bucket URI, addressed by their keys relative to it."""
+    """The files below a root folder or bucket URI, addressed by their keys relative to it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A bucket is reached with the session's endpoint and credentials, unless a `storage` is given.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, storage: Storage | None = None, layout: type[Files] = Files):
         self.spark = spark
         self.root = qualified(spark, root)
+        self.open_files: OpenFiles = partial(layout, self.root, storage or storage_of(spark, self.root))
         ship_package(spark)
 
     def list(self, prefixes: str | Sequence[str] | DataFrame = "", details: bool = False) -> DataFrame:
@@ -68,13 +77,18 @@ class ObjectStore:
             starts = self._spread(prefixes.select("prefix"), "prefix")
         else:
             starts = prefix_table(self.spark, prefixes)
-        schema = from_arrow_schema(_ENTRY_SCHEMA)
-        top = starts.mapInArrow(partial(_list_top, self.root), schema)
-        entries = self._spread(top).mapInArrow(partial(_list_rest, self.root), schema)
-        if not details:
-            return _of_unknown_size(entries.select("object_key"))
-        described = _of_unknown_size(self._spread(entries).mapInArrow(partial(_describe, self.root), schema))
-        return described.selectExpr("object_key", "size_bytes", "timestamp_micros(modified_micros) AS modified_at")
+        top = starts.mapInArrow(partial(_list_top, self.open_files), _ENTRY_COLUMNS)
+        entries = self._spread(top).mapInArrow(partial(_list_rest, self.open_files), _ENTRY_COLUMNS)
+        return _of_unknown_size(self._described(entries) if details else entries.select("object_key"))
+
+    def describe(self, keys: DataFrame) -> DataFrame:
+        """The `object_key`, `size_bytes` and `modified_at` of those of the keys that are stored, without a listing."""
+        bare = keys.selectExpr("object_key", "bigint(NULL)", "bigint(NULL)", "false").toDF(*Entry._fields)
+        return self._described(bare)
+
+    def _described(self, entries: DataFrame) -> DataFrame:
+        described = self._spread(entries).mapInArrow(partial(_describe, self.open_files), _ENTRY_COLUMNS)
+        return described.selectExpr(*_DETAILS)
 
     def fetch(self, keys: DataFrame, null_if: Errors = ()) -> DataFrame:
         """Add each file's whole text as `content` to a batch or streaming DataFrame with an `object_key`.
@@ -82,7 +96,7 @@ class ObjectStore:
         A file that cannot be read fails the job, unless `null_if` (`GONE` or `UNREADABLE`) covers the cause.
         """
         schema = StructType([*keys.schema.fields, StructField("content", BinaryType())])
-        files = self._spread(keys).mapInArrow(partial(_fetch, self.root, null_if), schema)
+        files = self._spread(keys).mapInArrow(partial(_fetch, self.open_files, null_if), schema)
         return _of_unknown_size(files).withColumn("content", F.expr("CAST(content AS string)"))
 
     def read(self, prefixes: str | Sequence[str] | DataFrame = "", where: Column | None = None) -> DataFrame:
@@ -92,36 +106,48 @@ class ObjectStore:
 
     def absent(self, rows: DataFrame, key_column: str) -> DataFrame:
         """The rows whose key is not stored. It asks for each key, which beats a listing when keys are few."""
-        return self._spread(rows, key_column).mapInArrow(partial(_absent, self.root, key_column), rows.schema)
+        return self._spread(rows, key_column).mapInArrow(partial(_absent, self.open_files, key_column), rows.schema)
 
-    def write(self, files: DataFrame) -> int:
+    def write(self, files: DataFrame, writer: str = "other") -> int:
         """Store each row's `content` under its `object_key`, and return the number of files.
 
         Files of the same name are replaced whole and nothing is deleted, so tasks and jobs can be run again.
-        A key that occurs twice, or that leaves the root, fails the job.
+        A key that occurs twice, or that leaves the root, fails the job. `writer` names the job for an inventory.
         """
-        return self._put(files.selectExpr("object_key", "CAST(content AS binary) AS value"), None)
+        return self._put(files.selectExpr("object_key", "CAST(content AS binary) AS value"), None, writer)
 
-    def write_documents(self, rows: DataFrame, key: Column, document: Column, indent: int = DOCUMENT_INDENT) -> int:
+    def write_documents(
+        self, rows: DataFrame, key: Column, document: Column, writer: str = "other", indent: int = DOCUMENT_INDENT
+    ) -> int:
         """Like `write`, for one JSON file per row that holds the struct `document` with its nulls."""
-        return self._put(rows.select(key.alias("object_key"), document.alias("value")), indent)
+        values = rows.select(key.alias("object_key"), document.alias("value"))
+        # Texts travel as bytes, because a lone surrogate that a page spelt is not valid in an Arrow string.
+        fields = [(field.name, field.dataType) for field in values.schema["value"].dataType]
+        as_bytes = StructType([StructField(name, BinaryType() if kind == StringType() else kind) for name, kind in fields])
+        return self._put(values.withColumn("value", F.col("value").cast(as_bytes)), indent, writer)
+
+    def note_written(self, keys: DataFrame, writer: str) -> None:
+        """Take note of files that tasks have put themselves. A store without an inventory has nothing to do."""
 
     def quarantine(self, rejects: DataFrame) -> int:
         """Set rows of `object_key`, `reason` and `content` aside as quarantine/KEY.rejected."""
         key = F.concat(F.lit(QUARANTINE_ZONE), "object_key", F.lit(_QUARANTINE_ENDING))
         record = F.expr("struct(object_key, reason, make_valid_utf8(content) AS content)")
-        return self.write_documents(rejects, key, record)
+        return self.write_documents(rejects, key, record, "quarantine")
 
     def read_quarantine(self) -> DataFrame:
         """Everything that was ever set aside, as it was when last rejected."""
         records = read_members("content", "object_key string, reason string, content string")
         return self.read(QUARANTINE_ZONE).select(F.inline(F.array(records)))
 
-    def _put(self, values: DataFrame, indent: int | None) -> int:
+    def _put(self, values: DataFrame, indent: int | None, writer: str) -> int:
         # Sorting puts equal keys side by side; sorting by hash first keeps the tasks out of each other's folders.
         ordered = self._spread(values).sortWithinPartitions(F.xxhash64("object_key"), "object_key")
-        counts = ordered.mapInArrow(partial(_put, self.root, indent), "files bigint")
-        return sum(task.files for task in counts.collect())
+        written = ordered.mapInArrow(partial(_put, self.open_files, indent), _ENTRY_COLUMNS)
+        return self._run_write(written.selectExpr(*_DETAILS), writer)
+
+    def _run_write(self, written: DataFrame, writer: str) -> int:
+        return written.count()
 
     def _spread(self, rows: DataFrame, key_column: str = "object_key") -> DataFrame:
         return rows.repartition(task_count(self.spark), F.xxhash64(key_column))
@@ -144,33 +170,33 @@ def _entry_batches(entries: Iterator[tuple]) -> Batches:
         yield pa.record_batch(list(zip(*chunk)), schema=_ENTRY_SCHEMA)
 
 
-def _list_top(root: str, batches: Batches) -> Batches:
+def _list_top(open_files: OpenFiles, batches: Batches) -> Batches:
     """Open the upper folders of each prefix and leave the ones below to `_list_rest`."""
-    files = Files(root)
+    files = open_files()
     for batch in batches:
         for prefix in batch["prefix"].to_pylist():
             yield from _entry_batches(files.walk(prefix, _FILES_BEFORE_HAND_OVER))
 
 
-def _list_rest(root: str, batches: Batches) -> Batches:
-    files = Files(root)
+def _list_rest(open_files: OpenFiles, batches: Batches) -> Batches:
+    files = open_files()
     for batch in batches:
-        keys = batch["object_key"].to_pylist()
-        yield batch.filter(pa.array([not key.endswith("/") for key in keys], pa.bool_())).cast(_ENTRY_SCHEMA)
-        yield from _entry_batches(entry for key in keys if key.endswith("/") for entry in files.walk(key))
+        yield batch.filter(pc.invert(batch["is_prefix"])).cast(_ENTRY_SCHEMA)
+        prefixes = batch["object_key"].filter(batch["is_prefix"]).to_pylist()
+        yield from _entry_batches(entry for prefix in prefixes for entry in files.walk(prefix))
 
 
-def _describe(root: str, batches: Batches) -> Batches:
+def _describe(open_files: OpenFiles, batches: Batches) -> Batches:
     """Ask for the sizes and times that the listing did not bring. A file that has gone since is left out."""
-    files = Files(root)
+    files = open_files()
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid()).cast(_ENTRY_SCHEMA)
         bare = batch["object_key"].filter(batch["size_bytes"].is_null()).to_pylist()
         yield from _entry_batches(entry for entry in files.each(files.describe, bare) if entry.size_bytes is not None)
 
 
-def _fetch(root: str, null_if: Errors, batches: Batches) -> Batches:
-    files = Files(root)
+def _fetch(open_files: OpenFiles, null_if: Errors, batches: Batches) -> Batches:
+    files = open_files()
 
     def get(key: str) -> bytes | None:
         try:
@@ -187,27 +213,28 @@ def _fetch(root: str, null_if: Errors, batches: Batches) -> Batches:
             yield part.append_column("content", contents)
 
 
-def _absent(root: str, key_column: str, batches: Batches) -> Batches:
-    files = Files(root)
+def _absent(open_files: OpenFiles, key_column: str, batches: Batches) -> Batches:
+    files = open_files()
     for batch in batches:
         stored = files.each(files.exists, batch[key_column].to_pylist())
         yield batch.filter(pa.array([not found for found in stored], pa.bool_()))
 
 
-def _put(root: str, indent: int | None, batches: Batches) -> Batches:
-    """Write bytes, or records if there is an `indent`, and yield one row with the task's count."""
-    files = Files(root)
+def _put(open_files: OpenFiles, indent: int | None, batches: Batches) -> Batches:
+    """Write bytes, or records if there is an `indent`, and yield an entry for each file."""
+    files = open_files()
 
-    def put(row: tuple[str, bytes | dict]) -> None:
+    def put(row: tuple[str, bytes | dict]) -> Entry:
         key, value = row
-        files.put(key, value if indent is None else json_text.encode(value, indent).encode())
+        data = value if indent is None else json_text.encode(value, indent).encode()
+        files.put(key, data)
+        return Entry(key, len(data), time.time_ns() // 1000)
 
-    written, previous = 0, None
+    previous = None
     for batch in batches:
         keys = batch["object_key"].to_pylist()
         for key in keys:
             if key is None or key == previous:
                 raise ValueError(f"each file needs a key of its own, but got {key!r}")
             previous = key
-        written += len(files.each(put, list(zip(keys, batch["value"].to_pylist()))))
-    yield pa.record_batch({"files": [written]})
+        yield from _entry_batches(iter(files.each(put, list(zip(keys, batch["value"].to_pylist())))))

@@ -1,18 +1,30 @@
 """Parquet tables that jobs keep between runs."""
 
 import json
+import operator
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answermill.operators.grouping import keep_greatest
-from answermill.sources.files import Files
-from answermill.workspace import qualified
+from answermill.workspace import open_files, qualified
 
 _POINTER = "_current.json"
 
+# The folder name that Spark gives to null, and a length at which a name is safe on any file system.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LONGEST_PARTITION = 80
+
+# The ids that a reader asks for are covered by at most this many ranges.
+_ID_RANGES = 64
+
+# A page is the least that Parquet can skip or read.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
+
 
 def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions of a plain Parquet table that `rows` has rows for, and keep all others.
@@ -23,23 +35,60 @@ def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def with_folder_tags(rows: DataFrame) -> DataFrame:
+    """Make `tag` fit to partition by. One that no folder name gives back moves to `odd_tag`, and its hash stands in."""
+    is_odd = F.expr(f"tag IN ('', '{_NULL_PARTITION}') OR length(url_encode(tag)) > {_LONGEST_PARTITION}")
+    return rows.withColumns({"tag": F.when(is_odd, F.md5("tag")).otherwise(rows.tag), "odd_tag": F.when(is_odd, rows.tag)})
+
+
+def with_true_tags(rows: DataFrame) -> DataFrame:
+    """Undo `with_folder_tags`. To read only some partitions, filter by tag beforehand."""
+    return rows.withColumn("tag", F.nvl("odd_tag", "tag")).drop("odd_tag")
+
+
+def covering_ranges(rows: DataFrame, id_column: str) -> Column:
+    """A condition that all ids of `rows` meet, made of a few ranges that Parquet can check against its statistics."""
+    least, greatest = (rows.select(bound(id_column)).scalar() for bound in (F.min, F.max))
+    parts = rows.select(id_column, F.width_bucket(id_column, least, greatest, _ID_RANGES - 1).alias("part"))
+    ranges = parts.groupBy("part").agg(F.min(id_column), F.max(id_column)).collect()
+    return reduce(operator.or_, (F.col(id_column).between(low, high) for _, low, high in ranges), F.lit(False))
+
+
 class Table:
     """A table that changes in one step, for one writer at a time.
 
     Each write goes to a new folder, and then a small pointer file that names the current folders is replaced.
     A write that is stopped midway is therefore never read, and can simply be repeated. Nothing is deleted:
     folders that the pointer no longer names stay for running readers, and may be removed once those are done.
+
+    Every `merge_after` appended folders are merged into one, and so are that many merged ones in turn. The folders
+    stay few, and a row is written again only a logarithmic number of times. With `sorted_by`, an id column, rows lie
+    in that order, so that a reader of some ids skips the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        sorted_by: str | None = None,
+        merge_after: int = 8,
+    ):
+        self.spark, self.sorted_by, self.merge_after = spark, sorted_by, merge_after
         self.path = qualified(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._files = Files(self.path)
+        self._files = open_files(spark, self.path)
+
+    def exists(self) -> bool:
+        return self._files.exists(_POINTER)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not change the DataFrame."""
-        return self._scan(self._pointer()["folders"])
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now; later writes do not change the DataFrame.
+
+        With `near`, rows may be left out whose `sorted_by` id is not among those of `near`.
+        """
+        rows = self._scan(self._pointer()["folders"])
+        return rows if near is None or not self.sorted_by else rows.where(covering_ranges(near, self.sorted_by))
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether the streaming batch with that number has been written."""
@@ -51,11 +100,22 @@ class Table:
         A streaming batch that is delivered again after a restart does not count. It is still computed, because
         Spark saves a stream's state only as the batch is read.
         """
-        self._point_to([*self._pointer()["folders"], self._write(rows)], batch_id)
+        pointer = self._pointer()
+        folders, appends = [*pointer["folders"], self._write(rows)], pointer.get("appends", 0) + 1
+        due = appends
+        while due % self.merge_after == 0 and not self.has_batch(batch_id):
+            merged = self._merged(self._scan(folders[-self.merge_after :]))
+            merged = merged.repartitionByRange(self.sorted_by) if self.sorted_by else merged.hint("rebalance")
+            folders[-self.merge_after :] = [self._write(merged)]
+            due //= self.merge_after
+        self._point_to(folders, appends, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table. A partitioned table can only be replaced, not appended to."""
-        self._point_to([self._write(rows, partition_by)], batch_id)
+        self._point_to([self._write(rows, partition_by)], 0, batch_id)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -68,26 +128,25 @@ class Table:
         rows = rows.select(*self.schema.names).to(self.schema)
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
+        writer = rows.sortWithinPartitions(self.sorted_by).write.options(**_SMALL_PAGES) if self.sorted_by else rows.write
+        writer.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
     def _pointer(self) -> dict:
-        if not self._files.exists(_POINTER):
-            return {"folders": [], "batch_id": -1}
-        return json.loads(self._files.get(_POINTER))
+        return json.loads(self._files.get(_POINTER)) if self.exists() else {"folders": [], "batch_id": -1}
 
-    def _point_to(self, folders: Sequence[str], batch_id: int | None) -> None:
+    def _point_to(self, folders: Sequence[str], appends: int, batch_id: int | None) -> None:
         if self.has_batch(batch_id):
             return
         last_batch = self._pointer()["batch_id"] if batch_id is None else batch_id
-        self._files.put(_POINTER, json.dumps({"folders": folders, "batch_id": last_batch}).encode())
+        self._files.put(_POINTER, json.dumps({"folders": folders, "appends": appends, "batch_id": last_batch}).encode())
 
 
 class KeyedTable(Table):
     """A table with one row per key, in which a row gives way only to one with a greater `version`.
 
     An upsert writes just the load's own rows and reading merges them, so a small load does not rewrite a large
-    table. After `merge_after` loads the merged rows are written back as one folder.
+    table. `append` is `upsert` without the shuffle, for a load that is known to have one row per key.
     """
 
     def __init__(
@@ -97,29 +156,22 @@ class KeyedTable(Table):
         schema: str | StructType,
         key: Sequence[str],
         version: Sequence[str],
-        merge_after: int = 16,
+        sorted_by: str | None = None,
+        merge_after: int = 8,
     ):
-        super().__init__(spark, path, schema)
-        self.key, self.version, self.merge_after = list(key), list(version), merge_after
+        super().__init__(spark, path, schema, sorted_by, merge_after)
+        self.key, self.version = list(key), list(version)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or only of those that match a row of `keys` in its key columns."""
-        folders = self._pointer()["folders"]
-        rows = self._scan(folders)
+        rows = super().read(keys)
         if keys is not None:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
-        return keep_greatest(rows, self.key, self.version) if len(folders) > 1 else rows
-
-    def read_unmerged(self) -> DataFrame:
-        """The current rows together with superseded ones that are still stored. It takes no shuffle."""
-        return super().read()
+        return self._merged(rows) if len(self._pointer()["folders"]) > 1 else rows
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge a load in. Repeating loads or changing their order gives the same table."""
-        self.append(keep_greatest(rows.select(*self.schema.names), self.key, self.version), batch_id)
+        self.append(self._merged(rows.select(*self.schema.names)), batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """`upsert` without the shuffle, for a load that is known to have one row per key."""
-        super().append(rows, batch_id)
-        if len(self._pointer()["folders"]) > self.merge_after:
-            self.replace(self.read())
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, self.key, self.version)

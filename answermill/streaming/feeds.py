@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from answermill.sources.files import Files
 from answermill.sources.store import ObjectStore
-from answermill.workspace import qualified, scratch, session_settings, task_count
+from answermill.workspace import open_files, qualified, scratch, session_settings, task_count
 
 # The jobs accept rows however late, so their state grows with the data and has to live on disk, not in the heap.
 _STATE_ON_DISK = {
@@ -35,7 +34,7 @@ class Feed:
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark, self.path, self.schema = spark, qualified(spark, path), schema
         # Spark refuses a folder that is not there, and ignores files that start with an underscore.
-        Files(self.path).put("_feed", b"")
+        open_files(spark, self.path).put("_feed", b"")
 
     def publish(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path)

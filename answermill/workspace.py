@@ -23,7 +23,7 @@ from urllib.parse import urlparse
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from answermill.sources.files import Files, resolve
+from answermill.sources.files import Files, Storage
 
 logger = logging.getLogger(__name__)
 
@@ -41,6 +41,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return os.path.abspath(path) if default.startswith("file:") else f"{default.rstrip('/')}/{path.lstrip('/')}"
 
 
+def storage_of(spark: SparkSession, location: str | None = None) -> Storage:
+    """The session's endpoint and credentials, so that tasks reach buckets as Spark's own readers do.
+
+    They are left out if only one `location` is to be reached, and that is not on S3.
+    """
+    if location and not location.startswith("s3"):
+        return Storage()
+    return Storage(dict(spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix("fs.s3a.")))
+
+
+def open_files(spark: SparkSession, root: str) -> Files:
+    """Single files below a qualified root, for small bookkeeping outside tasks."""
+    return Files(root, storage_of(spark, root))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over whose cost is in requests, which Spark cannot size by bytes."""
     cores = spark.sparkContext.defaultParallelism
@@ -71,7 +86,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        _discard(folder)
+        _discard(folder, storage_of(spark, folder))
 
 
 @contextmanager
@@ -103,7 +118,7 @@ def _ship(context: SparkContext, folder: str) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     name = f"{package.name}-{uuid.uuid4().hex[:12]}.zip"
-    Files(folder).put(name, buffer.getvalue())
+    open_files(SparkSession.active(), folder).put(name, buffer.getvalue())
     context.addPyFile(f"{folder}/{name}")
 
 
@@ -123,7 +138,7 @@ def _application_folder(spark: SparkSession) -> str:
 @functools.cache
 def _claim_folder(context: SparkContext, shared: str) -> str:
     folder = f"{shared}/answermill-{context.applicationId}-{uuid.uuid4().hex[:12]}"
-    atexit.register(_discard_and_wait, folder)
+    atexit.register(_discard_and_wait, folder, storage_of(SparkSession.active(), folder))
     _removals()
     return folder
 
@@ -135,9 +150,9 @@ def _removals() -> SimpleQueue:
 
     def remove_in_turn() -> None:
         while True:
-            folder, done = queue.get()
+            folder, storage, done = queue.get()
             try:
-                file_system, path = resolve(folder)
+                file_system, path = storage.resolve(folder)
                 with suppress(FileNotFoundError):
                     file_system.delete_dir(path)
             except OSError as error:
@@ -148,13 +163,13 @@ def _removals() -> SimpleQueue:
     return queue
 
 
-def _discard(folder: str) -> threading.Event:
+def _discard(folder: str, storage: Storage) -> threading.Event:
     """Only for folders whose random name this module made up in this process."""
     done = threading.Event()
-    _removals().put((folder, done))
+    _removals().put((folder, storage, done))
     return done
 
 
-def _discard_and_wait(folder: str) -> None:
-    if not _discard(folder).wait(_SECONDS_TO_CLEAN_UP):
+def _discard_and_wait(folder: str, storage: Storage) -> None:
+    if not _discard(folder, storage).wait(_SECONDS_TO_CLEAN_UP):
         logger.warning("scratch folder %s was not removed in time", folder)

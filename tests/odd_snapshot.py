@@ -68,6 +68,13 @@ ODD_DOCUMENTS = [
     '{"nested": {"question_id": 1, "question": "", "title": "", "link": "", "answer_id": 1, "answer": ""}}',
 ]
 
+# Keys that a bucket can hold and a folder cannot: markers, empty and dot segments, a file beside a folder, long names.
+NO_PATHS = [
+    *("cleaned/elm/none/", "cleaned/alder//b.json", "cleaned/alder/../up.json", "/rooted.json", "", "a:%25\0.json"),
+    *("cleaned/fir/sql/ok.json", "cleaned/fir/sql/ok.json/b.json"),
+    *(f"cleaned/fir/sql/{'n' * 295}.json", f"cleaned/fir/{'é' * 150}/{'m' * 55}.json"),
+]
+
 ODD_REPLIES = [
     *(None, "", " \n", "{}", "{ }", " [\n] ", '""', "0", "-0.0", "0e5", "false", "null", "true", "7", "0.5", '"0"'),
     *("[null]", "[{}]", "NaN", "{'a': 1}", '{"a": 1,}', 'Sure! {"a": 1}', '{"a": 1} Done.', "1,2", "```json\n```"),
@@ -179,7 +186,9 @@ def _raw_files(chance: random.Random) -> list[dict]:
     contents |= {"input/docker/questions.json": '{"items": [{"question_id": 1}]}', "input/hollow/answers-2.json": ""}
     no_pages = ["sql/questions.json.bak", "sql/Questions.json", "sql/old/answers.json", "questions.json"]
     no_pages += ["sql/answers-.json", f"sql/answers-{'1' * 19}.json", "sql/answers.json\n", "sql/answers-٣.json"]
-    contents |= {f"input/{name}": '{"items": [{"question_id": 1, "answer_id": 77}]}' for name in no_pages}
+    no_pages += ["sql/", "sql//answers.json", "docker/questions.json/answers.json"]
+    odd_tags = [f"{tag}/{kind}.json" for tag in ("..", "t" * 300) for kind in ("questions", "answers")]
+    contents |= {f"input/{name}": '{"items": [{"question_id": 1, "answer_id": 77}]}' for name in no_pages + odd_tags}
     return _files(chance, contents)
 
 
@@ -210,6 +219,7 @@ def _stored_objects(chance: random.Random) -> list[dict]:
     contents |= {"pair_1.json": "{}", "pair_2.json": "{}", "cleaned/elm/one/a.json": _document(chance, 4)}
     leftovers = ["elm/none/_SUCCESS", "elm/none/a.JSON", "alder/sql/gone_better_response.json"]
     contents |= {f"cleaned/{name}": "" for name in [*leftovers, "alder/sql/qa_pair_1_better_response.json.bak"]}
+    contents |= {key: '{"question_id": 1, "title": "t"}' if key.endswith(".json") else "" for key in NO_PATHS}
     return _files(chance, contents)
 
 

@@ -7,8 +7,9 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from answermill.functions.keys import document_key, sibling_key, tag_of, user_of
-from answermill.sources.files import Files
+from answermill.sources.files import EscapedFiles, Files, Storage
 from answermill.sources.store import GONE, ObjectStore
+from tests.odd_snapshot import NO_PATHS
 from tests.support import assert_same_rows, put_files, stored_files
 
 FILES = {"a/.net/x.json": "{}", "a/c#/_SUCCESS": "", "a/c++/b c%20é.json.gz": "é\r\n\0", "ab/x.json": "1", "top": "t"}
@@ -34,8 +35,7 @@ def test_prefixes_are_literal(store, prefix):
 def test_a_large_listing_is_split_over_tasks_and_stays_whole(store):
     keys = [f"zone/{folder}/deep/{n}.json" for folder in range(12) for n in range(200)]
     put_files(store, dict.fromkeys(keys, "{}"))
-    handed_over = [key for key, _, _ in Files(store.root).walk("zone/", hand_over_after=1000) if key.endswith("/")]
-    assert handed_over
+    assert any(entry.is_prefix for entry in Files(store.root).walk("zone/", hand_over_after=1000))
     assert_same_rows(store.list("zone/", details=True).select("object_key", "size_bytes"), [(key, 2) for key in keys])
 
 
@@ -46,6 +46,17 @@ def test_keys_that_are_no_plain_path_are_refused(tmp_path, key):
     assert not list(tmp_path.iterdir())
 
 
+def test_an_escaped_store_holds_any_key_within_its_root(spark, tmp_path):
+    contents = FILES | {key: key for key in [*NO_PATHS, "../out.json", "x" * 60, "x" * 60 + "/", "😀" * 121]}
+    store = ObjectStore(spark, str(tmp_path / "store"), layout=EscapedFiles)
+    store.write(files(spark, contents.items()))
+    assert_same_rows(store.read(), contents.items())
+    assert [path.name for path in tmp_path.iterdir()] == ["store"]
+    for prefix in {key[:end] for key in contents for end in range(len(key) + 1)}:
+        listed = [entry.object_key for entry in store.open_files().walk(prefix)]
+        assert sorted(listed) == sorted(key for key in contents if key.startswith(prefix))
+
+
 def test_a_key_that_occurs_twice_is_refused(spark, store):
     with pytest.raises(PythonException, match="a key of its own"):
         store.write(files(spark, [("a.json", "1"), ("b.json", "2"), ("a.json", "3")]))
@@ -94,11 +105,11 @@ def test_slow_requests_overlap_and_keep_their_order(tmp_path):
 
 def test_a_file_system_that_is_not_mounted_is_listed_through_its_own_interface(tmp_path, monkeypatch):
     remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr("answermill.sources.files.resolve", lambda _: (remote, "bucket"))
+    monkeypatch.setattr(Storage, "resolve", lambda *_: (remote, "bucket"))
     bucket = Files("remote://bucket")
     for key, text in FILES.items():
         bucket.put(key, text.encode())
-    assert {key: size for key, size, _ in bucket.walk("")} == {key: len(text.encode()) for key, text in FILES.items()}
+    assert {key: size for key, size, *_ in bucket.walk("")} == {key: len(text.encode()) for key, text in FILES.items()}
     assert not list(bucket.walk("none/"))
 
 

@@ -26,7 +26,17 @@ def test_upserts_keep_the_greatest_version_through_merges(spark, tmp_path):
         table.upsert(rows(spark, *load))
     assert_same_rows(table.read(), [(1, 2, None), (2, 3, "c"), (3, 1, "d")])
     assert_same_rows(table.read(rows(spark, (2, 0, "")).select("id")), [(2, 3, "c")])
-    assert table.read_unmerged().count() == 4
+    assert Table(spark, str(tmp_path), SCHEMA).read().count() == 3
+
+
+def test_appended_folders_are_merged_without_writing_old_rows_each_time(spark, tmp_path):
+    table, folders = Table(spark, str(tmp_path), SCHEMA, merge_after=3), []
+    for number in range(10):
+        table.append(rows(spark, (number, 1, "a")).coalesce(1), batch_id=number)
+        folders.append({Path(file).parent for file in table.read().inputFiles()})
+    assert [len(current) for current in folders] == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert folders[2] < folders[7]
+    assert_same_rows(table.read().select("id"), zip(range(10)))
 
 
 def test_a_stopped_write_is_never_read_and_a_repeated_batch_counts_once(spark, tmp_path):

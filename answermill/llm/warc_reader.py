@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from answermill.llm.warc_records import parse_record
 from answermill.llm.zip_directory import STORED, DamagedArchive, member_lines, read_members
 from answermill.operators.grouping import join_skewed
-from answermill.sources.files import resolve
-from answermill.workspace import ship_package, stage, task_count
+from answermill.sources.files import Storage
+from answermill.workspace import ship_package, stage, storage_of, task_count
 
 _MEMBERS = "archive string, name string, method int, data_offset long, stored_bytes long, size_bytes long"
 _RANGES = "archive string, member string, offset long, length long, url string, captured string, mime string"
@@ -67,11 +67,11 @@ def _indexed_ranges(file: pa.NativeFile) -> Iterator[tuple]:
 
 
 def _per_archive(archives: DataFrame, rows_of: Callable[[pa.NativeFile], Iterable[tuple]], schema: str) -> DataFrame:
-    row_type = to_arrow_type(StructType.fromDDL(schema))
+    row_type, storage = to_arrow_type(StructType.fromDDL(schema)), storage_of(archives.sparkSession)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (name for batch in batches for name in batch["archive"].to_pylist()):
-            with _opened(archive) as file:
+            with _opened(archive, storage) as file:
                 rows = ((archive, *row) for row in rows_of(file))
                 while some := list(islice(rows, _ROWS_PER_BATCH)):
                     yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
@@ -83,12 +83,12 @@ def _per_archive(archives: DataFrame, rows_of: Callable[[pa.NativeFile], Iterabl
 
 def read_records(ranges: DataFrame) -> DataFrame:
     """The record at each range: its type, id, URL, the id it refers to, all WARC `headers`, and its `payload`."""
-    row_type = to_arrow_type(StructType.fromDDL(_RECORDS))
+    row_type, storage = to_arrow_type(StructType.fromDDL(_RECORDS)), storage_of(ranges.sparkSession)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for archive, places in groupby(wanted, key=lambda row: row[0]):
-            with _opened(archive) as file:
+            with _opened(archive, storage) as file:
                 for run in _adjacent_runs(place[1:] for place in places):
                     yield pa.RecordBatch.from_struct_array(pa.array(_read_run(archive, file, run), row_type))
 
@@ -119,8 +119,8 @@ def _read_run(archive: str, file: pa.NativeFile, run: list[tuple[int, int]]) ->
 
 
 @contextmanager
-def _opened(archive: str) -> Iterator[pa.NativeFile]:
-    file_system, path = resolve(archive)
+def _opened(archive: str, storage: Storage) -> Iterator[pa.NativeFile]:
+    file_system, path = storage.resolve(archive)
     try:
         with file_system.open_input_file(path) as file:
             yield file

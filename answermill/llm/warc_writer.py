@@ -12,14 +12,14 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answermill.llm.corpus import whole_text
 from answermill.llm.warc_records import format_record
 from answermill.operators.grouping import join_skewed
-from answermill.sources.files import resolve
-from answermill.workspace import qualified, ship_package, stage
+from answermill.workspace import qualified, ship_package, stage, storage_of
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 
@@ -52,6 +52,7 @@ def write_archives(pages: DataFrame, folder: str, packaging: Packaging = Packagi
     a task that is run again writes under new names, so what a lost executor left behind is never read.
     """
     folder = qualified(pages.sparkSession, folder)
+    storage = storage_of(pages.sparkSession, folder)
     payload = whole_text("html").cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     first = F.expr("min(struct(page_id IS NULL AS unnamed, page_id, url)) AS first")
@@ -65,16 +66,15 @@ def write_archives(pages: DataFrame, folder: str, packaging: Packaging = Packagi
         rows = (row for some in slices for row in some.to_pylist())
         for row in rows:
             archive = f"{folder}/pages-{uuid.uuid4().hex}.wacz"
-            count = _write_package(archive, chain([row], rows), packaging)
+            count = _write_package(*storage.resolve(archive), chain([row], rows), packaging)
             yield pa.record_batch([[archive], [count]], names=["archive", "records"])
 
     ship_package(pages.sparkSession)
     return stage(records.mapInArrow(write, "archive string, records long"), f"{folder}/manifest")
 
 
-def _write_package(archive: str, rows: Iterator[dict], packaging: Packaging) -> int:
+def _write_package(file_system: fs.FileSystem, path: str, rows: Iterator[dict], packaging: Packaging) -> int:
     """Stream rows into one package until it is full, and return their number."""
-    file_system, path = resolve(archive)
     file_system.create_dir(path.rpartition("/")[0])
     captured_at = packaging.captured_at.astimezone(UTC)
     date, timestamp = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}", f"{captured_at:%Y%m%d%H%M%S}"

@@ -95,9 +95,11 @@ def _every_slice(slices: str) -> Column:
     return F.expr(f"explode(sequence(0, nvl({slices}, 1) - 1))")
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Order = ()) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order = (), weight: str | None = None) -> DataFrame:
     """Add a `row_index` that runs from 0 without gaps within each group, and the `group_size`.
 
+    With a `weight` column, each row stands for that many numbers and gets the first of them.
+
     A window would pull each group into one task. Here the rows are range-partitioned, so a large group spans
     many tasks; each task counts its own rows, and only the counts meet in a window. Without an `order` the rows
     are numbered where they lie. The group columns must not be null.
@@ -108,15 +110,16 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order = ()) -> Dat
     ordered = rows.sortWithinPartitions(*group, *order)
     placed = stage(ordered.selectExpr("*", "spark_partition_id() AS _task", "monotonically_increasing_id() AS _place"))
 
-    runs = placed.groupBy(*group, "_task").agg(F.expr("min(_place) AS first"), F.expr("count(*) AS size"))
+    runs = placed.groupBy(*group, "_task").agg(F.expr("min(_place) AS _first"), F.expr(f"sum({weight or 1}) AS size"))
     whole_group = Window.partitionBy(*group)
-    rows_so_far = F.sum("size").over(whole_group.orderBy("_task"))
-    shifts = runs.select(
-        *group,
-        "_task",
-        (rows_so_far - F.expr("size + first")).alias("_shift"),
+    starts = runs.select(
+        *(*group, "_task", "_first"),
+        (F.sum("size").over(whole_group.orderBy("_task")) - F.col("size")).alias("_start"),
         F.sum("size").over(whole_group).alias("group_size"),
     )
-    return placed.join(shifts, [*group, "_task"]).select(
-        *rows.columns, F.expr("_place + _shift AS row_index"), "group_size"
+    within_task = F.expr("_place - _first")
+    if weight:
+        within_task = F.sum(weight).over(Window.partitionBy(*group, "_task").orderBy("_place")) - F.col(weight)
+    return placed.join(starts, [*group, "_task"]).select(
+        *rows.columns, (F.col("_start") + within_task).alias("row_index"), "group_size"
     )

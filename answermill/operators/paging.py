@@ -18,19 +18,23 @@ _ITEM_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampForma
 def landing_items(questions: DataFrame, answers: DataFrame, tags: str | Sequence[str]) -> DataFrame:
     """Each post as a JSON `item` with all its fields, under every `tag` and `kind` where it is to land."""
 
-    def items(posts: DataFrame, kind: str, fields: Sequence[str]) -> DataFrame:
-        return posts.select("tag", F.lit(kind).alias("kind"), F.to_json(F.struct(*fields), _ITEM_OPTIONS).alias("item"))
+    def items(posts: DataFrame, kind: str, post_id: str, fields: Sequence[str]) -> DataFrame:
+        item = F.to_json(F.struct(*fields), _ITEM_OPTIONS).alias("item")
+        return posts.select("tag", F.lit(kind).alias("kind"), F.col(post_id).alias("post_id"), "fetched_at", item)
 
     filed = file_under_tags(questions, tags)
-    their_answers = answers_for_questions(answers, filed, "tag")
-    return items(filed, QUESTIONS, questions.columns).unionByName(items(their_answers, ANSWERS, answers.columns))
+    their_answers = items(answers_for_questions(answers, filed, "tag"), ANSWERS, "answer_id", answers.columns)
+    return items(filed, QUESTIONS, "question_id", questions.columns).unionByName(their_answers)
 
 
 def pack_pages(items: DataFrame, zone: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Pages (`object_key`, `content`) of at most `page_size` items, numbered without gaps per tag and kind."""
+    """Pages (`object_key`, `content`) of at most `page_size` items, numbered without gaps per tag and kind.
+
+    Items go by post id and fetch time, so the pages do not depend on how the input is partitioned.
+    """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    paged = number_rows(items, ["tag", "kind"]).selectExpr(
+    paged = number_rows(items, ["tag", "kind"], ["post_id", "fetched_at", F.xxhash64("item")]).selectExpr(
         "*", f"row_index div {page_size} AS page_no", f"(page_no + 1) * {page_size} < group_size AS has_more"
     )
     pages = paged.groupBy("tag", "kind", "page_no", "has_more").agg(F.expr("sort_array(collect_list(item)) AS items"))

@@ -10,10 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answermill.functions.keys import fingerprint
 from answermill.functions.strict_json import read_members
 from answermill.layout import ANSWERS, QUESTIONS, SHAPES
-from answermill.operators.grouping import Order, join_many_to_many, number_rows
+from answermill.operators.grouping import Order, join_many_to_many
 
 QUESTION_KEY = ("tag", "question_id")
 
@@ -23,8 +22,6 @@ NEWEST_ANSWER = ("answer_id",)
 # Document names that differ from the column that fills them.
 _FILLED_FROM = {"question": "question_body", "answer": "answer_body"}
 
-_PAIR_VALUES = ("question_id", "answer_id", "title", "question_body", "answer_body")
-
 
 def project_questions(posts: DataFrame) -> DataFrame:
     """The questions among the posts. `question_origin` tells copies of an item apart."""
@@ -76,22 +73,6 @@ def one_per_question(posts: DataFrame, answer_order: Order = NEWEST_ANSWER, ques
     )
 
 
-def number_pairs(pairs: DataFrame) -> DataFrame:
-    """Add a `pair_index` from 0 within each tag, in the order of the ids and then of the texts, nulls first."""
-    numbered = number_rows(pairs, ["tag"], [*_PAIR_VALUES, "question_origin", "answer_origin"])
-    return numbered.withColumnRenamed("row_index", "pair_index").drop("group_size")
-
-
-def name_pairs(pairs: DataFrame) -> DataFrame:
-    """Add a `pair_name`: the pair's fingerprint and its number among equal pairs.
-
-    It depends on neither chance nor the page an item lies on, so a rerun writes to the same names again.
-    """
-    marked = pairs.withColumn("_fingerprint", fingerprint("tag", *_PAIR_VALUES))
-    numbered = number_rows(marked, ["_fingerprint"], ["question_origin", "answer_origin"])
-    return numbered.selectExpr(*pairs.columns, "concat(_fingerprint, '-', row_index) AS pair_name")
-
-
 def document(shape: str) -> Column:
     """A pair's columns as the struct of a "keyed", "anonymous" or "contract" document."""
     if shape not in SHAPES:

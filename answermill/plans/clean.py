@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from time import sleep
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ class RunReport:
 
 def write_cleaned(pairs: DataFrame, store: ObjectStore, user: str, shape: str = "keyed") -> int:
     """Write one pair per tag and question to cleaned/USER/TAG/qa_pair_ID.json."""
-    return store.write_documents(pairs, document_key(user), document(shape))
+    return store.write_documents(pairs, document_key(user), document(shape), "clean")
 
 
 def clean(
@@ -48,15 +50,18 @@ def clean(
     shape: str = "keyed",
     answer_order: Order = NEWEST_ANSWER,
     strict: bool = False,
+    target: ObjectStore | None = None,
 ) -> RunReport:
     """Clean the pages under input/TAG. Broken pages are quarantined; if `strict`, they stop the run before it writes.
 
-    The documents depend only on the posts, not on their order or paging, so a rerun leaves identical files.
+    The documents go to `target`, by default the same store. They depend only on the posts, not on their order or
+    paging, so a rerun leaves identical files.
     """
     with scratch_scope(store.spark):
         raw = read_raw(store, tags)
         broken_pages = raw.quarantine(store, strict)
-        return RunReport(write_cleaned(one_per_question(raw.posts, answer_order), store, user, shape), broken_pages)
+        pairs = one_per_question(raw.verbatim_posts, answer_order)
+        return RunReport(write_cleaned(pairs, target or store, user, shape), broken_pages)
 
 
 def clean_landed(store: ObjectStore, user: str, tags: Tags = DEFAULT_TAG, shape: str = "contract") -> RunReport:
@@ -64,7 +69,7 @@ def clean_landed(store: ObjectStore, user: str, tags: Tags = DEFAULT_TAG, shape:
     with scratch_scope(store.spark):
         raw = read_raw(store, tags, subfolder(RAW_ZONE, user), LANDED_ITEM_FIELDS)
         broken_pages = raw.quarantine(store)
-        pairs = one_per_question(raw.posts, [*NEWEST_ANSWER, "fetched_at"], question_order=["fetched_at"])
+        pairs = one_per_question(raw.verbatim_posts, [*NEWEST_ANSWER, "fetched_at"], question_order=["fetched_at"])
         return RunReport(write_cleaned(pairs, store, user, shape), broken_pages)
 
 
@@ -86,7 +91,7 @@ def clean_with_effects(source: ObjectStore, target: ObjectStore, user: str, tags
     raw = read_raw(source, tags)
     raw.quarantine(source)
     before = stage(target.list(tag_folders(subfolder(CLEANED_ZONE, user), tags)))
-    write_cleaned(one_per_question(raw.posts), target, user)
+    write_cleaned(one_per_question(raw.verbatim_posts), target, user)
     written = answered_questions(raw.posts).select(document_key(user).alias("object_key"))
     return written.join(before.withColumn("effect", F.lit("replaced")), "object_key", "left").fillna("created")
 
@@ -100,12 +105,13 @@ def clean_each_tag(
 ) -> DataFrame:
     """Clean strictly, with each tag succeeding or failing alone, and return a row on each.
 
-    A tag with a broken page, or without pages of one kind, writes nothing. It is read again after `retry_seconds`,
-    in case its pages were still landing. All tags that are due share one Spark plan.
+    A tag with a broken page, or without pages of one kind, writes nothing, and each bad file is logged. It is read
+    again after `retry_seconds`, in case its pages were still landing. So is a tag that cannot be listed or written,
+    whose counts are null.
     """
     reports, due = {}, resolve_tags(tags)
     for attempt in range(1, retries + 2):
-        for tag, status, *counts in _clean_sound_tags(store, user, due):
+        for tag, status, *counts in _attempt(store, user, due):
             reports[tag] = (tag, status, attempt, *counts)
         due = [tag for tag, status, *_ in reports.values() if status == "failed"]
         if not due or attempt > retries:
@@ -114,8 +120,19 @@ def clean_each_tag(
     return store.spark.createDataFrame(list(reports.values()), _TAG_REPORT).coalesce(1)
 
 
+def _attempt(store: ObjectStore, user: str, tags: list[str]) -> list[tuple]:
+    """All tags share one Spark plan. If storage fails it, they are run singly to find those that are at fault."""
+    try:
+        return _clean_sound_tags(store, user, tags)
+    except (PySparkException, Py4JJavaError) as error:
+        if len(tags) > 1:
+            return [report for tag in tags for report in _attempt(store, user, [tag])]
+        logger.error("the tag %s failed: %s", tags[0], error)
+        return [(tags[0], "failed", None, None, None, None)]
+
+
 def _clean_sound_tags(store: ObjectStore, user: str, tags: list[str]) -> list[tuple]:
-    """One attempt. What is collected has one row per tag that the caller named."""
+    """What is collected has one row per tag that the caller named."""
     with scratch_scope(store.spark):
         # A page that cannot be opened counts as broken, so that it too fails only its own tag.
         raw = RawInput.parse(store.fetch(list_pages(store, tags), null_if=UNREADABLE))
@@ -127,7 +144,7 @@ def _clean_sound_tags(store: ObjectStore, user: str, tags: list[str]) -> list[tu
             logger.warning("%s", error)
         documents = {}
         if sound:
-            posts = raw.posts.where(F.col("tag").isin(sound))
+            posts = raw.verbatim_posts.where(F.col("tag").isin(sound))
             write_cleaned(one_per_question(posts), store, user)
             documents = dict(answered_questions(posts).groupBy("tag").count().collect())
     return [(tag, "done" if tag in sound else "failed", *pages[tag], documents.get(tag, 0)) for tag in tags]

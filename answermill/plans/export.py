@@ -6,11 +6,12 @@ from pyspark.sql.types import StructType
 
 from answermill.functions.keys import export_key
 from answermill.layout import Tags
-from answermill.operators.pairs import document, name_pairs, number_pairs, pair_posts
+from answermill.operators.pair_labels import name_pairs, number_pairs
+from answermill.operators.pairs import document, pair_posts
 from answermill.plans.clean import RunReport
 from answermill.sources.pages import read_raw
 from answermill.sources.store import ObjectStore
-from answermill.sources.tables import overwrite_partitions
+from answermill.sources.tables import overwrite_partitions, with_folder_tags, with_true_tags
 from answermill.workspace import scratch_scope
 
 # Each way of naming files: the operator that labels the pairs, and the column it adds.
@@ -18,7 +19,7 @@ NAMINGS = {"numbered": (number_pairs, "pair_index"), "unique": (name_pairs, "pai
 
 _PAIR_TABLE = (
     "tag string, question_id bigint, answer_id bigint, "
-    "title string, question_body string, answer_body string, run_no int"
+    "title string, question_body string, answer_body string, run_no int, odd_tag string"
 )
 
 
@@ -32,17 +33,18 @@ def export_pairs(source: ObjectStore, target: ObjectStore, tags: Tags = None, na
     with scratch_scope(source.spark):
         raw = read_raw(source, tags)
         broken_pages = raw.quarantine(source)
-        files = target.write_documents(label(pair_posts(raw.posts)), export_key(F.col(name)), document("anonymous"))
+        pairs = label(raw.verbatim_posts)
+        files = target.write_documents(pairs, export_key(F.col(name)), document("anonymous"), "export")
         return RunReport(files, broken_pages)
 
 
 def write_pair_table(posts: DataFrame, path: str, run_no: int) -> None:
     """Replace the pairs of the tags that `posts` has pairs for, in a table partitioned by tag."""
-    pairs = pair_posts(posts).withColumn("run_no", F.lit(run_no))
+    pairs = with_folder_tags(pair_posts(posts)).withColumn("run_no", F.lit(run_no))
     overwrite_partitions(pairs.to(StructType.fromDDL(_PAIR_TABLE)), path, "tag")
 
 
 def read_pair_table(spark: SparkSession, path: str) -> DataFrame:
     """The pair table. Its schema is declared, so a tag such as "007" is not taken for a number."""
     schema = StructType.fromDDL(_PAIR_TABLE)
-    return spark.read.schema(schema).parquet(path).to(schema)
+    return with_true_tags(spark.read.schema(schema).parquet(path).to(schema))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answermill.layout import Tags
+from answermill.layout import RAW_ZONE, Tags, subfolder, tag_folders
 from answermill.operators.grouping import join_skewed
 from answermill.operators.pairs import QUESTION_KEY, one_per_question
+from answermill.operators.prefixes import starts_with_any
 from answermill.plans.clean import write_cleaned
-from answermill.sources.pages import RawInput, list_pages
+from answermill.sources.pages import RawInput, list_pages, with_valid_texts
 from answermill.sources.store import ObjectStore
 from answermill.sources.tables import Table
 from answermill.workspace import stage
@@ -25,24 +26,27 @@ _TEXTS = ("title", "question_body", "answer_body")
 def clean_changes(store: ObjectStore, user: str, state: str, tags: Tags = None) -> DataFrame:
     """Bring a user's documents up to what a full run would leave, and return those that are "new" or "changed".
 
-    The folder `state` keeps the list of handled pages and their parsed posts. The list is replaced last, so a
-    run that stops anywhere is made good by the next one; posts that it then stores twice change no document.
+    The folder `state` keeps, for each user, the list of handled pages and their parsed posts. A run changes only the
+    entries of its own tags. The list is replaced last, so a run that stops anywhere is made good by the next one;
+    posts that it then stores twice change no document.
     """
-    handled = Table(store.spark, f"{state}/pages", _HANDLED_PAGES)
-    known = Table(store.spark, f"{state}/posts", _KNOWN_POSTS)
+    folder = subfolder(f"{state}/", user)
+    handled = Table(store.spark, f"{folder}pages", _HANDLED_PAGES)
+    known = Table(store.spark, f"{folder}posts", _KNOWN_POSTS)
+    in_this_run = starts_with_any(tag_folders(RAW_ZONE, tags))
 
     listed = list_pages(store, tags, details=True).selectExpr("*", "true AS is_listed")
-    earlier = handled.read().selectExpr("*", "true AS was_handled")
+    earlier = handled.read().where(in_this_run).selectExpr("*", "true AS was_handled")
     pages = stage(listed.join(earlier, _PAGE_VERSION, "full").fillna(False))
     new_pages = pages.where("NOT was_handled")
     raw = RawInput.parse(store.fetch(new_pages.select("object_key")))
     raw.quarantine(store)
-    known.append(raw.posts.join(new_pages, "object_key"))
+    known.append(raw.verbatim_posts.join(new_pages, "object_key"))
 
     changes = stage(_changed_documents(known.read(), pages))
     write_cleaned(changes, store, user)
-    handled.replace(pages.where("is_listed"))
-    return changes
+    handled.replace(handled.read().where(~in_this_run).unionByName(pages.where("is_listed").select(*_PAGE_VERSION)))
+    return with_valid_texts(changes)
 
 
 def _changed_documents(posts: DataFrame, pages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from answermill.operators.pair_labels import name_pairs, number_pairs
 from answermill.plans import incremental
 from answermill.plans.check import IncompleteDocumentError, require_complete
 from answermill.plans.clean import RunReport, clean, clean_each_tag, clean_landed
@@ -14,6 +15,7 @@ from answermill.plans.export import export_pairs
 from answermill.plans.ingest import ingest
 from answermill.sources.pages import BrokenPagesError
 from answermill.sources.snapshot import load_posts
+from answermill.sources.store import ObjectStore
 from tests.support import answer, assert_same_rows, page, put_files, question, stored_files
 
 CUT_PAGE = '{"items": [{"question_id": 1, "answer_id": 99, "bo'
@@ -38,7 +40,7 @@ def test_documents_have_the_exact_bytes_and_a_rerun_changes_nothing(store):
     clean(store, "u", "sql")
     assert stored_files(store) == first
     with pytest.raises(IncompleteDocumentError, match="qa_pair_1.json lacks question, link, answer_id, answer"):
-        require_complete(store, "cleaned/u/sql/qa")
+        require_complete(store.read("cleaned/u/sql/qa"))
 
 
 def test_the_caller_chooses_the_answer(store):
@@ -68,6 +70,57 @@ def test_a_failed_tag_stops_no_other_and_can_be_rerun_alone(store, caplog):
     assert_same_rows(clean_each_tag(store, "u", "sql"), [("sql", "done", 1, 1, 2, 0, 2)])
 
 
+def test_a_tag_that_cannot_be_listed_or_written_fails_alone(store):
+    tags = ["sql", "c#", "dbt"]
+    put_files(store, {key.replace("dbt", tag): text for key, text in RAW.items() if "dbt" in key for tag in tags})
+    Path(store.root, "input/sql/loop").symlink_to("loop")
+    put_files(store, {"cleaned/u/c#": "a file where the folder should be"})
+    report = clean_each_tag(store, "u", tags, retries=0).select("tag", "status", "documents")
+    assert_same_rows(report, [("sql", "failed", None), ("c#", "failed", None), ("dbt", "done", 1)])
+    assert "cleaned/u/dbt/qa_pair_1.json" in stored_files(store, "cleaned/")
+
+
+def test_every_bad_file_of_every_tag_is_named(store, caplog):
+    broken = {f"input/airflow/answers-{number}.json": "" for number in range(25)}
+    put_files(store, RAW | broken)
+    clean_each_tag(store, "u", ["airflow", "sql"], retries=0)
+    assert all(key in caplog.text for key in [*broken, "input/sql/answers-1.json"])
+
+
+def test_a_lone_surrogate_is_written_as_the_page_spelt_it(store):
+    text = "cut \ud83d here"
+    put_files(store, {"input/sql/questions.json": page(question(1, text)), "input/sql/answers.json": page(answer(1, 2))})
+    clean(store, "u", "sql")
+    export_pairs(store, store)
+    documents = stored_files(store, "cleaned/") | stored_files(store, "output/")
+    assert [json.loads(document)["title"] for document in documents.values()] == [text] * 2
+
+
+def test_one_state_serves_several_tags_and_users(store, tmp_path):
+    put_files(store, RAW)
+    runs = [("u", "sql"), ("u", "dbt"), ("u", "sql"), ("v", None)]
+    written = [incremental.clean_changes(store, user, str(tmp_path / "state"), tags).count() for user, tags in runs]
+    assert written == [2, 1, 0, 3]
+
+
+@pytest.mark.parametrize(("label", "column"), [(number_pairs, "pair_index"), (name_pairs, "pair_name")])
+def test_many_copies_of_one_pair_are_labelled_in_many_tasks(spark, label, column):
+    posts = spark.range(1100).selectExpr(
+        *("'sql' AS tag", "IF(id < 500, 'questions', 'answers') AS kind", "1L AS question_id"),
+        *("bigint(NULL) AS answer_id", "'title' AS title", "'body' AS body"),
+    )
+    per_task = label(posts).groupBy(F.spark_partition_id()).agg(F.collect_list(column)).toArrow()[1].to_pylist()
+    assert sum(map(len, per_task)) == len(set().union(*per_task)) == 500 * 600
+    assert max(map(len, per_task)) < 0.7 * 500 * 600
+
+
+def test_landed_pages_do_not_depend_on_the_partitioning(spark, store, tmp_path, odd_snapshot):
+    posts, other = load_posts(spark, odd_snapshot), ObjectStore(spark, str(tmp_path / "other"))
+    ingest(*posts, store, "u", "sql", page_size=4)
+    ingest(*(rows.repartition(5) for rows in posts), other, "u", "sql", page_size=4)
+    assert stored_files(other) == stored_files(store)
+
+
 def test_a_retry_reads_the_tag_again(store, monkeypatch):
     put_files(store, RAW)
     monkeypatch.setattr(

@@ -22,6 +22,10 @@ KEY_VARIABLE = "ANSWERMILL_CHAT_SECRET"
 _TRANSIENT_STATUSES = (408, 409, 429)
 
 
+class NoModelError(LookupError):
+    """The session's settings name no hosted model."""
+
+
 @dataclass(frozen=True)
 class HostedModel(ChatModel):
     """Posts each request to `url` and returns the first choice's message."""
@@ -32,10 +36,12 @@ class HostedModel(ChatModel):
     open_url: Callable = urllib.request.urlopen
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "HostedModel | None":
-        """The model that the session's settings name, or None if they give no URL."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(url, spark.conf.get(MODEL_SETTING)) if url else None
+    def from_settings(cls, spark: SparkSession) -> "HostedModel":
+        """The model that the session's settings name."""
+        url, name = spark.conf.get(URL_SETTING, None), spark.conf.get(MODEL_SETTING, None)
+        if not (url and name):
+            raise NoModelError(f"set {URL_SETTING} and {MODEL_SETTING} to a hosted chat model")
+        return cls(url, name)
 
     def complete(self, request: ChatRequest) -> str | None:
         body = json.dumps({"model": self.name, "messages": request.messages, "temperature": request.temperature})

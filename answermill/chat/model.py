@@ -10,7 +10,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 
-class TransientModelError(Exception):
+class ModelError(Exception):
+    """A call that the model answered with an error. The text is the model's own short name for it."""
+
+
+class TransientModelError(ModelError):
     """A rate limit or service fault: the same call may succeed later. Any other exception is final."""
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answermill.chat.model import ChatModel, ChatRequest, TransientModelError
+from answermill.chat.model import ChatModel, ChatRequest, ModelError, TransientModelError
 
 # The values of `error_kind` in the call log after which a call is tried again.
 RATE_LIMIT = "rate_limit"
@@ -47,5 +47,5 @@ class RecordedModel(ChatModel):
         if call["error_kind"] in TRANSIENT_ERRORS:
             raise TransientModelError(call["error_kind"])
         if call["error_kind"] is not None:
-            raise RuntimeError(call["error_kind"])
+            raise ModelError(call["error_kind"])
         return call["reply"]

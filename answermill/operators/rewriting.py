@@ -3,11 +3,11 @@
 import hashlib
 import math
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
+from typing import Any, Literal, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from answermill.chat.model import ChatModel, ChatRequest, RetryPolicy, TransientModelError
+from answermill.chat.model import ChatModel, ChatRequest, ModelError, RetryPolicy, TransientModelError
 from answermill.functions import json_text
 from answermill.functions.replies import chat_messages, payload_of
-from answermill.functions.strict_json import member_names, relayout
+from answermill.functions.strict_json import relayout
 from answermill.layout import REWRITE_INDENT
 from answermill.sources.files import Files
-from answermill.sources.store import ObjectStore
-from answermill.workspace import scratch, stage, task_count
+from answermill.sources.store import UNREADABLE, ObjectStore, OpenFiles
+from answermill.workspace import scratch, ship_package, stage, storage_of, task_count
 
 _OUTCOMES = pa.schema(
     {
@@ -32,6 +32,8 @@ _OUTCOMES = pa.schema(
         "attempts": pa.int32(),
         "error": pa.string(),
         "result": pa.string(),
+        "error_kind": pa.string(),
+        "reply": pa.string(),
         "status": pa.string(),
         "calls": pa.int32(),
     }
@@ -43,9 +45,13 @@ OUTCOME_SCHEMA = from_arrow_schema(_OUTCOMES)
 class RewriteOptions:
     """How documents are sent and which replies are taken.
 
-    `max_in_flight` holds for the whole cluster. `keep_inner_fences` spares code fences inside a reply's strings.
-    `keep_source_names` rejects a reply that is no object or lacks a top-level name of its source.
-    `stop_after` ends a run once about that many results are accepted; the other documents stay pending.
+    `max_in_flight` holds for the whole cluster. Outcomes are committed after about `commit_every` documents for each
+    call in flight. `keep_inner_fences` spares code fences inside a reply's strings. `keep_source_names` rejects a
+    reply that is no object or lacks a top-level name of its source. `stop_after` ends a run once about that many
+    results are accepted; the other documents stay pending.
+
+    `results` says what becomes of accepted replies: "add" stores them where there is none yet, "replace" stores them
+    over what is there, and "return" stores nothing.
     """
 
     prompt: str
@@ -55,10 +61,12 @@ class RewriteOptions:
     keep_inner_fences: bool = False
     keep_source_names: bool = False
     stop_after: int | None = None
+    commit_every: int = 1000
+    results: Literal["add", "replace", "return"] = "add"
 
     def __post_init__(self) -> None:
-        if self.max_in_flight < 1:
-            raise ValueError("max_in_flight must be at least 1")
+        if min(self.max_in_flight, self.commit_every) < 1:
+            raise ValueError("max_in_flight and commit_every must be at least 1")
 
 
 def chat_requests(documents: DataFrame, prompt: str) -> DataFrame:
@@ -76,29 +84,55 @@ def rewrite_records(
     store: ObjectStore | None = None,
     run_no: int = 1,
     receipts: str | None = None,
+    on_commit: Callable[[DataFrame], None] = lambda outcomes: None,
 ) -> DataFrame:
-    """Send documents (`object_key`, `output_key`, `content`) to the model, and return what became of each.
+    """Send documents (`object_key`, `output_key`) to the model, and return what became of each.
 
-    This runs at once and returns a stored table, so that no later action calls the model again. With a `store`,
-    each accepted reply is written to its `output_key` the moment it arrives; without one it is returned as `result`.
+    This runs at once and returns a stored table, so that no later action calls the model again. With a `store`, only
+    keys travel: each file is read just before its call, and each accepted reply is written to its `output_key` the
+    moment it arrives. Without one, documents bring their `content` and get their `result` back.
 
     `outcome` is "written", "skipped" (an empty value), "rejected" (names were lost), or one of the causes that
-    `status` sums up as "failed": "unreadable", "retries_exhausted", "call_error", "invalid_reply", "store_error".
-    `attempts` counts this run's calls. From the second `run_no` on, documents may bring a count of `earlier_calls`;
-    `calls` is the sum of the two.
+    `status` sums up as "failed": "unreadable", "read_error", "retries_exhausted", "call_error", "invalid_reply",
+    "store_error". `error` explains all but the first; `error_kind` is the model's own name for its last error, and
+    `reply` the raw text of one that was not taken. `attempts` counts this run's calls. From the second `run_no` on,
+    documents may bring a count of `earlier_calls`; `calls` is the sum of the two.
 
-    A task that is run again does not pay for a stored result twice. It learns the attempts that the result took
+    The work goes in portions, and `on_commit` gets the outcomes of each. A task that is run again repeats at most
+    its share of one portion, and does not pay for a stored result twice. It learns the attempts that the result took
     from the folder `receipts`, which is in scratch space unless given.
     """
     spark = documents.sparkSession
-    names = F.coalesce(member_names(F.col("content")), F.array()) if options.keep_source_names else F.lit(None)
-    requests = chat_requests(documents, options.prompt).withColumn("source_names", names.cast("array<string>"))
-    requests = model.prepare(requests.drop("content"), run_no * options.retry.max_attempts)
-
-    tasks = min(options.max_in_flight, task_count(spark))
-    roots = (store.root, receipts or scratch(spark, "receipts")) if store else None
-    settle = partial(_settle_partition, model, options, tasks, roots)
-    return stage(requests.repartition(tasks, F.xxhash64("object_key")).mapInArrow(settle, OUTCOME_SCHEMA))
+    ship_package(spark)
+    tasks, open_store_access, committed = min(options.max_in_flight, task_count(spark)), None, []
+    if store:
+        receipts = receipts or scratch(spark, "receipts")
+        open_receipts = partial(Files, receipts, storage_of(spark, receipts))
+        open_store_access = partial(_StoreAccess, store.open_files, open_receipts, options.results)
+
+    portions = math.ceil(documents.count() / (options.commit_every * options.max_in_flight))
+    for requests in _in_portions(model.prepare(documents, run_no * options.retry.max_attempts), portions):
+        settle = partial(_settle_partition, model, options, tasks, open_store_access)
+        committed.append(scratch(spark, "outcomes"))
+        spread = requests.repartition(tasks, F.xxhash64("object_key"))
+        on_commit(outcomes := stage(spread.mapInArrow(settle, OUTCOME_SCHEMA), committed[-1]))
+        if options.stop_after is not None:
+            options = replace(options, stop_after=options.stop_after - outcomes.where("status = 'written'").count())
+            if options.stop_after <= 0:
+                break
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(*committed)
+
+
+def _in_portions(requests: DataFrame, portions: int) -> Iterator[DataFrame]:
+    if portions <= 1:
+        yield requests
+        return
+    spark, path = requests.sparkSession, scratch(requests.sparkSession, "portions")
+    dealt = requests.withColumn("portion", F.pmod(F.hash("object_key"), F.lit(portions)))
+    dealt.hint("rebalance", "portion").write.partitionBy("portion").parquet(path)
+    stored = spark.read.schema(dealt.schema).parquet(path)
+    for portion in range(portions):
+        yield stored.where(F.col("portion") == portion)
 
 
 class _Settled(NamedTuple):
@@ -106,33 +140,43 @@ class _Settled(NamedTuple):
     attempts: int
     error: str | None = None
     result: str | None = None
+    error_kind: str | None = None
+    reply: bytes | None = None
 
     @property
     def status(self) -> str:
         return self.outcome if self.outcome in ("written", "skipped", "rejected") else "failed"
 
 
-class _ResultSink:
-    """Stores results, after a receipt for each one that took more than one attempt."""
+class _StoreAccess:
+    """Reads a task's sources and stores its results, with receipts that tell a repeated task what it has done.
+
+    A new result is its own proof, and gets a receipt beforehand only if it took several attempts. One that replaces
+    another always gets its receipt, afterwards.
+    """
 
-    def __init__(self, root: str, receipts: str):
-        self._results, self._receipts = Files(root), Files(receipts)
+    def __init__(self, open_store: OpenFiles, open_receipts: OpenFiles, results: str):
+        self.files, self._receipts = open_store(), open_receipts()
+        self.keeps_results, self._replacing = results != "return", results == "replace"
 
     def earlier(self, key: str) -> _Settled | None:
         """The outcome if the result is already stored, or cannot be."""
+        receipt = self._receipt(key)
         try:
-            if not self._results.exists(key):
+            if not (self._receipts.exists(receipt) if self._replacing else self.files.exists(key)):
                 return None
-            receipt = self._receipt(key)
             return _Settled("written", int(self._receipts.get(receipt)) if self._receipts.exists(receipt) else 1)
         except (OSError, ValueError) as error:
             return _Settled("store_error", 0, ascii(error))
 
     def keep(self, key: str, accepted: _Settled) -> _Settled:
+        note = partial(self._receipts.put, self._receipt(key), b"%d" % accepted.attempts)
         try:
-            if accepted.attempts > 1:
-                self._receipts.put(self._receipt(key), b"%d" % accepted.attempts)
-            self._results.put(key, accepted.result.encode())
+            if accepted.attempts > 1 and not self._replacing:
+                note()
+            self.files.put(key, accepted.result.encode())
+            if self._replacing:
+                note()
         except OSError as error:
             return accepted._replace(outcome="store_error", error=ascii(error))
         return accepted._replace(result=None)
@@ -147,11 +191,11 @@ def _settle_partition(
     model: ChatModel,
     options: RewriteOptions,
     tasks: int,
-    roots: tuple[str, str] | None,
+    open_store_access: Callable[[], _StoreAccess] | None,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Work through one task's requests with its share of the calls in flight."""
-    sink = _ResultSink(*roots) if roots else None
+    access = open_store_access() if open_store_access else None
     threads = len(range(TaskContext.get().partitionId(), options.max_in_flight, tasks))
     still_wanted = math.inf if options.stop_after is None else math.ceil(options.stop_after / tasks)
     counting = threading.Lock()
@@ -160,7 +204,7 @@ def _settle_partition(
         nonlocal still_wanted
         if still_wanted <= 0:
             return None
-        settled = _settle(model, options, sink, request)
+        settled = _settle(model, options, access, request)
         with counting:
             still_wanted -= settled.outcome == "written"
         calls = request.get("earlier_calls", 0) + settled.attempts
@@ -168,31 +212,41 @@ def _settle_partition(
 
     with ThreadPoolExecutor(threads) as pool:
         for batch in batches:
-            requests = batch.to_pylist()
+            requests = batch.to_pylist() if still_wanted > 0 else []
             rows = [row for row in (pool.map(settle, requests) if threads > 1 else map(settle, requests)) if row]
             if rows:
                 yield pa.record_batch(list(zip(*rows)), schema=_OUTCOMES)
 
 
-def _settle(model: ChatModel, options: RewriteOptions, sink: _ResultSink | None, request: dict) -> _Settled:
-    if request["messages"] is None:
-        return _Settled("unreadable", 0)
-    if sink and (earlier := sink.earlier(request["output_key"])):
+def _settle(model: ChatModel, options: RewriteOptions, access: _StoreAccess | None, request: dict) -> _Settled:
+    keeps_results = access and access.keeps_results
+    if keeps_results and (earlier := access.earlier(request["output_key"])):
         return earlier
-    settled = _ask(model, options, request)
-    return sink.keep(request["output_key"], settled) if sink and settled.outcome == "written" else settled
+    try:
+        content = request["content"] if "content" in request else access.files.get(request["object_key"])
+    except UNREADABLE as error:
+        return _Settled("read_error", 0, ascii(error))
+    try:
+        record = json_text.decode(content.decode() if isinstance(content, bytes) else content)
+    except ValueError as error:
+        return _Settled("unreadable", 0, f"the document is not valid JSON: {error}")
+    settled = _ask(model, options, request, record)
+    return access.keep(request["output_key"], settled) if keeps_results and settled.outcome == "written" else settled
 
 
-def _ask(model: ChatModel, options: RewriteOptions, request: dict) -> _Settled:
-    call = partial(ChatRequest, request["object_key"], request["messages"], options.temperature)
+def _ask(model: ChatModel, options: RewriteOptions, request: dict, record: Any) -> _Settled:
+    messages = [{"role": "system", "content": options.prompt}, {"role": "user", "content": json_text.encode(record)}]
+    call = partial(ChatRequest, request["object_key"], messages, options.temperature)
     attempt = 1
     while True:
         try:
             reply = model.complete(call(request.get("earlier_calls", 0) + attempt, request.get("context")))
-            return _judge(reply, attempt, options, request["source_names"])
+            return _judge(reply, attempt, options, record)
         except TransientModelError as error:
             if attempt == options.retry.max_attempts:
-                return _Settled("retries_exhausted", attempt, ascii(error))
+                return _Settled("retries_exhausted", attempt, ascii(error), error_kind=str(error))
+        except ModelError as error:
+            return _Settled("call_error", attempt, ascii(error), error_kind=str(error))
         except Exception as error:
             # The model is the caller's code: whatever it raises must cost this record only.
             return _Settled("call_error", attempt, ascii(error))
@@ -200,17 +254,19 @@ def _ask(model: ChatModel, options: RewriteOptions, request: dict) -> _Settled:
         attempt += 1
 
 
-def _judge(reply: str | None, attempts: int, options: RewriteOptions, source_names: list[str] | None) -> _Settled:
+def _judge(reply: str | None, attempts: int, options: RewriteOptions, source: Any) -> _Settled:
+    not_taken = partial(_Settled, attempts=attempts, reply=None if reply is None else reply.encode(errors="replace"))
     try:
         value = json_text.decode(reply and payload_of(reply, options.keep_inner_fences))
-        result = json_text.encode(value, REWRITE_INDENT)
-    except json_text.NOT_JSON as error:
-        return _Settled("invalid_reply", attempts, ascii(error))
+    except ValueError as error:
+        return not_taken("invalid_reply", error=f"the reply is not valid JSON: {error}")
+    result = json_text.encode(value, REWRITE_INDENT)
     if not value:
-        return _Settled("skipped", attempts, None, result)
-    if source_names is not None:
+        return not_taken("skipped", error="the reply is an empty value", result=result)
+    if options.keep_source_names:
         if not isinstance(value, dict):
-            return _Settled("rejected", attempts, "the reply is not an object", result)
-        if lost := [name for name in source_names if name not in value]:
-            return _Settled("rejected", attempts, f"the reply lacks {', '.join(lost)}", result)
+            return not_taken("rejected", error="the reply is not an object", result=result)
+        if isinstance(source, dict) and (lost := [name for name in source if name not in value]):
+            names = ", ".join(lost).encode(errors="replace").decode()
+            return not_taken("rejected", error=f"the reply lacks {names}", result=result)
     return _Settled("written", attempts, None, result)

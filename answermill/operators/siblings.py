@@ -69,12 +69,15 @@ def pending_sizes(objects: DataFrame) -> DataFrame:
     )
 
 
-def rewrite_health(files: DataFrame) -> DataFrame:
-    """Whether each stored rewrite can be trusted: "orphan", "damaged", "stale" or "current", in that order."""
+def rewrite_health(files: DataFrame, listing: DataFrame) -> DataFrame:
+    """Whether each stored rewrite can be trusted: "orphan", "damaged", "stale" or "current", in that order.
+
+    The rewrites are taken from `files`, with their text, and their sources from the detailed `listing`.
+    """
     rewrites = outputs(files).select(
         "output_key", "output_modified_at", is_valid_json(F.col("output_content")).alias("intact")
     )
-    return rewrites.join(sources(files.select("object_key", "modified_at")), "output_key", "left").selectExpr(
+    return rewrites.join(sources(listing.select("object_key", "modified_at")), "output_key", "left").selectExpr(
         "output_key AS object_key",
         "object_key AS source_key",
         """CASE WHEN object_key IS NULL THEN 'orphan'
@@ -113,7 +116,7 @@ def field_changes(files: DataFrame) -> DataFrame:
 def _changes(source_text: str | None, rewrite_text: str | None) -> list[tuple]:
     try:
         source, rewrite = json_text.decode(source_text), json_text.decode(rewrite_text)
-    except json_text.NOT_JSON:
+    except ValueError:
         return []
     if not (isinstance(source, dict) and isinstance(rewrite, dict)):
         return []
@@ -123,7 +126,7 @@ def _changes(source_text: str | None, rewrite_text: str | None) -> list[tuple]:
             return "added"
         if name not in rewrite:
             return "dropped"
-        return "kept" if source[name] == rewrite[name] else "changed"
+        return "kept" if json_text.equal(source[name], rewrite[name]) else "changed"
 
     def chars(value: object) -> int | None:
         return len(value) if isinstance(value, str) else None

@@ -8,15 +8,16 @@ import logging
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answermill.chat.model import ChatModel
-from answermill.functions.keys import is_source, sibling_key
+from answermill.functions.keys import is_output, is_source, sibling_key
 from answermill.layout import CLEANED_ZONE, INJECTED_MARKER, PREVIEW_MARKER, REWRITE_MARKER
 from answermill.operators.rewriting import RewriteOptions, rewrite_records
-from answermill.operators.siblings import pending
-from answermill.sources.store import UNREADABLE, ObjectStore
+from answermill.operators.siblings import pending, rewrite_health
+from answermill.sources.store import GONE, UNREADABLE, ObjectStore
+from answermill.sources.tables import Table
 from answermill.workspace import stage
 
 logger = logging.getLogger(__name__)
@@ -24,6 +25,11 @@ logger = logging.getLogger(__name__)
 # The number of keys in one reply to a list request.
 LISTING_PAGE_SIZE = 1000
 
+_LOG_ENTRY = (
+    "logged_at timestamp, object_key string, cause string, attempts int, error_kind string, reply string, message string"
+)
+_PREVIEW_ROW = "object_key string, target_key string, outcome string, original string, proposed string"
+
 
 @dataclass(frozen=True)
 class RewriteRun:
@@ -33,10 +39,33 @@ class RewriteRun:
     totals: dict[str, int]
 
 
+class FailureLog(Table):
+    """The key and cause of each document that a run left pending. Runs add to it as they go, and take nothing out."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, _LOG_ENTRY)
+
+    def record(self, outcomes: DataFrame) -> None:
+        left = outcomes.where("status <> 'written'")
+        self.append(left.selectExpr("*", "current_timestamp() AS logged_at", "outcome AS cause", "error AS message"))
+
+
+def _with_siblings(store: ObjectStore, prefix: str, details: bool = False) -> DataFrame:
+    """The listing of a prefix. One that holds ".json" has its siblings under another, which is listed too."""
+    return stage(store.list(sorted({prefix, prefix.replace(".json", REWRITE_MARKER)}), details))
+
+
 def find_pending(store: ObjectStore, prefix: str = CLEANED_ZONE) -> DataFrame:
     """The sources under the prefix that have no sibling now. No file is opened."""
-    # A prefix that holds ".json" has its siblings under another prefix.
-    return pending(stage(store.list(sorted({prefix, prefix.replace(".json", REWRITE_MARKER)}))))
+    return pending(_with_siblings(store, prefix))
+
+
+def find_outdated(store: ObjectStore, prefix: str = CLEANED_ZONE) -> DataFrame:
+    """The sources whose sibling is "damaged" or "stale", with that `reason`. Only the rewrites are opened."""
+    listing = _with_siblings(store, prefix, details=True)
+    rewrites = store.fetch(listing.where(is_output()), null_if=GONE)
+    health = rewrite_health(rewrites, listing).where("status IN ('damaged', 'stale')")
+    return stage(health.selectExpr("source_key AS object_key", "object_key AS output_key", "status AS reason"))
 
 
 def rewrite_keys(
@@ -46,26 +75,48 @@ def rewrite_keys(
     options: RewriteOptions,
     run_no: int = 1,
     receipts: str | None = None,
+    log: FailureLog | None = None,
 ) -> RewriteRun:
-    """Rewrite the given sources (`object_key`, `output_key`), which may come from an inventory or a stream.
-
-    Rejected replies are quarantined under their source's key.
-    """
-    outcomes = rewrite_records(store.fetch(work, null_if=UNREADABLE), model, options, store, run_no, receipts)
+    """Rewrite the given sources (`object_key`, `output_key`). Rejected replies are quarantined under their source's key."""
     totals = dict.fromkeys(("written", "skipped", "rejected", "failed"), 0)
-    totals.update(outcomes.groupBy("status").count().collect())
-    if totals["rejected"]:
-        rejected = outcomes.where("status = 'rejected'")
-        store.quarantine(rejected.selectExpr("object_key", "error AS reason", "result AS content"))
-    logger.info("rewrite run %d: %s", run_no, totals)
-    return RewriteRun(outcomes, totals)
+
+    def commit(outcomes: DataFrame) -> None:
+        counts = dict(outcomes.groupBy("status").count().collect())
+        totals.update({status: totals[status] + count for status, count in counts.items()})
+        if log and counts.keys() - {"written"}:
+            log.record(outcomes)
+        if "written" in counts:
+            store.note_written(outcomes.where("status = 'written'").selectExpr("output_key AS object_key"), "rewrite")
+        if "rejected" in counts:
+            rejected = outcomes.where("status = 'rejected'")
+            store.quarantine(rejected.selectExpr("object_key", "error AS reason", "result AS content"))
+        logger.info("rewrite run %d so far: %s", run_no, totals)
+
+    return RewriteRun(rewrite_records(work, model, options, store, run_no, receipts, commit), totals)
 
 
 def rewrite_pending(
-    store: ObjectStore, model: ChatModel, options: RewriteOptions, prefix: str = CLEANED_ZONE
+    store: ObjectStore,
+    model: ChatModel,
+    options: RewriteOptions,
+    prefix: str = CLEANED_ZONE,
+    log: FailureLog | None = None,
 ) -> RewriteRun:
     """Rewrite every source under the prefix that has no sibling. Skipped and failed ones stay pending."""
-    return rewrite_keys(store, find_pending(store, prefix), model, options)
+    return rewrite_keys(store, find_pending(store, prefix), model, options, log=log)
+
+
+def rewrite_outdated(
+    store: ObjectStore,
+    model: ChatModel,
+    options: RewriteOptions,
+    prefix: str = CLEANED_ZONE,
+    log: FailureLog | None = None,
+) -> RewriteRun:
+    """Rewrite again the sources of `find_outdated`. An old sibling gives way only to a usable result."""
+    work = find_outdated(store, prefix)
+    run = rewrite_keys(store, work, model, replace(options, results="replace"), log=log)
+    return replace(run, outcomes=run.outcomes.join(work.drop("output_key"), "object_key"))
 
 
 def with_stored_results(store: ObjectStore, outcomes: DataFrame) -> DataFrame:
@@ -76,7 +127,11 @@ def with_stored_results(store: ObjectStore, outcomes: DataFrame) -> DataFrame:
 
 
 def rewrite_while_progressing(
-    store: ObjectStore, model: ChatModel, options: RewriteOptions, prefix: str = CLEANED_ZONE
+    store: ObjectStore,
+    model: ChatModel,
+    options: RewriteOptions,
+    prefix: str = CLEANED_ZONE,
+    log: FailureLog | None = None,
 ) -> DataFrame:
     """Offer what is still pending again and again, until a run stores nothing.
 
@@ -86,7 +141,7 @@ def rewrite_while_progressing(
         raise ValueError("runs that stop early cannot tell whether the rewrite has settled")
     work, finished = find_pending(store, prefix).withColumn("earlier_calls", F.lit(0)), []
     for run_no in itertools.count(1):
-        run = rewrite_keys(store, work, model, options, run_no)
+        run = rewrite_keys(store, work, model, options, run_no, log=log)
         tally = run.outcomes.selectExpr("object_key", "status", f"{run_no} AS runs", "calls")
         if not run.totals["written"]:
             return reduce(DataFrame.unionByName, finished, tally)
@@ -111,13 +166,40 @@ def preview(
 
     Returns each document's `target_key`, its `status` ("ok", "failed" or "unreadable") and the `proposed` text.
     """
-    work = first_keys(store.list(prefix), page_size).where(is_source(marker=INJECTED_MARKER))
-    documents = store.fetch(work.withColumn("output_key", sibling_key(marker=PREVIEW_MARKER)), null_if=UNREADABLE)
-    outcomes = rewrite_records(documents, model, replace(options, retry=replace(options.retry, max_attempts=1)))
+    return _dry_run(store, first_keys(store.list(prefix), page_size), model, options).selectExpr(
+        "object_key", "target_key", "IF(outcome IN ('ok', 'unreadable'), outcome, 'failed') AS status", "proposed"
+    )
+
+
+def save_preview(
+    store: ObjectStore, model: ChatModel, options: RewriteOptions, report: str, prefix: str = CLEANED_ZONE
+) -> DataFrame:
+    """`preview` for all documents under the prefix, saved as work proceeds in the new Parquet table `report`.
+
+    Each has its `target_key`, its `outcome` ("ok" or the cause of failure), its `original` and the `proposed` text.
+    """
+    # Making the table first finds a bad or used location before any call is paid for.
+    store.spark.createDataFrame([], _PREVIEW_ROW).limit(0).write.parquet(report)
+
+    def save(outcomes: DataFrame) -> None:
+        rows = store.fetch(_proposals(outcomes), null_if=UNREADABLE)
+        rows.selectExpr("* EXCEPT (content)", "make_valid_utf8(content) AS original").write.parquet(report, "append")
+
+    _dry_run(store, store.list(prefix), model, options, on_commit=save)
+    return store.spark.read.schema(_PREVIEW_ROW).parquet(report)
+
+
+def _dry_run(store: ObjectStore, keys: DataFrame, model: ChatModel, options: RewriteOptions, **more: object) -> DataFrame:
+    work = keys.where(is_source(marker=INJECTED_MARKER)).withColumn("output_key", sibling_key(marker=PREVIEW_MARKER))
+    one_call = replace(options, retry=replace(options.retry, max_attempts=1), results="return")
+    return _proposals(rewrite_records(stage(work), model, one_call, store, **more))
+
+
+def _proposals(outcomes: DataFrame) -> DataFrame:
     answered = "outcome IN ('written', 'skipped')"
     return outcomes.selectExpr(
         "object_key",
         "output_key AS target_key",
-        f"CASE WHEN {answered} THEN 'ok' WHEN outcome = 'unreadable' THEN outcome ELSE 'failed' END AS status",
+        f"CASE WHEN {answered} THEN 'ok' WHEN outcome = 'retries_exhausted' THEN 'call_error' ELSE outcome END AS outcome",
         f"IF({answered}, result, NULL) AS proposed",
     )

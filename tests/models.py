@@ -1,4 +1,4 @@
-"""A chat model for tests. Its replies and errors are made up."""
+"""Stand-ins that run inside tasks. The models' replies and errors are made up."""
 
 import json
 import os
@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark import cloudpickle
 
 from answermill.chat.model import ChatModel, TransientModelError
+from answermill.sources.files import Files
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -50,3 +51,26 @@ class ScriptedModel(ChatModel):
         if not (self.folder / "crashed").exists():
             (self.folder / "crashed").touch()
             os._exit(1)
+
+
+class ShoutingModel(ChatModel):
+    """Returns a keyed document with its answer in capitals, and fails on one that has none."""
+
+    def complete(self, request):
+        record = json.loads(request.messages[-1]["content"])
+        return json.dumps(record | {"answer_body": record["answer_body"].upper()})
+
+
+class WatchedFiles(Files):
+    """Leaves a note in the store for each file that is read."""
+
+    NOTES = "opened/"
+
+    def get(self, key):
+        self.put(self.NOTES + key, b"")
+        return super().get(key)
+
+
+class UnlistableFiles(Files):
+    def children(self, prefix):
+        raise PermissionError("this store must not be listed")

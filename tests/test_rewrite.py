@@ -2,19 +2,24 @@
 
 import io
 import json
+import os
 import urllib.error
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from answermill.chat.hosted import KEY_VARIABLE, HostedModel
+from answermill.chat.hosted import KEY_VARIABLE, HostedModel, NoModelError
 from answermill.chat.model import WITHOUT_WAITS, ChatRequest, RetryPolicy, TransientModelError
 from answermill.operators.rewriting import RewriteOptions, rewrite_records
-from answermill.plans.rewrite import find_pending, preview, rewrite_pending
+from answermill.plans.chains import clean_and_rewrite
+from answermill.plans.rewrite import FailureLog, find_pending, preview, rewrite_outdated, rewrite_pending, save_preview
 from answermill.queries.rewriting import rewrite_with_live_model
-from tests.models import ScriptedModel, scripted
-from tests.support import assert_same_rows, put_files, stored_files
+from answermill.sources.store import ObjectStore
+from tests.models import ScriptedModel, ShoutingModel, WatchedFiles, scripted
+from tests.support import answer, assert_same_rows, page, put_files, question, stored_files
 
 OPTIONS = RewriteOptions("Improve it.", retry=WITHOUT_WAITS)
 GOOD = '{"b": "é", "a": [1]}'
@@ -74,6 +79,74 @@ def test_a_stopped_run_is_finished_by_the_next(store, tmp_path):
     assert set(calls_per_document(model).values()) == {1}
 
 
+def test_a_stopped_run_opens_only_the_files_that_it_handles(spark, store, tmp_path):
+    put_files(store, {f"cleaned/{n}.json": scripted(GOOD) for n in range(200)})
+    watched = ObjectStore(spark, store.root, layout=WatchedFiles)
+    run = rewrite_pending(watched, ScriptedModel(tmp_path), replace(OPTIONS, stop_after=8))
+    assert 8 <= len(stored_files(store, WatchedFiles.NOTES)) == run.totals["written"] <= 16
+
+
+def test_outcomes_are_logged_portion_by_portion_and_later_runs_add_to_the_log(spark, store, tmp_path, monkeypatch):
+    put_files(store, {f"cleaned/{n}.json": scripted("refuse") for n in range(30)})
+    model, log = ScriptedModel(tmp_path), FailureLog(spark, str(tmp_path / "log"))
+    options, record = replace(OPTIONS, max_in_flight=2, commit_every=5), log.record
+
+    def record_and_stop(outcomes):
+        record(outcomes)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(log, "record", record_and_stop)
+        rewrite_pending(store, model, options, log=log)
+    logged = log.read().count()
+    assert 0 < logged == len(model.calls()) < 30
+    assert rewrite_pending(store, model, options, log=log).totals["failed"] == 30
+    assert_same_rows(FailureLog(spark, log.path).read().select("cause"), [("call_error",)] * (logged + 30))
+
+
+def test_a_file_that_cannot_be_read_fails_alone_under_its_own_cause(store, tmp_path):
+    put_files(store, {"cleaned/a.json": scripted(GOOD)})
+    Path(store.root, "cleaned/b.json").symlink_to("nowhere")
+    outcomes = rewrite_pending(store, ScriptedModel(tmp_path), OPTIONS).outcomes
+    assert_same_rows(outcomes.select("outcome", "attempts"), [("written", 1), ("read_error", 0)])
+
+
+def test_outdated_rewrites_give_way_only_to_usable_results(store, tmp_path):
+    scripts = {"damaged": GOOD, "stale": GOOD, "refused": "refuse", "current": GOOD, "pending": GOOD}
+    put_files(store, {f"cleaned/{name}.json": scripted(step) for name, step in scripts.items()})
+    old = {"damaged": "", "stale": "[0]", "refused": "{", "current": "[0]"}
+    put_files(store, {f"cleaned/{name}_better_response.json": text for name, text in old.items()})
+    os.utime(Path(store.root, "cleaned/stale_better_response.json"), (0, 0))
+    before, model = stored_files(store), ScriptedModel(tmp_path)
+    assert [rewrite_outdated(store, model, OPTIONS).totals["written"] for _ in range(2)] == [2, 0]
+    assert calls_per_document(model) == {"damaged": 1, "stale": 1, "refused": 2}
+    new = {f"cleaned/{name}_better_response.json": json.dumps(json.loads(GOOD), indent=2) for name in ("damaged", "stale")}
+    assert stored_files(store) == before | new
+
+
+def test_cleaned_documents_go_straight_on_to_the_model(store):
+    answers = page(answer(1, 11, "yes"), answer(2, 21, None))
+    put_files(store, {"input/sql/questions.json": page(question(1), question(2)), "input/sql/answers.json": answers})
+    first, second = (clean_and_rewrite(store, "u", ShoutingModel(), OPTIONS, "sql").totals for _ in range(2))
+    assert (first["written"], first["failed"], second["written"], second["failed"]) == (1, 1, 0, 1)
+    assert json.loads(stored_files(store)["cleaned/u/sql/qa_pair_1_better_response.json"])["answer_body"] == "YES"
+
+
+def test_a_saved_preview_leaves_the_store_alone_and_replaces_no_report(store, tmp_path):
+    put_files(store, STORE)
+    model, report = ScriptedModel(tmp_path), str(tmp_path / "report")
+    rows = save_preview(store, model, OPTIONS, report).select("object_key", "original")
+    assert_same_rows(rows, [item for item in STORE.items() if item[0].startswith("cleaned/")])
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_preview(store, model, OPTIONS, report)
+    assert set(calls_per_document(model).values()) == {1} and stored_files(store) == STORE
+
+
+def test_a_live_rewrite_needs_a_hosted_model(spark, odd_snapshot):
+    with pytest.raises(NoModelError, match="spark.answermill.chat.url"):
+        rewrite_with_live_model(spark, odd_snapshot)
+
+
 @pytest.mark.parametrize("limit", [2, 7])
 def test_calls_in_flight_are_limited_across_tasks(store, tmp_path, limit):
     put_files(store, {f"cleaned/{n}.json": scripted(GOOD) for n in range(12 * limit)})

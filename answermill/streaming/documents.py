@@ -32,15 +32,14 @@ def keep_cleaned(store: ObjectStore, user: str, state: str, arrivals: DataFrame)
     in any order and any time apart. Each batch writes the documents of the questions that it touches.
     A page that lands again adds its posts but takes none back; `clean_changes` is the job for such stores.
     """
-    best = KeyedTable(
-        store.spark, f"{state}/best_posts", _BEST_POSTS, [*QUESTION_KEY, "kind"], ["answer_id", "title", "body", "link"]
-    )
+    key, version = [*QUESTION_KEY, "kind"], ["answer_id", "title", "body", "link"]
+    best = KeyedTable(store.spark, f"{state}/best_posts", _BEST_POSTS, key, version, sorted_by="question_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(store.spark):
             raw = RawInput.parse(store.fetch(batch, null_if=GONE))
             raw.quarantine(store)
-            posts = raw.posts.where("question_id IS NOT NULL")
+            posts = raw.verbatim_posts.where("question_id IS NOT NULL")
             best.upsert(posts, batch_id)
             write_cleaned(one_per_question(best.read(posts.select(*QUESTION_KEY))), store, user)
 

@@ -2,7 +2,8 @@
 
 Neither job uses a stream-to-stream join. With no bound on lateness it would hold every body in the state store and
 all answers of a much-answered question in one partition, and it cannot take back a row. The posts so far are kept in
-Parquet tables instead, and each batch joins only the rows that it brings or affects.
+Parquet tables instead, in the order of their ids. A batch reads only the stretches of ids that it touches, and joins
+only the rows that it brings or affects.
 """
 
 from collections.abc import Sequence
@@ -23,8 +24,9 @@ from answermill.workspace import scratch_scope, stage
 _IS_QUESTION = f"kind = '{QUESTIONS}'"
 _IS_ANSWER = f"kind = '{ANSWERS}'"
 
-_QUESTION_STATE = "question_id bigint, fetched_at timestamp, title string, body string, batch_id bigint"
-_ANSWER_STATE = "answer_id bigint, fetched_at timestamp, question_id bigint, body string, batch_id bigint"
+_QUESTION_STATE = "question_id bigint, fetched_at timestamp, title string, body string"
+_ANSWER_STATE = "answer_id bigint, fetched_at timestamp, question_id bigint, body string"
+_LINK_STATE = "question_id bigint, answer_id bigint"
 _PAIR_STATE = (
     "answer_id bigint, question_id bigint, title string, question_body string, answer_body string, "
     "is_paired boolean, batch_id bigint"
@@ -51,7 +53,8 @@ class PostLanding:
 
     def __init__(self, spark: SparkSession, state: str, tags: str | Sequence[str]):
         self.spark, self.state, self.tags = spark, state, tags
-        self._arrived = Table(spark, f"{state}/arrived", _post_schema("kind string, batch_id bigint"))
+        self._filed = Table(spark, f"{state}/filed", "question_id bigint, tag string, batch_id bigint", "question_id")
+        self._answers = Table(spark, f"{state}/answers", _post_schema("kind string, batch_id bigint"), "question_id")
         self._landed = f"{state}/landed"
 
     def writer(self, questions: DataFrame, answers: DataFrame) -> DataStreamWriter:
@@ -63,20 +66,19 @@ class PostLanding:
         return self.spark.read.schema(_post_schema("tag string, kind string, batch_id bigint")).parquet(self._landed)
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
-        self._arrived.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        arrived, is_new = self._arrived.read(), F.col("batch_id") == batch_id
-        questions, answers = file_under_tags(arrived.where(_IS_QUESTION), self.tags), arrived.where(_IS_ANSWER)
-
-        landing = (
-            questions.where(is_new)
-            .unionByName(answers_for_questions(answers.where(is_new), questions, "tag"))
-            .unionByName(answers_for_questions(answers.where(~is_new), _first_filed(questions).where(is_new), "tag"))
-        )
-        overwrite_partitions(landing.withColumn("batch_id", F.lit(batch_id)), self._landed, "tag", "kind", "batch_id")
-
-
-def _first_filed(questions: DataFrame) -> DataFrame:
-    return questions.groupBy("question_id", "tag").agg(F.expr("min(batch_id) AS batch_id"))
+        with scratch_scope(self.spark):
+            posts = stage(batch.withColumn("batch_id", F.lit(batch_id)))
+            questions, answers = file_under_tags(posts.where(_IS_QUESTION), self.tags), posts.where(_IS_ANSWER)
+            self._filed.append(questions, batch_id)
+            self._answers.append(answers, batch_id)
+
+            filed = self._filed.read(near=posts).groupBy("question_id", "tag").agg(F.min("batch_id").alias("since"))
+            held_back = self._answers.read(near=questions).where(F.col("batch_id") < batch_id)
+            landing = questions.unionByName(answers_for_questions(answers, filed, "tag")).unionByName(
+                answers_for_questions(held_back, filed.where(F.col("since") == batch_id), "tag"), allowMissingColumns=True
+            )
+            landing = landing.withColumn("batch_id", F.lit(batch_id))
+            overwrite_partitions(landing, self._landed, "tag", "kind", "batch_id")
 
 
 class CurrentPairs:
@@ -84,9 +86,14 @@ class CurrentPairs:
 
     def __init__(self, spark: SparkSession, state: str):
         self.spark, self.state = spark, state
-        self._questions = KeyedTable(spark, f"{state}/questions", _QUESTION_STATE, ["question_id"], ["fetched_at"])
-        self._answers = KeyedTable(spark, f"{state}/answers", _ANSWER_STATE, ["answer_id"], ["fetched_at"])
-        self._pairs = KeyedTable(spark, f"{state}/pairs", _PAIR_STATE, ["answer_id"], ["batch_id"])
+
+        def latest(name: str, schema: str, post_id: str, version: str) -> KeyedTable:
+            return KeyedTable(spark, f"{state}/{name}", schema, [post_id], [version], sorted_by=post_id)
+
+        self._questions = latest("questions", _QUESTION_STATE, "question_id", "fetched_at")
+        self._answers = latest("answers", _ANSWER_STATE, "answer_id", "fetched_at")
+        self._pairs = latest("pairs", _PAIR_STATE, "answer_id", "batch_id")
+        self._links = Table(spark, f"{state}/links", _LINK_STATE, sorted_by="question_id")
 
     def writer(self, questions: DataFrame, answers: DataFrame) -> DataStreamWriter:
         needed = ("kind", "question_id", "answer_id", "fetched_at", "title", "body")
@@ -96,11 +103,16 @@ class CurrentPairs:
         return self._pairs.read().where("is_paired").drop("is_paired", "batch_id")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        posts = batch.withColumn("batch_id", F.lit(batch_id))
-        self._questions.upsert(posts.where(_IS_QUESTION), batch_id)
-        self._answers.upsert(posts.where(_IS_ANSWER), batch_id)
         with scratch_scope(self.spark):
-            answers = self._answers.read(self._affected_answers(batch_id))
+            posts = stage(batch)
+            asked, answered = posts.where(_IS_QUESTION), posts.where(_IS_ANSWER)
+            self._questions.upsert(asked, batch_id)
+            self._answers.upsert(answered, batch_id)
+            self._links.append(answered, batch_id)
+
+            # Affected are the batch's answers, and all that ever belonged to one of its questions.
+            affected = answers_for_questions(self._links.read(near=asked), asked).select("answer_id")
+            answers = self._answers.read(stage(affected.union(answered.select("answer_id"))))
             answers = stage(answers.selectExpr("answer_id", "question_id", "body AS answer_body"))
             questions = self._questions.read(answers.select("question_id")).selectExpr(
                 "question_id", "title", "body AS question_body", "true AS is_paired"
@@ -108,10 +120,3 @@ class CurrentPairs:
             # An answer without a known question gets a row too, which takes the place of its former pair.
             pairs = join_skewed(answers, questions, ["question_id"], ["answer_id"], "left")
             self._pairs.append(pairs.withColumn("batch_id", F.lit(batch_id)), batch_id)
-
-    def _affected_answers(self, batch_id: int) -> DataFrame:
-        """The ids of the batch's answers, and of all that ever belonged to one of its questions."""
-        is_new = F.col("batch_id") == batch_id
-        answers = self._answers.read_unmerged().select("answer_id", "question_id", "batch_id")
-        of_new_questions = answers_for_questions(answers.where(~is_new), self._questions.read_unmerged().where(is_new))
-        return answers.where(is_new).unionByName(of_new_questions).select("answer_id")

@@ -2,24 +2,27 @@
 
 The model is a word-frequency mixture, which can be fitted to any amount of text by counting. It gives each word of an
 answer a probability from the question's own words and from what it has read. The base model has read only other tags'
-documents. It is then also given the tag's cleaned documents, or the same documents with their rewrites in place.
-Each of the three is scored by its perplexity on real answers to questions that are in no document: lower is better.
+documents. Each model is scored on real answers to questions that are in no document, and two are compared question by
+question, in bits saved per word:
+
+- cleaning: the model that also read the tag's cleaned documents, against the base model;
+- rewriting: the model that also read the tag's rewrites, against the one that read just their originals.
+
+Each gain comes with its standard error over the questions. One within two of those from zero is noise.
 
 This shows whether a corpus carries a tag's vocabulary, and whether rewriting dilutes it. It says nothing about
 whether a large model's answers are right, and is meant as the cheap test to run before paying for that one.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answermill.functions.keys import is_output, is_source, tag_of
-from answermill.functions.strict_json import member_names, read_members
+from answermill.functions.strict_json import typed_members
 from answermill.functions.text import words
 from answermill.operators.fetches import accepted_then_votes, best_answer_pairs
 from answermill.operators.grouping import join_skewed
-from answermill.operators.siblings import current_corpus
+from answermill.operators.siblings import outputs, sources
 from answermill.workspace import stage
 
 # The mixture: the weight of the question's own words, and that of the tag's corpus within all that was read.
@@ -28,57 +31,61 @@ _TAG_WEIGHT = 0.5
 
 _TEXT_MEMBERS = ("title", "question_body", "question", "answer_body", "answer")
 
+# The corpora that a model may read beside the other tags' documents.
+_CORPORA = ("cleaned", "originals", "rewrites")
 
-def corpus_effect(
-    files: DataFrame, questions: DataFrame, answers: DataFrame, tags: str | Sequence[str] = "all"
-) -> DataFrame:
-    """Per tag: the perplexity of the base, cleaned and rewritten models, and the gain of each step in bits per word."""
-    documents = stage(
-        files.where(is_source() | is_output()).select(
-            "object_key",
-            "modified_at",
-            F.array_size(member_names(F.col("content"))).alias("member_count"),
-            read_members("content", "question_id bigint")["question_id"].alias("question_id"),
-            "content",
-        )
-    )
-    unseen = best_answer_pairs(questions, answers, tags, accepted_then_votes()).join(
-        documents.select("question_id").distinct(), "question_id", "left_anti"
-    )
+
+def corpus_effect(files: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """For every tag that has a document: the sizes, the base model's perplexity, and both gains with their errors.
+
+    A gain is null for a tag without questions to score, or without rewrites that are JSON objects and up to date.
+    """
+    documents = _documents(files)
+    known = documents.select("question_id").distinct()
+    unseen = best_answer_pairs(questions, answers, None, accepted_then_votes()).join(known, "question_id", "left_anti")
     scored = _with_word_shares(_answer_words(unseen), _word_counts(documents))
 
-    def bits(corpus_share: str) -> str:
-        read = f"(1 - {_TAG_WEIGHT}) * general_share + {_TAG_WEIGHT} * nvl({corpus_share}, general_share)"
-        probability = f"{_QUESTION_WEIGHT} * nvl(question_share, general_share) + (1 - {_QUESTION_WEIGHT}) * ({read})"
-        return f"-sum(uses * log2({probability})) / sum(uses)"
-
-    per_tag = scored.groupBy("tag").agg(
-        F.expr("count(DISTINCT question_id) AS questions"),
-        F.expr("sum(uses) AS answer_words"),
-        F.expr(f"{bits('general_share')} AS base"),
-        F.expr(f"{bits('cleaned_share')} AS cleaned"),
-        F.expr(f"{bits('rewritten_share')} AS rewritten"),
+    def bits(corpus: str) -> Column:
+        read = f"(1 - {_TAG_WEIGHT}) * general + {_TAG_WEIGHT} * nvl({corpus}, general)"
+        probability = f"{_QUESTION_WEIGHT} * nvl(question_share, general) + (1 - {_QUESTION_WEIGHT}) * ({read})"
+        return F.expr(f"-sum(uses * log2({probability})) / sum(uses)")
+
+    per_question = scored.groupBy("tag", "question_id").agg(
+        bits("general").alias("base"),
+        (bits("general") - bits("cleaned")).alias("cleaning"),
+        F.when(F.count("originals") > 0, bits("originals") - bits("rewrites")).alias("rewriting"),
     )
-    return per_tag.selectExpr(
-        *("tag", "questions", "answer_words"),
-        *(f"pow(2, {model}) AS {model}_perplexity" for model in ("base", "cleaned", "rewritten")),
-        "base - cleaned AS cleaning_gain_bits",
-        "cleaned - rewritten AS rewriting_gain_bits",
+    per_tag = per_question.groupBy("tag").agg(
+        F.expr("count(*) AS questions"),
+        F.expr("pow(2, avg(base)) AS base_perplexity"),
+        F.expr("avg(cleaning) AS cleaning_gain_bits"),
+        F.expr("stddev(cleaning) / sqrt(count(*)) AS cleaning_gain_error"),
+        F.expr("avg(rewriting) AS rewriting_gain_bits"),
+        F.expr("stddev(rewriting) / sqrt(count(*)) AS rewriting_gain_error"),
     )
+    sizes = documents.groupBy("tag").agg(F.expr("count(*) AS documents"), F.expr("count(rewrite) AS rewrites"))
+    return sizes.where("tag IS NOT NULL").join(per_tag, "tag", "left").fillna(0, ["questions"])
+
+
+def _documents(files: DataFrame) -> DataFrame:
+    """Each source that is a JSON object: its `tag`, `question_id`, `text`, and that of its `rewrite` if it has one."""
+    members = typed_members(F.col("content"), {"question_id": "bigint"} | dict.fromkeys(_TEXT_MEMBERS, "string"))
+    parsed = stage(files.where(is_source() | is_output()).select("object_key", "modified_at", members.alias("members")))
+    texts = parsed.where("members IS NOT NULL").select("object_key", "modified_at", "members.*")
+    texts = texts.withColumn("text", F.concat_ws(" ", *_TEXT_MEMBERS))
+    rewrite = F.expr("IF(output_modified_at >= modified_at, output_text, NULL) AS rewrite")
+    return stage(sources(texts).join(outputs(texts), "output_key", "left").select(tag_of(), "question_id", "text", rewrite))
 
 
 def _word_counts(documents: DataFrame) -> DataFrame:
-    """Per tag and word, its uses in the `cleaned` and in the `rewritten` corpus."""
-    originals = documents.where(is_source() & F.isnotnull("member_count"))
-    cleaned = originals.selectExpr("object_key", "content", "true AS is_cleaned")
-    rewritten = current_corpus(documents).selectExpr("object_key", "content", "false AS is_cleaned")
-    texts = cleaned.unionByName(rewritten).select(
-        tag_of(), "is_cleaned", F.json_tuple("content", *_TEXT_MEMBERS).alias(*_TEXT_MEMBERS)
-    )
-    uses = texts.select("tag", "is_cleaned", F.explode(words(*_TEXT_MEMBERS)).alias("word"))
+    """Per tag and word, its uses in each corpus."""
+    texts = documents.selectExpr("tag", "rewrite IS NOT NULL AS paired", "posexplode(array(text, rewrite)) AS (side, text)")
+    uses = texts.select("tag", "paired", "side", F.explode(words("text")).alias("word"))
     return stage(
         uses.groupBy("tag", "word").agg(
-            F.expr("count_if(is_cleaned) AS cleaned"), F.expr("count_if(NOT is_cleaned) AS rewritten")
+            F.expr("count_if(side = 0) AS cleaned"),
+            F.expr("count_if(side = 0 AND paired) AS originals"),
+            F.expr("count_if(side = 1) AS rewrites"),
         )
     )
 
@@ -97,9 +104,9 @@ def _answer_words(pairs: DataFrame) -> DataFrame:
 
 
 def _with_word_shares(answer_words: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add each word's share of the other tags' documents, smoothed by one use, and of the tag's two corpora."""
+    """Add each word's share of the other tags' documents, smoothed by one use, and of each of the tag's corpora."""
     per_word = counts.groupBy("word").agg(F.expr("sum(cleaned) AS everywhere"))
-    per_tag = counts.groupBy("tag").sum("cleaned", "rewritten").toDF("tag", "cleaned_total", "rewritten_total")
+    per_tag = counts.groupBy("tag").agg(*(F.sum(corpus).alias(f"{corpus}_total") for corpus in _CORPORA))
     smoothed_total = per_word.selectExpr("nvl(sum(everywhere + 1), 0) + 1").scalar()
 
     needed = answer_words.select("tag", "word").distinct()
@@ -110,9 +117,8 @@ def _with_word_shares(answer_words: DataFrame, counts: DataFrame) -> DataFrame:
         .withColumn("smoothed_total", smoothed_total)
         .selectExpr(
             *("tag", "word"),
-            "(everywhere - cleaned + 1) / (smoothed_total - cleaned_total) AS general_share",
-            "try_divide(cleaned, cleaned_total) AS cleaned_share",
-            "try_divide(rewritten, rewritten_total) AS rewritten_share",
+            "(everywhere - cleaned + 1) / (smoothed_total - cleaned_total) AS general",
+            *(f"try_divide({corpus}, {corpus}_total) AS {corpus}" for corpus in _CORPORA),
         )
     )
     return join_skewed(answer_words, shares, ["tag", "word"], spread_by=["question_id"])

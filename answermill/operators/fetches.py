@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from answermill.functions.sketches import estimated_distinct
-from answermill.layout import ANSWERS, QUESTIONS, resolve_tags
+from answermill.layout import ANSWERS, QUESTIONS, Tags, resolve_tags
 from answermill.operators.grouping import Order, join_skewed, keep_greatest
+from answermill.workspace import stage
 
 
 def latest_fetch(posts: DataFrame, post_id: str) -> DataFrame:
@@ -22,9 +23,9 @@ def filter_by_tags(questions: DataFrame, tags: str | Sequence[str], match_all: b
     return questions.where(held >= (max(len(wanted), 1) if match_all else 1))
 
 
-def file_under_tags(questions: DataFrame, tags: str | Sequence[str]) -> DataFrame:
-    """Each row once for every wanted `tag` that it holds."""
-    wanted = F.lit(resolve_tags(tags)).cast("array<string>")
+def file_under_tags(questions: DataFrame, tags: Tags) -> DataFrame:
+    """Each row once for every wanted `tag` that it holds; None wants all."""
+    wanted = F.array_compact("tags") if tags is None else F.lit(resolve_tags(tags)).cast("array<string>")
     return questions.withColumn("tag", F.explode(F.array_intersect("tags", wanted)))
 
 
@@ -43,7 +44,7 @@ def select_for_requests(requests: DataFrame, questions: DataFrame, answers: Data
     held = questions.selectExpr("question_id", "fetched_at", "explode(tags) AS tag").distinct()
     matches = join_skewed(held, wanted, ["tag"], spread_by=["question_id"])
     per_fetch = matches.groupBy("request_id", "needed", "question_id", "fetched_at").count()
-    selected = per_fetch.where("count >= needed").select("request_id", "question_id").distinct()
+    selected = stage(per_fetch.where("count >= needed").select("request_id", "question_id").distinct())
 
     their_answers = answers_for_questions(answers.select("answer_id", "question_id"), selected, "request_id")
     return selected.selectExpr("request_id", f"'{QUESTIONS}' AS kind", "question_id AS post_id").unionByName(
@@ -70,9 +71,7 @@ def accepted_then_votes() -> Order:
     return [F.expr("is_accepted <=> true"), "score"]
 
 
-def best_answer_pairs(
-    questions: DataFrame, answers: DataFrame, tags: str | Sequence[str], answer_order: Order
-) -> DataFrame:
+def best_answer_pairs(questions: DataFrame, answers: DataFrame, tags: Tags, answer_order: Order) -> DataFrame:
     """One pair per tag and answered question from the posts' latest fetches.
 
     The answer is the greatest in `answer_order`, and then the newest. Each side is down to one row per question
@@ -82,7 +81,8 @@ def best_answer_pairs(
     rank = F.struct(*answer_order, "answer_id").alias("rank")
     ranked = current.select("question_id", "answer_id", F.col("body").alias("answer_body"), rank)
     asked = latest_fetch(questions.select("question_id", "fetched_at", "tags", "title", "link", "body"), "question_id")
-    pairs = filter_by_tags(asked, tags).join(keep_greatest(ranked, ["question_id"], ["rank"]), "question_id")
+    asked = asked if tags is None else filter_by_tags(asked, tags)
+    pairs = asked.join(keep_greatest(ranked, ["question_id"], ["rank"]), "question_id")
     return file_under_tags(pairs, tags).selectExpr(
         "tag", "question_id", "title", "link", "body AS question_body", "answer_id", "answer_body"
     )

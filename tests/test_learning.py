@@ -77,22 +77,26 @@ def test_corpus_effect_on_a_case_worked_by_hand(spark, tmp_path):
     documents = {
         "cleaned/u/sql/a.json": {"question_id": 2, "answer_body": "<p>join join</p>"},
         "cleaned/u/sql/a_better_response.json": {"answer_body": "join weather"},
-        "cleaned/u/dbt/b.json": {"answer": "model"},
+        "cleaned/u/sql/never_rewritten.json": {"title": "view view"},
+        "cleaned/u/c#/b.json": {"answer": "model"},
     }
+    bodies = {1: "Join.", 2: "Known already.", 3: "Weather."}
     tables = {
         "stored_objects": [
             {"object_key": key, "modified_at": now, "content": json.dumps(record)} for key, record in documents.items()
         ],
-        "question_posts": [{"question_id": n, "fetched_at": now, "tags": ["sql"], "title": "How?"} for n in (1, 2)],
-        "answer_posts": [{"question_id": n, "answer_id": n, "fetched_at": now, "body": "Join."} for n in (1, 2)],
+        "question_posts": [{"question_id": n, "fetched_at": now, "tags": ["sql"], "title": "How?"} for n in bodies],
+        "answer_posts": [{"question_id": n, "answer_id": n, "fetched_at": now, "body": bodies[n]} for n in bodies],
     }
-    (row,) = learned.measure_corpus_effect_on_model(spark, write_tables(tmp_path, tables)).collect()
-
-    # The other tags have one word; each of the three known words and the unknown one count once more.
-    general = 1 / 5
-    base, cleaned, rewritten = (1 / (0.9 * (general + share) / 2) for share in (general, 1, 1 / 2))
-    assert row[:3] == ("sql", 1, 1)
-    assert row[3:] == pytest.approx(
-        (base, cleaned, rewritten, math.log2(base / cleaned), math.log2(cleaned / rewritten))
-    )
-    assert row.cleaning_gain_bits > 0 > row.rewriting_gain_bits
+    unasked, row = sorted(learned.measure_corpus_effect_on_model(spark, write_tables(tmp_path, tables)).collect())
+
+    def bits(share):
+        # The other tag has one word; each of the four known words and the unknown one count once more.
+        return -math.log2(0.9 * (1 / 6 + share) / 2)
+
+    cleaning = [bits(1 / 6) - bits(1 / 2), bits(1 / 6) - bits(0)]
+    rewriting = [bits(1) - bits(1 / 2), bits(0) - bits(1 / 2)]
+    gains = [figure for one, other in (cleaning, rewriting) for figure in ((one + other) / 2, abs(one - other) / 2)]
+    assert tuple(unasked) == ("c#", 1, 0, 0, *[None] * 5)
+    assert row[:4] == ("sql", 2, 1, 2)
+    assert row[4:] == pytest.approx((2 ** bits(1 / 6), *gains))

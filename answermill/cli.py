@@ -8,27 +8,28 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from answermill.chat.hosted import MODEL_SETTING, URL_SETTING, HostedModel
+from answermill.chat.hosted import HostedModel, NoModelError
 from answermill.chat.model import WITHOUT_WAITS, ChatModel, RetryPolicy
 from answermill.chat.recorded import RecordedModel
 from answermill.layout import CLEANED_ZONE, DEFAULT_TAG, RAW_ZONE, SHAPES
 from answermill.operators.paging import PAGE_SIZE
 from answermill.operators.rewriting import RewriteOptions
-from answermill.plans import chains, check, clean, export, incremental, ingest, publish, rewrite
+from answermill.plans import backfill, chains, check, clean, export, incremental, ingest, publish, rewrite
 from answermill.session import open_session
-from answermill.sources.pages import BrokenPagesError, RawInput
+from answermill.sources.inventory import InventoriedStore
+from answermill.sources.pages import BrokenPagesError, RawInput, read_raw
 from answermill.sources.store import ObjectStore, prefix_table
 from answermill.streaming.documents import DocumentAudit, DocumentRewriter, keep_cleaned
 from answermill.streaming.feeds import catch_up, new_files
+from answermill.workspace import stage
 
 logger = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
-_SHOWN_ROWS = 100
-
 _OPTIONS = {
     "--root": {"required": True, "help": "folder or bucket URI of the store"},
+    "--inventory": {"help": "folder of a table of the store's keys, to use and update in place of listing"},
     "--user": {"required": True, "help": "whose folders to write to"},
     "--tag": {"nargs": "+", "default": [DEFAULT_TAG], "help": 'tags to work on; "all" stands for the usual seven'},
     "--every-tag": {"action": "store_const", "const": None, "dest": "tag", "help": "take every tag in the store"},
@@ -40,7 +41,9 @@ _OPTIONS = {
     "--retry-seconds": {"type": float, "default": clean.RETRY_SECONDS, "help": "wait before a failed tag is retried"},
     "--state": {"required": True, "help": "folder in which the job keeps its state between runs"},
     "--naming": {"choices": export.NAMINGS, "default": "unique", "help": "how files are named"},
-    "--out": {"help": "where to write the result"},
+    "--out": {"help": "folder of a new Parquet table for the result, which is otherwise printed"},
+    "--target": {"help": "folder or bucket URI to write the documents to, if not the same store"},
+    "--log": {"help": "folder of a lasting table with the key and cause of each document that stays pending"},
     "--table": {"required": True, "help": "folder of the table"},
     "--prefix": {"default": CLEANED_ZONE, "help": "start of the keys to work on"},
     "--destination": {"nargs": "+", "required": True, "help": "prefixes to check, such as cleaned/USER/TAG/"},
@@ -68,8 +71,33 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame, out: str | None = None) -> None:
+    """Save all rows in `out`, or else print them all, one JSON object to a line."""
+    if out:
+        rows.write.parquet(out)
+        return
+    for (line,) in rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").toLocalIterator():
+        print(line)
+
+
+def _store(spark: SparkSession, args: Arguments) -> ObjectStore:
+    store = ObjectStore(spark, args.root)
+    return InventoriedStore(store, args.inventory) if args.inventory else store
+
+
+def _target(spark: SparkSession, args: Arguments) -> ObjectStore:
+    return ObjectStore(spark, args.target) if args.target else _store(spark, args)
+
+
+def _failure_log(spark: SparkSession, args: Arguments) -> rewrite.FailureLog | None:
+    return rewrite.FailureLog(spark, args.log) if args.log else None
+
+
+def _report(run: rewrite.RewriteRun, args: Arguments) -> None:
+    """Print the totals, and each document that stays pending unless a log has it."""
+    if not args.log:
+        _show(run.outcomes.where("status <> 'written'").select("object_key", "outcome", "attempts", "error"))
+    print(run.totals)
 
 
 def _posts(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
@@ -77,9 +105,10 @@ def _posts(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
 
 
 def _rewrite_setup(spark: SparkSession, args: Arguments) -> tuple[ObjectStore, ChatModel, RewriteOptions]:
-    model = RecordedModel(spark.read.parquet(args.recorded)) if args.recorded else HostedModel.from_settings(spark)
-    if model is None:
-        raise SystemExit(f"set {URL_SETTING} and {MODEL_SETTING}, or pass --recorded")
+    try:
+        model = RecordedModel(spark.read.parquet(args.recorded)) if args.recorded else HostedModel.from_settings(spark)
+    except NoModelError as error:
+        raise SystemExit(f"{error}, or pass --recorded") from None
     options = RewriteOptions(
         args.prompt,
         max_in_flight=args.max_in_flight,
@@ -87,120 +116,150 @@ def _rewrite_setup(spark: SparkSession, args: Arguments) -> tuple[ObjectStore, C
         keep_inner_fences=args.validated,
         keep_source_names=args.validated,
     )
-    return ObjectStore(spark, args.root), model, options
+    return _store(spark, args), model, options
 
 
-def _verdict(report: DataFrame, failure: str) -> bool:
-    _show(report)
+def _verdict(report: DataFrame, failure: str, out: str | None = None) -> bool:
+    """Every failure is printed, also where the whole report is saved."""
+    report = stage(report, out)
+    _show(report.where(failure) if out else report)
     return report.where(failure).isEmpty()
 
 
 @_command("ingest", "--root", "--user", "--tag", "--questions", "--answers", "--page-size")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """land fetched posts as raw pages under input/USER/TAG"""
-    pages = ingest.ingest(*_posts(spark, args), ObjectStore(spark, args.root), args.user, args.tag, args.page_size)
+    pages = ingest.ingest(*_posts(spark, args), _store(spark, args), args.user, args.tag, args.page_size)
     print(f"{pages} pages written")
 
 
 @_command("validate", "--root", "--strict")
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """give every raw file a verdict and quarantine the broken pages"""
-    store = ObjectStore(spark, args.root)
+    store = _store(spark, args)
     raw = RawInput.parse(store.read(RAW_ZONE))
     _show(raw.pages.groupBy("verdict").count())
     raw.quarantine(store, args.strict)
 
 
-@_command("clean", "--root", "--user", *_TAG_OPTIONS, "--shape", "--strict")
+@_command("clean", "--root", "--user", *_TAG_OPTIONS, "--shape", "--strict", "--target")
 def _clean(spark: SparkSession, args: Arguments) -> None:
     """write one document per answered question from the pages under input/TAG"""
-    print(clean.clean(ObjectStore(spark, args.root), args.user, args.tag, args.shape, strict=args.strict))
+    store, target = _store(spark, args), _target(spark, args)
+    print(clean.clean(store, args.user, args.tag, args.shape, strict=args.strict, target=target))
 
 
 @_command("clean-landed", "--root", "--user", *_TAG_OPTIONS, "--shape")
 def _clean_landed(spark: SparkSession, args: Arguments) -> None:
     """the same from the pages that ingest landed"""
-    print(clean.clean_landed(ObjectStore(spark, args.root), args.user, args.tag, args.shape))
+    print(clean.clean_landed(_store(spark, args), args.user, args.tag, args.shape))
 
 
 @_command("clean-each", "--root", "--user", "--tag", "--retry-seconds")
 def _clean_each(spark: SparkSession, args: Arguments) -> bool:
     """clean strictly, with each tag succeeding or failing alone"""
-    report = clean.clean_each_tag(ObjectStore(spark, args.root), args.user, args.tag, retry_seconds=args.retry_seconds)
+    report = clean.clean_each_tag(_store(spark, args), args.user, args.tag, retry_seconds=args.retry_seconds)
     return _verdict(report, "status = 'failed'")
 
 
 @_command("clean-changes", "--root", "--user", *_TAG_OPTIONS, "--state")
 def _clean_changes(spark: SparkSession, args: Arguments) -> None:
     """open only new pages and write only the documents that change"""
-    changes = incremental.clean_changes(ObjectStore(spark, args.root), args.user, args.state, args.tag)
+    changes = incremental.clean_changes(_store(spark, args), args.user, args.state, args.tag)
     _show(changes.groupBy("effect").count())
 
 
-@_command("export", "--root", *_TAG_OPTIONS, "--naming", "--out")
+@_command("export", "--root", *_TAG_OPTIONS, "--naming", "--target")
 def _export(spark: SparkSession, args: Arguments) -> None:
     """write every pair as an anonymous file under output/TAG_dataset"""
-    source, target = ObjectStore(spark, args.root), ObjectStore(spark, args.out or args.root)
-    print(export.export_pairs(source, target, args.tag, args.naming))
+    print(export.export_pairs(_store(spark, args), _target(spark, args), args.tag, args.naming))
 
 
-@_command("check", "--root", "--destination")
+@_command("backfill", "--root", "--prefix", "--target")
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """copy the documents to another store with the six required keys, filling gaps from the raw pages"""
+    store = _store(spark, args)
+    print(f"{backfill.backfill(store, _target(spark, args), read_raw(store).verbatim_posts, args.prefix)} documents")
+
+
+@_command("take-stock", "--root")
+def _take_stock(spark: SparkSession, args: Arguments) -> None:
+    """list the store once, and start its inventory afresh"""
+    if not args.inventory:
+        raise SystemExit("pass --inventory")
+    _store(spark, args).take_stock()
+
+
+@_command("check", "--root", "--destination", "--out")
 def _check(spark: SparkSession, args: Arguments) -> bool:
     """run the acceptance check on destinations"""
     destinations = prefix_table(spark, args.destination)
-    return _verdict(check.check_destinations(ObjectStore(spark, args.root), destinations), "NOT passed")
+    return _verdict(check.check_destinations(_store(spark, args), destinations), "NOT passed", args.out)
 
 
 @_command("build", "--root", "--user", "--tag", "--questions", "--answers")
 def _build(spark: SparkSession, args: Arguments) -> bool:
     """ingest, clean and check in one go"""
-    verdicts = chains.build_checked_corpus(*_posts(spark, args), ObjectStore(spark, args.root), args.user, args.tag)
+    verdicts = chains.build_checked_corpus(*_posts(spark, args), _store(spark, args), args.user, args.tag)
     return _verdict(verdicts, "NOT passed")
 
 
-@_command("preview", *_MODEL_OPTIONS)
+@_command("preview", *_MODEL_OPTIONS, "--out")
 def _preview(spark: SparkSession, args: Arguments) -> None:
-    """try a prompt on the first listing page, writing nothing"""
-    _show(rewrite.preview(*_rewrite_setup(spark, args), args.prefix))
+    """try a prompt on the first listing page, leaving the store untouched"""
+    _show(rewrite.preview(*_rewrite_setup(spark, args), args.prefix), args.out)
+
+
+@_command("preview-all", *_MODEL_OPTIONS, "--table")
+def _preview_all(spark: SparkSession, args: Arguments) -> None:
+    """try a prompt on every document, and save each original with its proposed rewrite"""
+    _show(rewrite.save_preview(*_rewrite_setup(spark, args), args.table, args.prefix).groupBy("outcome").count())
 
 
-@_command("rewrite", *_MODEL_OPTIONS)
+@_command("rewrite", *_MODEL_OPTIONS, "--log")
 def _rewrite(spark: SparkSession, args: Arguments) -> None:
     """rewrite the documents that have no rewrite yet"""
-    print(rewrite.rewrite_pending(*_rewrite_setup(spark, args), args.prefix).totals)
+    _report(rewrite.rewrite_pending(*_rewrite_setup(spark, args), args.prefix, _failure_log(spark, args)), args)
 
 
-@_command("settle", *_MODEL_OPTIONS)
+@_command("rewrite-outdated", *_MODEL_OPTIONS, "--log")
+def _rewrite_outdated(spark: SparkSession, args: Arguments) -> None:
+    """rewrite again the documents whose rewrite is damaged or older than they are"""
+    _report(rewrite.rewrite_outdated(*_rewrite_setup(spark, args), args.prefix, _failure_log(spark, args)), args)
+
+
+@_command("settle", *_MODEL_OPTIONS, "--log")
 def _settle(spark: SparkSession, args: Arguments) -> None:
     """rewrite again and again until a run stores nothing"""
-    _show(rewrite.rewrite_while_progressing(*_rewrite_setup(spark, args), args.prefix).groupBy("status").count())
+    history = rewrite.rewrite_while_progressing(*_rewrite_setup(spark, args), args.prefix, _failure_log(spark, args))
+    _show(history.groupBy("status").count())
 
 
 @_command("compact", "--root", "--prefix", "--table")
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """gather the document files into a table partitioned by tag"""
-    store = ObjectStore(spark, args.root)
+    store = _store(spark, args)
     print(f"{publish.compact(store, store.list(args.prefix), args.table).read().count()} documents")
 
 
 @_command("publish", "--root", "--prefix", "--table")
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """replace the corpus table with each document's current text"""
-    store = ObjectStore(spark, args.root)
+    store = _store(spark, args)
     print(f"{publish.publish(store, store.list(args.prefix, details=True), args.table).read().count()} documents")
 
 
 @_command("stream-clean", "--root", "--user", "--state")
 def _stream_clean(spark: SparkSession, args: Arguments) -> None:
     """clean the pages that have arrived since the last start"""
-    store = ObjectStore(spark, args.root)
+    store = _store(spark, args)
     catch_up(spark, keep_cleaned(store, args.user, args.state, new_files(store, RAW_ZONE, args.state)))
 
 
 @_command("stream-audit", "--root", "--prefix", "--state")
 def _stream_audit(spark: SparkSession, args: Arguments) -> None:
     """check the documents that have arrived since the last start"""
-    audit = DocumentAudit(ObjectStore(spark, args.root), args.state)
+    audit = DocumentAudit(_store(spark, args), args.state)
     catch_up(spark, audit.writer(new_files(audit.store, args.prefix, args.state)))
     _show(audit.totals())
 
@@ -218,10 +277,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     """run a report or rehearse a job on a snapshot"""
     module, _, function = args.name.partition(".")
     result = getattr(importlib.import_module(f"answermill.queries.{module}"), function)(spark, args.snapshot)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        _show(result)
+    _show(result, args.out)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -230,7 +286,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     for name, (function, options) in _commands.items():
         subparser = subcommands.add_parser(name, help=inspect.getdoc(function))
         subparser.set_defaults(run=function)
-        for option in options:
+        for option in [*options, "--inventory"] if "--root" in options else options:
             subparser.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
 

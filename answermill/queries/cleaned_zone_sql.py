@@ -1,6 +1,6 @@
 """What the checks, audits and tables of the stored documents return, as DuckDB statements."""
 
-from answermill.queries.shared_sql import REQUIRED_KEYS, WITH_STORED
+from answermill.queries.shared_sql import REQUIRED_KEYS, WITH_POSTS, WITH_STORED
 
 CHECK_CLEANED_OUTPUT = f"""{WITH_STORED}
 SELECT prefix, count(object_key) AS object_count, count(*) FILTER (is_json) AS json_count,
@@ -70,3 +70,12 @@ SELECT prefix, count(object_key) AS documents, avg((NOT is_complete)::INTEGER) A
 FROM prefixes LEFT JOIN stored ON is_json AND starts_with(object_key, prefix)
 GROUP BY prefix
 """
+
+BACKFILL_REQUIRED_KEYS = f"""{WITH_POSTS}
+SELECT object_key, question_id, question_body AS question, title,
+       coalesce(link, (SELECT max(link) FROM posts WHERE posts.question_id = old.question_id)) AS link,
+       coalesce(answer_id, (SELECT max(answer_id) FROM posts
+                            WHERE posts.question_id = old.question_id AND body = old.answer_body)) AS answer_id,
+       answer_body AS answer
+FROM ({COMPACT_STORED_DOCUMENTS}) old
+"""

@@ -1,6 +1,8 @@
 """Cleaning and export runs."""
 
 import logging
+import secrets
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +17,17 @@ from answermill.plans.export import export_pairs, read_pair_table, write_pair_ta
 from answermill.plans.incremental import clean_changes
 from answermill.queries import SECOND_LOAD_FROM, USER
 from answermill.sources.pages import RawInput
+from answermill.sources.rehearsal_bucket import RehearsalService, received_uploads
 from answermill.sources.snapshot import empty_store, load, load_files, load_posts, rehearsal, restore
 from answermill.sources.store import ObjectStore
-from answermill.workspace import scratch
+from answermill.workspace import scratch, session_settings, stage, storage_of
 
 logger = logging.getLogger(__name__)
 
+# Where the rehearsed upload claims to go. No request leaves the cluster.
+ENDPOINT = "https://store.example"
+BUCKET = "s3a://corpus"
+
 
 def raw_store(spark: SparkSession, snapshot: str, tags: Tags = None) -> ObjectStore:
     """A scratch store with the recorded raw files of the tags."""
@@ -53,8 +60,21 @@ def clean_contract_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clean every tag into the six-key documents that the acceptance check demands, and verify each file."""
     store = raw_store(spark, snapshot)
     clean(store, USER, tags=None, shape="contract")
-    require_complete(store, CLEANED_ZONE)
-    return cleaned_documents(store, "contract").select("object_key", *SHAPES["contract"])
+    require_complete(files := stage(store.read(CLEANED_ZONE)))
+    return document_values(files, "contract").select("object_key", *SHAPES["contract"])
+
+
+@rehearsal
+def clean_into_bucket(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Clean every tag into a bucket of a stand-in service, and return each document with the request that brought it."""
+    backing, credentials = empty_store(spark), (secrets.token_hex(), secrets.token_hex())
+    settings = dict(zip(("fs.s3a.endpoint", "fs.s3a.access.key", "fs.s3a.secret.key"), (ENDPOINT, *credentials)))
+    with session_settings(spark, settings):
+        storage = replace(storage_of(spark), s3_client=RehearsalService(backing.open_files, credentials).client)
+    bucket = ObjectStore(spark, BUCKET, storage)
+    clean(raw_store(spark, snapshot), USER, tags=None, target=bucket)
+    documents = bucket.read(CLEANED_ZONE).join(received_uploads(backing), "object_key")
+    return documents.select("endpoint", "bucket", "object_key", "content_type", "content")
 
 
 @rehearsal

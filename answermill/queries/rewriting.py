@@ -1,23 +1,33 @@
 """Rewrite runs over the recorded store, with the recorded calls as the model, and reports on such runs."""
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answermill.chat.hosted import URL_SETTING, HostedModel
+from answermill.chat.hosted import HostedModel
 from answermill.chat.model import WITHOUT_WAITS
 from answermill.chat.recorded import RecordedModel
 from answermill.functions.keys import is_output
 from answermill.operators import call_log, siblings
 from answermill.operators.rewriting import RewriteOptions, chat_requests
-from answermill.plans.rewrite import preview, rewrite_pending, rewrite_while_progressing, with_stored_results
-from answermill.queries import PROMPT
+from answermill.plans.clean import clean
+from answermill.plans.rewrite import (
+    FailureLog,
+    find_pending,
+    preview,
+    rewrite_outdated,
+    rewrite_pending,
+    rewrite_while_progressing,
+    save_preview,
+    with_stored_results,
+)
+from answermill.queries import PROMPT, USER
+from answermill.queries.cleaning import raw_store
+from answermill.sources.inventory import InventoriedStore
 from answermill.sources.snapshot import load, load_inventory, rehearsal, restore
 from answermill.sources.store import ObjectStore
-
-logger = logging.getLogger(__name__)
+from answermill.workspace import scratch
 
 REPLAY_OPTIONS = RewriteOptions(PROMPT, retry=WITHOUT_WAITS)
 WHOLE_STORE = ""
@@ -70,21 +80,50 @@ def preview_rewrites(spark: SparkSession, snapshot: str) -> DataFrame:
 
 @rehearsal
 def rewrite_with_live_model(spark: SparkSession, snapshot: str, prompt: str = PROMPT) -> DataFrame:
-    """Rewrite the pending documents with the hosted model that the session's settings name.
-
-    If they name none, nothing is sent or written, and each document that would go out has the status "not_sent".
-    """
-    files = load(spark, snapshot, "stored_objects")
-    columns = ("object_key", "output_key", "status", "attempts", "content")
-    if model := HostedModel.from_settings(spark):
-        store = restore(files)
-        run = rewrite_pending(store, model, RewriteOptions(prompt), WHOLE_STORE)
-        return with_stored_results(store, run.outcomes).select(*columns)
-    logger.warning("%s is not set, so no document is sent", URL_SETTING)
-    unsent = chat_requests(siblings.pending(files), prompt).selectExpr(
-        "object_key", "output_key", "IF(messages IS NULL, 'failed', 'not_sent')", "0", "string(NULL)"
+    """Rewrite the pending documents with the hosted model that the session's settings name; it is an error if none."""
+    model = HostedModel.from_settings(spark)
+    store = restore(load(spark, snapshot, "stored_objects"))
+    run = rewrite_pending(store, model, RewriteOptions(prompt), WHOLE_STORE)
+    return with_stored_results(store, run.outcomes).select("object_key", "output_key", "status", "attempts", "content")
+
+
+@rehearsal
+def rewrite_stale_documents(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Rewrite again the sources of damaged and stale rewrites, and return each outcome with its sibling's text."""
+    files, model = store_and_model(spark, snapshot)
+    # Restored files carry the time of the restore, so the recorded times go into an inventory.
+    store = InventoriedStore(files, scratch(spark, "inventory"))
+    store.take_stock(load_inventory(spark, snapshot))
+    outcomes = rewrite_outdated(store, model, REPLAY_OPTIONS, WHOLE_STORE).outcomes
+    siblings_now = store.fetch(outcomes.withColumnsRenamed({"object_key": "source_key", "output_key": "object_key"}))
+    return siblings_now.selectExpr(
+        "source_key AS object_key", "object_key AS output_key", "reason", "status", "attempts", "content"
     )
-    return unsent.toDF(*columns)
+
+
+@rehearsal
+def log_rewrite_failures(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Rewrite the pending documents, and return the log of those that were skipped or failed."""
+    log = FailureLog(spark, scratch(spark, "log"))
+    rewrite_pending(*store_and_model(spark, snapshot), REPLAY_OPTIONS, WHOLE_STORE, log)
+    return log.read().drop("logged_at")
+
+
+@rehearsal
+def save_whole_preview(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Try the prompt on every document without touching the store, and return the saved report."""
+    return save_preview(*store_and_model(spark, snapshot), REPLAY_OPTIONS, scratch(spark, "report"), WHOLE_STORE)
+
+
+@rehearsal
+def maintain_store_inventory(spark: SparkSession, snapshot: str) -> DataFrame:
+    """List the store once, clean and rewrite through its inventory, and return what the inventory then says."""
+    files, model = store_and_model(spark, snapshot)
+    store = InventoriedStore(files, scratch(spark, "inventory"))
+    clean(raw_store(spark, snapshot, "all"), USER, "all", target=store)
+    rewrite_pending(store, model, REPLAY_OPTIONS, WHOLE_STORE)
+    waiting = find_pending(store, WHOLE_STORE).selectExpr("object_key", "true AS is_pending")
+    return store.inventory().drop("modified_at").join(waiting, "object_key", "left").fillna(False)
 
 
 def build_chat_requests(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -7,8 +7,9 @@ from answermill.chat.recorded import RecordedModel
 from answermill.functions.keys import document_key, export_key, is_json
 from answermill.functions.replies import strip_fences
 from answermill.functions.strict_json import encode_json, is_valid_json, member_names
-from answermill.layout import ALL_TAGS, CLEANED_ZONE, DOCUMENT_INDENT, RAW_ZONE, subfolder
+from answermill.layout import ALL_TAGS, CLEANED_ZONE, DOCUMENT_INDENT, RAW_ZONE, subfolder, tag_folders
 from answermill.operators import call_log, fetches, pairs, siblings
+from answermill.operators.pair_labels import name_pairs, number_pairs
 from answermill.operators.raw_reports import answered_questions
 from answermill.operators.rewriting import rewrite_records
 from answermill.plans.clean import clean
@@ -18,8 +19,8 @@ from answermill.queries import USER
 from answermill.queries.cleaning import raw_store
 from answermill.queries.raw_zone import recorded_posts
 from answermill.queries.rewriting import REPLAY_OPTIONS, WHOLE_STORE
-from answermill.sources.pages import RawInput, list_pages, locate_pages, read_raw
-from answermill.sources.snapshot import empty_store, load, load_posts, rehearsal, restore
+from answermill.sources.pages import RawInput, explode_items, list_pages, locate_pages, parse_pages, read_raw
+from answermill.sources.snapshot import empty_store, load, load_files, load_posts, rehearsal, restore
 
 
 @rehearsal
@@ -74,8 +75,12 @@ def raw_answers(spark: SparkSession, snapshot: str) -> DataFrame:
     return pairs.project_answers(recorded_posts(spark, snapshot)).drop("answer_origin")
 
 
+def _posts(spark: SparkSession, snapshot: str) -> DataFrame:
+    return RawInput.parse(load(spark, snapshot, "raw_files")).posts
+
+
 def _pairs(spark: SparkSession, snapshot: str) -> DataFrame:
-    return pairs.pair_posts(RawInput.parse(load(spark, snapshot, "raw_files")).posts)
+    return pairs.pair_posts(_posts(spark, snapshot))
 
 
 def all_pairs(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -95,12 +100,12 @@ def contract_pairs(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def pair_numbers(spark: SparkSession, snapshot: str) -> DataFrame:
     """The ids behind each file of the numbered export, which the files themselves leave out."""
-    return pairs.number_pairs(_pairs(spark, snapshot)).select("tag", "pair_index", "question_id", "answer_id")
+    return number_pairs(_posts(spark, snapshot)).select("tag", "pair_index", "question_id", "answer_id")
 
 
 def pair_names(spark: SparkSession, snapshot: str) -> DataFrame:
     """The ids behind each file of the uniquely named export."""
-    named = pairs.name_pairs(_pairs(spark, snapshot))
+    named = name_pairs(_posts(spark, snapshot))
     return named.select(export_key(F.col("pair_name")).alias("object_key"), "tag", "question_id", "answer_id")
 
 
@@ -110,9 +115,13 @@ def newest_pairs(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def combined_tags(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The usual tags, each reduced by itself, as one corpus."""
-    posts = RawInput.parse(load(spark, snapshot, "raw_files")).posts
-    return pairs.union_tags({tag: pairs.one_per_question(posts.where(F.col("tag") == tag)) for tag in ALL_TAGS})
+    """The usual tags, each reduced by itself, as one corpus. Each reads and parses only its own pages."""
+
+    def corpus(tag: str) -> DataFrame:
+        pages = parse_pages(load_files(spark, snapshot, "raw_files", tag_folders(RAW_ZONE, tag)))
+        return pairs.one_per_question(explode_items(pages))
+
+    return pairs.union_tags({tag: corpus(tag) for tag in ALL_TAGS})
 
 
 def document_keys(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import pytest
 
 from answermill.cli import main
+from answermill.plans.rewrite import FailureLog
+from answermill.sources.store import ObjectStore
 from tests.support import answer, page, put_files, question, stored_files
 
 RAW = {
@@ -38,7 +40,7 @@ def test_broken_input_shows_in_the_exit_status(store, run):
 
 def test_export_to_another_folder(store, run, tmp_path):
     put_files(store, RAW)
-    assert run("export", "--naming", "numbered", "--out", tmp_path / "out") == 0
+    assert run("export", "--naming", "numbered", "--target", tmp_path / "out") == 0
     names = sorted(path.name for path in (tmp_path / "out/output/python-polars_dataset").iterdir())
     assert names == ["pair_0.json", "pair_1.json", "pair_2.json"]
 
@@ -61,7 +63,30 @@ def test_rewrite_needs_a_model(store, run, odd_snapshot, capsys):
     with pytest.raises(SystemExit, match="--recorded"):
         run("rewrite", "--prompt", "Improve it.")
     assert run("rewrite", "--prompt", "Improve it.", "--recorded", f"{odd_snapshot}/model_calls.parquet") == 0
-    assert "'failed': 1" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "'failed': 1" in printed and '"cleaned/unrecorded.json","outcome":"call_error"' in printed
+
+
+def test_reports_are_printed_or_saved_whole(spark, store, run, odd_snapshot, tmp_path, capsys):
+    keys = [f"cleaned/u/{number}/a.json" for number in range(150)]
+    put_files(store, dict.fromkeys(keys, "{}"))
+    model = ("--prompt", "Improve it.", "--recorded", f"{odd_snapshot}/model_calls.parquet")
+    assert run("preview", *model) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 150
+    assert run("check", "--destination", *keys, "--out", tmp_path / "check", "--inventory", tmp_path / "keys") == 1
+    assert len(capsys.readouterr().out.splitlines()) == spark.read.parquet(str(tmp_path / "check")).count() == 150
+    assert run("rewrite", *model, "--log", tmp_path / "log", "--inventory", tmp_path / "keys") == 0
+    assert FailureLog(spark, str(tmp_path / "log")).read().count() == 150
+
+
+def test_backfill_makes_old_documents_pass_the_check(spark, store, run, tmp_path):
+    put_files(store, RAW | {"cleaned/u/python-polars/cut.json": "{"})
+    assert run("clean", "--user", "u") == 0
+    before, target = stored_files(store), str(tmp_path / "migrated")
+    assert run("backfill", "--target", target) == 0
+    assert main(["check", "--root", target, "--destination", "cleaned/u/python-polars/"], spark) == 0
+    assert stored_files(store) == before
+    assert ObjectStore(spark, target).read_quarantine().count() == 1
 
 
 def test_query_writes_its_result(spark, odd_snapshot, tmp_path):

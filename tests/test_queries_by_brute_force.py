@@ -7,11 +7,12 @@ from decimal import Decimal
 
 import pytest
 
+from answermill.layout import ALL_TAGS
 from answermill.queries import cleaned_zone, cleaning, ingestion, listings, rewriting, steps, streams
 from answermill.queries.cleaned_zone_sql import EXACT_BAD_SHARES
 from answermill.queries.ingestion_sql import EXACT_TAG_VOLUMES
 from answermill.queries.listings_sql import EXACT_LISTING_COUNTS
-from answermill.queries.steps_sql import ALL_PAIRS
+from answermill.queries.steps_sql import ALL_PAIRS, KEYED_FILES
 from tests.support import assert_same_rows, bag, run_sql, table_rows
 
 MARKER = "_better_response.json"
@@ -135,12 +136,50 @@ def test_preview_calls_once_for_the_first_page(spark, snapshot, recording):
     assert_same_rows(rewriting.preview_rewrites(spark, snapshot), expected)
 
 
-def test_nothing_is_sent_without_a_hosted_model(spark, snapshot, recording):
-    expected = [
-        (key, sibling(key), "failed" if parsed(recording.files[key]) is INVALID else "not_sent", 0, None)
-        for key in recording.pending
-    ]
-    assert_same_rows(rewriting.rewrite_with_live_model(spark, snapshot), expected)
+def test_the_whole_preview_is_saved(spark, snapshot, recording):
+    expected = []
+    for key, original in recording.files.items():
+        if key.endswith(".json") and "_injected.json" not in key:
+            outcome, _, text = recording.outcome(key, max_attempts=1)
+            outcome = "ok" if text else outcome.replace("retries_exhausted", "call_error")
+            expected.append((key, key.replace(".json", "_improved.json"), outcome, original, text))
+    assert_same_rows(rewriting.save_whole_preview(spark, snapshot), expected)
+
+
+def test_the_log_has_every_document_that_stays_pending(spark, snapshot, recording):
+    expected = []
+    for key in recording.pending:
+        cause, attempts, _ = recording.outcome(key)
+        last = [{}, *recording.calls[key], {}][attempts]
+        reply = last["reply"] if cause in ("invalid_reply", "skipped") else None
+        expected += [(key, cause, attempts, last.get("error_kind"), reply, True)] * (cause != "written")
+    assert_same_rows(rewriting.log_rewrite_failures(spark, snapshot).selectExpr("* EXCEPT (message)", "message <> ''"), expected)
+
+
+def test_damaged_and_stale_rewrites_are_made_again(spark, snapshot, recording):
+    times, expected = {row["object_key"]: row["modified_at"] for row in table_rows(snapshot, "stored_objects")}, []
+    for key in set(recording.sources) - set(recording.pending):
+        old = recording.files[sibling(key)]
+        if reason := "damaged" if parsed(old) is INVALID else times[key] > times[sibling(key)] and "stale":
+            status, attempts, text = recording.status(key)
+            expected.append((key, sibling(key), reason, status, attempts, text or old))
+    assert {row[2] for row in expected} == {"damaged", "stale"}
+    assert_same_rows(rewriting.rewrite_stale_documents(spark, snapshot), expected)
+
+
+def test_the_inventory_follows_cleaning_and_rewriting(spark, snapshot, recording):
+    cleaned = dict(bag(run_sql(snapshot, KEYED_FILES)).keys())
+    cleaned = {key: text for key, text in cleaned.items() if folder(key, 3) in ALL_TAGS}
+    files = recording.files = recording.files | cleaned
+
+    def is_pending(key):
+        return key.endswith(".json") and MARKER not in key and sibling(key) not in files
+
+    rewritten = {sibling(key): text for key in files if is_pending(key) and (text := recording.status(key)[2])}
+    files |= rewritten
+    writers = dict.fromkeys(cleaned, "clean") | dict.fromkeys(rewritten, "rewrite")
+    expected = [(key, len(text.encode()), writers.get(key, "earlier"), is_pending(key)) for key, text in files.items()]
+    assert_same_rows(rewriting.maintain_store_inventory(spark, snapshot), expected)
 
 
 def test_chat_requests_hold_the_prompt_and_the_whole_record(spark, snapshot, recording):

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from answermill.layout import ALL_TAGS
+from answermill.operators import audits, fetches
 from answermill.queries import cleaned_zone, ingestion, listings, raw_zone, rewriting, steps
 from answermill.sources.snapshot import load_files
 
@@ -17,14 +19,42 @@ def plan_of(spark, sample_snapshot, shuffled_as_at_scale, capsys):
     return explain
 
 
+@pytest.fixture
+def unstaged(monkeypatch):
+    """Keeps the steps before an intermediate table in the plan."""
+    for module in (audits, fetches):
+        monkeypatch.setattr(module, "stage", lambda rows: rows)
+
+
 def nodes(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_cleaning_is_one_scan_and_one_shuffle_without_python(plan_of):
-    names = nodes(plan_of(steps.newest_pairs))
+def test_cleaning_is_one_scan_and_one_shuffle_with_python_only_for_rejected_pages(plan_of):
+    plan = plan_of(steps.newest_pairs)
+    names = nodes(plan)
     assert (names.count("Scan"), names.count("Exchange")) == (1, 1)
-    assert not [name for name in names if re.search("Join|Python|Arrow|Window", name)]
+    assert [name for name in names if re.search("Join|Python|Arrow|Window", name)] == ["ArrowEvalPython"]
+    assert re.search(r"ArrowEvalPython\n.*\nArguments: \[\w+\(CASE WHEN .*isnull\(items#", plan)
+
+
+def test_each_tag_of_a_union_reads_only_its_own_pages(plan_of):
+    pushed = re.findall(r"PushedFilters: .*StringStartsWith\(object_key,input/(.*?)/\)", plan_of(steps.combined_tags))
+    assert pushed == list(ALL_TAGS)
+
+
+def test_a_sampled_audit_shuffles_no_text(plan_of):
+    exchanges = re.findall(r"\) \w*Exchange\n(Input.*)", plan_of(cleaned_zone.sampled_key_audit))
+    assert exchanges and not any("content" in columns for columns in exchanges)
+
+
+@pytest.mark.parametrize(("query", "sorts"), [(steps.pair_numbers, 1), (steps.pair_names, 0)])
+def test_no_text_is_range_partitioned_to_label_pairs(spark, sample_snapshot, monkeypatch, query, sorts):
+    frame, partitioned = type(spark.range(0)), []
+    by_range = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda rows, *by: partitioned.append(rows) or by_range(rows, *by))
+    query(spark, sample_snapshot)
+    assert [[name for name, kind in rows.dtypes if "string" in kind] for rows in partitioned] == [["tag"]] * sorts
 
 
 def test_pages_are_parsed_in_one_operator(plan_of):
@@ -35,12 +65,12 @@ def test_pages_are_parsed_in_one_operator(plan_of):
 @pytest.mark.parametrize(
     "query", [listings.audit_prefix_layout, cleaned_zone.sampled_key_audit, ingestion.select_posts_by_tags]
 )
-def test_prefixes_and_tags_are_matched_by_equality(plan_of, query):
+def test_prefixes_and_tags_are_matched_by_equality(plan_of, unstaged, query):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(nodes(plan_of(query)))
 
 
 @pytest.mark.parametrize("query", [cleaned_zone.sampled_key_audit, rewriting.rewrite_outcome_counts])
-def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(plan_of, query):
+def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(plan_of, unstaged, query):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan_of(query))
 
 

@@ -30,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = links.toDF("node", "component")
     for leaders in reversed(passes):
-        merged = join_skewed(leaders.drop("count"), components.toDF("leader", "component"), ["leader"], ["node"], "left")
+        of_leaders = components.toDF("leader", "component")
+        merged = join_skewed(leaders.drop("count"), of_leaders, ["leader"], ["node"], "left")
         components = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return stage(components)
 

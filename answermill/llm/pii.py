@@ -71,7 +71,7 @@ def matched_by_pattern(spans: Column | str) -> Column:
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace each of the `spans` in `text` by its kind in brackets. Overlapping spans become one, named as the first."""
+    """Replace each of the `spans` in `text` by its kind in brackets. Overlapping ones merge into the first."""
     return found.withColumn("text", in_python(_masked, pa.string(), whole_text(), F.col("spans")))
 
 

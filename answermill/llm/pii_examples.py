@@ -63,7 +63,13 @@ FORMS = {
 }
 KINDS = tuple(kind for kind in FORMS if kind)
 
-_ALPHABETS = {"9": digits, "f": digits + "abcdef", "a": ascii_lowercase, "A": ascii_uppercase, "z": ascii_letters + digits}
+_ALPHABETS = {
+    "9": digits,
+    "f": digits + "abcdef",
+    "a": ascii_lowercase,
+    "A": ascii_uppercase,
+    "z": ascii_letters + digits,
+}
 _SLOT = re.compile(r"\{(\w+)(?::(\d+)(?:-(\d+))?)?\}")
 _AFTER_A_WORD = [""] * 12 + [",", ",", ".", ".", ";", "!!", "***", "%%", "$$", " |"]
 _HARMLESS_SHARE = 0.4

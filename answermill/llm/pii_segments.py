@@ -49,6 +49,7 @@ _ANCHORS = [
 
 # Segments of a very long line are made for this many starting tokens at a time.
 _STARTS_AT_ONCE = 1024
+_LONGEST_REMEMBERED = 40
 _MARGIN = _CUE_REACH
 _MULTIPLIERS = np.random.RandomState(0).randint(0, 1 << 63, 64, np.int64) | 1
 
@@ -78,7 +79,6 @@ class _Token(NamedTuple):
     luhn_odd: int = 0
 
 
-@functools.lru_cache(1 << 16)
 def _describe(token: str) -> _Token:
     word_class = _CLASS_OF_WORD.get(token.lower(), 0)
     number = "".join(re.findall("[0-9]", token))
@@ -108,6 +108,9 @@ def _describe(token: str) -> _Token:
     )
 
 
+_describe_again = functools.lru_cache(1 << 16)(_describe)
+
+
 def has_anchor(text: str) -> bool:
     return any(anchor.search(text) for anchor in _ANCHORS)
 
@@ -119,7 +122,8 @@ def candidate_segments(line: str) -> Iterator[Segments]:
         return
     margins = (_MARGIN, MAX_TOKENS + _MARGIN), (0, 0)
     start, end = np.pad(np.array([match.span() for match in _TOKEN.finditer(line)]), margins, constant_values=-1).T
-    tokens = _Token(*np.pad(np.array(list(map(_describe, _TOKEN.findall(line))), np.int64), margins).T)
+    described = [(_describe if len(t) > _LONGEST_REMEMBERED else _describe_again)(t) for t in _TOKEN.findall(line)]
+    tokens = _Token(*np.pad(np.array(described, np.int64), margins).T)
     anchored = np.zeros(len(start), bool)
     anchored[np.searchsorted(start[: -margins[0][1]], anchors, "right") - 1] = True
     spaced = np.append(True, start[1:] != end[:-1])

@@ -16,7 +16,8 @@ WITHOUT_BOILERPLATE = r"""
 WITH split AS (SELECT doc_id, source, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
 lines AS (SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS number FROM split),
 trimmed AS (SELECT *, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare FROM lines),
-common AS (SELECT bare FROM (SELECT DISTINCT bare, source FROM trimmed) WHERE bare <> '' GROUP BY 1 HAVING count(*) >= 3)
+carried AS (SELECT DISTINCT bare, source FROM trimmed WHERE bare <> ''),
+common AS (SELECT bare FROM carried GROUP BY bare HAVING count(*) >= 3)
 SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (common.bare IS NULL), '') AS text,
     count(common.bare) AS n_removed_lines
 FROM trimmed LEFT JOIN common ON trimmed.bare = common.bare

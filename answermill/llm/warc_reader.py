@@ -7,6 +7,7 @@ many tasks and a record that is not wanted is never read. Damage raises an error
 """
 
 import json
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -30,7 +31,7 @@ _RECORDS = (
     "archive string, offset long, record_type string, record_id string, url string, refers_to_id string, "
     "headers map<string, string>, payload binary"
 )
-_INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_INDEX_NAME = re.compile(r"indexes/.+\.cdxj?(\.gz)?")
 _WARC_SUFFIXES = (".warc", ".warc.gz")
 
 # Records that start within one such stretch of a package go to one task, and adjacent ones share a request.
@@ -51,7 +52,7 @@ def locate_records(archives: DataFrame) -> DataFrame:
 def _indexed_ranges(file: pa.NativeFile) -> Iterator[tuple]:
     members = read_members(file)
     warcs = {member.name.removeprefix("archive/"): member for member in members if member.name.endswith(_WARC_SUFFIXES)}
-    indexes = [member for member in members if member.name.startswith("indexes/") and member.name.endswith(_INDEX_SUFFIXES)]
+    indexes = [member for member in members if _INDEX_NAME.fullmatch(member.name)]
     if warcs and not indexes:
         raise DamagedArchive("the package has WARC members but no index")
     for index in indexes:
@@ -93,8 +94,8 @@ def read_records(ranges: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_struct_array(pa.array(_read_run(archive, file, run), row_type))
 
     ship_package(ranges.sparkSession)
-    stretch = F.expr(f"offset DIV {STRETCH_BYTES}")
-    spread = ranges.select("archive", "offset", "length").repartition(task_count(ranges.sparkSession), "archive", stretch)
+    tasks, stretch = task_count(ranges.sparkSession), F.expr(f"offset DIV {STRETCH_BYTES}")
+    spread = ranges.select("archive", "offset", "length").repartition(tasks, "archive", stretch)
     return spread.sortWithinPartitions("archive", "offset").mapInArrow(fetch, _RECORDS)
 
 

@@ -27,6 +27,7 @@ PAGE_ID_HEADER = "WARC-Page-ID"
 _IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _WARC_NAME, _INDEX_PATH, _DESCRIPTION_PATH = "data.warc.gz", "indexes/index.cdxj", "datapackage.json"
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _ROWS_AT_ONCE = 64
 
 
@@ -113,7 +114,7 @@ def _page_record(row: dict, date: str) -> tuple[dict, bytes]:
         PAGE_ID_HEADER: row["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(row["payload"])
+    http = _HTTP_HEAD % len(row["payload"])
     first_id, first_target = _names(row["first"], row["digest"]) if row["first"] else (record_id, target)
     if first_id == record_id:
         return headers, http + row["payload"]

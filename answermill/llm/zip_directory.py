@@ -42,7 +42,8 @@ def read_members(file: pa.NativeFile) -> list[Member]:
     directory = file.read_at(*_directory_range(file))
     members, at = [], 0
     while at < len(directory):
-        flags, method, stored, size, name_size, extra_size, comment_size, header = _unpack(_DIRECTORY_ENTRY, directory, at)
+        entry = _unpack(_DIRECTORY_ENTRY, directory, at)
+        flags, method, stored, size, name_size, extra_size, comment_size, header = entry
         name_at = at + _DIRECTORY_ENTRY[1].size
         extra_at = name_at + name_size
         at = extra_at + extra_size + comment_size

@@ -15,7 +15,8 @@ def write_corpus(folder: Path, **tables: list[tuple]) -> str:
 
 @pytest.fixture(scope="session")
 def odd_corpus(spark, tmp_path_factory) -> str:
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *(f"{prose(n % 9)}\n Home | About " for n in range(30)), prose(1).replace(" ", "  ")]
+    with_menu = [f"{prose(n % 9)}\n Home | About " for n in range(30)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *with_menu, with_menu[1].replace(" ", "  ")]
     urls = [None, "", "https://a.example/é x\r\nInjected: 1", "https://b.example/"]
     return write_corpus(
         tmp_path_factory.mktemp("odd corpus"),

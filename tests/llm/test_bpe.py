@@ -1,6 +1,6 @@
-import hashlib
 import os
 import struct
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -38,7 +38,7 @@ def merged(ranks):
 def test_documents_encode_as_merging_would_and_decode_to_themselves(spark, corpus, merged):
     texts = {row["doc_id"]: row["text"] or "" for row in table_rows(corpus, "documents")}
     expected = [
-        (doc_id, len(ids := merged(text)) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        (doc_id, len(ids := merged(text)) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
         for doc_id, text in texts.items()
     ]
     assert_same_rows(queries.token_round_trip(spark, corpus), expected)

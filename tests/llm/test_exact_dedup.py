@@ -7,8 +7,9 @@ from tests.llm.support import assert_clashing_columns_survive, frame, with_clash
 from tests.support import assert_same_rows
 
 FIRST_LOAD = [(5, "a b"), (6, "ab"), (7, "cd"), (8, None)]
-SECOND_LOAD = [(1, "a\tb"), (2, " c\r\nd"), (3, "ef"), (4, "e f"), (9, ""), (10, "e f")]
-VERDICTS = [(1, 1, 3), (5, 1, 3), (6, 1, 3), (2, 2, 2), (7, 2, 2), (3, 10, 2), (10, 10, 2), (4, 4, 1), (8, 8, 2), (9, 8, 2)]
+SECOND_LOAD = [(1, "a\tb"), (2, " c\r\nd"), (3, "ef"), (4, "e\xa0f"), (9, ""), (10, "e f")]
+GROUPS = {1: [1, 5, 6], 2: [2, 7], 10: [3, 10], 4: [4], 8: [8, 9]}
+VERDICTS = [(doc_id, keep_id, len(group)) for keep_id, group in GROUPS.items() for doc_id in group]
 
 
 def always_colliding(text):

@@ -56,10 +56,11 @@ def test_one_changed_paragraph_is_located_exactly(spark):
 def test_applying_the_located_edits_gives_the_new_text(spark):
     chance = Random(0)
     old = [prose(seed, 40 * seed) for seed in range(30)]
-    new = [
-        "\n".join(chance.choices([line, "", f"{line}\n{line}", "# New"], [12, 1, 1, 1])[0] for line in text.split("\n")[1:])
-        for text in old
-    ]
+
+    def edited(line):
+        return chance.choice([line] * 12 + ["", f"{line}\n{line}", "# New"])
+
+    new = ["\n".join(map(edited, text.split("\n")[1:])) for text in old]
     patched = [f"{text}\n" for text in old]
     edits = locate_edits(fingerprint(numbered(spark, old)), fingerprint(numbered(spark, new))).collect()
     for doc_id, old_start, old_end, new_start, new_end in sorted(edits, reverse=True):

@@ -143,7 +143,8 @@ def test_a_model_learns_the_callers_own_kinds(spark):
 
 
 def test_redaction(spark, model):
-    rows = [(None, "é a@b.example or 555-010-0199.", None), (1, None, "a"), (1, None, "a"), (2, "+1 4111111111114", "a")]
+    rows = [(None, "é a@b.example or 555-010-0199.", None), *[(1, None, "a")] * 2, (2, "+1 4111111111114", "a")]
     masked = pii.redact(pii.find_personal_data(with_clashing_columns(frame(spark, rows)), model))
-    assert_same_rows(masked.select("doc_id", "text"), [(None, "é [EMAIL] or [CONTACT]."), (1, ""), (1, ""), (2, "[PHONE]")])
+    expected = [(None, "é [EMAIL] or [CONTACT]."), (1, ""), (1, ""), (2, "[PHONE]")]
+    assert_same_rows(masked.select("doc_id", "text"), expected)
     assert_clashing_columns_survive(masked)

@@ -3,8 +3,9 @@
 import pytest
 
 from answermill.llm import queries, queries_sql
+from answermill.llm.__main__ import main
 from tests.llm.support import run_sql
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table_rows
 
 STATED = {
     queries.archived_pages: queries_sql.ARCHIVED_PAGES,
@@ -31,3 +32,8 @@ def test_a_query_equals_its_statement(spark, corpus, query):
 @pytest.mark.parametrize("query", [*STATED, *UNSTATED])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_saves_a_result(spark, odd_corpus, tmp_path):
+    main(["token_round_trip", "--corpus", odd_corpus, "--out", str(tmp_path / "tokens.parquet")])
+    assert len(table_rows(str(tmp_path), "tokens")) == len(table_rows(odd_corpus, "documents"))

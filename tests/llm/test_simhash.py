@@ -79,7 +79,8 @@ def test_chains_stars_and_cycles_are_contracted_in_few_passes(spark, monkeypatch
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 3000)
-    rows = [(None, text, "a"), (5, f"{text} more", "a"), (9, text, "b"), *[(7, prose(2), None)] * 2, (8, None, "a"), (3, " ", "a")]
+    rows = [(None, text, "a"), (5, f"{text} more", "a"), (9, text, "b"), *[(7, prose(2), None)] * 2]
+    rows += [(8, None, "a"), (3, " ", "a")]
     kept = simhash.drop_near_duplicates(with_clashing_columns(frame(spark, rows)))
     assert_same_rows(kept.select("doc_id"), [(5,), (7,), (3,)])
     assert_clashing_columns_survive(kept)

@@ -74,12 +74,15 @@ def _documents(files: DataFrame) -> DataFrame:
     texts = parsed.where("members IS NOT NULL").select("object_key", "modified_at", "members.*")
     texts = texts.withColumn("text", F.concat_ws(" ", *_TEXT_MEMBERS))
     rewrite = F.expr("IF(output_modified_at >= modified_at, output_text, NULL) AS rewrite")
-    return stage(sources(texts).join(outputs(texts), "output_key", "left").select(tag_of(), "question_id", "text", rewrite))
+    paired = sources(texts).join(outputs(texts), "output_key", "left")
+    return stage(paired.select(tag_of(), "question_id", "text", rewrite))
 
 
 def _word_counts(documents: DataFrame) -> DataFrame:
     """Per tag and word, its uses in each corpus."""
-    texts = documents.selectExpr("tag", "rewrite IS NOT NULL AS paired", "posexplode(array(text, rewrite)) AS (side, text)")
+    texts = documents.selectExpr(
+        "tag", "rewrite IS NOT NULL AS paired", "posexplode(array(text, rewrite)) AS (side, text)"
+    )
     uses = texts.select("tag", "paired", "side", F.explode(words("text")).alias("word"))
     return stage(
         uses.groupBy("tag", "word").agg(

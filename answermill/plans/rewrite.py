@@ -26,7 +26,8 @@ logger = logging.getLogger(__name__)
 LISTING_PAGE_SIZE = 1000
 
 _LOG_ENTRY = (
-    "logged_at timestamp, object_key string, cause string, attempts int, error_kind string, reply string, message string"
+    "logged_at timestamp, object_key string, cause string, attempts int, "
+    "error_kind string, reply string, message string"
 )
 _PREVIEW_ROW = "object_key string, target_key string, outcome string, original string, proposed string"
 
@@ -77,7 +78,10 @@ def rewrite_keys(
     receipts: str | None = None,
     log: FailureLog | None = None,
 ) -> RewriteRun:
-    """Rewrite the given sources (`object_key`, `output_key`). Rejected replies are quarantined under their source's key."""
+    """Rewrite the given sources (`object_key`, `output_key`).
+
+    Rejected replies are quarantined under their source's key.
+    """
     totals = dict.fromkeys(("written", "skipped", "rejected", "failed"), 0)
 
     def commit(outcomes: DataFrame) -> None:
@@ -189,7 +193,9 @@ def save_preview(
     return store.spark.read.schema(_PREVIEW_ROW).parquet(report)
 
 
-def _dry_run(store: ObjectStore, keys: DataFrame, model: ChatModel, options: RewriteOptions, **more: object) -> DataFrame:
+def _dry_run(
+    store: ObjectStore, keys: DataFrame, model: ChatModel, options: RewriteOptions, **more: object
+) -> DataFrame:
     work = keys.where(is_source(marker=INJECTED_MARKER)).withColumn("output_key", sibling_key(marker=PREVIEW_MARKER))
     one_call = replace(options, retry=replace(options.retry, max_attempts=1), results="return")
     return _proposals(rewrite_records(stage(work), model, one_call, store, **more))
@@ -200,6 +206,6 @@ def _proposals(outcomes: DataFrame) -> DataFrame:
     return outcomes.selectExpr(
         "object_key",
         "output_key AS target_key",
-        f"CASE WHEN {answered} THEN 'ok' WHEN outcome = 'retries_exhausted' THEN 'call_error' ELSE outcome END AS outcome",
+        f"IF({answered}, 'ok', IF(outcome = 'retries_exhausted', 'call_error', outcome)) AS outcome",
         f"IF({answered}, result, NULL) AS proposed",
     )

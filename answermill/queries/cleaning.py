@@ -66,7 +66,7 @@ def clean_contract_documents(spark: SparkSession, snapshot: str) -> DataFrame:
 
 @rehearsal
 def clean_into_bucket(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Clean every tag into a bucket of a stand-in service, and return each document with the request that brought it."""
+    """Clean every tag into a stand-in for a bucket, and return each document with the request that brought it."""
     backing, credentials = empty_store(spark), (secrets.token_hex(), secrets.token_hex())
     settings = dict(zip(("fs.s3a.endpoint", "fs.s3a.access.key", "fs.s3a.secret.key"), (ENDPOINT, *credentials)))
     with session_settings(spark, settings):

@@ -190,7 +190,7 @@ class RawInput:
         )
 
     def quarantine(self, store: ObjectStore, strict: bool = False) -> int:
-        """Set the broken pages aside and return their number. If `strict`, each is then logged, and they are an error."""
+        """Set the broken pages aside and return their number. If `strict`, log each of them and then raise."""
         count = store.quarantine(self.broken)
         if strict and count:
             for key, reason in self.broken.select("object_key", "reason").toLocalIterator():

@@ -123,8 +123,8 @@ class ObjectStore:
         values = rows.select(key.alias("object_key"), document.alias("value"))
         # Texts travel as bytes, because a lone surrogate that a page spelt is not valid in an Arrow string.
         fields = [(field.name, field.dataType) for field in values.schema["value"].dataType]
-        as_bytes = StructType([StructField(name, BinaryType() if kind == StringType() else kind) for name, kind in fields])
-        return self._put(values.withColumn("value", F.col("value").cast(as_bytes)), indent, writer)
+        as_bytes = [StructField(name, BinaryType() if kind == StringType() else kind) for name, kind in fields]
+        return self._put(values.withColumn("value", F.col("value").cast(StructType(as_bytes))), indent, writer)
 
     def note_written(self, keys: DataFrame, writer: str) -> None:
         """Take note of files that tasks have put themselves. A store without an inventory has nothing to do."""

@@ -38,7 +38,7 @@ def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None
 def with_folder_tags(rows: DataFrame) -> DataFrame:
     """Make `tag` fit to partition by. One that no folder name gives back moves to `odd_tag`, and its hash stands in."""
     is_odd = F.expr(f"tag IN ('', '{_NULL_PARTITION}') OR length(url_encode(tag)) > {_LONGEST_PARTITION}")
-    return rows.withColumns({"tag": F.when(is_odd, F.md5("tag")).otherwise(rows.tag), "odd_tag": F.when(is_odd, rows.tag)})
+    return rows.withColumn("odd_tag", F.when(is_odd, F.col("tag"))).withColumn("tag", F.nvl(F.md5("odd_tag"), "tag"))
 
 
 def with_true_tags(rows: DataFrame) -> DataFrame:
@@ -128,7 +128,9 @@ class Table:
         rows = rows.select(*self.schema.names).to(self.schema)
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
-        writer = rows.sortWithinPartitions(self.sorted_by).write.options(**_SMALL_PAGES) if self.sorted_by else rows.write
+        elif self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
+        writer = rows.write.options(**_SMALL_PAGES) if self.sorted_by else rows.write
         writer.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
         return folder
 

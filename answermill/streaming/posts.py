@@ -74,10 +74,9 @@ class PostLanding:
 
             filed = self._filed.read(near=posts).groupBy("question_id", "tag").agg(F.min("batch_id").alias("since"))
             held_back = self._answers.read(near=questions).where(F.col("batch_id") < batch_id)
-            landing = questions.unionByName(answers_for_questions(answers, filed, "tag")).unionByName(
-                answers_for_questions(held_back, filed.where(F.col("since") == batch_id), "tag"), allowMissingColumns=True
-            )
-            landing = landing.withColumn("batch_id", F.lit(batch_id))
+            released = answers_for_questions(held_back, filed.where(F.col("since") == batch_id), "tag")
+            landing = questions.unionByName(answers_for_questions(answers, filed, "tag"))
+            landing = landing.unionByName(released, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id))
             overwrite_partitions(landing, self._landed, "tag", "kind", "batch_id")
 
 

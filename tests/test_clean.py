@@ -89,7 +89,8 @@ def test_every_bad_file_of_every_tag_is_named(store, caplog):
 
 def test_a_lone_surrogate_is_written_as_the_page_spelt_it(store):
     text = "cut \ud83d here"
-    put_files(store, {"input/sql/questions.json": page(question(1, text)), "input/sql/answers.json": page(answer(1, 2))})
+    put_files(store, {"input/sql/questions.json": page(question(1, text))})
+    put_files(store, {"input/sql/answers.json": page(answer(1, 2))})
     clean(store, "u", "sql")
     export_pairs(store, store)
     documents = stored_files(store, "cleaned/") | stored_files(store, "output/")

@@ -153,7 +153,8 @@ def test_the_log_has_every_document_that_stays_pending(spark, snapshot, recordin
         last = [{}, *recording.calls[key], {}][attempts]
         reply = last["reply"] if cause in ("invalid_reply", "skipped") else None
         expected += [(key, cause, attempts, last.get("error_kind"), reply, True)] * (cause != "written")
-    assert_same_rows(rewriting.log_rewrite_failures(spark, snapshot).selectExpr("* EXCEPT (message)", "message <> ''"), expected)
+    log = rewriting.log_rewrite_failures(spark, snapshot)
+    assert_same_rows(log.selectExpr("* EXCEPT (message)", "message <> ''"), expected)
 
 
 def test_damaged_and_stale_rewrites_are_made_again(spark, snapshot, recording):

@@ -120,8 +120,8 @@ def test_outdated_rewrites_give_way_only_to_usable_results(store, tmp_path):
     before, model = stored_files(store), ScriptedModel(tmp_path)
     assert [rewrite_outdated(store, model, OPTIONS).totals["written"] for _ in range(2)] == [2, 0]
     assert calls_per_document(model) == {"damaged": 1, "stale": 1, "refused": 2}
-    new = {f"cleaned/{name}_better_response.json": json.dumps(json.loads(GOOD), indent=2) for name in ("damaged", "stale")}
-    assert stored_files(store) == before | new
+    replaced = [f"cleaned/{name}_better_response.json" for name in ("damaged", "stale")]
+    assert stored_files(store) == before | dict.fromkeys(replaced, json.dumps(json.loads(GOOD), indent=2))
 
 
 def test_cleaned_documents_go_straight_on_to_the_model(store):

@@ -22,6 +22,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job stops once it has caught up, so an executor need not hold each partition's store, with its disk and memory.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 # Streams start one at a time, so that none picks up or restores the settings meant for another.

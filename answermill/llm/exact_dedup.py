@@ -8,10 +8,8 @@ and compared in full, so a digest that collides never merges different texts.
 Each batch adds its rows to a ledger, from which the verdicts are read. The table's files must stay as they are.
 """
 
-import re
 from collections.abc import Callable
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +17,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from answermill.llm.corpus import WHITE_SPACE, whole_text
+from answermill.llm.locators import LOCATOR_TYPE, fetch_rows, literal_path, locator
 from answermill.operators.grouping import join_skewed
 from answermill.streaming.feeds import catch_up, each_batch
 from answermill.workspace import qualified, scratch, scratch_scope, stage
 
-_LOCATOR = "struct<file: string, row: bigint>"
-_LEDGER = f"doc_id bigint, locator {_LOCATOR}, n_chars int, digest binary, first_seen {_LOCATOR}, other_text string"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_LEDGER = (
+    f"doc_id bigint, locator {LOCATOR_TYPE}, n_chars int, digest binary, first_seen {LOCATOR_TYPE}, other_text string"
+)
 
 
 def normalised(text: Column | str = "text") -> Column:
@@ -53,11 +52,11 @@ class StreamingDeduplicator:
     def writer(self) -> DataStreamWriter:
         """The job, to be started with any trigger. Each batch holds its own rows and the state entries they touched."""
         # A file stream accepts a single file only as a pattern, so the last character is written as one.
-        pattern = f"{_literal(self.table[:-1])}{{{_literal(self.table[-1])}}}"
+        pattern = f"{literal_path(self.table[:-1])}{{{literal_path(self.table[-1])}}}"
         row = F.struct(
             F.current_timestamp().alias("batch_time"),
             F.col("doc_id").cast("long").alias("doc_id"),
-            _locator(),
+            locator(),
             F.length(whole_text()).alias("n_chars"),
         )
         stream = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d").parquet(pattern)
@@ -74,6 +73,7 @@ class StreamingDeduplicator:
     def _record(self, batch: DataFrame, number: int) -> None:
         """Append a batch to the ledger. A batch that is run again appends equal rows, which readers count once."""
         with scratch_scope(self.spark):
+            # The stream's own session has adaptive execution off, so the batch is read back through the caller's.
             batch.write.parquet(path := scratch(self.spark, f"batch-{number}"))
             batch = self.spark.read.schema(batch.schema).parquet(path)
             shared = batch.where("count > 1").select("digest", F.col("row.locator").alias("first_seen"), "count")
@@ -81,21 +81,13 @@ class StreamingDeduplicator:
             rows = join_skewed(arrived, shared.drop("count"), ["digest"], ["locator"], "left", sizes=shared)
             rows = stage(rows.withColumn("first_seen", F.nvl("first_seen", "locator")))
             collisions = self._collisions(rows.where("locator <> first_seen"), shared)
-            self._append(rows.join(collisions, "locator", "left"))
-
-    def _append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{self.state}/ledger")
+            rows.join(collisions, "locator", "left").write.mode("append").parquet(f"{self.state}/ledger")
 
     def _collisions(self, hits: DataFrame, entries: DataFrame) -> DataFrame:
-        """The `locator` and `other_text` of the hits whose bytes differ from those of the entry that they hit.
-
-        Only the files that hold a hit or its entry are opened. Their names are collected, as any scan does.
-        """
-        wanted = hits.select("digest", "locator", F.lit(False).alias("is_entry"))
-        wanted = stage(wanted.union(entries.select("digest", "first_seen", F.lit(True))))
-        files = [_literal(unquote(row.file)) for row in wanted.select("locator.file").distinct().collect()]
-        stored = self.spark.read.schema(self.schema).parquet(*files).select(_locator(), "text")
-        texts = stage(stored.join(wanted, "locator").withColumn("text", normalised()))
+        """The `locator` and `other_text` of the hits whose bytes differ from those of the entry that they hit."""
+        wanted = hits.select("locator", F.lit(False).alias("is_entry")).union(entries.select("first_seen", F.lit(True)))
+        texts = fetch_rows(wanted, self.schema).withColumn("text", normalised())
+        texts = texts.withColumn("digest", self.digest(F.col("text")))
         originals = texts.where("is_entry").select("digest", F.col("text").alias("original"))
         compared = join_skewed(texts.where("NOT is_entry"), originals, ["digest"], ["locator"], sizes=entries)
         return stage(compared.where("text <> original").select("locator", F.col("text").alias("other_text")))
@@ -130,14 +122,5 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     aliases = [f"column_{others.index(name)}" if name in others else name for name in docs.columns]
     landed = stage(docs.toDF(*aliases), table)
     job = StreamingDeduplicator(spark, table, scratch(spark, "dedup"), landed.select("doc_id", "text").schema)
-    dropped = stage(job.catch_up().verdicts().where("NOT kept").select("locator"))
-    return landed.select("*", _locator()).join(dropped, "locator", "left_anti").select(*aliases).toDF(*docs.columns)
-
-
-def _locator() -> Column:
-    return F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS row)").alias("locator")
-
-
-def _literal(path: str) -> str:
-    """A path that Spark's readers will not take for a pattern."""
-    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+    kept = fetch_rows(job.catch_up().verdicts().where("kept").select("locator"), landed.schema)
+    return kept.drop("locator").toDF(*docs.columns)

@@ -2,7 +2,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from answermill.llm import locators
 from answermill.llm.exact_dedup import StreamingDeduplicator, drop_exact_duplicates, sha256
+from answermill.workspace import stage
 from tests.llm.support import assert_clashing_columns_survive, frame, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -54,3 +56,10 @@ def test_one_row_of_each_text_stays(spark):
     kept = drop_exact_duplicates(with_clashing_columns(frame(spark, rows)))
     assert_same_rows(kept.select("doc_id", "text", "source"), [rows[1], rows[2], rows[-1]])
     assert_clashing_columns_survive(kept)
+
+
+def test_rows_are_fetched_by_locator_in_bounded_passes(spark, monkeypatch):
+    monkeypatch.setattr(locators, "MASKS_PER_PASS", 10)
+    table = stage(spark.range(0, 1500, 1, 5))
+    wanted = table.where("id % 7 = 0 AND id < 1000").select("id", locators.locator(), F.expr("id % 2 = 0 AS even"))
+    assert_same_rows(locators.fetch_rows(wanted.drop("id"), table.schema).drop("locator"), wanted.drop("locator"))

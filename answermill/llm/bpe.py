@@ -12,8 +12,7 @@ import base64
 import functools
 import os
 import re
-import struct
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 import ahocorasick
@@ -42,9 +41,8 @@ _TOO_NEW_RANGES = "".join("-".join(chr(int(end, 16)) for end in ends.split("-"))
 _TOO_NEW = re.compile(rf"[^\x00-\xff](?<=[{_TOO_NEW_RANGES}])")
 
 # Bounds on what a worker remembers. They change its speed, never its results.
-_REMEMBERED_PIECES = 400_000
-_REMEMBERED_PIECE_LENGTH = 40
-_REMEMBERED_PAIRS = 1 << 18
+_MEMO_ENTRIES = 500_000
+_LONGEST_MEMO_KEY = 40
 
 _NO_MERGE = 1 << 62
 
@@ -56,23 +54,28 @@ class Codec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._bytes = {rank: token for token, rank in ranks.items()}
+        self._packed = {token: rank.to_bytes(4, "little") for token, rank in self._ranks.items()}
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._bytes = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         self._pattern = regex.compile(pattern)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
-            self._automaton.add_word(token)
+            self._automaton.add_word(token, token)
         self._automaton.make_automaton()
-        self._compatible = functools.lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._next_shorter = functools.cache(self._longest_proper_prefix)
-        self._pieces = _PieceMemo(self._encode_piece)
+        self._next_shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
+        self._compatible = _Memo(self._stay_apart)
+        self._pieces = _Memo(self._encode_piece)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text. Special tokens' strings are ordinary text."""
         return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
     def decode(self, packed: bytes) -> bytes:
-        """The bytes that packed ids stand for. An id outside the vocabulary raises `KeyError`."""
-        return b"".join(map(self._bytes.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+        """The bytes that packed ids stand for. An id outside the vocabulary raises `IndexError`."""
+        tokens = self._bytes.take(np.frombuffer(packed, "<u4"))
+        if tokens.null_count:
+            raise IndexError("an id falls into a gap of the vocabulary")
+        return tokens.buffers()[2].to_pybytes()
 
     def _split(self, text: str) -> list[str]:
         if text.isascii() or not _TOO_NEW.search(text):
@@ -82,53 +85,54 @@ class Codec:
     def _encode_piece(self, piece: str) -> bytes:
         spelt = piece.encode().decode("latin-1")
         tokens = [spelt] if spelt in self._ranks else self._backtrack(spelt)
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
+        return b"".join([self._packed[token] for token in tokens])
 
     def _backtrack(self, piece: str) -> list[str]:
-        longest = [0] * (len(piece) + 1)
-        for last, length in self._automaton.iter(piece):
-            longest[last + 1 - length] = length
-        tokens, position, candidate = [], 0, piece[: longest[0]]
-        while position < len(piece):
+        end, compatible, next_shorter = len(piece), self._compatible, self._next_shorter
+        longest = [""] * (end + 1)
+        for last, token in self._automaton.iter(piece):
+            longest[last + 1 - len(token)] = token
+        tokens, position, candidate = [], 0, longest[0]
+        while position < end:
             if not candidate:
                 position -= len(tokens[-1])
-                candidate = self._next_shorter(tokens.pop())
-            elif not tokens or self._compatible(tokens[-1], candidate):
+                candidate = next_shorter[tokens.pop()]
+            elif not tokens or compatible[tokens[-1], candidate]:
                 tokens.append(candidate)
                 position += len(candidate)
-                candidate = piece[position : position + longest[position]]
+                candidate = longest[position]
             else:
-                candidate = self._next_shorter(candidate)
+                candidate = next_shorter[candidate]
         return tokens
 
     def _longest_proper_prefix(self, token: str) -> str:
         return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._ranks), "")
 
-    def _stay_apart(self, left: str, right: str) -> bool:
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
         """Whether merging two tokens' joined bytes, lowest rank and then leftmost first, ends in those two."""
-        parts = list(left + right)
+        parts = list("".join(pair))
         while len(parts) > 1:
             merges = [self._ranks.get(first + second, _NO_MERGE) for first, second in zip(parts, parts[1:])]
             if (lowest := min(merges)) == _NO_MERGE:
                 break
             at = merges.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right]
+        return tuple(parts) == pair
 
 
-class _PieceMemo(dict):
-    """Encoded pieces. It starts afresh when full, so that a hit costs no more than a dictionary lookup."""
+class _Memo(dict):
+    """The results of a function. It starts afresh when full, so that a hit costs no more than a dictionary lookup."""
 
-    def __init__(self, encode_piece: Callable[[str], bytes]):
-        self._encode_piece = encode_piece
+    def __init__(self, compute: Callable):
+        self._compute = compute
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = self._encode_piece(piece)
-        if len(piece) <= _REMEMBERED_PIECE_LENGTH:
-            if len(self) >= _REMEMBERED_PIECES:
+    def __missing__(self, key: Sequence) -> object:
+        result = self._compute(key)
+        if len(key) <= _LONGEST_MEMO_KEY:
+            if len(self) >= _MEMO_ENTRIES:
                 self.clear()
-            self[piece] = packed
-        return packed
+            self[key] = result
+        return result
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:

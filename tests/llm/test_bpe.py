@@ -70,17 +70,20 @@ def test_any_ranks_are_followed_even_if_some_tokens_cannot_be_reached(tokens, te
     assert list(map(bpe.Codec(ranks).encode, texts)) == list(map(merging_encoder(ranks), texts))
 
 
-def test_the_work_on_one_endless_word_is_linear(ranks):
+def test_the_work_on_one_endless_word_is_linear(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "_LONGEST_MEMO_KEY", 0)
+
     def checks(repeats):
-        codec = bpe.Codec(ranks)
+        codec, pairs = bpe.Codec(ranks), []
+        codec._compatible = bpe._Memo(lambda pair: pairs.append(pair) or codec._stay_apart(pair))
         codec.encode("abracadabra" * repeats)
-        return sum(codec._compatible.cache_info()[:2])
+        return len(pairs)
 
     assert checks(20_000) < 10.1 * checks(2000)
 
 
 def test_forgetting_pieces_changes_nothing(ranks, merged, monkeypatch):
-    monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 2)
+    monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 2)
     text = "to be or not to be <|endoftext|> to be"
     assert bpe.Codec(ranks).encode(text) == merged(text)
 
@@ -93,6 +96,12 @@ def test_rows_are_encoded_and_decoded_where_they_lie(spark):
     assert "Exchange" not in plan_of(decoded)
 
 
+@pytest.mark.parametrize("unknown", [256, 301])
+def test_an_id_outside_the_vocabulary_is_refused(unknown):
+    with pytest.raises(IndexError):
+        bpe.Codec(BYTES | {b"ab": 300}).decode(struct.pack("<2I", 300, unknown))
+
+
 def test_a_vocabulary_without_all_bytes_is_refused():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Codec({b"a": 0})

@@ -50,6 +50,21 @@ def attach(docs: DataFrame, facts: DataFrame, how: str, key: Column | None = Non
     return joined.select(*own, *added)
 
 
+def uniform_hash(*columns: Column | str) -> Column:
+    """A number strictly between 0 and 1 that only the columns decide."""
+    return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2.0**52
+
+
+def hash_sample(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
+    """At most `most` distinct rows, chosen by hash, and so the same under any partitioning.
+
+    A threshold on the hash thins the rows where they lie. Otherwise every task would send on its own `most`.
+    """
+    share = min(1.0, 2 * most / max(rows.count(), 1))
+    draw = uniform_hash(*rows.columns, F.lit(seed))
+    return rows.where(draw < share).distinct().orderBy(draw, *rows.columns).limit(most)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row. Named directly inside an array function, it may be evaluated per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answermill.functions.arrow import in_python
-from answermill.llm.corpus import map_bytes, whole_text
+from answermill.llm.corpus import hash_sample, map_bytes, whole_text
 from answermill.llm.pii_examples import KINDS, planted_lines
 from answermill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from answermill.llm.pii_segments import has_anchor
@@ -24,7 +24,7 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 
 def fit_on_annotations(annotated: DataFrame, max_lines: int = 5000) -> SpanModel:
     """Fit a model on at most `max_lines` rows, chosen by hash, of one short `text` with its `spans`."""
-    sample = annotated.select("text", "spans").dropna().orderBy(F.xxhash64("text"), "text", "spans").limit(max_lines)
+    sample = hash_sample(annotated.select("text", "spans").dropna(), max_lines)
     examples = [(text, [Span(*span) for span in spans]) for text, spans in sample.collect()]
     return fit_span_model(examples, sorted({span.kind for _, spans in examples for span in spans}) or KINDS)
 
@@ -34,7 +34,7 @@ def fit_on_planted_values(docs: DataFrame, sample_documents: int = 200, lines: i
 
     At most as many words are collected, from `sample_documents` documents chosen by hash.
     """
-    sample = docs.select("text").orderBy(F.xxhash64("text", F.lit(seed))).limit(sample_documents)
+    sample = hash_sample(docs.select("text"), sample_documents, seed)
     words = sample.select(F.posexplode(F.regexp_extract_all("text", F.lit(r"\b[a-zà-öø-ÿ]{2,20}\b"), 0)))
     chosen = words.orderBy(F.xxhash64("pos", "col"), "col").limit(lines).collect()
     return fit_span_model(planted_lines([row.col for row in chosen], lines, seed), KINDS)

@@ -9,15 +9,16 @@ Otherwise a long text that is slightly unusual would weigh less than a short one
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answermill.llm.corpus import attach, document_key, map_bytes, whole_text
+from answermill.llm.corpus import document_key, hash_sample, map_bytes, uniform_hash, whole_text
 from answermill.operators.grouping import number_rows
 from answermill.workspace import ship_package, stage
 
@@ -90,34 +91,39 @@ def fit_log_ratios(raw: DataFrame, target: DataFrame) -> np.ndarray:
     return wanted - found
 
 
-def weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Each document once, as `key` and `log_weight`. That of a text without tokens is zero."""
+def log_weight(log_ratios: np.ndarray) -> Column:
+    """The log importance weight of each row's text. That of a text without tokens is zero."""
+
+    def of_text(data: bytes) -> float:
+        buckets = ngram_buckets(data)
+        return log_ratios.take(buckets).sum() * EXAMPLE_NGRAMS / (len(buckets) + NEUTRAL_NGRAMS)
+
+    return map_bytes(lambda: of_text, pa.float64(), F.col("text"))
 
-    def start() -> Callable[[bytes], float]:
-        def log_weight(data: bytes) -> float:
-            buckets = ngram_buckets(data)
-            return log_ratios.take(buckets).sum() * EXAMPLE_NGRAMS / (len(buckets) + NEUTRAL_NGRAMS)
 
-        return log_weight
+def weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
+    """Each document once, as `key` and `log_weight`."""
+    return stage(docs.select(document_key(), log_weight(log_ratios).alias("log_weight")).distinct())
+
 
-    weights = docs.select(document_key(), map_bytes(start, pa.float64(), F.col("text")).alias("log_weight"))
-    return stage(weights.distinct())
+def gumbel_noise(key: Column, seed: int) -> Column:
+    """It is a hash of the key and the seed, so a repeated task draws the same."""
+    return -F.log(-F.log(uniform_hash(key, F.lit(seed))))
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Add each document's noisy `priority`, its `rank` from 0, and whether it is `kept` among the first `k`.
 
-    The noise is a hash of the key and the seed, so a repeated task draws the same. Ties go by key.
+    Ties go by key.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + 0.5) / 2.0**52
-    noisy = weights.withColumn("priority", F.col("log_weight") - F.log(-F.log(uniform)))
+    noisy = weights.withColumn("priority", F.col("log_weight") + gumbel_noise(F.col("key"), seed))
     ranked = number_rows(noisy, [], [F.desc("priority"), "key"])
     return ranked.select(*noisy.columns, F.col("row_index").alias("rank"), (F.col("row_index") < k).alias("kept"))
 
 
-def calibrated_size(weights: DataFrame, verdicts: DataFrame) -> int:
+def calibrated_size(weights: DataFrame, known: DataFrame) -> int:
     """How many documents lie above the cut in weight that best parts the `good` ones from the other labelled ones."""
-    labelled = weights.select("key.doc_id", "log_weight").join(verdicts, "doc_id")
+    labelled = weights.select("key.doc_id", "log_weight").join(known, "doc_id")
     cost_of_dropping = F.sum(F.expr(f"CASE WHEN NOT good THEN -1 WHEN held_out THEN {_HOLD_OUT_ONE_IN} ELSE 1 END"))
     bins = sorted(labelled.groupBy(F.floor(F.col("log_weight") / _BIN_WIDTH)).agg(cost_of_dropping).collect())
     added_errors = [0, *accumulate(surplus for _, surplus in bins[:-1])]
@@ -126,27 +132,44 @@ def calibrated_size(weights: DataFrame, verdicts: DataFrame) -> int:
     return weights.where(F.col("log_weight") >= cut).count()
 
 
-def judge_quality(
+@dataclass(frozen=True)
+class QualityDraw:
+    """A finished draw. `verdicts` has one row per document: `key`, `log_weight`, `priority`, `rank` and `kept`."""
+
+    docs: DataFrame
+    log_ratios: np.ndarray
+    seed: int
+    verdicts: DataFrame
+
+    def kept_documents(self) -> DataFrame:
+        """The rows of the documents that were drawn, repeats included.
+
+        No text is shuffled to meet its verdict. Each row's priority is worked out again, and held against a cut
+        halfway between the last document drawn and the first one left.
+        """
+        edge = self.verdicts.selectExpr("min(IF(kept, priority, NULL))", "max(IF(kept, NULL, priority))")
+        last, first_left = edge.first()
+        if last is None or first_left is None:
+            return self.docs.where(F.lit(last is not None))
+        priority = log_weight(self.log_ratios) + gumbel_noise(document_key(), self.seed)
+        return self.docs.where(priority >= (last + first_left) / 2)
+
+
+def draw_by_quality(
     docs: DataFrame, labels: DataFrame, k: int | None = None, max_target_documents: int = 100_000, seed: int = 0
-) -> DataFrame:
-    """One verdict per document: `key`, `log_weight`, `priority`, `rank` and `kept`.
+) -> QualityDraw:
+    """Draw `k` documents towards the text that `labels` gives the `quality` 1.
 
-    The raw model counts every row. The target model is fitted on the documents whose `quality` in `labels` is 1: on
-    at most `max_target_documents` ids, chosen by hash, which bounds their broadcast. Null labels are ignored, and of
-    conflicting ones the worst counts. `k` defaults to the number of documents that look good by the labels; without
-    labelled documents of both kinds that is all of them.
+    The raw model counts every row. The target model is fitted on at most `max_target_documents` labelled ids, chosen
+    by hash, which bounds their broadcast. Null labels are ignored, and of conflicting ones the worst counts.
+    `k` defaults to the number of documents that look good by the labels; without labelled documents of both kinds
+    that is all of them.
     """
-    known = labels.select("doc_id", "quality").dropna()
-    verdicts = known.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    verdicts = verdicts.withColumn("held_out", F.xxhash64("doc_id") % _HOLD_OUT_ONE_IN == 0)
-    good = verdicts.where("good AND NOT held_out").select("doc_id")
-    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_documents)
+    known = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    known = stage(known.withColumn("held_out", F.xxhash64("doc_id") % _HOLD_OUT_ONE_IN == 0))
+    good = hash_sample(known.where("good AND NOT held_out").select("doc_id"), max_target_documents)
     texts = docs.select("doc_id", "text")
-    weights = weigh(texts, fit_log_ratios(texts, texts.join(F.broadcast(good), "doc_id", "left_semi")))
-    return gumbel_top_k(weights, calibrated_size(weights, verdicts) if k is None else k, seed)
-
-
-def keep_quality(docs: DataFrame, labels: DataFrame, **options: int) -> DataFrame:
-    """The rows of the documents that `judge_quality` keeps, repeats included."""
-    rejected = stage(judge_quality(docs, labels, **options).where("NOT kept").select("key"))
-    return attach(docs, rejected, "left_anti")
+    log_ratios = fit_log_ratios(texts, texts.join(F.broadcast(good), "doc_id", "left_semi"))
+    weights = weigh(texts, log_ratios)
+    verdicts = gumbel_top_k(weights, calibrated_size(weights, known) if k is None else k, seed)
+    return QualityDraw(docs, log_ratios, seed, verdicts)

@@ -10,6 +10,7 @@ from tests.llm.support import (
     assert_clashing_columns_survive,
     frame,
     numbered,
+    plan_of,
     prose,
     with_clashing_columns,
 )
@@ -20,7 +21,7 @@ LABELS = "doc_id long, quality int"
 
 def test_held_out_accuracy(spark, sample_snapshot):
     known = load(spark, sample_snapshot, "labels").where("doc_id % 2 = 0")
-    verdicts = quality.judge_quality(load(spark, sample_snapshot, "documents"), known)
+    verdicts = quality.draw_by_quality(load(spark, sample_snapshot, "documents"), known).verdicts
     kept = dict(verdicts.select("key.doc_id", "kept").collect())
     held_out = [row for row in table_rows(sample_snapshot, "labels") if row["doc_id"] % 2]
     assert np.mean([kept[row["doc_id"]] for row in held_out if row["quality"]]) > 0.98
@@ -59,14 +60,23 @@ def test_junk_goes_and_all_rows_of_clean_documents_stay(spark):
     rows = [(n, prose(n, 200).replace(" ", "$$$ ") if n % 4 == 0 else prose(n, 200), None) for n in range(80)]
     rows += [rows[1], (None, prose(100, 200), None)]
     labels = frame(spark, [*((n, int(n % 4 > 0)) for n in range(40)), (0, 1), (None, 1), (2, None)], LABELS)
-    kept = quality.keep_quality(with_clashing_columns(frame(spark, rows)), labels)
+    kept = quality.draw_by_quality(with_clashing_columns(frame(spark, rows)), labels).kept_documents()
     assert_same_rows(kept.select("doc_id", "text", "source"), [row for row in rows if "$" not in row[1]])
     assert_clashing_columns_survive(kept)
 
 
+@pytest.mark.parametrize("k", [0, 333])
+def test_the_rows_that_stay_are_those_drawn_and_need_no_shuffle(spark, sample_snapshot, k):
+    draw = quality.draw_by_quality(load(spark, sample_snapshot, "documents"), load(spark, sample_snapshot, "labels"), k)
+    kept = draw.kept_documents()
+    assert_same_rows(kept.select("doc_id"), draw.verdicts.where("kept").select("key.doc_id"))
+    assert kept.count() == k and "Exchange" not in plan_of(kept)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1), (2, 1)]])
 def test_without_labels_of_both_kinds_everything_stays(spark, labels):
-    assert quality.keep_quality(numbered(spark, map(prose, range(9))), frame(spark, labels, LABELS)).count() == 9
+    draw = quality.draw_by_quality(numbered(spark, map(prose, range(9))), frame(spark, labels, LABELS))
+    assert draw.kept_documents().count() == 9
 
 
 def test_every_odd_document_gets_a_verdict(spark, odd_corpus):

@@ -11,14 +11,14 @@ from answermill.llm import bpe
 from answermill.llm.corpus import load, whole_text
 from answermill.llm.exact_dedup import drop_exact_duplicates
 from answermill.llm.mixing import mix
-from answermill.llm.quality import keep_quality
+from answermill.llm.quality import draw_by_quality
 from answermill.llm.simhash import drop_near_duplicates
 from answermill.workspace import scratch, scratch_scope, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that importance resampling towards the text labelled good does not draw."""
-    return keep_quality(docs, load(spark, sf_dir, "labels"))
+    return draw_by_quality(docs, load(spark, sf_dir, "labels")).kept_documents()
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

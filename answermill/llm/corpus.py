@@ -33,9 +33,11 @@ def whole_text(column: str | Column = "text") -> Column:
 def document_key(*more: str) -> Column:
     """The `key` that stands for a document in narrow rows: its id, and a hash of its text and of `more` columns.
 
-    It is never null, and it spreads over tasks even where ids are missing.
+    It is never null, and it spreads over tasks even where ids are missing. Its type is spelt out as a stored table
+    gives it back, or a join with one would convert the key and shuffle again.
     """
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text(), *more).alias("content")).alias("key")
+    key = F.struct("doc_id", F.xxhash64(whole_text(), *more))
+    return key.cast("struct<doc_id: bigint, content: bigint>").alias("key")
 
 
 def attach(docs: DataFrame, facts: DataFrame, how: str, key: Column | None = None, once: bool = False) -> DataFrame:

@@ -17,7 +17,8 @@ SCHEMAS = {
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-# Python sends results back after this many input bytes, so its memory does not follow Spark's batch size.
+# Texts go to Python this many bytes at a time, and results come back after this many.
+_BATCH_SETTING, _BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 _BYTES_PER_REPLY = 1 << 20
 
 
@@ -72,6 +73,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and bound Arrow batches by bytes unless the session does: 10,000 documents are too many."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BYTES_PER_BATCH)
+
+
 def map_bytes(start: Callable[[], Callable[[bytes], object]], result_type: pa.DataType, values: Column) -> Column:
     """Apply a helper, which `start` makes once per task, to the bytes of each string or binary value (null: none)."""
 
@@ -89,5 +97,5 @@ def map_bytes(start: Callable[[], Callable[[bytes], object]], result_type: pa.Da
             if results:
                 yield pa.array(results, result_type)
 
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(result_type))(values.cast("binary"))

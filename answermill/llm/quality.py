@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answermill.llm.corpus import document_key, hash_sample, map_bytes, uniform_hash, whole_text
+from answermill.llm.corpus import document_key, hash_sample, map_bytes, prepare_workers, uniform_hash, whole_text
 from answermill.operators.grouping import number_rows
-from answermill.workspace import ship_package, stage
+from answermill.workspace import stage
 
 _BUCKET_BITS = 16
 BUCKETS = 1 << _BUCKET_BITS
@@ -64,7 +64,7 @@ def ngram_buckets(data: bytes) -> np.ndarray:
 
 def count_ngrams(docs: DataFrame) -> np.ndarray:
     """The n-grams of all rows, counted per bucket. Each task sends on at most `BUCKETS` counts."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial = docs.select(whole_text().cast("binary")).mapInArrow(_count_in_task, "bucket long, ngrams long")
     totals = partial.groupBy("bucket").sum("ngrams").toArrow()
     counts = np.zeros(BUCKETS, np.int64)

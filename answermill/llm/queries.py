@@ -10,7 +10,7 @@ from answermill.llm.exact_dedup import StreamingDeduplicator
 from answermill.llm.mixing import draw_mixture
 from answermill.llm.pii import find_personal_data, matched_by_pattern
 from answermill.llm.pii_patterns import PATTERN_KINDS
-from answermill.llm.quality import judge_quality
+from answermill.llm.quality import draw_by_quality
 from answermill.llm.sharding import assign_shards
 from answermill.llm.simhash import near_duplicate_groups
 from answermill.workspace import scratch
@@ -60,8 +60,8 @@ def temperature_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's importance weight against the text labelled good, its rank in the draw, and whether it stays."""
-    verdicts = judge_quality(load(spark, folder, "documents"), load(spark, folder, "labels"))
-    return verdicts.select("key.doc_id", "log_weight", "priority", "rank", "kept")
+    draw = draw_by_quality(load(spark, folder, "documents"), load(spark, folder, "labels"))
+    return draw.verdicts.select("key.doc_id", "log_weight", "priority", "rank", "kept")
 
 
 def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,9 @@ import base64
 import functools
 import os
 import re
-from collections.abc import Callable, Mapping, Sequence
+import struct
+from array import array
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import ahocorasick
@@ -41,8 +43,9 @@ _TOO_NEW_RANGES = "".join("-".join(chr(int(end, 16)) for end in ends.split("-"))
 _TOO_NEW = re.compile(rf"[^\x00-\xff](?<=[{_TOO_NEW_RANGES}])")
 
 # Bounds on what a worker remembers. They change its speed, never its results.
-_MEMO_ENTRIES = 500_000
-_LONGEST_MEMO_KEY = 40
+_PAIR_SLOTS = 1_000_003
+_REMEMBERED_PIECES = 170_000
+_LONGEST_REMEMBERED_PIECE = 40
 
 _NO_MERGE = 1 << 62
 
@@ -54,17 +57,18 @@ class Codec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._packed = {token: rank.to_bytes(4, "little") for token, rank in self._ranks.items()}
         by_id = {rank: token for token, rank in ranks.items()}
         self._bytes = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
-        self._pattern = regex.compile(pattern)
+        self._tokens, self._next_shorter = [""] * len(self._bytes), [None] * len(self._bytes)
         self._automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            self._automaton.add_word(token, token)
+        for token, rank in self._ranks.items():
+            self._tokens[rank], self._next_shorter[rank] = token, self._longest_proper_prefix(token)
+            self._automaton.add_word(token, (len(token) - 1, rank))
         self._automaton.make_automaton()
-        self._next_shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
-        self._compatible = _Memo(self._stay_apart)
-        self._pieces = _Memo(self._encode_piece)
+        self._pattern = regex.compile(pattern)
+        self._pieces = _PieceMemo(self._encode_piece)
+        # A slot holds the code of the last pair that fell into it: as it is if compatible, and negated if not.
+        self._pairs = array("q", [0]) * _PAIR_SLOTS
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text. Special tokens' strings are ordinary text."""
@@ -84,55 +88,64 @@ class Codec:
 
     def _encode_piece(self, piece: str) -> bytes:
         spelt = piece.encode().decode("latin-1")
-        tokens = [spelt] if spelt in self._ranks else self._backtrack(spelt)
-        return b"".join([self._packed[token] for token in tokens])
-
-    def _backtrack(self, piece: str) -> list[str]:
-        end, compatible, next_shorter = len(piece), self._compatible, self._next_shorter
-        longest = [""] * (end + 1)
-        for last, token in self._automaton.iter(piece):
-            longest[last + 1 - len(token)] = token
-        tokens, position, candidate = [], 0, longest[0]
+        ids = [self._ranks[spelt]] if spelt in self._ranks else self._backtrack(spelt)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _backtrack(self, piece: str) -> list[int]:
+        end, tokens, next_shorter, compatible = len(piece), self._tokens, self._next_shorter, self._compatible
+        longest = [None] * (end + 1)
+        for last, (reach, rank) in self._automaton.iter(piece):
+            longest[last - reach] = rank
+        ids, position, candidate = [], 0, longest[0]
         while position < end:
-            if not candidate:
-                position -= len(tokens[-1])
-                candidate = next_shorter[tokens.pop()]
-            elif not tokens or compatible[tokens[-1], candidate]:
-                tokens.append(candidate)
-                position += len(candidate)
+            if candidate is None:
+                position -= len(tokens[ids[-1]])
+                candidate = next_shorter[ids.pop()]
+            elif not ids or compatible(ids[-1], candidate):
+                ids.append(candidate)
+                position += len(tokens[candidate])
                 candidate = longest[position]
             else:
                 candidate = next_shorter[candidate]
-        return tokens
+        return ids
+
+    def _longest_proper_prefix(self, token: str) -> int | None:
+        prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
+        return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), None)
 
-    def _longest_proper_prefix(self, token: str) -> str:
-        return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._ranks), "")
+    def _compatible(self, left: int, right: int) -> bool:
+        code = left * len(self._tokens) + right + 1
+        known = self._pairs[code % _PAIR_SLOTS]
+        if abs(known) != code:
+            known = code if self._stay_apart(self._tokens[left], self._tokens[right]) else -code
+            self._pairs[code % _PAIR_SLOTS] = known
+        return known > 0
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+    def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging two tokens' joined bytes, lowest rank and then leftmost first, ends in those two."""
-        parts = list("".join(pair))
+        parts = list(left + right)
         while len(parts) > 1:
             merges = [self._ranks.get(first + second, _NO_MERGE) for first, second in zip(parts, parts[1:])]
             if (lowest := min(merges)) == _NO_MERGE:
                 break
             at = merges.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return tuple(parts) == pair
+        return parts == [left, right]
 
 
-class _Memo(dict):
-    """The results of a function. It starts afresh when full, so that a hit costs no more than a dictionary lookup."""
+class _PieceMemo(dict):
+    """Encoded pieces. It starts afresh when full, so that a hit costs no more than a dictionary lookup."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+    def __init__(self, encode_piece: Callable[[str], bytes]):
+        self._encode_piece = encode_piece
 
-    def __missing__(self, key: Sequence) -> object:
-        result = self._compute(key)
-        if len(key) <= _LONGEST_MEMO_KEY:
-            if len(self) >= _MEMO_ENTRIES:
+    def __missing__(self, piece: str) -> bytes:
+        packed = self._encode_piece(piece)
+        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
+            if len(self) >= _REMEMBERED_PIECES:
                 self.clear()
-            self[key] = result
-        return result
+            self[piece] = packed
+        return packed
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:

@@ -70,20 +70,20 @@ def test_any_ranks_are_followed_even_if_some_tokens_cannot_be_reached(tokens, te
     assert list(map(bpe.Codec(ranks).encode, texts)) == list(map(merging_encoder(ranks), texts))
 
 
-def test_the_work_on_one_endless_word_is_linear(ranks, monkeypatch):
-    monkeypatch.setattr(bpe, "_LONGEST_MEMO_KEY", 0)
-
+def test_the_work_on_one_endless_word_is_linear(ranks):
     def checks(repeats):
         codec, pairs = bpe.Codec(ranks), []
-        codec._compatible = bpe._Memo(lambda pair: pairs.append(pair) or codec._stay_apart(pair))
+        compatible = codec._compatible
+        codec._compatible = lambda *pair: pairs.append(pair) or compatible(*pair)
         codec.encode("abracadabra" * repeats)
         return len(pairs)
 
     assert checks(20_000) < 10.1 * checks(2000)
 
 
-def test_forgetting_pieces_changes_nothing(ranks, merged, monkeypatch):
-    monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 2)
+def test_forgetting_pieces_and_pairs_changes_nothing(ranks, merged, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 2)
+    monkeypatch.setattr(bpe, "_PAIR_SLOTS", 3)
     text = "to be or not to be <|endoftext|> to be"
     assert bpe.Codec(ranks).encode(text) == merged(text)
 

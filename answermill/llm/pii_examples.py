@@ -8,11 +8,12 @@ from collections.abc import Iterator, Sequence
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
-from answermill.llm.pii_patterns import Span
+from answermill.llm.pii_patterns import Span, luhn_sum
 from answermill.llm.pii_segments import WORD_CLASSES
 
 # The forms of each kind. «» encloses the entity. {word} is a word of the corpus, and any other lower-case name a word
 # of that class; a capital asks for a capitalised one. {9:2-4} is two to four characters from the alphabet "9".
+# ✓ is the right Luhn check digit for the digits before it, and ✗ a wrong one.
 FORMS = {
     "name": [
         "{Title}. «{Word}»", "{Title} «{Word} {Word}»", "{Title}. «{Given} {Word}»", "{Title}. «{Word} {Word}»",
@@ -37,7 +38,8 @@ FORMS = {
         "{Phone}: «{9:3-5} {9:6-8}»", "{phone} «{9:2} {9:2} {9:2} {9:2} {9:2}»", "{Phone}: «{9:9-11}»",
     ],
     "account": [
-        "«{9:16}»", "«{9:15-16}»", "«{9:4} {9:4} {9:4} {9:4}»", "«{9:4}-{9:4}-{9:4}-{9:4}»", "«{9:4} {9:6} {9:5}»",
+        "«{9:15}✓»", "«{9:14-15}✓»", "«{9:4} {9:4} {9:4} {9:3}✓»", "«{9:4}-{9:4}-{9:4}-{9:3}✓»",
+        "«{9:4}.{9:4}.{9:4}.{9:3}✓»", "{account} «{9:16}»", "{Account}: «{9:4} {9:4} {9:4} {9:4}»",
         "«{9:3}-{9:2}-{9:4}»", "«{A:2}{9:2} {9:4} {9:4} {9:4} {9:4} {9:2}»", "«{A:2}{9:20}»",
         "«{A:2}{9:2} {A:4} {9:4} {9:4} {9:4} {9:2}»", "{account} «{9:8-14}»", "{Account}: «{A:1}{9:8}»",
     ],
@@ -48,8 +50,10 @@ FORMS = {
     "secret": [
         '{secret} = "«{f:32-64}»"', "{secret}=«{z:16-40}»", "{Secret}: «{z:6-14}{9:2}»", "{secret} is «{word}{9:2-4}»",
         "{word}_{secret}: '«{z:20-44}»'", "{Secret} «{a:2-3}_{z:24-36}»", "{secret} «{f:32-40}»",
+        "{secret}=«{f:12-24}»", "«{A:8}{9:1}{A:6}{9:1}{A:4}»", "«{a:2-3}_{z:32-40}»",
     ],
     None: [
+        "{9:15}✗", "{9:14-15}✗", "{9:4} {9:4} {9:4} {9:3}✗", "{9:4}-{9:4}-{9:4}-{9:3}✗",
         "{9:1-7}", "{9:1-4} {word}", "{9:4}-{9:2}-{9:2}", "{9:2}/{9:2}/{9:4}", "{9:2}.{9:2}.{9:4}", "{9:1}.{9:1-2}",
         "{9:1-2} {Month} {9:4}", "{Month} {9:1-2}, {9:4}", "{9:1}.{9:1-2}.{9:1-2}", "{9:2}:{9:2}:{9:2}", "{9:4}-{9:4}",
         "${9:1-3},{9:3}.{9:2}", "{9:1-3},{9:3},{9:3}", "{9:1-2}%", "{9:1}.{9:4-16}", "{9:8-13}", "{9:20-30}",
@@ -101,8 +105,13 @@ def planted_lines(words: Sequence[str], count: int, seed: int = 0) -> Iterator[t
         for _ in range(1 + (chance.random() < 0.2)):
             harmless = chance.random() < _HARMLESS_SHARE
             kind, form = (None, chance.choice(FORMS[None])) if harmless else chance.choice(entity_forms)
-            value = _SLOT.sub(fill, form)
+            value = _with_check_digit(_SLOT.sub(fill, form))
             if kind:
                 spans.append(Span(kind, len(line) + value.index("«"), len(line) + value.index("»") - 1))
             line = go_on(f"{line}{re.sub('[«»]', '', value)}{chance.choice(_AFTER_A_WORD)} ")
         yield line.rstrip(), spans
+
+
+def _with_check_digit(value: str) -> str:
+    right = -luhn_sum(re.sub("[^0-9]", "", value) + "0") % 10
+    return value.replace("✓", str(right)).replace("✗", str((right + 1) % 10))

@@ -88,7 +88,8 @@ def _describe(token: str) -> _Token:
         sort, shape = "9", f"9x{min(len(token), 20)}"
     elif number:
         sort = "f9" if re.fullmatch("[0-9a-f]+|[0-9A-F]+", token) else "A9" if token.isupper() else "a9"
-        shape = f"{sort}x{min((len(token) - 1).bit_length(), 6)}"
+        mostly_digits = sort == "A9" and 2 * len(number) > len(token)
+        shape = f"{sort}{'9' * mostly_digits}x{min((len(token) - 1).bit_length(), 6)}"
     else:
         sort = "a" if token.islower() else "A" if token.isupper() else "Aa"
         shape = f"{sort}{word_class}{'i' if len(token) == 1 and sort == 'A' else ''}"

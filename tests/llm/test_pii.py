@@ -83,6 +83,9 @@ def test_held_out_accuracy(model):
         ("it went to 12 Larkspur Road last year", [("address", "12 Larkspur Road")]),
         ("reach me: nobody [at] example [dot] org, thanks", [("contact", "nobody [at] example [dot] org")]),
         ("born 1984-03-07, ssn 000-12-3456", [("birthdate", "1984-03-07"), ("account", "000-12-3456")]),
+        ("paid by 4111.1111.1111.1111 today", [("account", "4111.1111.1111.1111")]),
+        ("mistyped card 4111111111111112 again", [("account", "4111111111111112")]),
+        ("parcel 4111111111111112 arrived", []),
         ("released 1984-03-07 as version 2.10.1 for $1,299.00", []),
         ("Licensed under the Apache License, Version 2.0.", []),
     ],

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from answermill.llm.corpus import WHITE_SPACE, whole_text
 from answermill.llm.locators import LOCATOR_TYPE, fetch_rows, literal_path, locator
 from answermill.operators.grouping import join_skewed
-from answermill.streaming.feeds import catch_up, each_batch
+from answermill.streaming.feeds import Feed, catch_up, each_batch
 from answermill.workspace import qualified, scratch, scratch_scope, stage
 
 _LEDGER = (
@@ -36,7 +36,11 @@ def sha256(text: Column) -> Column:
 
 
 class StreamingDeduplicator:
-    """Follows the Parquet file or folder `table`, and keeps its checkpoint and ledger in the folder `state`."""
+    """Follows the Parquet file or folder `table`, and keeps its checkpoint and ledger in the folder `state`.
+
+    A batch takes whole files up to `bytes_per_batch`, which is the most that a failed run has to do again. Batches
+    are ordered by their start time, so the clock must not be set back between two.
+    """
 
     def __init__(
         self,
@@ -45,9 +49,13 @@ class StreamingDeduplicator:
         state: str,
         schema: str | StructType = "doc_id bigint, text string",
         digest: Callable[[Column], Column] = sha256,
+        bytes_per_batch: int = 1 << 40,
     ):
         self.spark, self.schema, self.digest = spark, schema, digest
+        # By default a file stream passes over files that are a week older than the newest.
+        self._source_options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
         self.table, self.state = qualified(spark, table), qualified(spark, state)
+        self._ledger = Feed(spark, f"{self.state}/ledger", _LEDGER)
 
     def writer(self) -> DataStreamWriter:
         """The job, to be started with any trigger. Each batch holds its own rows and the state entries they touched."""
@@ -59,7 +67,7 @@ class StreamingDeduplicator:
             locator(),
             F.length(whole_text()).alias("n_chars"),
         )
-        stream = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d").parquet(pattern)
+        stream = self.spark.readStream.schema(self.schema).options(**self._source_options).parquet(pattern)
         # Both branches read this one shuffle, so each text is hashed once.
         rows = stream.select(self.digest(normalised()).alias("digest"), row.alias("row")).repartition("row")
         entries = rows.groupBy("digest").agg(F.min("row").alias("row"), F.count("*").alias("count"))
@@ -81,7 +89,7 @@ class StreamingDeduplicator:
             rows = join_skewed(arrived, shared.drop("count"), ["digest"], ["locator"], "left", sizes=shared)
             rows = stage(rows.withColumn("first_seen", F.nvl("first_seen", "locator")))
             collisions = self._collisions(rows.where("locator <> first_seen"), shared)
-            rows.join(collisions, "locator", "left").write.mode("append").parquet(f"{self.state}/ledger")
+            self._ledger.publish(rows.join(collisions, "locator", "left"))
 
     def _collisions(self, hits: DataFrame, entries: DataFrame) -> DataFrame:
         """The `locator` and `other_text` of the hits whose bytes differ from those of the entry that they hit."""
@@ -99,10 +107,7 @@ class StreamingDeduplicator:
         the smallest id, then the first place in the table; so exactly one of repeated rows is kept. A later batch
         may bring a longer copy, which is why verdicts are read on demand.
         """
-        nothing = self.spark.range(0).select(F.lit(None).cast(StructType.fromDDL(_LEDGER)).alias("row"))
-        nothing.select("row.*").write.mode("ignore").parquet(f"{self.state}/ledger")
-        ledger = self.spark.read.schema(_LEDGER).parquet(f"{self.state}/ledger").distinct()
-        ledger = ledger.withColumn("group", F.struct("first_seen", "other_text"))
+        ledger = self._ledger.published().distinct().withColumn("group", F.struct("first_seen", "other_text"))
         best = F.expr("min(struct(-n_chars AS shortness, doc_id IS NULL AS unnamed, doc_id, locator)) AS best")
         groups = stage(ledger.groupBy("group").agg(best, F.count("*").alias("count")).where("count > 1"))
         return join_skewed(ledger, groups, ["group"], ["locator"], "left", sizes=groups).selectExpr(

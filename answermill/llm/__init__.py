@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training a language model.
 
-Documents are rows with a `doc_id` and a `text`. Unless an operator says otherwise:
+Documents are rows with an integer `doc_id` and a `text`. Unless an operator says otherwise:
 
 - A null text counts as empty, and every text is processed whole, however long.
 - A document is known by its id and its text together. Rows equal in both are repeats and get the same verdict.

@@ -16,10 +16,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answermill.llm.corpus import whole_text
+from answermill.llm.corpus import prepare_workers, whole_text
 from answermill.llm.warc_records import format_record
 from answermill.operators.grouping import join_skewed
-from answermill.workspace import qualified, ship_package, stage, storage_of
+from answermill.workspace import qualified, stage, storage_of
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 
@@ -28,7 +28,6 @@ _IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-
 _WARC_NAME, _INDEX_PATH, _DESCRIPTION_PATH = "data.warc.gz", "indexes/index.cdxj", "datapackage.json"
 
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-_ROWS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -63,14 +62,13 @@ def write_archives(pages: DataFrame, folder: str, packaging: Packaging = Packagi
     records = join_skewed(pages, firsts, ["digest"], ["page_id", "url"], "left", sizes=groups)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
-        rows = (row for some in slices for row in some.to_pylist())
+        rows = (row for batch in batches for row in batch.to_pylist())
         for row in rows:
             archive = f"{folder}/pages-{uuid.uuid4().hex}.wacz"
             count = _write_package(*storage.resolve(archive), chain([row], rows), packaging)
             yield pa.record_batch([[archive], [count]], names=["archive", "records"])
 
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     return stage(records.mapInArrow(write, "archive string, records long"), f"{folder}/manifest")
 
 

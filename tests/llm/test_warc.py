@@ -1,10 +1,12 @@
 import gzip
 import io
 import json
+import time
 import zipfile
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -111,6 +113,19 @@ def test_pages_survive_the_round_trip_through_valid_packages(spark, tmp_path):
     assert records.where("record_type = 'response'").count() == 9
 
 
+def test_packages_of_a_lost_task_are_not_read(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if not TaskContext.get().attemptNumber():
+            time.sleep(1)
+            raise OSError("executor lost")
+
+    pages = spark.range(0, 300, 1, 1).selectExpr("id AS page_id", "string(NULL) AS url", "repeat(id, 20000) AS html")
+    archives = write_archives(pages.mapInArrow(fail_once, pages.schema), str(tmp_path), Packaging(max_records=10))
+    assert len(list(tmp_path.glob("*.wacz"))) > archives.count() == 30
+    assert warc_reader.locate_records(archives).count() == 300
+
+
 def test_one_package_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc_reader, "STRETCH_BYTES", 2000)
     pages = spark.range(0, 200, 1, 1).selectExpr("id AS page_id", "string(NULL) AS url", "string(id) AS html")

@@ -1,9 +1,11 @@
 """From raw documents to a tokenized training mixture, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. All but the last
-return the columns that they were given.
+return the columns that they were given. As a script it takes that folder and a new one for the result.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from answermill.llm.exact_dedup import drop_exact_duplicates
 from answermill.llm.mixing import mix
 from answermill.llm.quality import draw_by_quality
 from answermill.llm.simhash import drop_near_duplicates
+from answermill.session import open_session
 from answermill.workspace import scratch, scratch_scope, stage
 
 
@@ -59,3 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = stage(apply(spark, docs, sf_dir), result)
     return docs
+
+
+if __name__ == "__main__":
+    corpus, out = sys.argv[1:]
+    run(open_session("corpus-pipeline"), corpus).write.parquet(out)

@@ -50,18 +50,25 @@ def join_skewed(
 
 
 def join_many_to_many(
-    left: DataFrame, right: DataFrame, on: Sequence[str], spread_left_by: Order, spread_right_by: Order
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    spread_left_by: Order,
+    spread_right_by: Order,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner equi-join in which rows multiply. A key with many pairs is cut into a grid of near-square slices.
 
     The number of tasks is explicit, since Spark would merge tasks by the size of their input, not of their result.
+    `sizes`, each key once with its `left_rows` and `right_rows`, saves a pass over both sides.
     """
     on = list(on)
-    sides = left.select(*on, F.lit(True).alias("_left")).unionByName(right.select(*on, F.lit(False).alias("_left")))
-    sizes = sides.groupBy(*on).agg(F.expr("double(count_if(_left)) AS _l"), F.expr("double(count_if(NOT _left)) AS _r"))
-    grid = _hot_keys(sizes, F.expr("_l * _r + _l + _r")).selectExpr(
+    if sizes is None:
+        sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+        sizes = sides.groupBy(*on).agg(F.expr("count_if(_left) left_rows"), F.expr("count_if(NOT _left) right_rows"))
+    grid = _hot_keys(sizes, F.expr("(left_rows + 1D) * (right_rows + 1D)")).selectExpr(
         *on,
-        "int(least(_slices, ceil(sqrt(_slices * (_l + 1) / (_r + 1))))) AS _rows",
+        "int(least(_slices, ceil(sqrt(_slices * (left_rows + 1D) / (right_rows + 1D))))) AS _rows",
         "int(ceil(_slices / _rows)) AS _columns",
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from answermill.functions.keys import fingerprint
-from answermill.layout import ANSWERS, QUESTIONS
+from answermill.layout import ANSWERS
 from answermill.operators.grouping import join_many_to_many, join_skewed, number_rows
 from answermill.operators.pairs import QUESTION_KEY
 from answermill.workspace import stage
@@ -26,21 +26,21 @@ def number_pairs(posts: DataFrame) -> DataFrame:
 
     Only ids and counts are range-partitioned. Texts are compared only among the versions of one post.
     """
-    by_text = Window.partitionBy(*_POST).orderBy("title", "body")
-    versions = stage(_versions(posts).withColumn("earlier", F.sum("copies").over(by_text) - F.col("copies")))
-    questions, answers = _sides(versions)
+    post = Window.partitionBy(*_POST)
+    earlier = F.sum("copies").over(post.orderBy("title", "body")) - F.col("copies")
+    versions = stage(_versions(posts).withColumns({"earlier": earlier, "items": F.sum("copies").over(post)}))
+    questions, answers, sizes = _sides(versions)
 
-    asked = questions.groupBy(*QUESTION_KEY).agg(F.sum("copies").alias("question_items"))
-    # In a struct, a null answer id is a value that can be joined on.
+    # A block is the pairs of one answer id. In a struct, a null id is a value that can be joined on.
     answers = answers.withColumn("answer", F.struct("answer_id"))
-    blocks = answers.groupBy(*QUESTION_KEY, "answer").agg(F.sum("copies").alias("answer_items"))
-    blocks = join_skewed(blocks, asked, QUESTION_KEY, ["answer"], sizes=answers.groupBy(*QUESTION_KEY).count())
-    blocks = blocks.withColumn("pairs", F.expr("question_items * answer_items"))
+    asked = questions.where("earlier = 0").selectExpr(*QUESTION_KEY, "items AS asked")
+    blocks = join_skewed(answers.where("earlier = 0"), asked, QUESTION_KEY, ["answer"], sizes=sizes)
+    blocks = blocks.selectExpr(*QUESTION_KEY, "answer", "asked * items AS pairs")
     starts = number_rows(blocks, ["tag"], ["question_id", "answer"], weight="pairs")
 
-    index = "row_index + question.earlier * answer_items + answer.earlier * question.copies + copy_no"
+    index = "row_index + question.earlier * answer.items + answer.earlier * question.copies + copy_no"
     placed = answers.join(starts, [*QUESTION_KEY, "answer"])
-    return _pair_versions(questions, placed, "row_index", "answer_items").selectExpr(*_PAIR, f"{index} AS pair_index")
+    return _pair_versions(questions, placed, sizes, "row_index").selectExpr(*_PAIR, f"{index} AS pair_index")
 
 
 def name_pairs(posts: DataFrame) -> DataFrame:
@@ -56,11 +56,15 @@ def _versions(posts: DataFrame) -> DataFrame:
     return posts.where("question_id IS NOT NULL").groupBy(*_POST, "title", "body").agg(F.count("*").alias("copies"))
 
 
-def _sides(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return versions.where(F.col("kind") == QUESTIONS), versions.where(F.col("kind") == ANSWERS)
+def _sides(versions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The questions, the answers, and per question how many rows of each will enter a join."""
+    is_answer, rows = F.col("kind") == ANSWERS, F.ceil(F.col("copies") / _COPIES_PER_ROW)
+    counts = F.sum(F.when(is_answer, rows).otherwise(0)).alias("left_rows"), F.sum(rows).alias("count")
+    sizes = versions.groupBy(*QUESTION_KEY).agg(*counts).withColumn("right_rows", F.expr("count - left_rows"))
+    return versions.where(~is_answer), versions.where(is_answer), sizes
 
 
-def _pair_versions(questions: DataFrame, answers: DataFrame, *kept_of_answers: str) -> DataFrame:
+def _pair_versions(questions: DataFrame, answers: DataFrame, sizes: DataFrame, *kept_of_answers: str) -> DataFrame:
     """Every pair, with its two versions as `question` and `answer` and its `copy_no` among the pairs equal to it."""
 
     def in_runs(side: DataFrame, name: str, *kept: str) -> DataFrame:
@@ -70,7 +74,7 @@ def _pair_versions(questions: DataFrame, answers: DataFrame, *kept_of_answers: s
 
     sides = in_runs(answers, "answer", *kept_of_answers), in_runs(questions, "question")
     pairs = (
-        join_many_to_many(*sides, QUESTION_KEY, ["answer"], ["question"])
+        join_many_to_many(*sides, QUESTION_KEY, ["answer"], ["question"], sizes)
         .withColumn("question_copy", F.expr("explode(sequence(question.first, question.last))"))
         .withColumn("answer_copy", F.expr("explode(sequence(answer.first, answer.last))"))
     )

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job compiles more than the default hundred classes, and loops and streams need the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one session per application there is nothing to isolate, and isolation slows every compilation down.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -2,6 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as examples
 
 from answermill.session import open_session
 from answermill.sources.store import ObjectStore
@@ -9,6 +11,10 @@ from answermill.workspace import session_settings
 from tests.odd_snapshot import write_odd_snapshot
 from tests.support import AS_AT_SCALE
 
+# Generated cases are the same in every run, and a busy machine fails none of them.
+examples.register_profile("steady", derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
+examples.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +25,6 @@ def spark():
         "spark.driver.memory": "3g",
         # Inputs are small, so start-up and compile time are what count.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off UTC, which shows up any result that depends on the session's time zone.

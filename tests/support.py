@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from answermill.sources.snapshot import SCHEMAS
 from answermill.sources.store import ObjectStore
 
 # Settings that keep Spark from broadcasting small inputs or gathering them in one task.
@@ -50,8 +49,8 @@ def table_rows(snapshot: str, table: str) -> list[dict]:
 def run_sql(snapshot: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            connection.read_parquet(f"{snapshot}/{table}.parquet").create_view(table)
+        for table in Path(snapshot).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return pa.table(connection.sql(statement))
 
 

@@ -3,15 +3,12 @@
 from collections.abc import Iterable
 from random import Random
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from answermill.llm.corpus import SCHEMAS
-
 DOCUMENTS = "doc_id bigint, text string, source string"
 
 # Names that the operators use in their own intermediate tables, and one that needs quoting.
@@ -63,12 +60,5 @@ def assert_clashing_columns_survive(result: DataFrame) -> None:
     assert {value for name in CLASHING_NAMES for value in rows[name].to_pylist()} == {"own"}
 
 
-def run_sql(folder: str, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        return pa.table(connection.sql(statement))
-
-
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

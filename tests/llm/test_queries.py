@@ -4,8 +4,7 @@ import pytest
 
 from answermill.llm import queries, queries_sql
 from answermill.llm.__main__ import main
-from tests.llm.support import run_sql
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_matches_sql, table_rows
 
 STATED = {
     queries.archived_pages: queries_sql.ARCHIVED_PAGES,
@@ -24,9 +23,7 @@ UNSTATED = [
 
 @pytest.mark.parametrize("query", STATED)
 def test_a_query_equals_its_statement(spark, corpus, query):
-    actual, expected = query(spark, corpus).toArrow(), run_sql(corpus, STATED[query])
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
-    assert_same_rows(actual, expected)
+    assert_matches_sql(query(spark, corpus).toArrow(), corpus, STATED[query])
 
 
 @pytest.mark.parametrize("query", [*STATED, *UNSTATED])

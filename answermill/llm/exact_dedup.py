@@ -58,7 +58,10 @@ class StreamingDeduplicator:
         self._ledger = Feed(spark, f"{self.state}/ledger", _LEDGER)
 
     def writer(self) -> DataStreamWriter:
-        """The job, to be started with any trigger. Each batch holds its own rows and the state entries they touched."""
+        """The job, for any trigger. Each batch holds its own rows and the state entries that they touched.
+
+        `catch_up` chooses RocksDB for the state. Whoever starts the job otherwise has to set that provider.
+        """
         # A file stream accepts a single file only as a pattern, so the last character is written as one.
         pattern = f"{literal_path(self.table[:-1])}{{{literal_path(self.table[-1])}}}"
         row = F.struct(
@@ -67,7 +70,8 @@ class StreamingDeduplicator:
             locator(),
             F.length(whole_text()).alias("n_chars"),
         )
-        stream = self.spark.readStream.schema(self.schema).options(**self._source_options).parquet(pattern)
+        source = self.spark.readStream.schema(self.schema).options(**self._source_options)
+        stream = source.parquet(pattern, recursiveFileLookup=True)
         # Both branches read this one shuffle, so each text is hashed once.
         rows = stream.select(self.digest(normalised()).alias("digest"), row.alias("row")).repartition("row")
         entries = rows.groupBy("digest").agg(F.min("row").alias("row"), F.count("*").alias("count"))

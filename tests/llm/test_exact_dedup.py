@@ -39,7 +39,7 @@ def test_copies_are_found_across_restarts_and_confirmed_by_their_bytes(job, dige
 
 def test_verdicts_do_not_depend_on_how_files_fall_into_batches(spark, job):
     for load in (SECOND_LOAD[:3], FIRST_LOAD, SECOND_LOAD[3:]):
-        frame(spark, load).coalesce(1).write.mode("append").parquet(job.table)
+        frame(spark, load).coalesce(1).write.mode("append").partitionBy("source").parquet(job.table)
     file_by_file = StreamingDeduplicator(spark, job.table, job.state, bytes_per_batch=1).catch_up()
     assert_same_rows(file_by_file.verdicts().select("doc_id", "keep_id", "group_size"), VERDICTS)
     assert Path(job.state, "checkpoint/commits/2").exists()

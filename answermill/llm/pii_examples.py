@@ -63,6 +63,9 @@ FORMS = {
         "{Word} {Word}", "{Word} {Word} {Word}", "{A:2-3} {Word} {Word} {Word}, {word} {9:1}", "{Word} {9:1-4}",
         "{Word} {Word}, {Word} {9:1}.{9:1}", "{A:2} {A:2}-{A:2} {9:1}.{9:1}", "{Word} {Word} {Word} {Word} {Word}",
         "{Street} {Word}", "{Word} {Street}", "{Word} {A:1}. {Word}", "https://{word}.{a:3}/{word}/{9:1-6}",
+        "{word}_{word}_{9:1-3}{a:1}", "{word}_{word}{9:1-2}", "{word}.{word}{9:1-2}.{word}", "{A:2-6}{9:1-3}_{A:3-8}",
+        "{A:1}+{9:1-4}", "+{9:1-2}.{9:1-6}", "([({9:3-6}, {9:1-2}), ({9:3-6}, {9:1-2})])", "{secret} {a:1-2}{9:1}",
+        "{word}([{9:4}, {9:2}, {9:2}, {9:1}, {9:2}.{9:3}])", "{f:8}-{f:4}-{f:4}-{f:4}-{f:12}",
     ],
 }
 KINDS = tuple(kind for kind in FORMS if kind)

@@ -4,6 +4,7 @@ The model's kinds are names, street addresses, dates of birth, contacts (spelled
 numbers), accounts (card-like, bank and identity numbers), hosts (IPv6 and hardware addresses) and secrets.
 """
 
+import re
 from bisect import bisect_right
 from collections.abc import Callable
 from itertools import accumulate
@@ -16,9 +17,11 @@ from answermill.functions.arrow import in_python
 from answermill.llm.corpus import hash_sample, map_bytes, whole_text
 from answermill.llm.pii_examples import KINDS, planted_lines
 from answermill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from answermill.llm.pii_segments import has_anchor
 from answermill.llm.semi_crf import SpanModel, fit_span_model
 
+# Lines are labelled independently, so a long text is taken some whole lines at a time.
+_SOME_LINES = re.compile(r"(?s:.{1,50000}).*")
+
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -44,11 +47,11 @@ def personal_spans(text: str, model: SpanModel) -> list[Span]:
     """All pattern matches, and the model's entities that no match covers, by start. Matches come first in a tie."""
     matches = pattern_spans(text)
     starts, reach = [span.start for span in matches], [0, *accumulate((span.end for span in matches), max)]
-    added, offset = [], 0
-    for line in text.split("\n") if has_anchor(text) else ():
-        entities = (Span(kind, offset + start, offset + end) for kind, start, end in model.best_spans(line))
+    added = []
+    for lines in _SOME_LINES.finditer(text):
+        offset = lines.start()
+        entities = (Span(kind, offset + start, offset + end) for kind, start, end in model.best_spans(lines[0]))
         added += [span for span in entities if reach[bisect_right(starts, span.start)] < span.end]
-        offset += len(line) + 1
     return sorted(matches + added, key=lambda span: span.start)
 
 

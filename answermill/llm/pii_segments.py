@@ -1,13 +1,14 @@
-"""The segments of a line that could be personal data, and features that describe each as a whole.
+"""The segments of a text that could be personal data, and features that describe each as a whole.
 
-A candidate is a run of at most `MAX_TOKENS` tokens that holds an anchor: a digit, an @, a spelled-out dot, or a
-capitalised word beside another or after a title. All other text can only be ordinary, so it needs no scoring.
+A candidate is a run of at most `MAX_TOKENS` tokens within a line that holds an anchor: a digit, an @, a spelled-out
+dot, or a capitalised word after another or after a title. All other text is ordinary, and needs no scoring.
 """
 
 import functools
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,7 @@ _CLASS_FLAGS = (1 << _FIRST_CUE_CLASS) - 1
 _CUE_REACH = 4
 _MARKS = "@.:-/()[]+_,"
 
+_REST_OF_LINE = re.compile(".*")
 _TOKEN = re.compile(r"[^\W_]+|\S")
 # The group of each pattern marks a place in the anchor token.
 _ANCHORS = [
@@ -47,7 +49,7 @@ _ANCHORS = [
     re.compile(r"[A-ZÀ-Þ](?:[a-zß-ÿ]++|(?<=[MDSP])(?:r|s|rs|ra|rof)\.)(?= ([A-ZÀ-Þ])[a-zß-ÿ.])"),
 ]
 
-# Segments of a very long line are made for this many starting tokens at a time.
+# Segments are made for this many starting tokens at a time.
 _STARTS_AT_ONCE = 1024
 _LONGEST_REMEMBERED = 40
 _MARGIN = _CUE_REACH
@@ -112,21 +114,14 @@ def _describe(token: str) -> _Token:
 _describe_again = functools.lru_cache(1 << 16)(_describe)
 
 
-def has_anchor(text: str) -> bool:
-    return any(anchor.search(text) for anchor in _ANCHORS)
-
-
-def candidate_segments(line: str) -> Iterator[Segments]:
-    """Every candidate of a line, in blocks."""
-    anchors = [match.start(1) for anchor in _ANCHORS for match in anchor.finditer(line)]
+def candidate_segments(text: str) -> Iterator[Segments]:
+    """Every candidate of a text, in blocks."""
+    anchors = sorted(match.start(1) for anchor in _ANCHORS for match in anchor.finditer(text))
     if not anchors:
         return
-    margins = (_MARGIN, MAX_TOKENS + _MARGIN), (0, 0)
-    start, end = np.pad(np.array([match.span() for match in _TOKEN.finditer(line)]), margins, constant_values=-1).T
-    described = [(_describe if len(t) > _LONGEST_REMEMBERED else _describe_again)(t) for t in _TOKEN.findall(line)]
-    tokens = _Token(*np.pad(np.array(described, np.int64), margins).T)
+    start, end, tokens = _tokens_of_anchored_lines(text, anchors)
     anchored = np.zeros(len(start), bool)
-    anchored[np.searchsorted(start[: -margins[0][1]], anchors, "right") - 1] = True
+    anchored[np.searchsorted(start, anchors, "right") - 1] = True
     spaced = np.append(True, start[1:] != end[:-1])
 
     within_reach = np.convolve(anchored, np.ones(MAX_TOKENS, bool))[MAX_TOKENS - 1 :]
@@ -134,11 +129,28 @@ def candidate_segments(line: str) -> Iterator[Segments]:
     for at in range(0, len(firsts), _STARTS_AT_ONCE):
         first = firsts[at : at + _STARTS_AT_ONCE, None]
         last = first + np.arange(MAX_TOKENS)
-        row, extra = np.nonzero(np.logical_or.accumulate(anchored[last], axis=1) & (tokens.can_close[last] > 0))
+        in_line = np.logical_and.accumulate(end[last] > 0, axis=1)
+        row, extra = np.nonzero(np.logical_or.accumulate(anchored[last], axis=1) & in_line & tokens.can_close[last])
         features = _features(tokens, spaced, first, last)[row, extra]
         yield Segments(first[row, 0] - _MARGIN, extra + 1, start[first[row, 0]], end[last[row, extra]], features)
 
 
+def _tokens_of_anchored_lines(text: str, anchors: list[int]) -> tuple[np.ndarray, np.ndarray, _Token]:
+    """Their starts, ends and descriptions. Blanks, which have no end, keep one line out of another's context."""
+    places, described, line_end = [], [], 0
+    for anchor in anchors:
+        if anchor >= line_end:
+            line_start, line_end = text.rfind("\n", 0, anchor) + 1, _REST_OF_LINE.match(text, anchor).end()
+            matches = list(_TOKEN.finditer(text, line_start, line_end))
+            places += [(line_start, -1)] * _MARGIN + [match.span() for match in matches]
+            described += [_Token()] * _MARGIN
+            described += [(_describe if len(m[0]) > _LONGEST_REMEMBERED else _describe_again)(m[0]) for m in matches]
+    places += [(len(text) + 1, -1)] * (MAX_TOKENS + _MARGIN)
+    described += [_Token()] * (MAX_TOKENS + _MARGIN)
+    table = np.fromiter(chain.from_iterable(described), np.int64).reshape(len(described), -1)
+    return *np.array(places).T, _Token(*table.T)
+
+
 def _features(tokens: _Token, spaced: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Feature ids by first token, length and template. Running sums along the lengths describe whole spans."""
     inner_space = spaced[last] & (last > first)

@@ -41,14 +41,14 @@ class SpanModel(NamedTuple):
         """A score for each segment and kind."""
         return self.weights.take(segments.features.T, axis=0).sum(axis=0)
 
-    def best_spans(self, line: str) -> list[Span]:
+    def best_spans(self, text: str) -> list[Span]:
         """The entities of the best labelling, with boundaries and kinds chosen together by dynamic programming.
 
         A segment that scores below zero even with the best transitions on both sides loses to ordinary tokens, so
         leaving it out changes nothing.
         """
         floor, entities = -2 * max(self.transitions.max(), 0), []
-        for block in candidate_segments(line):
+        for block in candidate_segments(text):
             scores = self.scores(block)
             at, kind = np.nonzero(scores > floor)
             first, length, start, end = (column[at] for column in block[:4])

@@ -95,6 +95,14 @@ def test_the_model_adds_what_patterns_miss(model, line, expected):
     assert [(kind, text[start:end]) for kind, start, end in pii.personal_spans(text, model)] == expected
 
 
+def test_lines_are_labelled_independently(model):
+    lines, expected, offset = [line for line, _ in planted_lines([], 2000, seed=2)], [], 0
+    for line in lines:
+        expected += [Span(kind, offset + start, offset + end) for kind, start, end in pii.personal_spans(line, model)]
+        offset += len(line) + 1
+    assert pii.personal_spans("\n".join(lines), model) == expected
+
+
 def test_a_very_long_line_is_read_to_its_end(model):
     text = "word 12 " * 5000 + "or 555-010-0199"
     assert pii.personal_spans(text, model) == [Span("contact", len(text) - 12, len(text))]

@@ -5,10 +5,11 @@ most of their neighbours, and quotas between each two shards admit the moves tha
 cost nothing wherever they lie, so they are placed last and level the shards.
 """
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,11 @@ from answermill.workspace import stage
 # Loads and quotas, one number for each shard and each two shards, are all that is collected or broadcast.
 MAX_SHARDS = 1024
 
-Lane = tuple[int, int]
+# Quotas may miss a bound by this share of a shard. Each step of finding them removes more, so the steps are bounded.
+_QUOTA_TOLERANCE = 1e-4
+
+# The fewest and the most bytes of linked documents that a shard should hold.
+Bounds = tuple[float, float]
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -59,8 +64,8 @@ def assign_shards(
     linked = stage(sizes.join(links.groupBy("node").count(), "node"))
     total, linked_total = (table.select(F.sum("size")).first()[0] or 0 for table in (rows, linked))
 
-    labels = stage(_fill(linked, "node", [0] * shards, linked_total))
-    labels = propagate(labels, links, shards, total / shards * (1 + slack), max_passes)
+    bounds = total / shards * (1 - slack) - (total - linked_total), total / shards * (1 + slack)
+    labels = propagate(stage(_fill(linked, "node", [0] * shards, linked_total)), links, shards, bounds, max_passes)
 
     rows = stage(join_skewed(rows, labels.select("node", "shard"), ["node"], ["key"], "left").drop("node"))
     loose = _fill(rows.where("shard IS NULL"), "key", _loads(labels, shards), total - linked_total)
@@ -69,21 +74,25 @@ def assign_shards(
     return numbered.select("key", "size", "text_crc32", "shard", F.col("row_index").alias("slot"))
 
 
-def propagate(labels: DataFrame, links: DataFrame, shards: int, capacity: float, max_passes: int) -> DataFrame:
+def propagate(labels: DataFrame, links: DataFrame, shards: int, bounds: Bounds, max_passes: int) -> DataFrame:
     """Improve the `shard` of each `node`, which has a `size` and a `count` of links, until none can move.
 
-    Between two shards a pass opens only one direction to nodes that follow a single neighbour, and the next pass the
-    other. Otherwise the ends of a link would swap places for ever.
+    A node that would follow a single neighbour takes turns with it, and any other sits out one pass in four.
+    Otherwise linked nodes could swap places for ever.
     """
     idle = 0
     for number in range(max_passes):
-        wishes = stage(_wishes(labels, links, shards, number))
+        wishes = stage(_wishes(labels, links, number))
         lanes = wishes.groupBy("shard", "target").agg(F.expr("sum(IF(may_move, size, 0))")).collect()
-        demand = {(source, target): size for source, target, size in lanes if size}
-        quotas = lane_quotas(demand, _loads(labels, shards), capacity) if demand else {}
+        if not lanes:
+            break
+        demand = np.zeros((shards, shards), np.int64)
+        for source, target, size in lanes:
+            demand[source, target] = size
+        quotas = lane_quotas(demand, np.array(_loads(labels, shards)), bounds)
         moves = _admit(wishes.where("may_move"), demand, quotas).select("node", "target")
-        idle = idle + 1 if not demand or moves.isEmpty() else 0
-        if not lanes or idle == 2:
+        idle = idle + 1 if moves.isEmpty() else 0
+        if idle == 2:
             break
         if not idle:
             moved = labels.join(moves, "node", "left")
@@ -91,48 +100,46 @@ def propagate(labels: DataFrame, links: DataFrame, shards: int, capacity: float,
     return labels
 
 
-def _wishes(labels: DataFrame, links: DataFrame, shards: int, number: int) -> DataFrame:
+def _wishes(labels: DataFrame, links: DataFrame, number: int) -> DataFrame:
     """The nodes that have more neighbours in a `target` shard than at home, with the `change` in links cut."""
     homes = labels.select("node", F.col("shard").alias("target"))
     votes = join_skewed(links, homes, ["node"], ["neighbour"], sizes=labels)
-    votes = votes.groupBy(F.col("neighbour").alias("node"), "target").agg(F.count("*").alias("votes"))
+    votes = votes.groupBy("neighbour", "target").agg(F.count("*"), F.min("node"))
+    votes = votes.toDF("node", "target", "votes", "voter")
     choices = labels.join(votes, "node").groupBy("node", "shard", "size").agg(
-        F.expr("max_by(target, struct(votes, xxhash64(node, target))) AS target"),
+        F.expr("max(struct(votes, xxhash64(node, target), target, voter)) AS best"),
         F.expr("sum(IF(target = shard, votes, 0)) - max(votes) AS change"),
-        F.expr("max(votes) AS votes"),
     )
-    forwards = f"(pmod(target - shard, {shards}), shard) < (pmod(shard - target, {shards}), target)"
-    may_move = f"IF(votes = 1, ({forwards}) = {number % 2 == 0}, pmod(xxhash64(node) + {number}, 4) > 0)"
-    return choices.where("change < 0").withColumn("may_move", F.expr(may_move))
+    # Turns are drawn afresh every two passes, so that moves which found no room may meet opposite ones.
+    draw, second = divmod(number, 2)
+    own_turn = f"xxhash64(node, {draw}) {'>' if second else '<'} xxhash64(best.voter, {draw})"
+    may_move = f"IF(best.votes = 1, {own_turn}, pmod(xxhash64(node), 4) <> {number % 4}) AS may_move"
+    return choices.where("change < 0").selectExpr("node", "shard", "size", "best.target", "change", may_move)
 
 
-def lane_quotas(demand: Mapping[Lane, int], loads: Sequence[int], capacity: float) -> dict[Lane, int]:
-    """The bytes that may move along each (source, target) lane.
+def lane_quotas(demand: np.ndarray, loads: np.ndarray, bounds: Bounds) -> np.ndarray:
+    """The bytes that may move from each shard (row) to each other (column), so that loads stay within the bounds.
 
-    Opposite demands cancel and are granted. The rest shares the target's free room in proportion. A target that is
-    over capacity takes in that much less than it gives.
+    What leaves a shard makes room in it, so full shards can still trade, in pairs or in rings. All demand is granted
+    at first. Then the inflow of shards that would overflow and the outflow of those that would run low are scaled
+    down, until none does.
     """
-    matched = {lane: min(size, demand.get(lane[::-1], 0)) for lane, size in demand.items()}
-    swapped, unmet = Counter(), Counter()
-    for (source, target), size in demand.items():
-        swapped[target] += matched[source, target]
-        unmet[target] += size - matched[source, target]
-    quotas = {}
-    for lane, size in demand.items():
-        room = capacity - loads[lane[1]]
-        if room >= 0:
-            quotas[lane] = matched[lane] + int((size - matched[lane]) * min(1, room / max(unmet[lane[1]], 1)))
-        else:
-            quotas[lane] = int(matched[lane] * max(0, 1 + room / max(swapped[lane[1]], 1)))
-    return quotas
-
-
-def _admit(wishes: DataFrame, demand: Mapping[Lane, int], quotas: Mapping[Lane, int]) -> DataFrame:
+    room, spare, quotas = bounds[1] - loads, np.maximum(loads - bounds[0], 0), demand.astype(float)
+    while True:
+        inflow, outflow = quotas.sum(axis=0), quotas.sum(axis=1)
+        too_much_in, too_much_out = np.clip(inflow - outflow - room, 0, inflow), np.maximum(outflow - inflow - spare, 0)
+        if max(too_much_in.max(), too_much_out.max()) < max(1, _QUOTA_TOLERANCE * bounds[1]):
+            return quotas.round().astype(np.int64)
+        quotas *= 1 - np.maximum.outer(too_much_out / np.maximum(outflow, 1), too_much_in / np.maximum(inflow, 1))
+
+
+def _admit(wishes: DataFrame, demand: np.ndarray, quotas: np.ndarray) -> DataFrame:
     """The wishes that fit their lane's quota, those that gain most first."""
-    if quotas == demand:
+    if (quotas == demand).all():
         return wishes
-    limits = [(*lane, quota) for lane, quota in quotas.items()]
-    limits = F.broadcast(wishes.sparkSession.createDataFrame(limits, "shard int, target int, quota long"))
+    lanes = np.nonzero(demand)
+    limits = pa.table([*lanes, quotas[lanes]], names=["shard", "target", "quota"])
+    limits = F.broadcast(wishes.sparkSession.createDataFrame(limits))
     queue = wishes.join(limits, ["shard", "target"]).where("size <= quota")
     queue = shuffled_offsets(queue, ["shard", "target"], "size", ["node"], first_by=["change"])
     return stage(queue.where("offset + size <= quota"))

@@ -2,6 +2,9 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
+import pytest
+
 from answermill.llm import queries
 from answermill.llm.sharding import assign_shards, lane_quotas, write_shards
 from tests.llm.support import assert_clashing_columns_survive, frame, numbered, with_clashing_columns
@@ -46,9 +49,23 @@ def test_communities_are_found_when_every_document_is_linked(spark):
     assert sum(shard[a] != shard[b] for a, b in pairs) < 0.15 * len(pairs)
 
 
-def test_quotas_grant_swaps_and_share_free_room():
-    quotas = lane_quotas({(0, 1): 50, (1, 0): 20, (2, 1): 10}, loads=[100, 80, 100], capacity=100)
-    assert quotas == {(0, 1): 35, (1, 0): 20, (2, 1): 5}
+def test_pairs_come_together_although_no_shard_has_room(spark):
+    rows = assign_shards(numbered(spark, (f"{n // 2:04}" for n in range(6000))), 8).collect()
+    assert_even_and_gapless(rows, 8)
+    assert len({(row.key.doc_id // 2, row.shard) for row in rows}) < 1.02 * 3000
+
+
+@pytest.mark.parametrize(
+    ("demand", "loads", "quotas"),
+    [
+        ([[0, 50, 0], [20, 0, 0], [0, 10, 0]], [100, 90, 100], [[0, 25, 0], [20, 0, 0], [0, 5, 0]]),
+        ([[0, 30, 0], [0, 0, 20], [40, 0, 0]], [100, 100, 100], [[0, 20, 0], [0, 0, 20], [20, 0, 0]]),
+        ([[0, 30, 10], [0, 0, 0], [0, 0, 0]], [70, 60, 60], [[0, 15, 5], [0, 0, 0], [0, 0, 0]]),
+    ],
+    ids=["shared room", "ring", "floor"],
+)
+def test_quotas_keep_loads_within_their_bounds(demand, loads, quotas):
+    assert lane_quotas(np.array(demand), np.array(loads), (50, 100)).tolist() == quotas
 
 
 def test_every_row_is_written_once(spark, tmp_path):

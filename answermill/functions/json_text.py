@@ -6,6 +6,7 @@ member per line, `": "` after names, lower-case escapes for all that is not prin
 
 import json
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 from json.encoder import encode_basestring_ascii as quote
@@ -111,22 +112,36 @@ def _brackets(container: list | dict) -> str:
 
 def encode(value: Any, indent: int | None = None) -> str:
     """A value of any depth in the stored layout, or on one line if `indent` is None. Bytes are as from `to_bytes`."""
-    pieces, waiting = [], [("", value, "" if indent is None else "\n")]
+    return "".join(_pieces(value, indent))
+
+
+def is_laid_out(text: str, indent: int) -> bool:
+    """Whether valid JSON is in the stored layout. It stops at the first difference, as indenting can square a text."""
+    at = 0
+    for piece in _pieces(decode(text), indent):
+        if not text.startswith(piece, at):
+            return False
+        at += len(piece)
+    return at == len(text)
+
+
+def _pieces(value: Any, indent: int | None) -> Iterator[str]:
+    waiting = [("", value, "" if indent is None else "\n")]
     while waiting:
         if isinstance(entry := waiting.pop(), str):
-            pieces.append(entry)
+            yield entry
             continue
         lead, value, margin = entry
         if not (isinstance(value, list | dict) and value):
-            pieces += lead, _encode_scalar(value)
+            yield lead + _encode_scalar(value)
             continue
         opening, closing = _brackets(value)
+        yield lead + opening
         inner = margin + " " * (indent or 0)
         labels = [f"{quote(name)}: " for name in value] if isinstance(value, dict) else [""] * len(value)
-        leads = [lead + opening + inner + labels[0], *(f",{inner or ' '}{label}" for label in labels[1:])]
+        leads = [inner + labels[0], *(f",{inner or ' '}{label}" for label in labels[1:])]
         members = value.values() if isinstance(value, dict) else value
         waiting += margin + closing, *zip(reversed(leads), reversed(members), [inner] * len(value))
-    return "".join(pieces)
 
 
 def _encode_scalar(value: Any) -> str:
@@ -151,6 +166,11 @@ def equal(left: Any, right: Any) -> bool:
     return True
 
 
+def printable(name: str) -> str:
+    """A decoded string as a table can hold it: with the replacement character for each lone surrogate."""
+    return name.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def to_bytes(value: Any, spark_type: str) -> bytes | None:
     """A decoded 64-bit integer for the type "bigint", or a string for any other, as bytes that cast to that type.
 

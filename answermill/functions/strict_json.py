@@ -93,8 +93,8 @@ def member_names(text: Column) -> Column:
     """The distinct top-level names of a JSON object; null if the text is anything else."""
     parsed = _parse_sealed(text, "map<string, string>", '{"seal":"%s"}', lambda last: last["seal"])
 
-    def names(value: Any) -> list[bytes] | None:
-        return [name.encode(errors="replace") for name in value] if isinstance(value, dict) else None
+    def names(value: Any) -> list[str] | None:
+        return list(map(json_text.printable, value)) if isinstance(value, dict) else None
 
     missed = second_look(text, F.isnull(parsed), names, pa.list_(pa.string()))
     return F.coalesce(missed, F.array_distinct(F.map_keys(F.get(parsed, 0))))
@@ -135,7 +135,7 @@ def from_bytes(values: Column, types: Mapping[str, str]) -> Column:
     return F.when(F.isnotnull(values), F.struct(*fields))
 
 
-def relayout(text: Column, indent: int | Column | None = None) -> Column:
+def relayout(text: Column, indent: int | None = None) -> Column:
     """JSON text rewritten in the stored layout, or on one line without `indent`; null unless it is valid."""
     return in_python(_relayout, pa.string(), F.try_validate_utf8(text), F.lit(indent).cast("int"))
 
@@ -147,6 +147,18 @@ def _relayout(text: str | None, indent: int | None) -> str | None:
         return None
 
 
+def has_layout(text: Column, indent: Column) -> Column:
+    """Whether JSON text is exactly in the stored layout; null unless it is valid."""
+    return in_python(_has_layout, pa.bool_(), F.try_validate_utf8(text), indent)
+
+
+def _has_layout(text: str | None, indent: int) -> bool | None:
+    try:
+        return json_text.is_laid_out(text, indent)
+    except ValueError:
+        return None
+
+
 def encode_json(record: Column, indent: int | None = None) -> Column:
     """A struct as JSON text in the stored layout, with its fields in order and nulls kept."""
     return in_python(lambda fields: fields and json_text.encode(fields, indent), pa.string(), record)

@@ -200,7 +200,7 @@ def _field_counts(text: str | None) -> list[tuple[str, str, int]]:
         return []
     objects = (item for item in page["items"] if isinstance(item, dict))
     counts = Counter((name, _json_type(value)) for item in objects for name, value in item.items())
-    return [(*field, count) for field, count in counts.items()]
+    return [(json_text.printable(name), json_type, count) for (name, json_type), count in counts.items()]
 
 
 def _json_type(value: object) -> str:

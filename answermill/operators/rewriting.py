@@ -141,7 +141,7 @@ class _Settled(NamedTuple):
     error: str | None = None
     result: str | None = None
     error_kind: str | None = None
-    reply: bytes | None = None
+    reply: str | None = None
 
     @property
     def status(self) -> str:
@@ -255,7 +255,7 @@ def _ask(model: ChatModel, options: RewriteOptions, request: dict, record: Any)
 
 
 def _judge(reply: str | None, attempts: int, options: RewriteOptions, source: Any) -> _Settled:
-    not_taken = partial(_Settled, attempts=attempts, reply=None if reply is None else reply.encode(errors="replace"))
+    not_taken = partial(_Settled, attempts=attempts, reply=reply and json_text.printable(reply))
     try:
         value = json_text.decode(reply and payload_of(reply, options.keep_inner_fences))
     except ValueError as error:
@@ -267,6 +267,6 @@ def _judge(reply: str | None, attempts: int, options: RewriteOptions, source: An
         if not isinstance(value, dict):
             return not_taken("rejected", error="the reply is not an object", result=result)
         if isinstance(source, dict) and (lost := [name for name in source if name not in value]):
-            names = ", ".join(lost).encode(errors="replace").decode()
+            names = json_text.printable(", ".join(lost))
             return not_taken("rejected", error=f"the reply lacks {names}", result=result)
     return _Settled("written", attempts, None, result)

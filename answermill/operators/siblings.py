@@ -131,4 +131,7 @@ def _changes(source_text: str | None, rewrite_text: str | None) -> list[tuple]:
     def chars(value: object) -> int | None:
         return len(value) if isinstance(value, str) else None
 
-    return [(name, effect(name), chars(source.get(name)), chars(rewrite.get(name))) for name in source | rewrite]
+    return [
+        (json_text.printable(name), effect(name), chars(source.get(name)), chars(rewrite.get(name)))
+        for name in source | rewrite
+    ]

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from answermill.functions import json_text
 from answermill.functions.replies import payload_of, payload_verdict, strip_fences
 from answermill.functions.strict_json import is_valid_json, member_names, parse_object, relayout, typed_members
-from tests.odd_snapshot import BROKEN_PAGES, ODD_DOCUMENTS, ODD_REPLIES
+from answermill.layout import REQUIRED_KEYS, REWRITE_MARKER
+from answermill.queries import cleaned_zone
+from tests.odd_snapshot import BROKEN_PAGES, ODD_DOCUMENTS, ODD_REPLIES, write_tables
 
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
@@ -91,6 +93,7 @@ def test_the_decoder_for_deep_values_agrees_with_the_usual_one(text):
 def test_values_of_any_depth_are_decoded_encoded_and_compared():
     text = '{"a": [' * 50_000 + "1" + "]}" * 50_000
     assert json_text.encode(json_text.decode(text)) == text
+    assert not json_text.is_laid_out(text, 4)
     assert json_text.equal(json_text.decode(text), json_text.decode(text.replace("1", "1.0")))
     assert not json_text.equal(json_text.decode(text), json_text.decode(text.replace("1", "true")))
 
@@ -102,3 +105,21 @@ def test_objects_beyond_the_limits_of_sparks_parser_keep_their_members(spark):
     members = typed_members(text, {"title": "string", "id": "bigint", "long": "bigint"})
     for row in texts(spark, objects).select(text, is_valid_json(text), member_names(text), members).collect():
         assert (row[1], set(row[2]), tuple(row[3])) == (True, {objects[row.text], "title", "id"}, ("t", 7, None))
+
+
+def test_jobs_keep_documents_that_are_beyond_the_limits_of_sparks_parser(spark, tmp_path):
+    complete = json.dumps(dict.fromkeys(REQUIRED_KEYS, "x"))[:-1]
+    extras = ['"deep": ' + "[" * 60_000 + "]" * 60_000, '"long": ' + "9" * 1200, f'"{"n" * 60_000}": 1', r'"\ud83d": 1']
+    contents = {f"cleaned/u/t/{n}.json": f"{complete}, {extra}}}" for n, extra in enumerate(extras)}
+    contents |= {key.replace(".json", REWRITE_MARKER): text for key, text in contents.items()}
+    files = [{"object_key": key, "modified_at": 0, "content": text} for key, text in contents.items()]
+    snapshot = write_tables(tmp_path, {"stored_objects": files, "destinations": [{"prefix": "cleaned/"}]})
+
+    def run(query, *columns):
+        return {tuple(row) for row in query(spark, snapshot).groupBy(*columns).count().collect()}
+
+    assert run(cleaned_zone.audit_required_keys, "documents", "unreadable", "missing") == {(8, 0, 0, 6)}
+    assert run(cleaned_zone.compact_stored_documents, "title") == {("x", 4)}
+    assert run(cleaned_zone.publish_current_corpus, "is_rewritten") == {(True, 4)}
+    assert run(cleaned_zone.audit_document_shapes, "shape", "documents") == {("other", 4, 2)}
+    assert run(cleaned_zone.compare_rewrites_with_sources, "effect") == {("kept", 28)}

@@ -1,22 +1,13 @@
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 
-from answermill.llm.corpus import SCHEMAS
-from tests.llm.support import ODD_TEXTS, arrow_table, prose
-
-
-def write_corpus(folder: Path, **tables: list[tuple]) -> str:
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet", row_group_size=16)
-    return str(folder)
+from tests.llm.support import ODD_TEXTS, prose, write_corpus
 
 
 @pytest.fixture(scope="session")
 def odd_corpus(spark, tmp_path_factory) -> str:
     with_menu = [f"{prose(n % 9)}\n Home | About " for n in range(30)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *with_menu, with_menu[1].replace(" ", "  ")]
+    # One URL is made up to smuggle in a header.
     urls = [None, "", "https://a.example/é x\r\nInjected: 1", "https://b.example/"]
     return write_corpus(
         tmp_path_factory.mktemp("odd corpus"),

@@ -1,14 +1,18 @@
 """Small corpora for the tests. All text in them is made up."""
 
 from collections.abc import Iterable
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from answermill.llm.corpus import SCHEMAS
+
 DOCUMENTS = "doc_id bigint, text string, source string"
 
 # Names that the operators use in their own intermediate tables, and one that needs quoting.
@@ -42,6 +46,13 @@ def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
 
+def write_corpus(folder: Path, **tables: list[tuple]) -> str:
+    """Write a corpus folder. Tables that are not given are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet", row_group_size=16)
+    return str(folder)
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENTS) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 

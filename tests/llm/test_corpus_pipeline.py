@@ -1,10 +1,18 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from answermill.llm.corpus import load
 from answermill.workspace import stage
-from tests.llm.conftest import write_corpus
-from tests.llm.support import prose
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashing_columns_survive,
+    frame,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 
 
 def test_each_stage_does_its_own_job(spark, tmp_path):
@@ -31,3 +39,15 @@ def test_each_stage_does_its_own_job(spark, tmp_path):
 def test_odd_and_empty_tables_go_through(spark, odd_corpus, empty_corpus):
     assert {row.round_trip for row in corpus_pipeline.run(spark, odd_corpus).collect()} == {True}
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+@pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
+def test_each_stage_takes_null_ids_repeated_rows_and_clashing_columns(spark, empty_corpus, name, apply):
+    rows = [(None if n % 3 else n, text, None) for n, text in enumerate(ODD_TEXTS)] * 2
+    docs = with_clashing_columns(frame(spark, rows)).selectExpr("*", "map('a', 1) AS notes", "1 AS epoch", "2 AS kept")
+    result = stage(apply(spark, docs, empty_corpus))
+    # Four of the ten texts have no word, and so are copies of each other.
+    expected = {"exact_dedup": [7], "simhash_near_dedup": [7], "source_mixing": range(1, 10)}.get(name, [20])
+    assert result.count() in expected
+    assert result.columns == docs.columns or name == "bpe_encoding"
+    assert_clashing_columns_survive(result)

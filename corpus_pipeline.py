@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. All but the last
 return the columns that they were given. As a script it takes that folder and a new one for the result.
+
+Every stage treats odd rows as `answermill.llm` describes: a null text is empty, a null id or source is a value like
+any other, extra columns pass through, and an empty table stays empty. Repeated rows shrink to one in the second stage.
 """
 
 import sys

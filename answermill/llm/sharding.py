@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from answermill.llm.components import both_ways
 from answermill.llm.corpus import attach, document_key, whole_text
 from answermill.llm.running_totals import shuffled_offsets
-from answermill.operators.grouping import join_skewed, number_rows
-from answermill.workspace import stage
+from answermill.operators.grouping import MIN_SLICE_ROWS, join_skewed, number_rows
+from answermill.workspace import stage, task_count
 
 # Loads and quotas, one number for each shard and each two shards, are all that is collected or broadcast.
 MAX_SHARDS = 1024
@@ -77,10 +77,13 @@ def assign_shards(
 def propagate(labels: DataFrame, links: DataFrame, shards: int, bounds: Bounds, max_passes: int) -> DataFrame:
     """Improve the `shard` of each `node`, which has a `size` and a `count` of links, until none can move.
 
-    A node that would follow a single neighbour takes turns with it, and any other sits out one pass in four.
-    Otherwise linked nodes could swap places for ever.
+    A node takes turns with one of the neighbours that it would join, or linked nodes could swap places for ever.
+    The one with fewer links goes first. A hub's links are cut into slices once, for all passes.
     """
-    idle = 0
+    slices = F.least(F.ceil(F.col("count") / MIN_SLICE_ROWS), F.lit(4 * task_count(links.sparkSession)))
+    labels = labels.withColumn("slices", slices)
+    links = join_skewed(links, labels.select("node", "slices"), ["node"], ["neighbour"], sizes=labels)
+    links, idle = stage(links.selectExpr("node", "neighbour", "pmod(hash(neighbour), slices) AS slice")), 0
     for number in range(max_passes):
         wishes = stage(_wishes(labels, links, number))
         lanes = wishes.groupBy("shard", "target").agg(F.expr("sum(IF(may_move, size, 0))")).collect()
@@ -102,18 +105,17 @@ def propagate(labels: DataFrame, links: DataFrame, shards: int, bounds: Bounds,
 
 def _wishes(labels: DataFrame, links: DataFrame, number: int) -> DataFrame:
     """The nodes that have more neighbours in a `target` shard than at home, with the `change` in links cut."""
-    homes = labels.select("node", F.col("shard").alias("target"))
-    votes = join_skewed(links, homes, ["node"], ["neighbour"], sizes=labels)
-    votes = votes.groupBy("neighbour", "target").agg(F.count("*"), F.min("node"))
-    votes = votes.toDF("node", "target", "votes", "voter")
-    choices = labels.join(votes, "node").groupBy("node", "shard", "size").agg(
+    # Ties in standing are drawn afresh every two passes, so that moves which found no room may meet opposite ones.
+    draw, reversed_turn = divmod(number, 2)
+    labels = labels.withColumn("standing", F.expr(f"struct(count, xxhash64(node, {draw}))"))
+    homes = labels.selectExpr("node", "shard AS target", "standing", "explode(sequence(0, slices - 1)) AS slice")
+    votes = links.join(homes, ["node", "slice"]).groupBy("neighbour", "target")
+    votes = votes.agg(F.count("*"), F.min_by("standing", "node")).toDF("node", "target", "votes", "voter")
+    choices = labels.join(votes, "node").groupBy("node", "shard", "size", "standing").agg(
         F.expr("max(struct(votes, xxhash64(node, target), target, voter)) AS best"),
         F.expr("sum(IF(target = shard, votes, 0)) - max(votes) AS change"),
     )
-    # Turns are drawn afresh every two passes, so that moves which found no room may meet opposite ones.
-    draw, second = divmod(number, 2)
-    own_turn = f"xxhash64(node, {draw}) {'>' if second else '<'} xxhash64(best.voter, {draw})"
-    may_move = f"IF(best.votes = 1, {own_turn}, pmod(xxhash64(node), 4) <> {number % 4}) AS may_move"
+    may_move = f"standing {'>' if reversed_turn else '<'} best.voter AS may_move"
     return choices.where("change < 0").selectExpr("node", "shard", "size", "best.target", "change", may_move)
 
 

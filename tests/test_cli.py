@@ -79,6 +79,20 @@ def test_reports_are_printed_or_saved_whole(spark, store, run, odd_snapshot, tmp
     assert FailureLog(spark, str(tmp_path / "log")).read().count() == 150
 
 
+def test_the_other_model_commands_work_from_a_fresh_inventory(store, run, odd_snapshot, tmp_path, capsys):
+    inventory = ("--inventory", tmp_path / "keys")
+    model = ("--prompt", "Improve it.", "--recorded", f"{odd_snapshot}/model_calls.parquet", *inventory)
+    assert run("take-stock", *inventory) == 0
+    put_files(store, {"cleaned/a.json": "{}", "cleaned/a_better_response.json": "", "cleaned/b.json": "{}"})
+    assert run("settle", *model) == 0 and not capsys.readouterr().out
+
+    assert run("take-stock", *inventory) == 0
+    assert run("settle", *model) == 0 and capsys.readouterr().out == '{"status":"failed","count":1}\n'
+    assert run("rewrite-outdated", *model) == 0 and '"object_key":"cleaned/a.json"' in capsys.readouterr().out
+    assert run("preview-all", *model, "--table", tmp_path / "report") == 0
+    assert '{"outcome":"call_error","count":2}' in capsys.readouterr().out
+
+
 def test_backfill_makes_old_documents_pass_the_check(spark, store, run, tmp_path):
     put_files(store, RAW | {"cleaned/u/python-polars/cut.json": "{"})
     assert run("clean", "--user", "u") == 0

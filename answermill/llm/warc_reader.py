@@ -25,7 +25,7 @@ from answermill.operators.grouping import join_skewed
 from answermill.sources.files import Storage
 from answermill.workspace import ship_package, stage, storage_of, task_count
 
-_MEMBERS = "archive string, name string, method int, data_offset long, stored_bytes long, size_bytes long"
+_MEMBERS = "archive string, name string, method int, data_offset long, stored_bytes long, size_bytes long, crc32 long"
 _RANGES = "archive string, member string, offset long, length long, url string, captured string, mime string"
 _RECORDS = (
     "archive string, offset long, record_type string, record_id string, url string, refers_to_id string, "

@@ -1,20 +1,25 @@
 """Single WARC records (ISO 28500) as bytes."""
 
+import re
 import zlib
 from collections.abc import Mapping
 
-from answermill.llm.zip_directory import DamagedArchive
+from answermill.llm.zip_directory import GZIP_WINDOW_BITS, DamagedArchive
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
-_GZIP_WINDOW_BITS = zlib.MAX_WBITS + 16
+
+# Archives hold what servers sent, and some end their lines with a bare line feed or send no head at all.
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
+_HTTP_START = re.compile(rb"(?:[A-Z]+ [^\n]+ )?HTTP/")
+_FOLD = re.compile(r"\n[ \t]+")
 
 
 def format_record(headers: Mapping[str, object], block: bytes, compression_level: int) -> bytes:
     """A record as a gzip member of its own, so that it can be read alone. Headers whose value is None are left out."""
     fields = {**headers, "Content-Length": len(block)}
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
-    return zlib.compress(head.encode() + _BLANK_LINE + block + _BLANK_LINE, compression_level, _GZIP_WINDOW_BITS)
+    return zlib.compress(head.encode() + _BLANK_LINE + block + _BLANK_LINE, compression_level, GZIP_WINDOW_BITS)
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
@@ -23,22 +28,23 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     The payload of an HTTP message is its body, with chunks joined. That of any other record is its whole block.
     """
     if data.startswith(_GZIP_MAGIC):
-        data = zlib.decompress(data, _GZIP_WINDOW_BITS)
+        data = zlib.decompress(data, GZIP_WINDOW_BITS)
     headers, rest = _split_message(data)
     length = headers.get("content-length", "")
     if not data.startswith(b"WARC/") or not length.isdecimal() or int(length) > len(rest):
         raise DamagedArchive("an index entry points at something that is not a whole WARC record")
     block = rest[: int(length)]
-    if not headers.get("content-type", "").startswith("application/http"):
+    if not headers.get("content-type", "").lower().startswith("application/http") or not _HTTP_START.match(block):
         return headers, block
     http, body = _split_message(block)
     return headers, _joined_chunks(body) if http.get("transfer-encoding", "").lower() == "chunked" else body
 
 
 def _split_message(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, body = message.partition(_BLANK_LINE)
-    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
-    return {name.lower(): value.strip(" \t") for name, _, value in fields}, body
+    head, *body = _END_OF_HEAD.split(message, maxsplit=1)
+    lines = _FOLD.sub(" ", head.decode(errors="replace").replace("\r", "")).split("\n")
+    fields = (line.partition(":") for line in lines[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in fields}, b"".join(body)
 
 
 def _joined_chunks(body: bytes) -> bytes:

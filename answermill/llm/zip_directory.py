@@ -8,12 +8,13 @@ from typing import NamedTuple
 import pyarrow as pa
 
 STORED, DEFLATED = 0, 8
+GZIP_WINDOW_BITS = zlib.MAX_WBITS + 16
 
 # Signatures and layouts of the ZIP format's records. Fields that are not needed here are skipped as padding.
 _END = b"PK\x05\x06", struct.Struct("<12xIIH")
 _ZIP64_LOCATOR = b"PK\x06\x07", struct.Struct("<8xQ4x")
 _ZIP64_END = b"PK\x06\x06", struct.Struct("<40xQQ")
-_DIRECTORY_ENTRY = b"PK\x01\x02", struct.Struct("<8xHH8xIIHHH8xI")
+_DIRECTORY_ENTRY = b"PK\x01\x02", struct.Struct("<8xHH4xIIIHHH8xI")
 _LOCAL_HEADER = b"PK\x03\x04", struct.Struct("<26xHH")
 _LONGEST_COMMENT = 0xFFFF
 _SEE_ZIP64_FIELD = 0xFFFFFFFF
@@ -22,19 +23,23 @@ _ENCRYPTED_FLAG, _UTF8_FLAG = 1, 1 << 11
 
 _CHUNK_BYTES = 1 << 20
 
+# zlib copies the input that is left at the end of each stream, so it is given little at a time.
+_FEED_BYTES = 1 << 14
+
 
 class DamagedArchive(ValueError):
     """An archive cannot be read as it stands. It is never passed over in silence."""
 
 
 class Member(NamedTuple):
-    """A file in the archive. Its `stored_bytes` start at `data_offset` and stand for `size_bytes`."""
+    """A file in the archive. Its `stored_bytes` start at `data_offset` and stand for `size_bytes` with that `crc32`."""
 
     name: str
     method: int
     data_offset: int
     stored_bytes: int
     size_bytes: int
+    crc32: int
 
 
 def read_members(file: pa.NativeFile) -> list[Member]:
@@ -43,7 +48,7 @@ def read_members(file: pa.NativeFile) -> list[Member]:
     members, at = [], 0
     while at < len(directory):
         entry = _unpack(_DIRECTORY_ENTRY, directory, at)
-        flags, method, stored, size, name_size, extra_size, comment_size, header = entry
+        flags, method, crc32, stored, size, name_size, extra_size, comment_size, header = entry
         name_at = at + _DIRECTORY_ENTRY[1].size
         extra_at = name_at + name_size
         at = extra_at + extra_size + comment_size
@@ -52,7 +57,7 @@ def read_members(file: pa.NativeFile) -> list[Member]:
             raise DamagedArchive(f"member {name} is encrypted")
         size, stored, header = _widened([size, stored, header], directory[extra_at : extra_at + extra_size])
         data_offset = header + _LOCAL_HEADER[1].size + sum(_read_record(file, _LOCAL_HEADER, header))
-        members.append(Member(name, method, data_offset, stored, size))
+        members.append(Member(name, method, data_offset, stored, size, crc32))
     return members
 
 
@@ -98,15 +103,10 @@ def _unpack(record: tuple[bytes, struct.Struct], data: bytes, at: int) -> tuple[
 
 
 def member_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
-    """Stream the lines of a text member: stored or deflated, and gzipped as well if its name says so."""
-    if member.method not in (STORED, DEFLATED):
-        raise DamagedArchive(f"member {member.name} uses the unknown compression method {member.method}")
-    end = member.data_offset + member.stored_bytes
-    chunks = (file.read_at(min(_CHUNK_BYTES, end - at), at) for at in range(member.data_offset, end, _CHUNK_BYTES))
-    if member.method == DEFLATED:
-        chunks = _inflated(chunks, -zlib.MAX_WBITS)
+    """Stream the lines of a text member, which is gzipped as well if its name says so."""
+    chunks = member_chunks(file, member)
     if member.name.endswith(".gz"):
-        chunks = _inflated(chunks, zlib.MAX_WBITS + 16)
+        chunks = (piece for piece, _ in inflated(chunks, GZIP_WINDOW_BITS))
     unfinished = b""
     for chunk in chunks:
         *lines, unfinished = (unfinished + chunk).split(b"\n")
@@ -115,14 +115,36 @@ def member_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
         yield unfinished
 
 
-def _inflated(chunks: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
-    """Decompress one stream or several in a row."""
-    stream = None
+def member_chunks(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
+    """Stream the content of a stored or deflated member, and at its end hold it against the directory's checksum."""
+    if member.method not in (STORED, DEFLATED):
+        raise DamagedArchive(f"member {member.name} uses the unknown compression method {member.method}")
+    end = member.data_offset + member.stored_bytes
+    chunks = (file.read_at(min(_CHUNK_BYTES, end - at), at) for at in range(member.data_offset, end, _CHUNK_BYTES))
+    if member.method == DEFLATED:
+        chunks = (piece for piece, _ in inflated(chunks, -zlib.MAX_WBITS))
+    crc32 = 0
     for chunk in chunks:
-        while chunk:
+        crc32 = zlib.crc32(chunk, crc32)
+        yield chunk
+    if crc32 != member.crc32:
+        raise DamagedArchive(f"member {member.name} does not match its checksum")
+
+
+def inflated(chunks: Iterable[bytes], window_bits: int) -> Iterator[tuple[bytes, int | None]]:
+    """Decompress one stream or several in a row, in pieces of bounded size.
+
+    The last piece of each stream comes with the offset in the input at which that stream ends, the others with None.
+    """
+    stream, taken = None, 0
+    for data in (chunk[at : at + _FEED_BYTES] for chunk in chunks for at in range(0, len(chunk), _FEED_BYTES)):
+        taken, held_back = taken + len(data), False
+        while data or held_back:
             if stream is None or stream.eof:
                 stream = zlib.decompressobj(window_bits)
-            yield stream.decompress(chunk)
-            chunk = stream.unused_data
+            piece = stream.decompress(data, _CHUNK_BYTES)
+            data = stream.unused_data if stream.eof else stream.unconsumed_tail
+            held_back = len(piece) == _CHUNK_BYTES and not stream.eof
+            yield piece, taken - len(data) if stream.eof else None
     if stream is not None and not stream.eof:
         raise DamagedArchive("a compressed member ends early")

@@ -2,6 +2,7 @@ import gzip
 import io
 import json
 import time
+import tracemalloc
 import zipfile
 
 import pyarrow as pa
@@ -68,6 +69,36 @@ def test_chunked_bodies_are_joined(body, payload):
     assert parse_record(record(response, "application/http; msgtype=response"))[1] == payload
 
 
+@pytest.mark.parametrize(
+    "head",
+    [b"HTTP/1.0 200 OK\nServer: old\n\n", b"HTTP/1.1 200 OK\r\nServer: mixed\n\r\n", b"POST / HTTP/1.1\r\n\r\n", b""],
+)
+def test_the_whole_body_is_the_payload_however_a_server_ends_its_head(head):
+    body = b"<p>one\r\n\r\n<p>two\n\n"
+    assert parse_record(record(head + body, "Application/HTTP"))[1] == body
+
+
+def test_folded_headers_are_joined():
+    headers, _ = parse_record(record(b"", "text/plain;\r\n\t note=a:b"))
+    assert headers == {"warc-type": "resource", "content-type": "text/plain; note=a:b", "content-length": "0"}
+
+
+def test_a_member_that_fails_its_checksum_is_refused():
+    # The member is corrupted on purpose.
+    file = pa.BufferReader(zipped([("index", b"first\nsecond\n", zipfile.ZIP_STORED)]).replace(b"second", b"!econd"))
+    with pytest.raises(DamagedArchive, match="checksum"):
+        list(member_lines(file, *read_members(file)))
+
+
+def test_a_tightly_packed_member_is_streamed_in_little_memory():
+    file = pa.BufferReader(zipped([("index", (b"x" * 999 + b"\n") * 64_000, zipfile.ZIP_DEFLATED)]))
+    tracemalloc.start()
+    lines = sum(len(line) == 999 for line in member_lines(file, *read_members(file)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert lines == 64_000 and peak < 16 << 20
+
+
 def package(spark, path, members):
     path.write_bytes(zipped(members))
     return frame(spark, [(str(path),), (str(path),), (None,)], "archive string")

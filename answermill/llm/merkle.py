@@ -5,9 +5,11 @@ happens to start low, one in four. Its ends thus depend on content and not on po
 branch and leaves the others alone. Each level is hashed under its own mark, so roots are equal exactly if texts are.
 """
 
+from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
+from operator import eq, itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -81,6 +83,7 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     One row per run of changed paragraphs: `doc_id`, `old_start`, `old_end`, `new_start`, `new_end`. Offsets are
     code points, ends exclusive, and count a line end after every paragraph, the last too. Ids that are null or in
     only one version give no row. Repeated rows count once; of several texts under one id, that with the least root.
+    Insertions and deletions with nothing but repeated paragraphs between them may be reported as one run.
     """
 
     def trees(version: DataFrame, name: str) -> DataFrame:
@@ -100,7 +103,7 @@ def _differing_spans(old: list[dict], new: list[dict]) -> list[tuple[int, int, i
         before = [leaf for section in old[old_run] for leaf in section["paragraphs"]]
         after = [leaf for section in new[new_run] for leaf in section["paragraphs"]]
         was, now = _offsets(before, old_starts[old_run.start]), _offsets(after, new_starts[new_run.start])
-        spans += [(was[a.start], was[a.stop], now[b.start], now[b.stop]) for a, b in _unmatched(before, after)]
+        spans += [(was[a.start], was[a.stop], now[b.start], now[b.stop]) for a, b in _changed(before, after)]
     return spans
 
 
@@ -108,8 +111,43 @@ def _offsets(leaves: list[dict], start: int) -> list[int]:
     return list(accumulate((leaf["length"] + 1 for leaf in leaves), initial=start))
 
 
-def _unmatched(old: list[dict], new: list[dict]) -> Iterator[tuple[slice, slice]]:
-    matcher = SequenceMatcher(None, [node["hash"] for node in old], [node["hash"] for node in new])
-    for change, old_start, old_stop, new_start, new_stop in matcher.get_opcodes():
-        if change != "equal":
-            yield slice(old_start, old_stop), slice(new_start, new_stop)
+def _changed(old: list[dict], new: list[dict]) -> Iterator[tuple[slice, slice]]:
+    """The runs of changed paragraphs. Unmatched runs of equal length are compared place by place."""
+    for was, now in _unmatched(old, new):
+        if was.stop - was.start != now.stop - now.start:
+            yield was, now
+            continue
+        done = 0
+        for same, run in groupby(map(eq, old[was], new[now])):
+            first, done = done, done + len(list(run))
+            if not same:
+                yield slice(was.start + first, was.start + done), slice(now.start + first, now.start + done)
+
+
+def _unmatched(old_nodes: list[dict], new_nodes: list[dict]) -> Iterator[tuple[slice, slice]]:
+    """What lies between two anchors on each side, less the nodes that both runs start or end with."""
+    old, new = ([node["hash"] for node in side] for side in (old_nodes, new_nodes))
+    for (a, b), (a_end, b_end) in pairwise([(-1, -1), *_anchors(old, new), (len(old), len(new))]):
+        a, b = a + 1, b + 1
+        while a < a_end and b < b_end and old[a] == new[b]:
+            a, b = a + 1, b + 1
+        while a < a_end and b < b_end and old[a_end - 1] == new[b_end - 1]:
+            a_end, b_end = a_end - 1, b_end - 1
+        if a < a_end or b < b_end:
+            yield slice(a, a_end), slice(b, b_end)
+
+
+def _anchors(old: list[str], new: list[str]) -> list[tuple[int, int]]:
+    """The places of the most hashes that each side has once and in the same order, by patience sorting: O(n log n)."""
+    in_old, in_new, place = Counter(old), Counter(new), {value: at for at, value in enumerate(new)}
+    start = (-1, -1)
+    pile_tops, previous = [start], {}
+    for pair in ((at, place[value]) for at, value in enumerate(old) if in_old[value] == in_new[value] == 1):
+        pile = bisect(pile_tops, pair[1], key=itemgetter(1))
+        previous[pair] = pile_tops[pile - 1]
+        pile_tops[pile : pile + 1] = [pair]
+    anchors, pair = [], pile_tops[-1]
+    while pair != start:
+        anchors.append(pair)
+        pair = previous[pair]
+    return anchors[::-1]

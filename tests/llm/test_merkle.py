@@ -53,6 +53,21 @@ def test_one_changed_paragraph_is_located_exactly(spark):
     assert_same_rows(edits, [(1, start, start + len(lines[120]) + 1, start, start + 11)])
 
 
+@pytest.mark.parametrize("changed", [[2000], [7, 2000, 3990]])
+def test_edits_are_located_exactly_among_repeated_paragraphs(spark, changed):
+    tables = [list(cells * 4000)[:4000] for cells in ("a", "b", "ab", "abcdefg")]
+    edited = [["?" if number in changed else cell for number, cell in enumerate(table)] for table in tables]
+    edits = locate_edits(*(fingerprint(numbered(spark, map("\n".join, side))) for side in (tables, edited)))
+    assert_same_rows(edits, [(doc_id, *(2 * at, 2 * at + 2) * 2) for doc_id in range(len(tables)) for at in changed])
+
+
+def test_thousands_of_edits_in_one_document_are_each_located(spark):
+    old = [f"{number:05}" for number in range(20_000)]
+    new = [line if number % 2 else "?????" for number, line in enumerate(old)]
+    edits = locate_edits(*(fingerprint(numbered(spark, ["\n".join(side)])) for side in (old, new)))
+    assert_same_rows(edits, [(0, *(at, at + 6) * 2) for at in range(0, 6 * len(old), 12)])
+
+
 def test_applying_the_located_edits_gives_the_new_text(spark):
     chance = Random(0)
     old = [prose(seed, 40 * seed) for seed in range(30)]

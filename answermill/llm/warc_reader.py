@@ -1,6 +1,6 @@
 """Read web archives that are packaged as ZIP files (WACZ), without unpacking them.
 
-A package holds uncompressed members `archive/*.warc[.gz]` and CDXJ indexes of their records under `indexes/`.
+A package holds uncompressed members `archive/*.warc[.gz]` and, as a rule, CDXJ indexes of them under `indexes/`.
 Reading takes two steps. `locate_records` turns directories and indexes into a table of byte ranges, which can be
 filtered or joined like any other. `read_records` then fetches just those ranges, so one large package is read by
 many tasks and a record that is not wanted is never read. Damage raises an error that names the package.
@@ -8,9 +8,11 @@ many tasks and a record that is not wanted is never read. Damage raises an error
 
 import json
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from answermill.llm.warc_records import parse_record
-from answermill.llm.zip_directory import STORED, DamagedArchive, member_lines, read_members
+from answermill.llm.warc_records import parse_record, walk_gzipped, walk_plain
+from answermill.llm.zip_directory import STORED, DamagedArchive, Member, member_chunks, member_lines, read_members
 from answermill.operators.grouping import join_skewed
 from answermill.sources.files import Storage
 from answermill.workspace import ship_package, stage, storage_of, task_count
@@ -41,45 +43,70 @@ _ROWS_PER_BATCH = 4096
 
 def list_members(archives: DataFrame) -> DataFrame:
     """The members of each package named in the column `archive`. Null and repeated names are ignored."""
-    return _per_archive(archives, read_members, _MEMBERS)
+    return _visit(_names(archives), read_members, _MEMBERS)
 
 
-def locate_records(archives: DataFrame) -> DataFrame:
-    """One row per index entry: `archive`, `member`, the record's `offset` in the package, `length`, `url`, ..."""
-    return _per_archive(archives, _indexed_ranges, _RANGES)
+def locate_records(archives: DataFrame, use_indexes: bool = True) -> DataFrame:
+    """One row per index entry: `archive`, `member`, the record's `offset` in the package, `length`, `url`, ...
+
+    Where a package has no index, or without `use_indexes`, its WARC members are walked instead. That finds every
+    record, also the requests that indexes tend to omit, but no `mime`. Each index or member is a task's unit of work.
+    """
+    return _visit(_visit(_names(archives), partial(_guides, use_indexes=use_indexes), _MEMBERS), _ranges, _RANGES)
+
+
+def _guides(file: pa.NativeFile, use_indexes: bool) -> list[Member]:
+    """The members that tell where a package's records lie."""
+    members = read_members(file)
+    indexes = [member for member in members if use_indexes and _INDEX_NAME.fullmatch(member.name)]
+    return indexes or [member for member in members if member.name.endswith(_WARC_SUFFIXES)]
+
+
+def _ranges(file: pa.NativeFile, *fields: object) -> Iterator[tuple]:
+    guide = Member(*fields)
+    return _walked_ranges(file, guide) if guide.name.endswith(_WARC_SUFFIXES) else _indexed_ranges(file, guide)
 
 
-def _indexed_ranges(file: pa.NativeFile) -> Iterator[tuple]:
+def _indexed_ranges(file: pa.NativeFile, index: Member) -> Iterator[tuple]:
     members = read_members(file)
     warcs = {member.name.removeprefix("archive/"): member for member in members if member.name.endswith(_WARC_SUFFIXES)}
-    indexes = [member for member in members if _INDEX_NAME.fullmatch(member.name)]
-    if warcs and not indexes:
-        raise DamagedArchive("the package has WARC members but no index")
-    for index in indexes:
-        for line in member_lines(file, index):
-            if not line.strip() or line.startswith(b"!"):
-                continue
-            _, captured, fields = line.decode().split(" ", 2)
-            entry = json.loads(fields)
-            warc, offset, length = warcs.get(entry["filename"]), int(entry["offset"]), int(entry["length"])
-            if warc is None or warc.method != STORED or not 0 <= offset < offset + length <= warc.stored_bytes:
-                raise DamagedArchive(f"{index.name} points outside the stored members, at {entry['filename']}")
-            yield warc.name, warc.data_offset + offset, length, entry.get("url"), captured, entry.get("mime")
-
-
-def _per_archive(archives: DataFrame, rows_of: Callable[[pa.NativeFile], Iterable[tuple]], schema: str) -> DataFrame:
-    row_type, storage = to_arrow_type(StructType.fromDDL(schema)), storage_of(archives.sparkSession)
+    for line in member_lines(file, index):
+        if not line.strip() or line.startswith(b"!"):
+            continue
+        _, captured, fields = line.decode().split(" ", 2)
+        entry = json.loads(fields)
+        warc, offset, length = warcs.get(entry["filename"]), int(entry["offset"]), int(entry["length"])
+        if warc is None or warc.method != STORED or not 0 <= offset < offset + length <= warc.stored_bytes:
+            raise DamagedArchive(f"{index.name} points outside the stored members, at {entry['filename']}")
+        yield warc.name, warc.data_offset + offset, length, entry.get("url"), captured, entry.get("mime")
+
+
+def _walked_ranges(file: pa.NativeFile, warc: Member) -> Iterator[tuple]:
+    if warc.method != STORED:
+        raise DamagedArchive(f"{warc.name} is compressed as a whole, so no index of byte ranges can be made for it")
+    walk = walk_gzipped if warc.name.endswith(".gz") else walk_plain
+    for offset, length, headers in walk(member_chunks(file, warc)):
+        captured = re.sub(r"\D", "", headers.get("warc-date", "").partition(".")[0]) or None
+        yield warc.name, warc.data_offset + offset, length, headers.get("warc-target-uri"), captured, None
+
+
+def _names(archives: DataFrame) -> DataFrame:
+    return archives.select("archive").dropna().distinct()
+
+
+def _visit(work: DataFrame, rows_of: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Open the package that each row's first column names, and pass it to `rows_of` with the other columns."""
+    row_type, storage = to_arrow_type(StructType.fromDDL(schema)), storage_of(work.sparkSession)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive in (name for batch in batches for name in batch["archive"].to_pylist()):
+        for archive, *details in (row.values() for batch in batches for row in batch.to_pylist()):
             with _opened(archive, storage) as file:
-                rows = ((archive, *row) for row in rows_of(file))
+                rows = ((archive, *row) for row in rows_of(file, *details))
                 while some := list(islice(rows, _ROWS_PER_BATCH)):
                     yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    ship_package(archives.sparkSession)
-    names = archives.select("archive").dropna().distinct()
-    return names.repartition(task_count(archives.sparkSession)).mapInArrow(visit, schema)
+    ship_package(work.sparkSession)
+    return work.repartition(task_count(work.sparkSession)).mapInArrow(visit, schema)
 
 
 def read_records(ranges: DataFrame) -> DataFrame:
@@ -125,7 +152,7 @@ def _opened(archive: str, storage: Storage) -> Iterator[pa.NativeFile]:
     try:
         with file_system.open_input_file(path) as file:
             yield file
-    except (ValueError, KeyError, zlib.error) as error:
+    except (ValueError, KeyError, struct.error, zlib.error) as error:
         raise DamagedArchive(f"{archive}: {error}") from error
 
 

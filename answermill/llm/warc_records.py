@@ -1,10 +1,10 @@
-"""Single WARC records (ISO 28500) as bytes."""
+"""WARC records (ISO 28500) as bytes."""
 
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
-from answermill.llm.zip_directory import GZIP_WINDOW_BITS, DamagedArchive
+from answermill.llm.zip_directory import GZIP_WINDOW_BITS, DamagedArchive, inflated
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -14,6 +14,12 @@ _END_OF_HEAD = re.compile(rb"\n\r?\n")
 _HTTP_START = re.compile(rb"(?:[A-Z]+ [^\n]+ )?HTTP/")
 _FOLD = re.compile(r"\n[ \t]+")
 
+# A walk takes a file for damaged if it finds no end to a record's headers within this many bytes.
+_LONGEST_HEAD = 1 << 22
+
+# A record's offset in its file, its length there, and its headers.
+Place = tuple[int, int, dict[str, str]]
+
 
 def format_record(headers: Mapping[str, object], block: bytes, compression_level: int) -> bytes:
     """A record as a gzip member of its own, so that it can be read alone. Headers whose value is None are left out."""
@@ -29,17 +35,54 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     """
     if data.startswith(_GZIP_MAGIC):
         data = zlib.decompress(data, GZIP_WINDOW_BITS)
-    headers, rest = _split_message(data)
-    length = headers.get("content-length", "")
-    if not data.startswith(b"WARC/") or not length.isdecimal() or int(length) > len(rest):
-        raise DamagedArchive("an index entry points at something that is not a whole WARC record")
-    block = rest[: int(length)]
+    headers, place = _record_head(data)
+    if place.stop > len(data):
+        raise DamagedArchive("a range holds only part of a WARC record")
+    block = data[place]
     if not headers.get("content-type", "").lower().startswith("application/http") or not _HTTP_START.match(block):
         return headers, block
     http, body = _split_message(block)
     return headers, _joined_chunks(body) if http.get("transfer-encoding", "").lower() == "chunked" else body
 
 
+def walk_plain(chunks: Iterable[bytes]) -> Iterator[Place]:
+    """The records of a WARC file. Each head says how far to skip, so no block is held or searched."""
+    held, held_from, at = b"", 0, 0
+    for chunk in chunks:
+        passed = min(at - held_from, len(held))
+        held, held_from = held[passed:] + chunk, held_from + passed
+        while end_of_head := _END_OF_HEAD.search(held, at - held_from):
+            headers, block = _record_head(held[at - held_from : end_of_head.end()])
+            yield at, block.stop + len(_BLANK_LINE), headers
+            at += block.stop + len(_BLANK_LINE)
+        if held_from + len(held) - at > _LONGEST_HEAD:
+            break
+    if at != held_from + len(held):
+        raise DamagedArchive("a WARC record has no end")
+
+
+def walk_gzipped(chunks: Iterable[bytes]) -> Iterator[Place]:
+    """The records of a WARC file that has a gzip member for each. Only their beginnings are held."""
+    at, beginning, size = 0, b"", 0
+    for piece, end in inflated(chunks, GZIP_WINDOW_BITS):
+        beginning, size = beginning + piece[: _LONGEST_HEAD - len(beginning)], size + len(piece)
+        if end is not None:
+            headers, block = _record_head(beginning)
+            if not 0 <= size - block.stop <= len(_BLANK_LINE):
+                raise DamagedArchive("a gzip member does not hold exactly one WARC record")
+            yield at, end - at, headers
+            at, beginning, size = end, b"", 0
+
+
+def _record_head(data: bytes) -> tuple[dict[str, str], slice]:
+    """The headers of the record that `data` starts with, and where its block lies."""
+    headers, rest = _split_message(data)
+    length, start = headers.get("content-length", ""), len(data) - len(rest)
+    if not data.startswith(b"WARC/") or not length.isdecimal():
+        raise DamagedArchive("there is no WARC record where one should start")
+    return headers, slice(start, start + int(length))
+
+
 def _split_message(message: bytes) -> tuple[dict[str, str], bytes]:
     head, *body = _END_OF_HEAD.split(message, maxsplit=1)
     lines = _FOLD.sub(" ", head.decode(errors="replace").replace("\r", "")).split("\n")

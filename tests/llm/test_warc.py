@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from answermill.llm import warc_reader
-from answermill.llm.warc_records import parse_record
+from answermill.llm.warc_records import parse_record, walk_gzipped, walk_plain
 from answermill.llm.warc_writer import Packaging, write_archives
 from answermill.llm.zip_directory import DamagedArchive, member_lines, read_members
 from tests.llm.support import frame, prose, with_clashing_columns
@@ -99,6 +99,23 @@ def test_a_tightly_packed_member_is_streamed_in_little_memory():
     assert lines == 64_000 and peak < 16 << 20
 
 
+@pytest.mark.parametrize("chunk_size", [7, 1000, 1 << 24])
+@pytest.mark.parametrize(("walk", "pack"), [(walk_plain, bytes), (walk_gzipped, gzip.compress)])
+def test_a_walk_finds_each_record_wherever_the_chunks_end(walk, pack, chunk_size):
+    records = [pack(record(block)) for block in (b"", record(b"inner"), b"\r\n" * (1 << 20), b"last")]
+    data = b"".join(records)
+    places = walk(data[at : at + chunk_size] for at in range(0, len(data), chunk_size))
+    assert [data[offset : offset + length] for offset, length, _ in places] == records
+
+
+# These files are damaged on purpose.
+@pytest.mark.parametrize("data", [record(b"block")[:-6], record(b"block")[:20], record(b"a") + b"junk\r\n\r\n"])
+@pytest.mark.parametrize(("walk", "pack"), [(walk_plain, bytes), (walk_gzipped, gzip.compress)])
+def test_a_walk_passes_over_no_bytes(walk, pack, data):
+    with pytest.raises(DamagedArchive):
+        list(walk([pack(data)]))
+
+
 def package(spark, path, members):
     path.write_bytes(zipped(members))
     return frame(spark, [(str(path),), (str(path),), (None,)], "archive string")
@@ -129,6 +146,13 @@ def test_records_that_cannot_be_reached_by_range_are_reported(spark, tmp_path, i
         warc_reader.locate_records(archives).collect()
 
 
+def test_a_package_without_an_index_is_walked(spark, tmp_path):
+    warcs = {"a.warc": record(b"1") + record(b"2"), "b/c.warc.gz": gzip.compress(record(b"3")), "empty.warc.gz": b""}
+    archives = package(spark, tmp_path / "crawl.zip", [(*warc, zipfile.ZIP_STORED) for warc in warcs.items()])
+    records = warc_reader.read_records(warc_reader.locate_records(archives))
+    assert_same_rows(records.select("payload"), [(b"1",), (b"2",), (b"3",)])
+
+
 def test_pages_survive_the_round_trip_through_valid_packages(spark, tmp_path):
     rows = [(n, f"https://site.example/{n}", prose(n % 7)) for n in range(30)]
     rows += [rows[0], (None, None, prose(1)), (None, None, None)]
@@ -142,6 +166,7 @@ def test_pages_survive_the_round_trip_through_valid_packages(spark, tmp_path):
     read_back = records.selectExpr("bigint(headers['warc-page-id'])", "string(nvl(original.payload, payload))")
     assert_same_rows(read_back, [(page_id, html or "") for page_id, _, html in rows])
     assert records.where("record_type = 'response'").count() == 9
+    assert_same_rows(*(warc_reader.locate_records(archives, indexed).drop("mime") for indexed in (False, True)))
 
 
 def test_packages_of_a_lost_task_are_not_read(spark, tmp_path):

@@ -2,8 +2,10 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,9 @@ LOCATOR_TYPE = "struct<file: string, row: bigint>"
 # A mask marks the wanted ones of 64 adjacent rows. No broadcast holds more masks than this, or than one file needs.
 MASKS_PER_PASS = 1_000_000
 
+# One pass is some hundreds of tasks, which would leave most of a large cluster idle.
+PASSES_AT_ONCE = 4
+
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -33,22 +38,34 @@ def fetch_rows(wanted: DataFrame, schema: str | StructType) -> DataFrame:
 
     Only files that hold such a row are opened; their names are collected, as for any scan. They are read in passes,
     each against a bounded broadcast of bit masks, so that no row has to move to find out whether it is wanted.
+    The masks are stored in the order of their files, so each pass reads only its own stretch of them.
     """
     spark, path = wanted.sparkSession, scratch(wanted.sparkSession, "fetched")
     flags = wanted.drop("locator").columns
     place = {"file_hash": F.unhex(F.md5("locator.file")), "stretch": F.expr("locator.row DIV 64")}
     bit = F.expr("shiftleft(1L, int(locator.row % 64))")
     flagged = [F.bit_or(F.when(F.col(flag), bit).otherwise(0)).alias(flag) for flag in flags]
-    masks = stage(wanted.withColumns(place).groupBy("locator.file", *place).agg(F.bit_or(bit).alias("mask"), *flagged))
+    masks = wanted.withColumns(place).groupBy("locator.file", *place).agg(F.bit_or(bit).alias("mask"), *flagged)
+    masks = stage(masks.orderBy("file", "stretch"))
 
-    for files in _passes(sorted(masks.groupBy("file").count().collect())):
+    def fetch(number: int, files: list[str]) -> StructType:
         paths = [literal_path(unquote(file)) for file in files]
         stored = spark.read.schema(schema).parquet(*paths).select("*", locator())
-        own_masks = F.broadcast(masks.where(F.col("file").isin(files)).drop("file"))
+        in_pass = F.col("file").between(min(files, default=""), max(files, default=""))
+        own_masks = F.broadcast(masks.where(in_pass).drop("file"))
         marked = stored.withColumns(place).join(own_masks, list(place)).where(F.col("mask").bitwiseAND(bit) != 0)
         found = marked.select(*stored.columns, *((F.col(flag).bitwiseAND(bit) != 0).alias(flag) for flag in flags))
-        found.write.mode("append").parquet(path)
-    return spark.read.schema(found.schema).parquet(path)
+        found.write.parquet(f"{path}/pass-{number}")
+        return found.schema
+
+    passes = enumerate(_passes(sorted(masks.groupBy("file").count().collect())))
+    pool = ThreadPoolExecutor(PASSES_AT_ONCE)
+    try:
+        started = [pool.submit(inheritable_thread_target(spark)(fetch), *one_pass) for one_pass in passes]
+        schemas = [one_pass.result() for one_pass in started]
+    finally:
+        pool.shutdown(cancel_futures=True)
+    return spark.read.schema(schemas[0]).parquet(path, recursiveFileLookup=True)
 
 
 def _passes(mask_counts: Sequence[Row]) -> Iterator[list[str]]:

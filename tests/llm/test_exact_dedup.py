@@ -68,8 +68,9 @@ def test_one_row_of_each_text_stays(spark):
     assert_clashing_columns_survive(kept)
 
 
-def test_rows_are_fetched_by_locator_in_bounded_passes(spark, monkeypatch):
-    monkeypatch.setattr(locators, "MASKS_PER_PASS", 10)
+@pytest.mark.parametrize("masks_per_pass", [1, 10])
+def test_rows_are_fetched_by_locator_in_bounded_passes(spark, monkeypatch, masks_per_pass):
+    monkeypatch.setattr(locators, "MASKS_PER_PASS", masks_per_pass)
     table = stage(spark.range(0, 1500, 1, 5))
     wanted = table.where("id % 7 = 0 AND id < 1000").select("id", locators.locator(), F.expr("id % 2 = 0 AS even"))
     assert_same_rows(locators.fetch_rows(wanted.drop("id"), table.schema).drop("locator"), wanted.drop("locator"))

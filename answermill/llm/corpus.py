@@ -44,13 +44,11 @@ def document_key(*more: str) -> Column:
 def attach(docs: DataFrame, facts: DataFrame, how: str, key: Column | None = None, once: bool = False) -> DataFrame:
     """Join documents with `facts` about their `key`. With `once`, repeated rows first shrink to one.
 
-    The documents travel packed in one column, so none of their names can clash.
+    The documents travel packed in one column, so none of their names can clash, not even with each other.
     """
-    packed = docs.select(document_key() if key is None else key, F.struct("*").alias("document"))
-    joined = (packed.dropDuplicates(["key"]) if once else packed).join(facts, "key", how)
-    added = joined.columns[2:]
-    own = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return joined.select(*own, *added)
+    added = [] if how in ("left_semi", "left_anti") else facts.drop("key").columns
+    packed = docs.drop(*added).select(document_key() if key is None else key, F.struct("*").alias("document"))
+    return (packed.dropDuplicates(["key"]) if once else packed).join(facts, "key", how).select("document.*", *added)
 
 
 def uniform_hash(*columns: Column | str) -> Column:

@@ -74,12 +74,15 @@ def matched_by_pattern(spans: Column | str) -> Column:
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace each of the `spans` in `text` by its kind in brackets. Overlapping ones merge into the first."""
-    return found.withColumn("text", in_python(_masked, pa.string(), whole_text(), F.col("spans")))
+    """Replace each of the `spans` in `text` by its kind in brackets. Overlapping ones merge into the first.
+
+    Bytes that are not UTF-8 become U+FFFD, as they did when the spans were found.
+    """
+    return found.withColumn("text", in_python(_masked, pa.string(), whole_text().cast("binary"), F.col("spans")))
 
 
-def _masked(text: str, spans: list[dict] | None) -> str:
-    pieces, done = [], 0
+def _masked(data: bytes, spans: list[dict] | None) -> str:
+    text, pieces, done = data.decode(errors="replace"), [], 0
     for span in spans or ():
         if span["start"] >= done:
             pieces += [text[done : span["start"]], f"[{span['kind'].upper()}]"]

@@ -47,14 +47,15 @@ def write_archives(pages: DataFrame, folder: str, packaging: Packaging = Packagi
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the smallest id (then URL) is a response
     and the others revisit it; repeats of that very row are responses too, under the same record id. A null page is
     empty, a null URL becomes a URN, a null id is left out of the headers, and other columns are ignored.
+    Bytes that are not UTF-8 stay as they are in a page, and become U+FFFD in a URL.
 
     The list of packages is kept in `folder`/manifest, which must not exist yet. Only the packages in it count:
     a task that is run again writes under new names, so what a lost executor left behind is never read.
     """
     folder = qualified(pages.sparkSession, folder)
     storage = storage_of(pages.sparkSession, folder)
-    payload = whole_text("html").cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    url, payload = F.make_valid_utf8("url").alias("url"), whole_text("html").cast("binary")
+    pages = pages.select("page_id", url, payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     first = F.expr("min(struct(page_id IS NULL AS unnamed, page_id, url)) AS first")
     groups = pages.groupBy("digest", F.length("payload").alias("size")).agg(first, F.count("*").alias("count"))
     groups = stage(groups.where("count > 1"))

@@ -6,15 +6,16 @@ numbers), accounts (card-like, bank and identity numbers), hosts (IPv6 and hardw
 
 import re
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from answermill.functions.arrow import in_python
-from answermill.llm.corpus import hash_sample, map_bytes, whole_text
+from answermill.llm.corpus import hash_sample, prepare_workers, whole_text
 from answermill.llm.pii_examples import KINDS, planted_lines
 from answermill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from answermill.llm.semi_crf import SpanModel, fit_span_model
@@ -45,28 +46,41 @@ def fit_on_planted_values(docs: DataFrame, sample_documents: int = 200, lines: i
 
 def personal_spans(text: str, model: SpanModel) -> list[Span]:
     """All pattern matches, and the model's entities that no match covers, by start. Matches come first in a tie."""
-    matches = pattern_spans(text)
+    return personal_spans_of_each([text], model)[0]
+
+
+def personal_spans_of_each(texts: Sequence[str], model: SpanModel) -> list[list[Span]]:
+    """The `personal_spans` of many texts. Their lines are scored together, which is far cheaper for short ones."""
+    offsets, entities = [0, *accumulate(len(text) + 1 for text in texts)], [[] for _ in texts]
+    for lines in _SOME_LINES.finditer("\n".join(texts)):
+        for kind, start, end in model.best_spans(lines[0]):
+            number = bisect_right(offsets, lines.start() + start) - 1
+            offset = lines.start() - offsets[number]
+            entities[number].append(Span(kind, offset + start, offset + end))
+    return [_combined(pattern_spans(text), own) for text, own in zip(texts, entities)]
+
+
+def _combined(matches: list[Span], entities: list[Span]) -> list[Span]:
     starts, reach = [span.start for span in matches], [0, *accumulate((span.end for span in matches), max)]
-    added = []
-    for lines in _SOME_LINES.finditer(text):
-        offset = lines.start()
-        entities = (Span(kind, offset + start, offset + end) for kind, start, end in model.best_spans(lines[0]))
-        added += [span for span in entities if reach[bisect_right(starts, span.start)] < span.end]
+    added = [span for span in entities if reach[bisect_right(starts, span.start)] < span.end]
     return sorted(matches + added, key=lambda span: span.start)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Add each row's `spans`: `kind`, `start` and `end` in code points. There is no shuffle.
 
-    A null or empty text has none. Rows are read one by one, so ids and repeats play no part. The model, by default
+    A null or empty text has none. Rows are labelled apart, so ids and repeats play no part. The model, by default
     that of `fit_on_planted_values`, has a fixed size and is broadcast. Its entities do not cross a line end.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or fit_on_planted_values(docs))
 
-    def start() -> Callable[[bytes], list[Span]]:
-        return lambda data: personal_spans(data.decode(errors="replace"), shared.value)
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts = [(value.as_py() or b"").decode(errors="replace") for value in batch]
+            yield pa.array(personal_spans_of_each(texts, shared.value), _SPANS)
 
-    return docs.withColumn("spans", map_bytes(start, _SPANS, F.col("text")))
+    prepare_workers(docs.sparkSession)
+    return docs.withColumn("spans", F.arrow_udf(find, from_arrow_type(_SPANS))(F.col("text").cast("binary")))
 
 
 def matched_by_pattern(spans: Column | str) -> Column:

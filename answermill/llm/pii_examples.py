@@ -12,13 +12,15 @@ from answermill.llm.pii_patterns import Span, luhn_sum
 from answermill.llm.pii_segments import WORD_CLASSES
 
 # The forms of each kind. «» encloses the entity. {word} is a word of the corpus, and any other lower-case name a word
-# of that class; a capital asks for a capitalised one. {9:2-4} is two to four characters from the alphabet "9".
-# ✓ is the right Luhn check digit for the digits before it, and ✗ a wrong one.
+# of that class; a capital asks for a capitalised one, and all capitals for one in capitals. {9:2-4} is two to four
+# characters from the alphabet "9". ✓ is the right Luhn check digit for the digits before it, and ✗ a wrong one.
 FORMS = {
     "name": [
         "{Title}. «{Word}»", "{Title} «{Word} {Word}»", "{Title}. «{Given} {Word}»", "{Title}. «{Word} {Word}»",
         "{Title} «{Word}»", "«{Given} {Word}»", "«{Given} {A:1}. {Word}»", "{Name}: «{Word} {Word}»",
         "{name} is «{Word} {Word}»", "{name} «{Given} {Word}»", "{Name} «{Word} {Word}»,",
+        "{Title}. «{A:1}'{Word}»", "«{Given} {A:1}'{Word}»", "{Name}: «{GIVEN} {WORD}»", "{Title}. «{WORD} {WORD}»",
+        "«{GIVEN} {WORD}»", "{Name}: «{WORD} {WORD}»",
     ],
     "address": [
         "«{9:1-4} {Word} {Street}»", "«{9:1-4} {Word} {Word} {Street}»", "«{9:1-3} {street} {Word} {Word}»",
@@ -36,6 +38,7 @@ FORMS = {
         "«+{9:1-2} ({9:3}) {9:3}-{9:4}»", "«+{9:2} {9:2-3} {9:4} {9:4}»", "«+{9:10-12}»", "«({9:3}) {9:3}-{9:4}»",
         "«+{9:1}-{9:3}-{9:3}-{9:4}»", "«{9:3}-{9:3}-{9:4}»", "«{9:3}.{9:3}.{9:4}»", "{phone} «{9:3} {9:3} {9:4}»",
         "{Phone}: «{9:3-5} {9:6-8}»", "{phone} «{9:2} {9:2} {9:2} {9:2} {9:2}»", "{Phone}: «{9:9-11}»",
+        "«{word} AT {word} DOT {a:3}»",
     ],
     "account": [
         "«{9:15}✓»", "«{9:14-15}✓»", "«{9:4} {9:4} {9:4} {9:3}✓»", "«{9:4}-{9:4}-{9:4}-{9:3}✓»",
@@ -51,6 +54,7 @@ FORMS = {
         '{secret} = "«{f:32-64}»"', "{secret}=«{z:16-40}»", "{Secret}: «{z:6-14}{9:2}»", "{secret} is «{word}{9:2-4}»",
         "{word}_{secret}: '«{z:20-44}»'", "{Secret} «{a:2-3}_{z:24-36}»", "{secret} «{f:32-40}»",
         "{secret}=«{f:12-24}»", "«{A:8}{9:1}{A:6}{9:1}{A:4}»", "«{a:2-3}_{z:32-40}»",
+        "{secret}=«{a:16-28}»", "{Secret}: «{a:16-28}»",
     ],
     None: [
         "{9:15}✗", "{9:14-15}✗", "{9:4} {9:4} {9:4} {9:3}✗", "{9:4}-{9:4}-{9:4}-{9:3}✗",
@@ -66,6 +70,8 @@ FORMS = {
         "{word}_{word}_{9:1-3}{a:1}", "{word}_{word}{9:1-2}", "{word}.{word}{9:1-2}.{word}", "{A:2-6}{9:1-3}_{A:3-8}",
         "{A:1}+{9:1-4}", "+{9:1-2}.{9:1-6}", "([({9:3-6}, {9:1-2}), ({9:3-6}, {9:1-2})])", "{secret} {a:1-2}{9:1}",
         "{word}([{9:4}, {9:2}, {9:2}, {9:1}, {9:2}.{9:3}])", "{f:8}-{f:4}-{f:4}-{f:4}-{f:12}",
+        "{WORD} {WORD} {WORD}", "{A:1}'{Word}", "{word}={a:16-28}", "{word}({word}, {secret}={a:2-8})",
+        "{secret} {word} {word}", "{secret} is {word}", "{name} {word} {word}", "{word} at {word} {word}",
     ],
 }
 KINDS = tuple(kind for kind in FORMS if kind)
@@ -94,7 +100,7 @@ def planted_lines(words: Sequence[str], count: int, seed: int = 0) -> Iterator[t
         if least:
             return "".join(chance.choices(_ALPHABETS[name], k=chance.randint(int(least), int(most or least))))
         choice = word() if name.lower() == "word" else chance.choice(WORD_CLASSES[name.lower()].split())
-        return choice if name.islower() else choice.capitalize()
+        return choice if name.islower() else choice.upper() if name.isupper() else choice.capitalize()
 
     def go_on(line: str) -> str:
         for _ in range(chance.randint(0, 3)):

@@ -1,14 +1,14 @@
-"""The segments of a text that could be personal data, and features that describe each as a whole.
+"""The segments of a text, and features that describe each as a whole.
 
-A candidate is a run of at most `MAX_TOKENS` tokens within a line that holds an anchor: a digit, an @, a spelled-out
-dot, or a capitalised word after another or after a title. All other text is ordinary, and needs no scoring.
+Every run of at most `MAX_TOKENS` tokens within a line is a candidate. A token is a run of letters and digits of any
+script, or one other character that is not white space.
 """
 
 import functools
 import re
 import zlib
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,22 +38,21 @@ _CLASS_OF_WORD = {word: number for number, words in enumerate(WORD_CLASSES.value
 _FIRST_CUE_CLASS = list(WORD_CLASSES).index("name") + 1
 _CLASS_FLAGS = (1 << _FIRST_CUE_CLASS) - 1
 _CUE_REACH = 4
+_LONG_WORD = 16
 _MARKS = "@.:-/()[]+_,"
 
-_REST_OF_LINE = re.compile(".*")
-_TOKEN = re.compile(r"[^\W_]+|\S")
-# The group of each pattern marks a place in the anchor token.
-_ANCHORS = [
-    re.compile(r"([0-9@])[0-9]*"),
-    re.compile(r"(dot)(?<=[ \[(]dot)[ \])]"),
-    re.compile(r"[A-ZÀ-Þ](?:[a-zß-ÿ]++|(?<=[MDSP])(?:r|s|rs|ra|rof)\.)(?= ([A-ZÀ-Þ])[a-zß-ÿ.])"),
-]
+_VISIBLE, _ALNUM, _NOT_SMALL, _CAPITAL = 1, 2, 4, 8
+# A blank, and the tokens whose descriptions all short lower-case or capitalised words without a class share.
+_COMMON_TOKENS = ("\n", "word", "Word")
 
 # Segments are made for this many starting tokens at a time.
-_STARTS_AT_ONCE = 1024
+_STARTS_AT_ONCE = 4096
 _LONGEST_REMEMBERED = 40
 _MARGIN = _CUE_REACH
-_MULTIPLIERS = np.random.RandomState(0).randint(0, 1 << 63, 64, np.int64) | 1
+_CONTEXT = 2 * _MARGIN + MAX_TOKENS - 1
+_EXTRA_TOKENS = np.arange(MAX_TOKENS, dtype=np.uint32)[:, None]
+_MULTIPLIERS = np.random.RandomState(0).randint(0, 1 << 32, (64, 3), np.uint32) | 1
+_POSITIONS, _TEMPLATE_KEYS = _MULTIPLIERS[:MAX_TOKENS, :1], list(map(tuple, _MULTIPLIERS[MAX_TOKENS:, :, None]))
 
 
 class Segments(NamedTuple):
@@ -73,8 +72,7 @@ class _Token(NamedTuple):
     sort: int = 0
     flags: int = 0
     cue: int = 0
-    can_open: int = 0
-    can_close: int = 0
+    alnum: int = 0
     plain_word: int = 0
     digits: int = 0
     luhn_even: int = 0
@@ -82,6 +80,8 @@ class _Token(NamedTuple):
 
 
 def _describe(token: str) -> _Token:
+    if token == "\n":
+        return _Token()
     word_class = _CLASS_OF_WORD.get(token.lower(), 0)
     number = "".join(re.findall("[0-9]", token))
     if not token.isalnum():
@@ -94,7 +94,8 @@ def _describe(token: str) -> _Token:
         shape = f"{sort}{'9' * mostly_digits}x{min((len(token) - 1).bit_length(), 6)}"
     else:
         sort = "a" if token.islower() else "A" if token.isupper() else "Aa"
-        shape = f"{sort}{word_class}{'i' if len(token) == 1 and sort == 'A' else ''}"
+        size = "i" if len(token) == 1 and sort == "A" else "long" if len(token) >= _LONG_WORD and sort == "a" else ""
+        shape = f"{sort}{word_class}{size}"
     inner_class = word_class if word_class < _FIRST_CUE_CLASS else 0
     flag = inner_class if token.isalnum() else _FIRST_CUE_CLASS + 1 + _MARKS.find(token)
     return _Token(
@@ -102,8 +103,7 @@ def _describe(token: str) -> _Token:
         sort=zlib.crc32(sort.encode()),
         flags=1 << flag if flag else 0,
         cue=word_class - inner_class,
-        can_open=token.isalnum() or token in "+(",
-        can_close=token.isalnum(),
+        alnum=token.isalnum(),
         plain_word=sort == "a",
         digits=len(number),
         luhn_even=luhn_sum(number),
@@ -114,90 +114,167 @@ def _describe(token: str) -> _Token:
 _describe_again = functools.lru_cache(1 << 16)(_describe)
 
 
-def candidate_segments(text: str) -> Iterator[Segments]:
-    """Every candidate of a text, in blocks."""
-    anchors = sorted(match.start(1) for anchor in _ANCHORS for match in anchor.finditer(text))
-    if not anchors:
-        return
-    start, end, tokens = _tokens_of_anchored_lines(text, anchors)
-    anchored = np.zeros(len(start), bool)
-    anchored[np.searchsorted(start, anchors, "right") - 1] = True
-    spaced = np.append(True, start[1:] != end[:-1])
-
-    within_reach = np.convolve(anchored, np.ones(MAX_TOKENS, bool))[MAX_TOKENS - 1 :]
-    firsts = np.flatnonzero(within_reach & (tokens.can_open > 0))
-    for at in range(0, len(firsts), _STARTS_AT_ONCE):
-        first = firsts[at : at + _STARTS_AT_ONCE, None]
-        last = first + np.arange(MAX_TOKENS)
-        in_line = np.logical_and.accumulate(end[last] > 0, axis=1)
-        row, extra = np.nonzero(np.logical_or.accumulate(anchored[last], axis=1) & in_line & tokens.can_close[last])
-        features = _features(tokens, spaced, first, last)[row, extra]
-        yield Segments(first[row, 0] - _MARGIN, extra + 1, start[first[row, 0]], end[last[row, extra]], features)
-
-
-def _tokens_of_anchored_lines(text: str, anchors: list[int]) -> tuple[np.ndarray, np.ndarray, _Token]:
-    """Their starts, ends and descriptions. Blanks, which have no end, keep one line out of another's context."""
-    places, described, line_end = [], [], 0
-    for anchor in anchors:
-        if anchor >= line_end:
-            line_start, line_end = text.rfind("\n", 0, anchor) + 1, _REST_OF_LINE.match(text, anchor).end()
-            matches = list(_TOKEN.finditer(text, line_start, line_end))
-            places += [(line_start, -1)] * _MARGIN + [match.span() for match in matches]
-            described += [_Token()] * _MARGIN
-            described += [(_describe if len(m[0]) > _LONGEST_REMEMBERED else _describe_again)(m[0]) for m in matches]
-    places += [(len(text) + 1, -1)] * (MAX_TOKENS + _MARGIN)
-    described += [_Token()] * (MAX_TOKENS + _MARGIN)
-    table = np.fromiter(chain.from_iterable(described), np.int64).reshape(len(described), -1)
-    return *np.array(places).T, _Token(*table.T)
-
-
-def _features(tokens: _Token, spaced: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Feature ids by first token, length and template. Running sums along the lengths describe whole spans."""
-    inner_space = spaced[last] & (last > first)
-    position = _MULTIPLIERS[:MAX_TOKENS]
-    shape = np.cumsum((tokens.shape[last] + inner_space) * position, axis=1)
-    outline = np.cumsum((tokens.sort[last] + inner_space) * position, axis=1)
-    contents = np.bitwise_or.accumulate(tokens.flags[last], axis=1)
-    spaces, words = np.cumsum(inner_space, axis=1), np.cumsum(tokens.plain_word[last], axis=1)
-    digits = np.cumsum(tokens.digits[last], axis=1)
-    odd, sums = digits % 2 == 1, (tokens.luhn_even[last], tokens.luhn_odd[last])
-    luhn = np.where(odd, np.cumsum(np.where(odd, *sums), axis=1), np.cumsum(np.where(~odd, *sums), axis=1))
-    card_like = (12 <= digits) & (digits <= 19)
-
-    cue = np.zeros_like(first)
-    for back in range(_CUE_REACH, 0, -1):
-        cue = np.where(tokens.cue[first - back], tokens.cue[first - back], cue)
-    lead_in = np.where(tokens.can_close[first - 1], tokens.flags[first - 1], tokens.flags[first - 2]) & _CLASS_FLAGS
-    before, after = 2 * tokens.sort[first - 1] + spaced[first], 2 * tokens.sort[last + 1] + spaced[last + 1]
-    cut_left = ~spaced[first] & ~spaced[first - 1] & (tokens.can_close[first - 2] > 0)
-    cut_right = ~spaced[last + 1] & ~spaced[last + 2] & (tokens.can_close[last + 2] > 0)
-    templates = [
-        (0, 0),
-        (shape, 0),
-        (outline, 0),
-        (contents, 0),
-        (contents, last - first),
-        (contents, np.minimum(spaces, 6)),
-        (np.minimum(digits, 24), words > 0),
-        (card_like, card_like & (luhn % 10 == 0)),
-        (np.minimum(words, 6), digits > 0),
-        (tokens.shape[first], 0),
-        (tokens.shape[last], 0),
-        (tokens.sort[first], tokens.sort[last]),
-        (tokens.sort[first], np.where(last > first, 2 * tokens.shape[first + 1] + spaced[first + 1], 0)),
-        (tokens.sort[last], np.where(last > first, 2 * tokens.shape[last - 1] + spaced[last], 0)),
-        (tokens.sort[first], before),
-        (tokens.sort[last], after),
-        (cut_left, cut_right),
-        (lead_in, 0),
-        (lead_in + (cue << 32), contents),
-        (tokens.flags[last + 1], 0),
-        (cue, 0),
-        (cue, outline),
+@functools.cache
+def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each code point's traits and lower-case form, and for each signature whether a word of a class has it."""
+    codes = np.arange(0x110000, dtype=np.uint32)
+    characters, lowered = codes.view("U1"), codes.copy()
+    letter = np.strings.isalpha(characters)
+    traits = _VISIBLE * (~np.strings.isspace(characters) | (characters == "\n"))
+    traits |= _ALNUM * np.strings.isalnum(characters)
+    traits |= _NOT_SMALL * (traits > 0) * ~(letter & np.strings.islower(characters))
+    traits |= _CAPITAL * (letter & np.strings.isupper(characters))
+    capitals = np.flatnonzero(traits & _CAPITAL)
+    lowered[capitals] = [ord(chr(code).lower()[0]) for code in capitals]
+    of_class = np.zeros(1 << 18, bool)
+    of_class[[_signature(ord(word[0]), ord(word[-1]), len(word)) for word in _CLASS_OF_WORD]] = True
+    return traits.astype(np.uint8), lowered, of_class
+
+
+def _signature(first: np.ndarray | int, last: np.ndarray | int, length: np.ndarray | int) -> np.ndarray | int:
+    return (first & 127) << 11 | (last & 127) << 4 | length & 15
+
+
+def _tokenize(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The start and end of every token and line end, its number among the descriptions, and those as columns."""
+    traits, lowered, of_class = _character_tables()
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    traits = traits.take(codes)
+    joined = np.concatenate([[False], traits[1:] & traits[:-1] & _ALNUM > 0, [False]])
+    start, end = np.flatnonzero((traits > 0) & ~joined[:-1]), np.flatnonzero((traits > 0) & ~joined[1:]) + 1
+
+    capitalised = (traits[start] & _CAPITAL > 0) & (end > start + 1)
+    common = (capitalised | (traits[start] & _NOT_SMALL == 0)) & (end - start < _LONG_WORD)
+    common[np.searchsorted(start, np.flatnonzero(joined[:-1] & (traits & _NOT_SMALL > 0))) - 1] = False
+    rare = np.flatnonzero(~common | of_class[_signature(lowered[codes[start]], lowered[codes[end - 1]], end - start)])
+    numbers, known = 1 + capitalised, {token: number for number, token in enumerate(_COMMON_TOKENS)}
+    numbers[rare] = [known.setdefault(text[a:b], len(known)) for a, b in zip(start[rare].tolist(), end[rare].tolist())]
+    described = [(_describe if len(token) > _LONGEST_REMEMBERED else _describe_again)(token) for token in known]
+    return start, end, numbers, np.array(described, np.uint32).T
+
+
+def candidate_segments(text: str, ceilings: np.ndarray | None = None, floor: float = 0.0) -> Iterator[Segments]:
+    """Every segment of a text, in blocks. Tokens are numbered with gaps at line ends.
+
+    `ceilings` holds the most that each feature can add to a score. If it is given, the segments that cannot reach
+    `floor` even so are left out.
+    """
+    start, end, numbers, descriptions = _tokenize(f"\n{text}\n")
+    # A line end becomes a run of blanks, which keeps one line out of another's context.
+    repeats = np.where(numbers == 0, _MARGIN, 1)
+    repeats[-1] += MAX_TOKENS - 1
+    start, end, numbers = (column.repeat(repeats) for column in (start - 1, end - 1, numbers))
+    blank = numbers == 0
+    spaced = np.append(True, (start[1:] != end[:-1]) | blank[1:] | blank[:-1])
+
+    def features(part: slice | np.ndarray, look_up: Callable) -> list[np.ndarray]:
+        return _features(_Token(*descriptions.take(numbers[part], axis=1)), spaced[part], look_up)
+
+    for at in range(0, len(start) - _CONTEXT, _STARTS_AT_ONCE):
+        block = slice(at, at + _STARTS_AT_ONCE + _CONTEXT)
+        wanted = _total(blank[block]) == 0
+        if ceilings is not None:
+            bound = np.zeros(wanted.shape, ceilings.dtype)
+            for ceiling in features(block, lambda ids: ceilings[ids.astype(np.intp)]):
+                bound += ceiling
+            wanted &= bound >= floor
+        if not (rows := np.flatnonzero(wanted.any(axis=0))).size:
+            continue
+        # Only the tokens that the remaining segments can see are described again.
+        seen = np.flatnonzero(np.bincount((rows[:, None] + np.arange(_CONTEXT + 1)).ravel()))
+        row, extra = np.nonzero(wanted[:, rows].T)
+        column, first = np.searchsorted(seen, rows)[row], at + rows[row] + _MARGIN
+        templates = features(at + seen, np.asarray)
+        table = np.empty((len(templates), MAX_TOKENS, len(seen) - _CONTEXT), np.int32)
+        for number, ids in enumerate(templates):
+            table[number] = ids
+        yield Segments(first - _MARGIN, extra + 1, start[first], end[first + extra], table[:, extra, column].T)
+
+
+def _first(values: np.ndarray, shift: int = 0) -> np.ndarray:
+    """Of a block's values, those `shift` tokens after each first token."""
+    return values[_MARGIN + shift : len(values) - _CONTEXT + _MARGIN + shift]
+
+
+def _last(values: np.ndarray, shift: int = 0) -> np.ndarray:
+    """Those `shift` tokens after each last token, as a view by length and first token."""
+    size = values.itemsize
+    return np.ndarray((MAX_TOKENS, len(values) - _CONTEXT), values.dtype, values, (_MARGIN + shift) * size, (size,) * 2)
+
+
+def _total(values: np.ndarray) -> np.ndarray:
+    """The sum of a block's values over each segment."""
+    sums = values.cumsum(dtype=np.uint32)
+    return _last(sums) - _first(sums, -1)
+
+
+def _running(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """Accumulate along the lengths in place. Row by row is several times faster than `accumulate` on a short axis."""
+    for shorter, longer in pairwise(values):
+        combine(shorter, longer, longer)
+    return values
+
+
+def _sequence_hash(values: np.ndarray, spaced: np.ndarray) -> np.ndarray:
+    """A hash of each segment's values in order, and of the spaces between them."""
+    terms = _last(values + spaced) * _POSITIONS
+    terms[0] = _first(values)
+    return _running(np.add, terms)
+
+
+def _features(tokens: _Token, spaced: np.ndarray, look_up: Callable) -> list[np.ndarray]:
+    """What `look_up` gives for each template's feature ids, in arrays that broadcast to lengths by first tokens.
+
+    A template that sees only one end of a segment is looked up once per token.
+    """
+
+    def feature(template: int, one: np.ndarray | int = 0, other: np.ndarray | int = 0) -> np.ndarray:
+        a, b, c = _TEMPLATE_KEYS[template]
+        ids = one * a
+        ids += other * b + c
+        ids >>= 32 - FEATURE_BITS
+        return look_up(ids)
+
+    longer, alnum = _EXTRA_TOKENS > 0, tokens.alnum > 0
+    shape, outline = _sequence_hash(tokens.shape, spaced), _sequence_hash(tokens.sort, spaced)
+    contents = _running(np.bitwise_or, _last(tokens.flags).copy())
+    spaces, words, digits = _total(spaced) - _first(spaced), _total(tokens.plain_word), _total(tokens.digits)
+    card_like = luhn_holds = False
+    if tokens.digits.sum() >= 12:
+        odd, sums = tokens.digits.cumsum() % 2 == 1, (tokens.luhn_even, tokens.luhn_odd)
+        luhn = np.where(_last(odd), _total(np.where(odd, *sums)), _total(np.where(~odd, *sums)))
+        card_like = (12 <= digits) & (digits <= 19)
+        luhn_holds = card_like & (luhn // 10 * 10 == luhn)
+
+    cue = _first(tokens.cue, -1)
+    for back in range(2, _CUE_REACH + 1):
+        cue = np.where(cue, cue, _first(tokens.cue, -back))
+    lead_in = np.where(_first(alnum, -1), _first(tokens.flags, -1), _first(tokens.flags, -2)) & _CLASS_FLAGS
+    opening, spaced_after = _first(tokens.sort), np.roll(spaced, -1)
+    second, last_but_one = _first(2 * tokens.shape + spaced, 1), np.roll(2 * tokens.shape + spaced_after, 1)
+    cut_left = ~_first(spaced) & ~_first(spaced, -1) & _first(alnum, -2)
+    cut_right = _last(~spaced, 1) & _last(~spaced & alnum, 2)
+    return [
+        feature(0),
+        feature(1, shape),
+        feature(2, outline),
+        feature(3, contents),
+        feature(4, contents, _EXTRA_TOKENS),
+        feature(5, contents, spaces.clip(0, 6)),
+        feature(6, digits.clip(0, 24), words > 0),
+        feature(7, card_like, luhn_holds),
+        feature(8, words.clip(0, 6), digits > 0),
+        feature(9, _first(tokens.shape)),
+        _last(feature(10, tokens.shape)),
+        feature(11, _last(tokens.sort), opening),
+        np.where(longer, feature(12, opening, second), feature(12, opening)),
+        np.where(longer, _last(feature(13, tokens.sort, last_but_one)), feature(13, opening)),
+        feature(14, opening, _first(2 * tokens.sort + spaced_after, -1)),
+        _last(feature(15, tokens.sort, np.roll(2 * tokens.sort + spaced, -1))),
+        np.where(cut_right, feature(16, cut_left, True), feature(16, cut_left, False)),
+        feature(17, lead_in),
+        feature(18, contents, lead_in + (cue << _FIRST_CUE_CLASS)),
+        _last(feature(19, tokens.flags), 1),
+        feature(20, cue),
+        feature(21, outline, cue),
     ]
-    features = np.empty((*last.shape, len(templates)), np.int64)
-    for number, (one, other) in enumerate(templates):
-        features[..., number] = one * _MULTIPLIERS[-1] + other + 1
-    features ^= features >> 29
-    features *= _MULTIPLIERS[MAX_TOKENS : MAX_TOKENS + len(templates)]
-    return (features.view(np.uint64) >> 64 - FEATURE_BITS).astype(np.int32)

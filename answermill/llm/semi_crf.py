@@ -1,4 +1,4 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen 2004) over the candidate segments of a line.
+"""A semi-Markov conditional random field (Sarawagi and Cohen 2004) over all segments of a line.
 
 A labelling cuts a line into entities of bounded length and single ordinary tokens. Its score is the sum of each
 entity's feature weights, and of a transition weight wherever two entities touch. Ordinary tokens score zero.
@@ -6,6 +6,8 @@ entity's feature weights, and of a transition weight wherever two entities touch
 
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,9 @@ from answermill.llm.pii_segments import FEATURE_BITS, MAX_TOKENS, Segments, cand
 _IMPOSSIBLE = -1e9
 _LINES_PER_STEP = 32
 
+# More than rounding can put between a score and its bound.
+_ROUNDING = 0.01
+
 # Training gives false entities this head start. Real text has far fewer entities than annotated lines have, so the
 # model has to reject look-alikes by a margin.
 _FALSE_ENTITY_MARGIN = 2.0
@@ -30,13 +35,18 @@ class _Path(NamedTuple):
     previous: "_Path | None" = None
 
 
-class SpanModel(NamedTuple):
+@dataclass(frozen=True)
+class SpanModel:
     """`weights` has a row per feature and a column per kind; `transitions` leads from kind to kind."""
 
     kinds: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
 
+    @cached_property
+    def _ceilings(self) -> np.ndarray:
+        return self.weights.max(axis=1)
+
     def scores(self, segments: Segments) -> np.ndarray:
         """A score for each segment and kind."""
         return self.weights.take(segments.features.T, axis=0).sum(axis=0)
@@ -45,10 +55,11 @@ class SpanModel(NamedTuple):
         """The entities of the best labelling, with boundaries and kinds chosen together by dynamic programming.
 
         A segment that scores below zero even with the best transitions on both sides loses to ordinary tokens, so
-        leaving it out changes nothing.
+        leaving it out changes nothing. No kind scores more than the sum of each feature's greatest weight, so that
+        sum is taken for every segment, and the scores by kind only where it is high enough.
         """
         floor, entities = -2 * max(self.transitions.max(), 0), []
-        for block in candidate_segments(text):
+        for block in candidate_segments(text, self._ceilings, floor - _ROUNDING):
             scores = self.scores(block)
             at, kind = np.nonzero(scores > floor)
             first, length, start, end = (column[at] for column in block[:4])
@@ -83,32 +94,36 @@ def fit_span_model(
 
     An annotation that is no candidate segment cannot be predicted, and is ignored.
     """
-    lines = [_annotated(line, spans, kinds) for line, spans in examples]
-    lines = [(segments, truth) for segments, truth in lines if len(truth)]
+    lines = _annotated(list(examples), kinds)
     shapes = (1 << FEATURE_BITS, len(kinds)), (len(kinds), len(kinds))
-    model = SpanModel(tuple(kinds), *(np.zeros(shape, np.float32) for shape in shapes))
+    parameters = [np.zeros(shape, np.float32) for shape in shapes]
+    model = SpanModel(tuple(kinds), *parameters)
     squares = [np.full(shape, 0.1, np.float32) for shape in shapes]
     order = np.random.RandomState(0)
     for _ in range(epochs):
         shuffled = [lines[number] for number in order.permutation(len(lines))]
         for at in range(0, len(lines), _LINES_PER_STEP):
             features, *gradients = likelihood_gradient(model, shuffled[at : at + _LINES_PER_STEP])
-            for values, square, rows, gradient in zip(model[1:], squares, (features, slice(None)), gradients):
+            for values, square, rows, gradient in zip(parameters, squares, (features, slice(None)), gradients):
                 square[rows] += gradient**2
                 values[rows] += rate * gradient / np.sqrt(square[rows])
     return model
 
 
-def _annotated(line: str, spans: Sequence[Span], kinds: Sequence[str]) -> tuple[Segments | None, np.ndarray]:
-    """A line's candidates, and for each of them and each kind whether it is a true entity."""
-    blocks = list(candidate_segments(line))
-    if not blocks:
-        return None, np.zeros((0, len(kinds)))
-    segments = Segments(*map(np.concatenate, zip(*blocks)))
-    truth = np.zeros((len(segments.first), len(kinds)), bool)
-    for kind, start, end in spans:
-        truth[(segments.start == start) & (segments.end == end), kinds.index(kind)] = True
-    return segments, truth
+def _annotated(examples: list[tuple[str, Sequence[Span]]], kinds: Sequence[str]) -> list[tuple[Segments, np.ndarray]]:
+    """The segments of each line that has any, and for each of them and each kind whether it is a true entity."""
+    columns = [np.concatenate(parts) for parts in zip(*candidate_segments("\n".join(line for line, _ in examples)))]
+    if not columns:
+        return []
+    offsets = np.cumsum([0, *(len(line) + 1 for line, _ in examples)])
+    bounds, lines = np.searchsorted(Segments(*columns).start, offsets), []
+    for (_, spans), offset, low, high in zip(examples, offsets, bounds, bounds[1:]):
+        if low < high:
+            own, truth = Segments(*(column[low:high] for column in columns)), np.zeros((high - low, len(kinds)), bool)
+            for kind, start, end in spans:
+                truth[(own.start - offset == start) & (own.end - offset == end), kinds.index(kind)] = True
+            lines.append((own._replace(first=own.first - own.first[0]), truth))
+    return lines
 
 
 def likelihood_gradient(

@@ -9,10 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from answermill.llm import pii, queries
+from answermill.llm import pii, pii_segments, queries
 from answermill.llm.pii_examples import planted_lines
 from answermill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from answermill.llm.pii_segments import FEATURE_BITS, candidate_segments
+from answermill.llm.pii_segments import FEATURE_BITS, MAX_TOKENS, WORD_CLASSES, Segments, candidate_segments
 from answermill.llm.semi_crf import SpanModel, marginals
 from tests.llm.support import assert_clashing_columns_survive, frame, numbered, prose, with_clashing_columns
 from tests.support import assert_same_rows, table_rows
@@ -80,6 +80,14 @@ def test_held_out_accuracy(model):
     ("line", "expected"),
     [
         ("Please write to Dr. Quill Fenwick about it", [("name", "Quill Fenwick")]),
+        ("Please write to Dr. Łukasz Żak about it", [("name", "Łukasz Żak")]),
+        ("Please write to Dr. Иван Петров about it", [("name", "Иван Петров")]),
+        ("Please write to Dr. Νίκος Παππάς about it", [("name", "Νίκος Παππάς")]),
+        ("Please write to Dr. O'Brien about it", [("name", "O'Brien")]),
+        ("Name: JOHN SMITH", [("name", "JOHN SMITH")]),
+        ("Mme. Dupont", [("name", "Dupont")]),
+        ("bob AT example DOT org", [("contact", "bob AT example DOT org")]),
+        ("password=correcthorsebattery", [("secret", "correcthorsebattery")]),
         ("it went to 12 Larkspur Road last year", [("address", "12 Larkspur Road")]),
         ("reach me: nobody [at] example [dot] org, thanks", [("contact", "nobody [at] example [dot] org")]),
         ("born 1984-03-07, ssn 000-12-3456", [("birthdate", "1984-03-07"), ("account", "000-12-3456")]),
@@ -95,6 +103,43 @@ def test_the_model_adds_what_patterns_miss(model, line, expected):
     assert [(kind, text[start:end]) for kind, start, end in pii.personal_spans(text, model)] == expected
 
 
+def all_segments(text, *bound):
+    return Segments(*map(np.concatenate, zip(*candidate_segments(text, *bound))))
+
+
+def test_every_segment_of_every_line_is_a_candidate():
+    text, expected = "plain words only\n\n'quoted', 中文 _\0!\r\n" + "on and " * 3000, []
+    for line in re.finditer(".+", text):
+        tokens = list(re.compile(r"[^\W_]+|\S").finditer(text, *line.span()))
+        expected += [(a.start(), b.end()) for at, a in enumerate(tokens) for b in tokens[at : at + MAX_TOKENS]]
+    segments = all_segments(text)
+    assert list(zip(segments.start.tolist(), segments.end.tolist())) == expected
+
+
+def test_tokens_equal_their_plain_forms_in_every_script():
+    words = " ".join(WORD_CLASSES.values())
+    mixed = (f"{c} {c}b b{c}" for c in map(chr, [*range(0x3000), *range(0x3000, 0x110000, 97)]))
+    text = " ".join([words, words.title(), words.upper(), *mixed, *("b" * n for n in range(50))])
+    start, end, numbers, descriptions = pii_segments._tokenize(text)
+    tokens = list(re.finditer(r"[^\W_]+|\S|\n", text))
+    assert list(zip(start.tolist(), end.tolist())) == [token.span() for token in tokens]
+    assert np.array_equal(descriptions.T[numbers], [pii_segments._describe(token[0]) for token in tokens])
+
+
+@pytest.mark.parametrize("floor", [-8, 0, 4])
+def test_the_bound_keeps_every_segment_that_reaches_the_floor(model, floor):
+    text = " ".join(f"{line} {prose(n, n % 70)}" for n, (line, _) in enumerate(planted_lines([], 300, seed=3)))
+    whole, pruned = all_segments(text), all_segments(text, model.weights.max(axis=1), floor)
+    of_whole, of_pruned = (model.scores(segments).max(axis=1) > floor for segments in (whole, pruned))
+    assert of_whole.any() and len(of_pruned) < len(of_whole)
+    assert all(np.array_equal(one[of_whole], other[of_pruned]) for one, other in zip(whole, pruned))
+
+
+def test_texts_that_are_scored_together_keep_their_own_spans(model):
+    texts = ["", "write to Dr.", "Fenwick", "Mme. Dupont", "\n", f"{prose(1, 12_000)} Dr. Żak", "", "Dr. Żak"]
+    assert pii.personal_spans_of_each(texts, model) == [pii.personal_spans(text, model) for text in texts]
+
+
 def test_lines_are_labelled_independently(model):
     lines, expected, offset = [line for line, _ in planted_lines([], 2000, seed=2)], [], 0
     for line in lines:

@@ -6,7 +6,7 @@ cost nothing wherever they lie, so they are placed last and level the shards.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,10 @@ MAX_SHARDS = 1024
 # Quotas may miss a bound by this share of a shard. Each step of finding them removes more, so the steps are bounded.
 _QUOTA_TOLERANCE = 1e-4
 
+# Moves made at once can undo each other for ever. The cut has stopped falling when this many passes in a row, two
+# draws of both turns, leave it no lower.
+_FRUITLESS_PASSES = 4
+
 # The fewest and the most bytes of linked documents that a shard should hold.
 Bounds = tuple[float, float]
 
@@ -45,9 +49,7 @@ def copy_links(measured: DataFrame) -> DataFrame:
     return join_skewed(copies, groups, ["digest"], ["node"], sizes=groups).select("node", "neighbour")
 
 
-def assign_shards(
-    docs: DataFrame, shards: int, links: DataFrame | None = None, slack: float = 0.005, max_passes: int = 12
-) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, links: DataFrame | None = None, slack: float = 0.005) -> DataFrame:
     """One row per input row: `key`, `size`, `text_crc32`, `shard` from 0, and `slot`, gapless from 0 in each shard.
 
     `links` has the ids `node` and `neighbour`; by default documents with equal texts are linked. Links that are
@@ -65,7 +67,7 @@ def assign_shards(
     total, linked_total = (table.select(F.sum("size")).first()[0] or 0 for table in (rows, linked))
 
     bounds = total / shards * (1 - slack) - (total - linked_total), total / shards * (1 + slack)
-    labels = propagate(stage(_fill(linked, "node", [0] * shards, linked_total)), links, shards, bounds, max_passes)
+    labels = propagate(stage(_fill(linked, "node", [0] * shards, linked_total)), links, shards, bounds)
 
     rows = stage(join_skewed(rows, labels.select("node", "shard"), ["node"], ["key"], "left").drop("node"))
     loose = _fill(rows.where("shard IS NULL"), "key", _loads(labels, shards), total - linked_total)
@@ -74,9 +76,10 @@ def assign_shards(
     return numbered.select("key", "size", "text_crc32", "shard", F.col("row_index").alias("slot"))
 
 
-def propagate(labels: DataFrame, links: DataFrame, shards: int, bounds: Bounds, max_passes: int) -> DataFrame:
+def propagate(labels: DataFrame, links: DataFrame, shards: int, bounds: Bounds) -> DataFrame:
     """Improve the `shard` of each `node`, which has a `size` and a `count` of links, until none can move.
 
+    It also ends when moves no longer lower the number of links cut, and returns the labels that cut the fewest.
     A node takes turns with one of the neighbours that it would join, or linked nodes could swap places for ever.
     The one with fewer links goes first. A hub's links are cut into slices once, for all passes.
     """
@@ -84,13 +87,16 @@ def propagate(labels: DataFrame, links: DataFrame, shards: int, bounds: Bounds,
     labels = labels.withColumn("slices", slices)
     links = join_skewed(links, labels.select("node", "slices"), ["node"], ["neighbour"], sizes=labels)
     links, idle = stage(links.selectExpr("node", "neighbour", "pmod(hash(neighbour), slices) AS slice")), 0
-    for number in range(max_passes):
+    best, least_cut, best_pass = labels, float("inf"), 0
+    for number in count():
         wishes = stage(_wishes(labels, links, number))
-        lanes = wishes.groupBy("shard", "target").agg(F.expr("sum(IF(may_move, size, 0))")).collect()
-        if not lanes:
+        lanes = wishes.groupBy("shard", "target").agg(F.expr("sum(IF(may_move, size, 0))"), F.sum("cut")).collect()
+        if (cut := sum(lane[-1] for lane in lanes)) < least_cut:
+            best, least_cut, best_pass = labels, cut, number
+        if all(lane.shard == lane.target for lane in lanes) or number - best_pass == _FRUITLESS_PASSES:
             break
         demand = np.zeros((shards, shards), np.int64)
-        for source, target, size in lanes:
+        for source, target, size, _ in lanes:
             demand[source, target] = size
         quotas = lane_quotas(demand, np.array(_loads(labels, shards)), bounds)
         moves = _admit(wishes.where("may_move"), demand, quotas).select("node", "target")
@@ -100,11 +106,11 @@ def propagate(labels: DataFrame, links: DataFrame, shards: int, bounds: Bounds,
         if not idle:
             moved = labels.join(moves, "node", "left")
             labels = stage(moved.withColumn("shard", F.nvl("target", "shard")).drop("target"))
-    return labels
+    return best
 
 
 def _wishes(labels: DataFrame, links: DataFrame, number: int) -> DataFrame:
-    """The nodes that have more neighbours in a `target` shard than at home, with the `change` in links cut."""
+    """The nodes with links `cut`: the `target` shard with most neighbours, home in a tie, and the `change` in cut."""
     # Ties in standing are drawn afresh every two passes, so that moves which found no room may meet opposite ones.
     draw, reversed_turn = divmod(number, 2)
     labels = labels.withColumn("standing", F.expr(f"struct(count, xxhash64(node, {draw}))"))
@@ -114,9 +120,11 @@ def _wishes(labels: DataFrame, links: DataFrame, number: int) -> DataFrame:
     choices = labels.join(votes, "node").groupBy("node", "shard", "size", "standing").agg(
         F.expr("max(struct(votes, xxhash64(node, target), target, voter)) AS best"),
         F.expr("sum(IF(target = shard, votes, 0)) - max(votes) AS change"),
+        F.expr("sum(IF(target = shard, 0, votes)) AS cut"),
     )
-    may_move = f"standing {'>' if reversed_turn else '<'} best.voter AS may_move"
-    return choices.where("change < 0").selectExpr("node", "shard", "size", "best.target", "change", may_move)
+    may_move = f"change < 0 AND standing {'>' if reversed_turn else '<'} best.voter AS may_move"
+    target = "IF(change < 0, best.target, shard) AS target"
+    return choices.where("cut > 0").selectExpr("node", "shard", "size", target, "change", "cut", may_move)
 
 
 def lane_quotas(demand: np.ndarray, loads: np.ndarray, bounds: Bounds) -> np.ndarray:
@@ -154,7 +162,7 @@ def _loads(labels: DataFrame, shards: int) -> list[int]:
 
 def _fill(rows: DataFrame, shuffle_by: str, loads: Sequence[int], total: int) -> DataFrame:
     """Pour rows of `total` size into shards that already hold `loads`, so that the emptier ones end level."""
-    level = min((total + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
+    level = min((total + held) / number for number, held in enumerate(accumulate(sorted(loads)), 1))
     ends = list(accumulate(max(level - load, 0.0) for load in loads))
     lined_up = shuffled_offsets(rows, [], "size", [shuffle_by])
     return lined_up.withColumn("shard", _count_below(ends[:-1], F.expr("offset + size / 2"))).drop("offset")

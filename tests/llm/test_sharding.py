@@ -4,8 +4,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from answermill.llm import queries
+from answermill.llm import queries, sharding
 from answermill.llm.sharding import assign_shards, lane_quotas, write_shards
 from tests.llm.support import assert_clashing_columns_survive, frame, numbered, with_clashing_columns
 from tests.support import assert_same_rows, table_rows
@@ -55,6 +56,19 @@ def test_pairs_come_together_although_no_shard_has_room(spark):
     assert len({(row.key.doc_id // 2, row.shard) for row in rows}) < 1.02 * 3000
 
 
+def test_passes_go_on_for_as_long_as_the_cut_falls(spark, monkeypatch):
+    # Quotas so tight that each pass admits one move.
+    monkeypatch.setattr(sharding, "_admit", lambda wishes, *_: wishes.orderBy("node").limit(1))
+    rows = assign_shards(numbered(spark, (f"{n // 2:04}" for n in range(28))), 28).collect()
+    assert len({(row.key.doc_id // 2, row.shard) for row in rows}) == 14
+
+
+def test_moves_that_undo_each_other_come_to_an_end(spark, monkeypatch):
+    wishes = sharding._wishes
+    monkeypatch.setattr(sharding, "_wishes", lambda *args: wishes(*args).withColumn("may_move", F.lit(True)))
+    assert_even_and_gapless(assign_shards(numbered(spark, ["same"] * 2), 2).collect(), 2)
+
+
 @pytest.mark.parametrize(
     ("demand", "loads", "quotas"),
     [

@@ -33,15 +33,16 @@ REPLAY_OPTIONS = RewriteOptions(PROMPT, retry=WITHOUT_WAITS)
 WHOLE_STORE = ""
 
 
-def store_and_model(spark: SparkSession, snapshot: str) -> tuple[ObjectStore, RecordedModel]:
+def store_and_model(spark: SparkSession, snapshot: str, inventoried: bool = False) -> tuple[ObjectStore, RecordedModel]:
     """The recorded cleaned zone in a scratch store, and a model that replays the recorded calls."""
-    return restore(load(spark, snapshot, "stored_objects")), RecordedModel(load(spark, snapshot, "model_calls"))
+    store = restore(load(spark, snapshot, "stored_objects"), inventoried)
+    return store, RecordedModel(load(spark, snapshot, "model_calls"))
 
 
 @rehearsal
 def rewrite_pending_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     """Rewrite every document that has no rewrite yet, and return each outcome with the text that was stored."""
-    store, model = store_and_model(spark, snapshot)
+    store, model = store_and_model(spark, snapshot, inventoried=True)
     run = rewrite_pending(store, model, REPLAY_OPTIONS, WHOLE_STORE)
     return with_stored_results(store, run.outcomes).select("object_key", "output_key", "status", "attempts", "content")
 
@@ -75,7 +76,7 @@ def rewrite_until_settled(spark: SparkSession, snapshot: str) -> DataFrame:
 @rehearsal
 def preview_rewrites(spark: SparkSession, snapshot: str) -> DataFrame:
     """Show what the model makes of the first listing page's documents and where each would go, writing nothing."""
-    return preview(*store_and_model(spark, snapshot), REPLAY_OPTIONS, WHOLE_STORE)
+    return preview(*store_and_model(spark, snapshot, inventoried=True), REPLAY_OPTIONS, WHOLE_STORE)
 
 
 @rehearsal

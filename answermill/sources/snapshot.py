@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from answermill.operators.prefixes import starts_with_any
 from answermill.sources.files import EscapedFiles
+from answermill.sources.inventory import InventoriedStore
 from answermill.sources.store import ObjectStore
 from answermill.workspace import scratch, scratch_scope, stage
 
@@ -16,6 +17,7 @@ logger = logging.getLogger(__name__)
 
 _AUTHOR = "author struct<display_name: string, reputation: int>"
 _FILES = "object_key string, modified_at timestamp, content string"
+_LISTING = "object_key string, size_bytes bigint, modified_at timestamp"
 
 SCHEMAS = {
     "question_posts": (
@@ -79,8 +81,15 @@ def empty_store(spark: SparkSession) -> ObjectStore:
     return ObjectStore(spark, scratch(spark, "store"), layout=EscapedFiles)
 
 
-def restore(files: DataFrame) -> ObjectStore:
-    """Lay recorded files out unchanged in a scratch store, where a job can run without touching the real one."""
-    started, store = time.perf_counter(), empty_store(files.sparkSession)
+def restore(files: DataFrame, inventoried: bool = False) -> ObjectStore:
+    """Lay recorded files out unchanged in a scratch store, where a job can run without touching the real one.
+
+    If `inventoried`, the store keeps the keys that its write tasks report, and no folder of it is ever walked.
+    """
+    spark = files.sparkSession
+    started, store = time.perf_counter(), empty_store(spark)
+    if inventoried:
+        store = InventoriedStore(store, scratch(spark, "inventory"))
+        store.take_stock(spark.createDataFrame([], _LISTING).limit(0))
     logger.info("restored %d files in %.1f seconds", store.write(files), time.perf_counter() - started)
     return store

@@ -8,6 +8,8 @@ from answermill.operators.rewriting import RewriteOptions
 from answermill.plans.check import check_destinations
 from answermill.plans.clean import clean
 from answermill.plans.rewrite import preview, rewrite_pending
+from answermill.queries.cleaned_zone import check_cleaned_output
+from answermill.queries.rewriting import preview_rewrites, rewrite_pending_documents
 from answermill.sources.inventory import InventoriedStore
 from answermill.sources.store import ObjectStore, prefix_table
 from answermill.sources.tables import Table
@@ -63,3 +65,9 @@ def test_the_keys_of_one_large_folder_are_read_by_several_tasks(store, tmp_path)
     keys = InventoriedStore(store, str(tmp_path / "inventory")).list("cleaned/u/sql/")
     per_task = [row["count"] for row in keys.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 20_000 and max(per_task) < 10_000
+
+
+@pytest.mark.parametrize("query", [check_cleaned_output, rewrite_pending_documents, preview_rewrites])
+def test_rehearsed_jobs_walk_no_folder(spark, odd_snapshot, monkeypatch, query):
+    monkeypatch.setattr(ObjectStore, "list", lambda *_, **__: pytest.fail("the store was listed"))
+    assert not query(spark, odd_snapshot).isEmpty()

@@ -86,9 +86,3 @@ OVERWRITE_TAG_PARTITIONS = f"""{WITH_DOCUMENTS}
 SELECT tag, question_id, answer_id, title, question_body, answer_body, if(tag IN {USUAL_TAGS}, 2, 1) AS run_no
 FROM pairs WHERE tag IN {USUAL_TAGS} OR landed_at < {SECOND_LOAD_FROM}
 """
-
-CLEAN_INTO_BUCKET = f"""{WITH_DOCUMENTS}
-SELECT 'https://store.example' AS endpoint, 'corpus' AS bucket, {DOCUMENT_KEY} AS object_key,
-       'application/json' AS content_type, {KEYED_TEXT} AS content
-FROM documents
-"""

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import partial
+from time import monotonic
 from typing import Any, Literal, NamedTuple
 
 import pyarrow as pa
@@ -40,15 +41,20 @@ _OUTCOMES = pa.schema(
 )
 OUTCOME_SCHEMA = from_arrow_schema(_OUTCOMES)
 
+# A portion is at most this many times the one before, since a few quick calls say little about the next ones.
+_PORTION_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class RewriteOptions:
     """How documents are sent and which replies are taken.
 
     `max_in_flight` holds for the whole cluster. Outcomes are committed after about `commit_every` documents for each
-    call in flight. `keep_inner_fences` spares code fences inside a reply's strings. `keep_source_names` rejects a
-    reply that is no object or lacks a top-level name of its source. `stop_after` ends a run once about that many
-    results are accepted; the other documents stay pending.
+    call in flight, or about every `commit_seconds` if the model gets through more than that in the time.
+
+    `keep_inner_fences` spares code fences inside a reply's strings. `keep_source_names` rejects a reply that is no
+    object or lacks a top-level name of its source. `stop_after` ends a run once about that many results are accepted;
+    the other documents stay pending.
 
     `results` says what becomes of accepted replies: "add" stores them where there is none yet, "replace" stores them
     over what is there, and "return" stores nothing.
@@ -63,6 +69,7 @@ class RewriteOptions:
     stop_after: int | None = None
     commit_every: int = 1000
     results: Literal["add", "replace", "return"] = "add"
+    commit_seconds: float = 60.0
 
     def __post_init__(self) -> None:
         if min(self.max_in_flight, self.commit_every) < 1:
@@ -110,8 +117,9 @@ def rewrite_records(
         open_receipts = partial(Files, receipts, storage_of(spark, receipts))
         open_store_access = partial(_StoreAccess, store.open_files, open_receipts, options.results)
 
-    portions = math.ceil(documents.count() / (options.commit_every * options.max_in_flight))
-    for requests in _in_portions(model.prepare(documents, run_no * options.retry.max_attempts), portions):
+    lots = math.ceil(documents.count() / (options.commit_every * options.max_in_flight))
+    prepared = model.prepare(documents, run_no * options.retry.max_attempts)
+    for requests in _in_portions(prepared, lots, options.commit_seconds):
         settle = partial(_settle_partition, model, options, tasks, open_store_access)
         committed.append(scratch(spark, "outcomes"))
         spread = requests.repartition(tasks, F.xxhash64("object_key"))
@@ -123,16 +131,24 @@ def rewrite_records(
     return spark.read.schema(OUTCOME_SCHEMA).parquet(*committed)
 
 
-def _in_portions(requests: DataFrame, portions: int) -> Iterator[DataFrame]:
-    if portions <= 1:
+def _in_portions(requests: DataFrame, lots: int, seconds: float) -> Iterator[DataFrame]:
+    """Deal the requests into lots. Yield one, and then as many at a time as the caller gets through in `seconds`.
+
+    A commit takes several Spark jobs however little it holds, which for a single lot can outlast the calls.
+    """
+    if lots <= 1:
         yield requests
         return
-    spark, path = requests.sparkSession, scratch(requests.sparkSession, "portions")
-    dealt = requests.withColumn("portion", F.pmod(F.hash("object_key"), F.lit(portions)))
-    dealt.hint("rebalance", "portion").write.partitionBy("portion").parquet(path)
+    spark, path = requests.sparkSession, scratch(requests.sparkSession, "lots")
+    dealt = requests.withColumn("lot", F.pmod(F.hash("object_key"), F.lit(lots)))
+    dealt.hint("rebalance", "lot").write.partitionBy("lot").parquet(path)
     stored = spark.read.schema(dealt.schema).parquet(path)
-    for portion in range(portions):
-        yield stored.where(F.col("portion") == portion)
+    first, count = 0, 1
+    while first < lots:
+        started = monotonic()
+        yield stored.where(F.col("lot").between(first, first + count - 1))
+        first += count
+        count = max(1, int(count * min(_PORTION_GROWTH, seconds / (monotonic() - started))))
 
 
 class _Settled(NamedTuple):

@@ -1,3 +1,4 @@
+import os
 import time
 from pathlib import Path
 
@@ -128,3 +129,14 @@ def test_key_expressions(spark):
     assert unknown == "cleaned/u/t/qa_pair_unknown.json"
     with pytest.raises(ValueError):
         document_key("..")
+
+
+@pytest.mark.parametrize("text", ["old", "ol", "older", ""])
+def test_a_file_with_the_same_bytes_only_gets_a_new_time(tmp_path, text):
+    path = tmp_path / "x.json"
+    path.write_text("old")
+    os.utime(path, (0, 0))
+    before = path.stat()
+    Files(str(tmp_path)).put("x.json", text.encode())
+    assert path.read_text() == text and path.stat().st_mtime > 0
+    assert os.path.samestat(before, path.stat()) == (text == "old")

@@ -14,6 +14,8 @@ This shows whether a corpus carries a tag's vocabulary, and whether rewriting di
 whether a large model's answers are right, and is meant as the cheap test to run before paying for that one.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from answermill.functions.text import words
 from answermill.operators.fetches import accepted_then_votes, best_answer_pairs
 from answermill.operators.grouping import join_skewed
 from answermill.operators.siblings import outputs, sources
-from answermill.workspace import stage
+from answermill.workspace import stage, task_count
 
 # The mixture: the weight of the question's own words, and that of the tag's corpus within all that was read.
 _QUESTION_WEIGHT = 0.1
@@ -34,6 +36,14 @@ _TEXT_MEMBERS = ("title", "question_body", "question", "answer_body", "answer")
 # The corpora that a model may read beside the other tags' documents.
 _CORPORA = ("cleaned", "originals", "rewrites")
 
+_PAIR_TEXTS = ("title", "question_body", "answer_body")
+
+# Counting each question's words takes many times the memory of its text, so a task gets about this much text.
+_TEXT_BYTES_PER_TASK = 16 * 2**20
+
+# The shares of this many of the most used words of all tags are broadcast, and only other words' uses are shuffled.
+_COMMON_WORDS = 100_000
+
 
 def corpus_effect(files: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
     """For every tag that has a document: the sizes, the base model's perplexity, and both gains with their errors.
@@ -95,15 +105,22 @@ def _word_counts(documents: DataFrame) -> DataFrame:
 
 def _answer_words(pairs: DataFrame) -> DataFrame:
     """Per pair and word of its answer: its `uses` there, and its share of the question's words."""
-    texts = pairs.withColumns({"asked": words("title", "question_body"), "said": words("answer_body")})
-    uses = texts.selectExpr(
-        "tag", "question_id", "size(asked) AS asked_words", "posexplode(concat(asked, said)) AS (position, word)"
+    pairs = stage(pairs.select("tag", "question_id", *_PAIR_TEXTS))
+    text_bytes = pairs.select(F.sum(F.octet_length(F.concat_ws(" ", *_PAIR_TEXTS)))).first()[0] or 0
+    tasks = max(task_count(pairs.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_TASK))
+
+    # A question has the same texts under each of its tags, so they are split into words once.
+    per_question = pairs.repartition(tasks, "question_id").groupBy("question_id", *_PAIR_TEXTS)
+    texts = per_question.agg(F.expr("collect_list(tag) AS tags"))
+    texts = texts.withColumns({"asked": words("title", "question_body"), "said": words("answer_body")})
+    uses = texts.withColumn("asked_words", F.size("asked")).selectExpr(
+        "tags", "question_id", "asked_words", "posexplode(concat(asked, said)) AS (position, word)"
     )
-    counts = uses.groupBy("tag", "question_id", "asked_words", "word").agg(
+    counts = uses.groupBy("tags", "question_id", "asked_words", "word").agg(
         F.expr("count_if(position >= asked_words) AS uses"),
         F.expr("try_divide(count_if(position < asked_words), asked_words) AS question_share"),
     )
-    return stage(counts.where("uses > 0"))
+    return stage(counts.where("uses > 0").withColumn("tag", F.explode("tags")).drop("tags", "asked_words"))
 
 
 def _with_word_shares(answer_words: DataFrame, counts: DataFrame) -> DataFrame:
@@ -112,16 +129,20 @@ def _with_word_shares(answer_words: DataFrame, counts: DataFrame) -> DataFrame:
     per_tag = counts.groupBy("tag").agg(*(F.sum(corpus).alias(f"{corpus}_total") for corpus in _CORPORA))
     smoothed_total = per_word.selectExpr("nvl(sum(everywhere + 1), 0) + 1").scalar()
 
-    needed = answer_words.select("tag", "word").distinct()
-    looked_up = needed.join(counts, ["tag", "word"], "left").join(per_word, "word", "left")
-    shares = (
+    key = ["tag", "word"]
+    needed = answer_words.groupBy(*key).count()
+    looked_up = stage(needed.join(counts, key, "left").join(per_word, "word", "left"))
+    shares = stage(
         join_skewed(looked_up, per_tag, ["tag"], ["word"], "left")
         .fillna(0)
         .withColumn("smoothed_total", smoothed_total)
         .selectExpr(
-            *("tag", "word"),
+            *(*key, "count"),
             "(everywhere - cleaned + 1) / (smoothed_total - cleaned_total) AS general",
             *(f"try_divide({corpus}, {corpus}_total) AS {corpus}" for corpus in _CORPORA),
         )
     )
-    return join_skewed(answer_words, shares, ["tag", "word"], spread_by=["question_id"])
+    common = F.broadcast(stage(shares.orderBy(F.desc("count"), *key).limit(_COMMON_WORDS)).drop("count"))
+    rare_uses, rare = (rows.join(common.select(*key), key, "left_anti") for rows in (answer_words, shares))
+    others = join_skewed(rare_uses, rare.drop("count"), key, ["question_id"], sizes=rare.select(*key, "count"))
+    return answer_words.join(common, key).unionByName(others)

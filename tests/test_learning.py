@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from answermill.layout import ALL_TAGS
+from answermill.learning import corpus_effect
 from answermill.learning.answer_choice import choose_answers
 from answermill.learning.question_tags import predict_tags
 from answermill.queries import learned
@@ -100,3 +101,26 @@ def test_corpus_effect_on_a_case_worked_by_hand(spark, tmp_path):
     assert tuple(unasked) == ("c#", 1, 0, 0, *[None] * 5)
     assert row[:4] == ("sql", 2, 1, 2)
     assert row[4:] == pytest.approx((2 ** bits(1 / 6), *gains))
+
+
+def test_more_text_is_counted_by_more_tasks_and_rare_words_count_like_common_ones(spark, tmp_path, monkeypatch):
+    # The words are made up.
+    now, tags = datetime(2024, 6, 1, tzinfo=UTC), ["sql", "dbt"]
+    bodies = {n: " ".join(f"w{n * step % 23:02}" for step in range(25)) for n in range(10)}
+    stored = {f"cleaned/u/{tag}/a.json": json.dumps({"answer": bodies[n]}) for n, tag in enumerate(tags)}
+    tables = {
+        "stored_objects": [{"object_key": key, "modified_at": now, "content": text} for key, text in stored.items()],
+        "question_posts": [{"question_id": n, "fetched_at": now, "tags": tags, "title": ""} for n in bodies],
+        "answer_posts": [{"question_id": n, "answer_id": n, "fetched_at": now, "body": bodies[n]} for n in bodies],
+    }
+    snapshot = write_tables(tmp_path, tables)
+    expected = learned.measure_corpus_effect_on_model(spark, snapshot).collect()
+    assert [row.questions for row in expected] == [10, 10]
+
+    frame, widths = type(spark.range(0)), []
+    spread = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda rows, *by: widths.append(by[0]) or spread(rows, *by))
+    monkeypatch.setattr(corpus_effect, "_TEXT_BYTES_PER_TASK", 200)
+    monkeypatch.setattr(corpus_effect, "_COMMON_WORDS", 5)
+    assert_same_rows(learned.measure_corpus_effect_on_model(spark, snapshot), expected)
+    assert widths == [10]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from answermill.workspace import ship_package
+from answermill.workspace import prepare_workers
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -17,8 +17,7 @@ SCHEMAS = {
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-# Texts go to Python this many bytes at a time, and results come back after this many.
-_BATCH_SETTING, _BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+# Results come back from Python after this many bytes of text.
 _BYTES_PER_REPLY = 1 << 20
 
 
@@ -71,13 +70,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Ship the package, and bound Arrow batches by bytes unless the session does: 10,000 documents are too many."""
-    ship_package(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BYTES_PER_BATCH)
-
-
 def map_bytes(start: Callable[[], Callable[[bytes], object]], result_type: pa.DataType, values: Column) -> Column:
     """Apply a helper, which `start` makes once per task, to the bytes of each string or binary value (null: none)."""
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from answermill.functions.arrow import in_python
-from answermill.llm.corpus import hash_sample, prepare_workers, whole_text
+from answermill.llm.corpus import hash_sample, whole_text
 from answermill.llm.pii_examples import KINDS, planted_lines
 from answermill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from answermill.llm.semi_crf import SpanModel, fit_span_model
+from answermill.workspace import prepare_workers
 
 # Lines are labelled independently, so a long text is taken some whole lines at a time.
 _SOME_LINES = re.compile(r"(?s:.{1,50000}).*")

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answermill.llm.corpus import document_key, hash_sample, map_bytes, prepare_workers, uniform_hash, whole_text
+from answermill.llm.corpus import document_key, hash_sample, map_bytes, uniform_hash, whole_text
 from answermill.operators.grouping import number_rows
-from answermill.workspace import stage
+from answermill.workspace import prepare_workers, stage
 
 _BUCKET_BITS = 16
 BUCKETS = 1 << _BUCKET_BITS

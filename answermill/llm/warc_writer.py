@@ -16,10 +16,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answermill.llm.corpus import prepare_workers, whole_text
+from answermill.llm.corpus import whole_text
 from answermill.llm.warc_records import format_record
 from answermill.operators.grouping import join_skewed
-from answermill.workspace import qualified, stage, storage_of
+from answermill.workspace import prepare_workers, qualified, stage, storage_of
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 

@@ -74,3 +74,25 @@ class WatchedFiles(Files):
 class UnlistableFiles(Files):
     def children(self, prefix):
         raise PermissionError("this store must not be listed")
+
+
+class FrugalFiles(Files):
+    """Fails a task that reads or writes more than 4 MB in one round of requests."""
+
+    moved = 0
+
+    def each(self, request, items):
+        self.moved = 0
+        results = super().each(request, items)
+        if self.moved > 4 * 2**20:
+            raise MemoryError(f"{self.moved} bytes were held at once")
+        return results
+
+    def get(self, key):
+        data = super().get(key)
+        self.moved += len(data)
+        return data
+
+    def put(self, key, data):
+        self.moved += len(data)
+        super().put(key, data)

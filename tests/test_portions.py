@@ -7,10 +7,10 @@ import pytest
 
 from answermill.chat.model import WITHOUT_WAITS
 from answermill.operators import rewriting
-from answermill.plans.rewrite import find_pending, rewrite_pending
+from answermill.plans.rewrite import find_pending, rewrite_pending, save_preview
 from answermill.sources.inventory import InventoriedStore
 from tests.models import ShoutingModel
-from tests.support import put_files
+from tests.support import assert_same_rows, put_files
 
 OPTIONS = rewriting.RewriteOptions("Shout.", retry=WITHOUT_WAITS, max_in_flight=1, commit_every=10)
 
@@ -40,3 +40,12 @@ def test_commits_follow_the_pace_of_the_model(store, tmp_path, monkeypatch, seco
     assert rewrite_pending(inventoried, ShoutingModel(), OPTIONS).totals["written"] == documents
     assert len(commits) == 3
     assert find_pending(inventoried).isEmpty()
+
+
+def test_a_quick_preview_is_saved_whole_in_few_portions(store, tmp_path, monkeypatch):
+    documents = put_documents(store, 120)
+    let_each_portion_take(monkeypatch, 1)
+    fetches = calls_of(monkeypatch, store, "fetch")
+    report = save_preview(store, ShoutingModel(), OPTIONS, str(tmp_path / "report"))
+    assert len(fetches) == 3
+    assert_same_rows(report.where("outcome = 'ok'").select("object_key", "original"), documents.items())

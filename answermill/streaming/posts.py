@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from answermill.layout import ANSWERS, QUESTIONS
-from answermill.operators.fetches import answers_for_questions, file_under_tags, filter_by_tags
-from answermill.operators.grouping import join_skewed
+from answermill.operators.fetches import answers_for_questions, file_under_tags, filter_by_tags, latest_fetch
+from answermill.operators.grouping import join_skewed, keep_greatest, split_by_keys
 from answermill.sources.snapshot import SCHEMAS
 from answermill.sources.tables import KeyedTable, Table, overwrite_partitions
 from answermill.streaming.feeds import each_batch
@@ -81,7 +81,10 @@ class PostLanding:
 
 
 class CurrentPairs:
-    """Keeps a table with each answer's latest fetch beside the latest fetch of the question it now belongs to."""
+    """Keeps a table with each answer's latest fetch beside the latest fetch of the question it now belongs to.
+
+    Which pairs change is decided on ids and times alone. Texts are shuffled only to make or to replace a pair.
+    """
 
     def __init__(self, spark: SparkSession, state: str):
         self.spark, self.state = spark, state
@@ -99,23 +102,42 @@ class CurrentPairs:
         return each_batch(_one_stream(questions, answers).select(*needed), self.state, self._update)
 
     def read(self) -> DataFrame:
-        return self._pairs.read().where("is_paired").drop("is_paired", "batch_id")
+        stored = self._pairs.versions()
+        is_replaced = F.expr("min(IF(is_paired, batch_id, NULL)) < max(batch_id) AS is_replaced")
+        replaced = stored.groupBy("answer_id").agg(is_replaced).where("is_replaced").select("answer_id")
+        changed, unchanged = split_by_keys(stored, replaced)
+        current = keep_greatest(changed, ["answer_id"], ["batch_id"]).unionByName(unchanged)
+        return current.where("is_paired").drop("is_paired", "batch_id")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
-            posts = stage(batch)
-            asked, answered = posts.where(_IS_QUESTION), posts.where(_IS_ANSWER)
-            self._questions.upsert(asked, batch_id)
-            self._answers.upsert(answered, batch_id)
+            ids = stage(batch.select("kind", "question_id", "answer_id"))
+            asked, answered = ids.where(_IS_QUESTION), ids.where(_IS_ANSWER)
+            self._questions.append(batch.where(_IS_QUESTION), batch_id)
+            self._answers.append(batch.where(_IS_ANSWER), batch_id)
             self._links.append(answered, batch_id)
 
             # Affected are the batch's answers, and all that ever belonged to one of its questions.
             affected = answers_for_questions(self._links.read(near=asked), asked).select("answer_id")
-            answers = self._answers.read(stage(affected.union(answered.select("answer_id"))))
-            answers = stage(answers.selectExpr("answer_id", "question_id", "body AS answer_body"))
-            questions = self._questions.read(answers.select("question_id")).selectExpr(
-                "question_id", "title", "body AS question_body", "true AS is_paired"
-            )
-            # An answer without a known question gets a row too, which takes the place of its former pair.
-            pairs = join_skewed(answers, questions, ["question_id"], ["answer_id"], "left")
+            pairs = self._pairs_of(stage(affected.union(answered.select("answer_id"))))
             self._pairs.append(pairs.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+    def _pairs_of(self, answer_ids: DataFrame) -> DataFrame:
+        """The current row of each of these answers. The current pairs of a few others may come along."""
+        answers = self._answers.versions(near=answer_ids)
+        links = answers.drop("body").join(answer_ids.distinct(), "answer_id", "left_semi")
+        links = stage(latest_fetch(links, "answer_id").drop("fetched_at"))
+        questions = self._questions.versions(near=links)
+        known = questions.selectExpr("question_id", "true AS is_paired").distinct()
+        sizes = stage(links.groupBy("question_id").count().join(known, "question_id", "left"))
+        counts = sizes.drop("is_paired")
+        links = stage(join_skewed(links, sizes.drop("count"), ["question_id"], ["answer_id"], "left", counts))
+
+        def texts(fetches: DataFrame, post_id: str, body: str) -> DataFrame:
+            needed, _ = split_by_keys(fetches, links.where("is_paired").select(post_id))
+            return latest_fetch(needed, post_id).drop("fetched_at").withColumnRenamed("body", body)
+
+        sides = texts(answers, "answer_id", "answer_body"), texts(questions, "question_id", "question_body")
+        pairs = join_skewed(*sides, ["question_id"], ["answer_id"], sizes=counts).withColumn("is_paired", F.lit(True))
+        # An answer without a known question gets a row too, which takes the place of its former pair.
+        return pairs.unionByName(links.where("is_paired IS NULL"), allowMissingColumns=True)

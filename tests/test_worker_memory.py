@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from answermill.plans.chains import build_checked_corpus
+from answermill.plans.export import export_pairs
 from answermill.sources.store import ObjectStore
 from tests.models import FrugalFiles
-from tests.support import assert_same_rows
+from tests.support import answer, assert_same_rows, page, put_files, question
+
+LONG_ANSWERS = 400
 
 
 @pytest.fixture
@@ -14,9 +17,21 @@ def frugal(spark, store):
     return ObjectStore(spark, store.root, layout=FrugalFiles)
 
 
+@pytest.fixture
+def long_pages(frugal):
+    ids = range(LONG_ANSWERS)
+    put_files(frugal, {f"input/sql/answers-{n}.json": page(answer(n, n, "a" * 2**16)) for n in ids})
+    put_files(frugal, {"input/sql/questions.json": page(*map(question, ids))})
+    return frugal
+
+
 def test_landed_pages_are_written_and_read_a_few_at_a_time(spark, frugal):
     posts = spark.range(12_000).selectExpr("id AS question_id", "timestamp(0) AS fetched_at", "repeat('a', 1000) body")
     questions = posts.withColumn("tags", F.lit(["sql"]))
     answers = posts.withColumn("answer_id", F.col("question_id"))
     verdicts = build_checked_corpus(questions, answers, frugal, "u", "sql")
     assert_same_rows(verdicts.select("json_count", "passed"), [(12_000, True)])
+
+
+def test_numbered_pairs_are_exported_a_few_at_a_time(long_pages):
+    assert export_pairs(long_pages, long_pages, naming="numbered").files == LONG_ANSWERS

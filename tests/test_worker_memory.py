@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from answermill.plans.chains import build_checked_corpus
+from answermill.plans.clean import clean
 from answermill.plans.export import export_pairs
 from answermill.sources.store import ObjectStore
 from tests.models import FrugalFiles
@@ -35,3 +36,7 @@ def test_landed_pages_are_written_and_read_a_few_at_a_time(spark, frugal):
 
 def test_numbered_pairs_are_exported_a_few_at_a_time(long_pages):
     assert export_pairs(long_pages, long_pages, naming="numbered").files == LONG_ANSWERS
+
+
+def test_all_tags_are_cleaned_a_few_files_at_a_time(long_pages):
+    assert clean(long_pages, "u", "all").files == LONG_ANSWERS

@@ -140,3 +140,19 @@ def test_a_file_with_the_same_bytes_only_gets_a_new_time(tmp_path, text):
     Files(str(tmp_path)).put("x.json", text.encode())
     assert path.read_text() == text and path.stat().st_mtime > 0
     assert os.path.samestat(before, path.stat()) == (text == "old")
+
+
+def test_an_escaped_store_makes_folders_only_for_names_too_long_for_a_path(tmp_path):
+    escaped = EscapedFiles(str(tmp_path))
+    keys = [f"pair_{digit * 64}-0.json" for digit in "012"]
+    for key in keys:
+        escaped.put(key, key.encode())
+    assert [path.is_file() for path in tmp_path.iterdir()] == [True] * 3
+
+    keys += [character * length for character in "x:%é😀" for length in (60, 80, 120, 239, 240, 241, 481)]
+    for key in keys:
+        escaped.put(key, key.encode())
+    for prefix in keys:
+        assert escaped.get(prefix) == prefix.encode()
+        listed = [entry.object_key for entry in escaped.walk(prefix)]
+        assert sorted(listed) == sorted(key for key in keys if key.startswith(prefix))

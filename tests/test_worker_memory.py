@@ -7,6 +7,8 @@ from answermill.plans.chains import build_checked_corpus
 from answermill.plans.clean import clean
 from answermill.plans.export import export_pairs
 from answermill.sources.store import ObjectStore
+from answermill.streaming.documents import keep_cleaned
+from answermill.streaming.feeds import catch_up, new_files
 from tests.models import FrugalFiles
 from tests.support import answer, assert_same_rows, page, put_files, question
 
@@ -40,3 +42,9 @@ def test_numbered_pairs_are_exported_a_few_at_a_time(long_pages):
 
 def test_all_tags_are_cleaned_a_few_files_at_a_time(long_pages):
     assert clean(long_pages, "u", "all").files == LONG_ANSWERS
+
+
+def test_arriving_pages_are_cleaned_a_few_files_at_a_time(spark, long_pages, tmp_path):
+    state = str(tmp_path / "state")
+    catch_up(spark, keep_cleaned(long_pages, "u", state, new_files(long_pages, "input/", state)))
+    assert long_pages.list("cleaned/").count() == LONG_ANSWERS

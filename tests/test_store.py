@@ -156,3 +156,21 @@ def test_an_escaped_store_makes_folders_only_for_names_too_long_for_a_path(tmp_p
         assert escaped.get(prefix) == prefix.encode()
         listed = [entry.object_key for entry in escaped.walk(prefix)]
         assert sorted(listed) == sorted(key for key in keys if key.startswith(prefix))
+
+
+def test_a_new_file_changes_its_folder_only_once_it_is_whole(tmp_path, monkeypatch):
+    seen, upload = [], Files._upload
+    monkeypatch.setattr(Files, "_upload", lambda *args: upload(*args) or seen.append(os.listdir(tmp_path)))
+    mounted = Files(str(tmp_path))
+    mounted.put("x.json", b"new")
+    assert len(seen[-1]) == (0 if mounted._can_link else 1)
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"x.json": "new"}
+
+
+def test_files_are_renamed_into_place_where_links_are_refused(tmp_path, monkeypatch):
+    def refuse(*_, **__):
+        raise PermissionError("no links here")
+
+    monkeypatch.setattr(os, "link", refuse)
+    Files(str(tmp_path)).put("x.json", b"new")
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"x.json": "new"}

@@ -1,12 +1,17 @@
 """Jobs hold only a few megabytes of files in a Python worker at a time. The posts are made up."""
 
+import time
+from functools import partial
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from answermill.plans.chains import build_checked_corpus
 from answermill.plans.clean import clean
 from answermill.plans.export import export_pairs
-from answermill.sources.store import ObjectStore
+from answermill.sources.files import Files
+from answermill.sources.store import GONE, ObjectStore, _fetch
 from answermill.streaming.documents import keep_cleaned
 from answermill.streaming.feeds import catch_up, new_files
 from tests.models import FrugalFiles
@@ -48,3 +53,16 @@ def test_arriving_pages_are_cleaned_a_few_files_at_a_time(spark, long_pages, tmp
     state = str(tmp_path / "state")
     catch_up(spark, keep_cleaned(long_pages, "u", state, new_files(long_pages, "input/", state)))
     assert long_pages.list("cleaned/").count() == LONG_ANSWERS
+
+
+@pytest.mark.parametrize(("seconds", "most_pages"), [(0, 20), (0.005, 20 + 16)])
+def test_a_batch_ends_when_full_although_small_pages_came_first(tmp_path, monkeypatch, seconds, most_pages):
+    pages = {f"{n}.json": b"%d" % (n % 10) * (10 if n < 20 else 110_000) for n in range(200)}
+    for key, data in pages.items():
+        (tmp_path / key).write_bytes(data)
+    get = Files.get
+    monkeypatch.setattr(Files, "get", lambda *args: seconds and time.sleep(seconds) or get(*args))
+    keys = pa.record_batch({"object_key": [*pages, "gone.json"]})
+    batches = list(_fetch(partial(Files, str(tmp_path)), GONE, iter([keys])))
+    assert_same_rows(pa.Table.from_batches(batches), [*pages.items(), ("gone.json", None)])
+    assert max(batch.nbytes for batch in batches) // 110_000 <= most_pages

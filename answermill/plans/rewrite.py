@@ -186,7 +186,8 @@ def save_preview(
     store.spark.createDataFrame([], _PREVIEW_ROW).limit(0).write.parquet(report)
 
     def save(outcomes: DataFrame) -> None:
-        rows = store.fetch(_proposals(outcomes), null_if=UNREADABLE)
+        # The outcomes were spread by key for the calls, and are stored so.
+        rows = store.fetch(_proposals(outcomes), null_if=UNREADABLE, spread=False)
         rows.selectExpr("* EXCEPT (content)", "make_valid_utf8(content) AS original").write.parquet(report, "append")
 
     _dry_run(store, store.list(prefix), model, options, on_commit=save)

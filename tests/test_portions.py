@@ -49,3 +49,18 @@ def test_a_quick_preview_is_saved_whole_in_few_portions(store, tmp_path, monkeyp
     report = save_preview(store, ShoutingModel(), OPTIONS, str(tmp_path / "report"))
     assert len(fetches) == 3
     assert_same_rows(report.where("outcome = 'ok'").select("object_key", "original"), documents.items())
+
+
+def test_proposed_texts_are_not_shuffled_to_meet_their_originals(store, tmp_path, monkeypatch, capsys):
+    documents, fetch = put_documents(store, 10), store.fetch
+
+    def fetch_and_explain(*args, **options):
+        rows = fetch(*args, **options)
+        rows.explain()
+        return rows
+
+    monkeypatch.setattr(store, "fetch", fetch_and_explain)
+    report = save_preview(store, ShoutingModel(), OPTIONS, str(tmp_path / "report"))
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan
+    assert_same_rows(report.where("outcome = 'ok'").select("object_key", "original"), documents.items())

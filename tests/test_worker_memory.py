@@ -1,6 +1,7 @@
 """Jobs hold only a few megabytes of files in a Python worker at a time. The posts are made up."""
 
 import time
+import tracemalloc
 from functools import partial
 
 import pyarrow as pa
@@ -18,6 +19,17 @@ from tests.models import FrugalFiles
 from tests.support import answer, assert_same_rows, page, put_files, question
 
 LONG_ANSWERS = 400
+LARGE_PAGE_BYTES = 16 * 2**20
+
+
+def peak_bytes(work):
+    """The most that Python's objects take at once during `work`."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
 
 
 @pytest.fixture
@@ -66,3 +78,14 @@ def test_a_batch_ends_when_full_although_small_pages_came_first(tmp_path, monkey
     batches = list(_fetch(partial(Files, str(tmp_path)), GONE, iter([keys])))
     assert_same_rows(pa.Table.from_batches(batches), [*pages.items(), ("gone.json", None)])
     assert max(batch.nbytes for batch in batches) // 110_000 <= most_pages
+
+
+def test_a_large_page_is_held_once_when_read(tmp_path):
+    pages = {"a.json": b"{}", "b.json": b"", "c.json": "é".encode() * (LARGE_PAGE_BYTES // 2), "d.json": b"[]"}
+    for key, data in pages.items():
+        (tmp_path / key).write_bytes(data)
+    keys, batches = pa.record_batch({"object_key": ["gone.json", *pages]}), []
+    in_arrow = pa.total_allocated_bytes()
+    in_python = peak_bytes(lambda: batches.extend(_fetch(partial(Files, str(tmp_path)), GONE, iter([keys]))))
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 1.2 * LARGE_PAGE_BYTES
+    assert_same_rows(pa.Table.from_batches(batches), [("gone.json", None), *pages.items()])

@@ -6,13 +6,14 @@ from functools import partial
 
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from answermill.plans.chains import build_checked_corpus
 from answermill.plans.clean import clean
 from answermill.plans.export import export_pairs
-from answermill.sources.files import Files
-from answermill.sources.store import GONE, ObjectStore, _fetch
+from answermill.sources.files import Files, Storage
+from answermill.sources.store import GONE, ObjectStore, _fetch, _put
 from answermill.streaming.documents import keep_cleaned
 from answermill.streaming.feeds import catch_up, new_files
 from tests.models import FrugalFiles
@@ -89,3 +90,16 @@ def test_a_large_page_is_held_once_when_read(tmp_path):
     in_python = peak_bytes(lambda: batches.extend(_fetch(partial(Files, str(tmp_path)), GONE, iter([keys]))))
     assert in_python + pa.total_allocated_bytes() - in_arrow < 1.2 * LARGE_PAGE_BYTES
     assert_same_rows(pa.Table.from_batches(batches), [("gone.json", None), *pages.items()])
+
+
+@pytest.mark.parametrize("in_bucket", [False, True])
+def test_a_large_page_is_written_and_replaced_without_a_copy(tmp_path, in_bucket):
+    (tmp_path / "corpus").mkdir()
+    client = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    storage = Storage({"endpoint.region": "none"}, lambda **_: client)
+    open_files = partial(Files, "s3a://corpus" if in_bucket else str(tmp_path / "corpus"), storage)
+    for ending in (b"a", b"a", b"b", b""):
+        pages = {"empty.json": b"", "large.json": "é".encode() * (LARGE_PAGE_BYTES // 2) + ending}
+        batch = pa.record_batch({"object_key": list(pages), "value": list(pages.values())})
+        assert peak_bytes(partial(list, _put(open_files, None, iter([batch])))) < 0.2 * LARGE_PAGE_BYTES
+        assert {path.name: path.read_bytes() for path in (tmp_path / "corpus").iterdir()} == pages

@@ -1,5 +1,6 @@
 """Jobs hold only a few megabytes of files in a Python worker at a time. The posts are made up."""
 
+import json
 import time
 import tracemalloc
 from functools import partial
@@ -9,10 +10,12 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
+from answermill.functions import strict_json
 from answermill.plans.chains import build_checked_corpus
 from answermill.plans.clean import clean
 from answermill.plans.export import export_pairs
 from answermill.sources.files import Files, Storage
+from answermill.sources.pages import parse_pages
 from answermill.sources.store import GONE, ObjectStore, _fetch, _put
 from answermill.streaming.documents import keep_cleaned
 from answermill.streaming.feeds import catch_up, new_files
@@ -103,3 +106,14 @@ def test_a_large_page_is_written_and_replaced_without_a_copy(tmp_path, in_bucket
         batch = pa.record_batch({"object_key": list(pages), "value": list(pages.values())})
         assert peak_bytes(partial(list, _put(open_files, None, iter([batch])))) < 0.2 * LARGE_PAGE_BYTES
         assert {path.name: path.read_bytes() for path in (tmp_path / "corpus").iterdir()} == pages
+
+
+def test_a_second_look_at_a_large_page_keeps_only_the_declared_fields(spark, monkeypatch):
+    unused = {"comments": [{"score": n, "owner": {"reputation": n}} for n in range(10)]}
+    data = json.dumps({"items": [answer(n, n, "cut \ud83d" + "a" * 400) | unused for n in range(2000)]}).encode()
+    calls, in_python = [], strict_json.in_python
+    monkeypatch.setattr(strict_json, "in_python", lambda *args: calls.append(args) or in_python(*args))
+    files = spark.createDataFrame([("input/sql/answers.json", data.decode())], "object_key string, content string")
+    assert_same_rows(parse_pages(files).select("verdict", "items.answer_id"), [("sound", list(range(2000)))])
+    [(look, _, *columns)] = calls
+    assert peak_bytes(partial(look, *(data, "answers")[: len(columns)])) < 2.5 * len(data)

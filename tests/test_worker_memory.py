@@ -117,3 +117,13 @@ def test_a_second_look_at_a_large_page_keeps_only_the_declared_fields(spark, mon
     assert_same_rows(parse_pages(files).select("verdict", "items.answer_id"), [("sound", list(range(2000)))])
     [(look, _, *columns)] = calls
     assert peak_bytes(partial(look, *(data, "answers")[: len(columns)])) < 2.5 * len(data)
+
+
+def test_a_large_broken_page_is_set_aside_without_decoding_it_whole(tmp_path):
+    # Made-up damaged text. Its odd length puts the end of a stretch inside each of its characters.
+    line = '"é\ud83d 😀\n' + "a" * 89
+    record = {"content": line * 70_000, "reason": "invalid_json"}
+    as_bytes = {name: text.encode(errors="surrogatepass") for name, text in record.items()}
+    batch = pa.record_batch({"object_key": ["page.rejected"], "value": [as_bytes]})
+    assert peak_bytes(partial(list, _put(partial(Files, str(tmp_path)), 4, iter([batch])))) < 3 * batch.nbytes
+    assert (tmp_path / "page.rejected").read_text() == json.dumps(record, indent=4)
